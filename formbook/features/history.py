@@ -10,7 +10,7 @@ or surface has no history and is nobody's history.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -80,11 +80,13 @@ TRAINER_WITH_HORSE = ("trainer_horse_prior_starts", "trainer_horse_prior_wins")
 class Role:
     """A part that someone plays in an entry, and the history ``columns`` kept for it.
 
-    Each column is one of the running ``measures``, or is ``derived`` from them.
+    Each column is one of the running ``measures``, or is ``derived`` from them. ``reads`` names
+    the entry columns that they need.
     """
 
     name: str
     key: str
+    reads: tuple[str, ...]
     columns: tuple[str, ...]
     measures: Callable[[], Measures]
     derived: Callable[[], dict[str, Column]]
@@ -167,15 +169,19 @@ def _given(key: str, value: Column) -> Column:
     return F.when(F.isnotnull(key), value)
 
 
+_FINISH = ("post_official_fin",)
 HORSE = Role(
     "horse",
     "horse_name",
+    (*_FINISH, "post_speed_rating", "race_date", "trainer_key", *HORSE_CONTEXTS.values()),
     (*HORSE_CAREER, *HORSE_FORM, *HORSE_IN_CONTEXT, *TRAINER_WITH_HORSE),
     _horse_measures,
     _horse_derived,
 )
-JOCKEY = Role("jockey", "jockey_key", JOCKEY_RECORD, _jockey_measures, _jockey_derived)
-TRAINER = Role("trainer", "trainer_key", TRAINER_RECORD, _trainer_measures, _trainer_derived)
+JOCKEY = Role("jockey", "jockey_key", _FINISH, JOCKEY_RECORD, _jockey_measures, _jockey_derived)
+TRAINER = Role(
+    "trainer", "trainer_key", _FINISH, TRAINER_RECORD, _trainer_measures, _trainer_derived
+)
 ROLES = (HORSE, JOCKEY, TRAINER)
 HISTORY_COLUMNS = (
     *HORSE_CAREER,
@@ -191,21 +197,19 @@ def role_history(
     entries: DataFrame,
     role: Role,
     scope: Scope,
-    also: Sequence[str] = (),
     timeline: Timeline = RACE_ORDER,
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Each ``entry_id`` with the history columns of one role, and the entry columns in ``also``.
+    """Each ``entry_id`` with the history columns of one role.
 
     The horse's columns need ``sprint_route``. The default timeline orders the races of one day by
     track code; pass another if the entries carry true start times.
     """
-    measured = with_running(entries, [role.key], role.measures(), timeline, scope, hot)
+    needed = entries.select(*dict.fromkeys(["entry_id", *timeline.order, role.key, *role.reads]))
+    measured = with_running(needed, [role.key], role.measures(), timeline, scope, hot)
     known, derived = F.isnotnull(role.key), role.derived()
     values = ((name, derived[name] if name in derived else F.col(name)) for name in role.columns)
-    return measured.select(
-        "entry_id", *also, *(F.when(known, value).alias(name) for name, value in values)
-    )
+    return measured.select("entry_id", *(F.when(known, one).alias(name) for name, one in values))
 
 
 def history_table(
@@ -220,7 +224,7 @@ def history_table(
     moves and sorts far fewer bytes than leading ever wider rows through one role after the other.
     """
     hot = hot or hot_history_keys(entries)
-    parts = (role_history(entries, role, scope, (), timeline, hot[(role.key,)]) for role in ROLES)
+    parts = (role_history(entries, role, scope, timeline, hot[(role.key,)]) for role in ROLES)
     return reduce(join_by_entry, parts).select("entry_id", *HISTORY_COLUMNS)
 
 
@@ -254,9 +258,8 @@ def form_before_race_day(starters: DataFrame, entries: DataFrame, starter_id: st
         "recent_speed": RecentMean(speed, 3),
         "best_speed": Highest(speed),
     }
-    runs = with_running(
-        entries.where(F.isnotnull(HORSE.key)), [HORSE.key], form, RACE_ORDER, Scope.THROUGH_ROW
-    )
+    named = entries.select(HORSE.key, *RACE_ORDER.order, *_FINISH, speed).dropna(subset=HORSE.key)
+    runs = with_running(named, [HORSE.key], form, RACE_ORDER, Scope.THROUGH_ROW)
     events = starters.withColumn("_event_id", F.col(starter_id)).unionByName(
         runs.select(
             HORSE.key,

@@ -15,7 +15,7 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from formbook.operators.skew import SALT, SEGMENT, HotKeys, Key, Segments, hot_values
+from formbook.operators.skew import SALT, SEGMENT, HotKeys, Key, hot_values, with_segments
 
 # Kinds of row in a segment, in the order in which its window meets them.
 _KIND = "_kind"
@@ -118,7 +118,7 @@ def with_running(
     rows = rows.withColumns({name: measure.value for name, measure in measures.items()})
     measures = {name: replace(measure, value=F.col(name)) for name, measure in measures.items()}
     cut_along = timeline.step if scope is Scope.EARLIER_STEPS else timeline.order
-    rows = Segments(rows, hot, cut_along, timeline.row_id).assign(rows)
+    rows = with_segments(rows, hot, cut_along, timeline.row_id)
 
     padded = rows.withColumn(_KIND, F.lit(_OWN_ROW))
     for stand_ins in _stand_ins(rows.where(hot.match()), key, measures, timeline):
@@ -165,10 +165,7 @@ def _stand_ins(
 ) -> list[DataFrame]:
     recent = {name: one for name, one in measures.items() if isinstance(one, RecentMean)}
     cumulative = {name: one for name, one in measures.items() if name not in recent}
-    tables = [
-        _carried_totals(hot_rows, (*key, *within), group)
-        for within, group in _by_context(cumulative).items()
-    ]
+    tables = [_carried_totals(hot_rows, key, cumulative)] if cumulative else []
     if recent:
         depth = max(measure.rows for measure in recent.values())
         tables.append(_carried_rows(hot_rows, key, timeline.order, list(recent), depth))
@@ -176,14 +173,25 @@ def _stand_ins(
 
 
 def _carried_totals(hot_rows: DataFrame, key: Key, measures: Measures) -> DataFrame:
-    """One row per segment with the totals and maxima of all segments before it."""
-    combined = {name: measure.aggregate() for name, measure in measures.items()}
-    earlier = Window.partitionBy(*key).orderBy(SEGMENT).rangeBetween(Window.unboundedPreceding, -1)
+    """For each segment and context in it, a row with the totals and maxima of earlier segments.
+
+    A row holds the measures of its own kind of context only, so that nothing is counted twice.
+    """
+    contexts = list(_by_context(measures))
+    columns = sorted({column for within in contexts for column in within})
+    segment = [*key, SEGMENT, SALT]
+    own_totals = []
+    for name, measure in measures.items():
+        rolled_up = (2**bit for bit, one in enumerate(columns[::-1]) if one not in measure.within)
+        own_totals.append(F.when(F.grouping_id() == sum(rolled_up), measure.aggregate()).alias(name))
+
+    in_order = Window.partitionBy(*key, *columns, "_context").orderBy(SEGMENT)
+    earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
+    carried = (measure.aggregate().over(earlier).alias(name) for name, measure in measures.items())
     return (
-        hot_rows.groupBy(*key, SEGMENT, SALT)
-        .agg(*(total.alias(name) for name, total in combined.items()))
-        .withColumns({name: total.over(earlier) for name, total in combined.items()})
-        .withColumn(_KIND, F.lit(_CARRIED_TOTALS))
+        hot_rows.groupingSets([[*segment, *within] for within in contexts], *segment, *columns)
+        .agg(F.grouping_id().alias("_context"), *own_totals)
+        .select(*segment, *columns, F.lit(_CARRIED_TOTALS).alias(_KIND), *carried)
     )
 
 
@@ -197,7 +205,8 @@ def _carried_rows(
     nearby = by_key.orderBy("_segment_no").rangeBetween(-depth, -1)
     candidates = F.flatten(F.collect_list("_latest").over(nearby))
     return (
-        hot_rows.withColumn("_age", F.row_number().over(latest_first))
+        hot_rows.select(*key, SEGMENT, SALT, *order, *values)
+        .withColumn("_age", F.row_number().over(latest_first))
         .where(F.col("_age") <= depth)
         .groupBy(*key, SEGMENT, SALT)
         .agg(F.collect_list(F.struct(*order, *values)).alias("_latest"))

@@ -10,11 +10,13 @@ collected.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from formbook.session import shuffle_partitions
 
@@ -81,47 +83,51 @@ def hot_values(rows: DataFrame, key: Sequence[str], row_id: Sequence[str]) -> Ho
     return find_hot_keys(rows, [tuple(key)], row_id)[tuple(key)]
 
 
-class Segments:
-    """Cuts that divide the rows of hot keys into stretches of similar size along ``order``.
+def with_segments(
+    rows: DataFrame, hot: HotKeys, order: Sequence[str], row_id: Sequence[str]
+) -> DataFrame:
+    """Divide the rows of each hot key into stretches of similar size along ``order``.
 
     Within a key, a higher ``SEGMENT`` means strictly later in the order. Rows that tie with a cut
     form a segment of their own, and if there are too many of them, ``SALT`` spreads them further.
+    Both are 0 for all other keys.
     """
-
-    def __init__(self, rows: DataFrame, hot: HotKeys, order: Sequence[str], row_id: Sequence[str]):
-        self._row_id = row_id
-        self._position = F.struct(_key_hash(hot.key).alias("_key"), *order)
-        stride = min(_SAMPLED_ROWS_PER_SEGMENT, hot.segment_rows)
-        along_key = Window.partitionBy("at._key").orderBy("at")
-        cuts = (
-            hash_sample(rows.where(hot.match()), row_id, stride / hot.segment_rows)
-            .select(self._position.alias("at"))
-            .withColumn("place", F.row_number().over(along_key))
-            .where(F.col("place") % stride == 0)
-            .groupBy("at")
-            .agg(F.count("*").alias("salts"))
-            .agg(F.sort_array(F.collect_list(F.struct("at", "salts"))).alias("cuts"))
-        )
-        # The cuts become a constant of the plan, so a task that is run again cuts the same way.
-        self._count, as_json = cuts.select(F.size("cuts"), F.to_json("cuts")).first()
-        self._cuts = F.from_json(F.lit(as_json), cuts.schema["cuts"].dataType)
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``SEGMENT`` and ``SALT`` by binary search. A key without cuts stays in one piece."""
-        passed = F.col(SEGMENT)
-        rows = rows.withColumn(SEGMENT, F.lit(0))
-        for power in reversed(range(self._count.bit_length())):
-            reached = F.get(self._cuts, passed + (2**power - 1))["at"] <= self._position
-            rows = rows.withColumn(SEGMENT, passed + F.when(reached, 2**power).otherwise(0))
-        last_cut = F.get(self._cuts, passed - 1)
-        on_cut = last_cut["at"] == self._position
-        salt = F.pmod(F.xxhash64(*self._row_id), last_cut["salts"])
-        return rows.withColumns(
-            {
-                SEGMENT: 2 * passed - F.when(on_cut, 1).otherwise(0),
-                SALT: F.when(on_cut, salt).otherwise(0),
-            }
-        )
+    rows = rows.withColumn("_at", F.when(hot.match(), F.struct(_key_hash(hot.key), *order)))
+    cuts = _cut_points(rows.where(hot.match()), hot, row_id)
+    # The cuts become a constant of the plan, so a task that is run again cuts the same way.
+    cut_type = StructType().add("at", rows.schema["_at"].dataType).add("salts", "long")
+    as_json = ",".join(f'{{"at":{at},"salts":{salts}}}' for at, salts in cuts.items())
+    all_cuts, at = F.from_json(F.lit(f"[{as_json}]"), ArrayType(cut_type)), F.col("_at")
+
+    def advance(passed: Column, step: Column) -> Column:
+        reached = F.get(all_cuts, passed + step - 1)["at"] <= at
+        return F.when(reached, passed + step).otherwise(passed)
+
+    halving_steps = [2**power for power in range(len(cuts).bit_length(), -1, -1)]
+    binary_search = F.aggregate(F.lit(halving_steps), F.lit(0), advance)
+    last_cut = F.get(all_cuts, F.col("_passed") - 1)
+    on_cut = last_cut["at"] == at
+    placement = {
+        SEGMENT: 2 * F.col("_passed") - F.when(on_cut, 1).otherwise(0),
+        SALT: F.when(on_cut, F.pmod(F.xxhash64(*row_id), last_cut["salts"])).otherwise(0),
+    }
+    searched = rows.withColumn("_passed", F.when(at.isNull(), 0).otherwise(binary_search))
+    return searched.withColumns(placement).drop("_at", "_passed")
+
+
+def _cut_points(hot_rows: DataFrame, hot: HotKeys, row_id: Sequence[str]) -> Counter[str]:
+    """Evenly spaced values of ``_at`` as JSON, in order, each with the segments that it spans."""
+    stride = min(_SAMPLED_ROWS_PER_SEGMENT, hot.segment_rows)
+    place = F.row_number().over(Window.partitionBy("key_hash").orderBy("_at"))
+    marks = (
+        hash_sample(hot_rows, row_id, stride / hot.segment_rows)
+        .select(_key_hash(hot.key).alias("key_hash"), "_at")
+        .withColumn("place", place)
+        .where(F.col("place") % stride == 0)
+        .select("key_hash", "place", F.to_json("_at"))
+        .collect()
+    )
+    return Counter(at for _, _, at in sorted(marks))
 
 
 def _key_hash(key: Sequence[str]) -> Column:

@@ -12,16 +12,12 @@ from formbook.features.entries import (
     with_race_attributes,
     with_row_order,
 )
+from formbook.queries.inputs import race_entries
 from formbook.sources.storage import new_folder
 from formbook.sources.tables import read_table
 from formbook.sources.tracks import us_thoroughbreds, usa_tracks
 
 
-def race_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored entries of a data folder."""
-    return read_table(spark, data_dir, "race_entries")
-
-
 def us_thoroughbred_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of Thoroughbred races at US tracks, with the track's name and state."""
     tracks = usa_tracks(read_table(spark, data_dir, "track_codes"))

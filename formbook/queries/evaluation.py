@@ -15,7 +15,8 @@ from formbook.functions.dates import month_start
 from formbook.models.favorite import favorite_probabilities
 from formbook.operators.groups import with_softmax
 from formbook.plans.scorecard import evaluate_logged
-from formbook.queries.entries import morning_line_odds, race_entries
+from formbook.queries.entries import morning_line_odds
+from formbook.queries.inputs import race_entries
 from formbook.sources.storage import new_folder
 from formbook.sources.tables import read_table
 

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from formbook.columns import STARTER
 from formbook.features import history
 from formbook.features.entries import with_race_attributes
-from formbook.features.table import feature_table, model_inputs, numbered_feature_table
+from formbook.features.table import model_inputs, numbered_feature_table
 from formbook.operators.running import Scope
 from formbook.plans.etl import run_etl
 from formbook.plans.history_refresh import HistoryTable
-from formbook.queries.entries import morning_line_odds, race_entries
-from formbook.queries.ingestion import deliveries
+from formbook.queries.entries import morning_line_odds
+from formbook.queries.inputs import deliveries, features, race_entries
 from formbook.sources.storage import materialize, new_folder, write_table
 from formbook.sources.tables import read_table
 
@@ -82,11 +82,6 @@ def starter_form_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.form_before_race_day(starters.select("line_id", *STARTER), entries, "line_id")
 
 
-def features(spark: SparkSession, data_dir: str, scope: Scope = Scope.EARLIER_STEPS) -> DataFrame:
-    """The feature table of a data folder's entries and lines."""
-    return feature_table(race_entries(spark, data_dir), morning_line_odds(spark, data_dir), scope)
-
-
 def pre_race_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 41 features that models read, from earlier races only, with label and split."""
     return model_inputs(features(spark, data_dir))

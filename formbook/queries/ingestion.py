@@ -9,18 +9,13 @@ from formbook.columns import STARTER
 from formbook.plans import etl
 from formbook.plans.card_merge import CardTable
 from formbook.plans.stages import Stages
+from formbook.queries.inputs import deliveries, race_entries
 from formbook.sources import archives, audit, cards, charts
 from formbook.sources.storage import new_folder
 from formbook.sources.tables import read_table
 from formbook.sources.tracks import usa_tracks
 
 
-def deliveries(spark: SparkSession, data_dir: str) -> etl.Deliveries:
-    """The raw inputs of a data folder."""
-    names = ("result_archives", "card_archives", "track_codes")
-    return etl.Deliveries(*(read_table(spark, data_dir, name) for name in names))
-
-
 def _with_tracks(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, name), usa_track_dimension(spark, data_dir)
 
@@ -100,7 +95,7 @@ def archive_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_card_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored entries after the loose charts have replaced or added their cards."""
     table = CardTable(spark, new_folder(spark, "merged-entries"))
-    table.create(read_table(spark, data_dir, "race_entries"))
+    table.create(race_entries(spark, data_dir))
     table.merge(*_with_tracks(spark, data_dir, "chart_documents"))
     return table.read().select(
         "origin",

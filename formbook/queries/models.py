@@ -23,10 +23,9 @@ from formbook.plans.rolling_retrain import rolling_backtest
 from formbook.plans.stages import Stages
 from formbook.plans.study import run_study
 from formbook.plans.training import PREDICTION_COLUMNS
-from formbook.queries.entries import morning_line_odds, race_entries
-from formbook.queries.history import features, pre_race_model_inputs
-from formbook.queries.ingestion import deliveries
-from formbook.queries.preprocessing import model_data
+from formbook.queries.entries import morning_line_odds
+from formbook.queries.history import pre_race_model_inputs
+from formbook.queries.inputs import deliveries, features, model_data, race_entries
 from formbook.sources.storage import materialize, new_folder, small_table
 from formbook.sources.tables import read_table
 

@@ -9,19 +9,14 @@ from formbook.features.entries import with_race_attributes
 from formbook.features.splits import TEST, TRAIN, VALIDATION, in_split, until_train_end
 from formbook.features.table import feature_table
 from formbook.models import preprocessing
-from formbook.models.dataset import ModelData
 from formbook.models.races import race_records
 from formbook.operators.medians import approximate_medians
-from formbook.queries.entries import morning_line_odds, race_entries
-from formbook.queries.history import features, pre_race_model_inputs
+from formbook.queries.entries import morning_line_odds
+from formbook.queries.history import pre_race_model_inputs
+from formbook.queries.inputs import model_data, race_entries
 from formbook.sources.storage import materialize, small_table
 
 
-def model_data(spark: SparkSession, data_dir: str) -> ModelData:
-    """The stored model inputs of a data folder, with fitted preprocessing."""
-    return ModelData.from_features(features(spark, data_dir))
-
-
 def _training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """History only looks back, so the later rows need not be read."""
     entries, odds = race_entries(spark, data_dir), morning_line_odds(spark, data_dir)

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formbook.features import profiling, splits
 from formbook.features.entries import with_race_attributes
 from formbook.operators.running import Scope
-from formbook.queries.entries import race_entries
-from formbook.queries.history import features
+from formbook.queries.inputs import features, race_entries
 
 
 def entry_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:

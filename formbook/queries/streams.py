@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.models.rankers import newest_ranker
-from formbook.queries.entries import race_entries
 from formbook.queries.history import pre_race_model_inputs
 from formbook.queries.ingestion import usa_track_dimension
+from formbook.queries.inputs import race_entries
 from formbook.sources.storage import new_folder, small_table, write_table
 from formbook.sources.tables import read_table, stream_files, stream_table
 from formbook.streaming.form import HorseForm, PersonForm

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.operators.groups import first_rows
@@ -11,6 +11,14 @@ USA = "USA"
 THOROUGHBRED = "TB"
 
 
+def read_track_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file with a header, then country, code, name and state, as a ``track_codes`` table."""
+    columns = "country string, track_code string, track_name string, state_code string"
+    # A multi-line file is never split, so the ids follow its lines.
+    sheet = spark.read.csv(path, schema=columns, header=True, multiLine=True, escape='"')
+    return sheet.select(F.monotonically_increasing_id().alias("sheet_row"), "*")
+
+
 def usa_tracks(track_codes: DataFrame) -> DataFrame:
     """One row per upper-cased US track code; of several listings the last on the sheet counts."""
     listed = track_codes.where((F.col("country") == USA) & F.col("track_code").isNotNull())

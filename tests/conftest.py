@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -6,7 +7,7 @@ import pytest
 from formbook.operators.skew import MIN_ROWS_SETTING
 from formbook.session import build_session
 from tests.support import made_up
-from tests.support.tables import write_tables
+from tests.support.tables import rows_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +16,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
+            "spark.buffer.pageSize": "1m",
             # The inputs are tiny, so optimising the generated code would cost more than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -69,3 +71,32 @@ def set_conf(spark):
 def split_hot_keys(set_conf):
     """Make small tables take the paths that large ones with hot keys do."""
     set_conf(MIN_ROWS_SETTING, "4")
+
+
+@pytest.fixture(scope="module")
+def finished_queries():
+    return {}
+
+
+@pytest.fixture
+def result_of(spark, request, finished_queries):
+    """The rows of a query, for tests that are parametrised by ``query``.
+
+    On tiny tables Spark mostly plans, on one core. So the first case of such a test runs the queries
+    of all its selected cases side by side, and each case then takes its own result or error.
+    """
+    test = request.function
+
+    def result(query, data_dir, settings=None):
+        if (test, data_dir, query) not in finished_queries:
+            session = spark.newSession()
+            for name, value in (settings or {}).items():
+                session.conf.set(name, value)
+            cases = (case for case in request.session.items if case.function is test)
+            with ThreadPoolExecutor(4) as pool:
+                for each in dict.fromkeys(case.callspec.params["query"] for case in cases):
+                    run = pool.submit(lambda each: rows_of(each(session, data_dir)), each)
+                    finished_queries[test, data_dir, each] = run
+        return finished_queries[test, data_dir, query].result()
+
+    return result

@@ -2,6 +2,7 @@
 
 import pytest
 
+from formbook.operators.skew import MIN_ROWS_SETTING
 from formbook.queries import (
     entries,
     entries_sql,
@@ -87,20 +88,20 @@ SQL = BATCH_SQL | STREAM_SQL
 
 
 @pytest.mark.parametrize("query", SQL)
-def test_on_a_season(spark, small_dir, query):
+def test_on_a_season(small_dir, query, result_of):
     expected = sql_rows(small_dir, SQL[query])
     assert expected
-    assert_same_rows(query(spark, small_dir), expected)
+    assert_same_rows(result_of(query, small_dir), expected)
 
 
 @pytest.mark.parametrize("query", BATCH_SQL)
-def test_on_odd_rows_with_hot_keys(spark, odd_dir, query, split_hot_keys, set_conf):
-    set_conf("spark.sql.session.timeZone", "America/Los_Angeles")
+def test_on_odd_rows_with_hot_keys(odd_dir, query, result_of):
+    settings = {MIN_ROWS_SETTING: "4", "spark.sql.session.timeZone": "America/Los_Angeles"}
     expected = sql_rows(odd_dir, SQL[query])
     assert expected
-    assert_same_rows(query(spark, odd_dir), expected)
+    assert_same_rows(result_of(query, odd_dir, settings), expected)
 
 
 @pytest.mark.parametrize("query", SQL)
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_same_rows(query(spark, empty_dir), sql_rows(empty_dir, SQL[query]))
+def test_on_empty_tables(empty_dir, query, result_of):
+    assert_same_rows(result_of(query, empty_dir), sql_rows(empty_dir, SQL[query]))
