@@ -26,17 +26,16 @@ from formbook.queries import (
 )
 from formbook.session import build_session
 from formbook.sources.archives import archive_files
-from formbook.sources.storage import write_table
 from formbook.sources.tracks import read_track_sheet
 
-_QUERY_MODULES = (ingestion, entries, history, profiling, preprocessing, models, evaluation, streams)
+_MODULES = (ingestion, entries, history, profiling, preprocessing, models, evaluation, streams)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the query modules."""
     return {
         name: function
-        for module in _QUERY_MODULES
+        for module in _MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -80,7 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run a named query")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--data-dir", required=True, help="the folder of the input tables")
-    query.add_argument("--output", help="where to store the result as Parquet")
+    query.add_argument("--output", help="a new folder to store the result in, as Parquet")
     query.set_defaults(run=_query)
 
     commands.add_parser("list", help="list the named queries")
@@ -107,4 +106,7 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     result = named_queries()[options.name](spark, options.data_dir)
-    return write_table(result, options.output) if options.output else result
+    if options.output is None:
+        return result
+    result.write.parquet(options.output)
+    return spark.read.parquet(options.output)

@@ -10,14 +10,14 @@ or surface has no history and is nobody's history.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.columns import RACE
+from formbook.columns import RACE, STARTER
 from formbook.features.entries import RACE_ORDER
 from formbook.functions.racing import in_the_money, won
 from formbook.operators.running import (
@@ -199,17 +199,22 @@ def role_history(
     scope: Scope,
     timeline: Timeline = RACE_ORDER,
     hot: HotKeys | None = None,
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """Each ``entry_id`` with the history columns of one role.
+    """Each ``entry_id`` with the entry columns in ``also`` and the history columns of one role.
 
     The horse's columns need ``sprint_route``. The default timeline orders the races of one day by
     track code; pass another if the entries carry true start times.
     """
-    needed = entries.select(*dict.fromkeys(["entry_id", *timeline.order, role.key, *role.reads]))
-    measured = with_running(needed, [role.key], role.measures(), timeline, scope, hot)
+    needed = dict.fromkeys(["entry_id", *also, *timeline.order, role.key, *role.reads])
+    narrow = entries.select(*needed)
+    measured = with_running(narrow, [role.key], role.measures(), timeline, scope, hot)
     known, derived = F.isnotnull(role.key), role.derived()
-    values = ((name, derived[name] if name in derived else F.col(name)) for name in role.columns)
-    return measured.select("entry_id", *(F.when(known, one).alias(name) for name, one in values))
+    columns = (
+        F.when(known, derived[name] if name in derived else F.col(name)).alias(name)
+        for name in role.columns
+    )
+    return measured.select("entry_id", *also, *columns)
 
 
 def history_table(
@@ -223,14 +228,14 @@ def history_table(
     The roles are worked out side by side on the few columns that each needs, and then joined. That
     moves and sorts far fewer bytes than leading ever wider rows through one role after the other.
     """
-    hot = hot or hot_history_keys(entries)
+    hot = hot or hot_entry_keys(entries)
     parts = (role_history(entries, role, scope, timeline, hot[(role.key,)]) for role in ROLES)
     return reduce(join_by_entry, parts).select("entry_id", *HISTORY_COLUMNS)
 
 
-def hot_history_keys(entries: DataFrame) -> dict[Key, HotKeys]:
-    """The hot horses, jockeys, trainers and races, from a single look at the entries."""
-    return find_hot_keys(entries, [RACE, *((role.key,) for role in ROLES)], ["entry_id"])
+def hot_entry_keys(entries: DataFrame) -> dict[Key, HotKeys]:
+    """The hot races, starters, horses, jockeys and trainers, from a single look at the entries."""
+    return find_hot_keys(entries, [RACE, STARTER, *((role.key,) for role in ROLES)], ["entry_id"])
 
 
 def join_by_entry(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from formbook.columns import RACE, STARTER
 from formbook.functions.racing import decimal_odds, implied_probability
-from formbook.operators.groups import first_rows, join_matching_nulls
+from formbook.operators.groups import first_rows, join_unique
+from formbook.operators.skew import HotKeys, hot_values
 
 DECIMAL_ODDS = "morning_line_decimal_odds"
 IMPLIED_PROB = "morning_line_implied_prob"
@@ -28,35 +29,30 @@ def first_listings(lines: DataFrame, position: Sequence[str] = ("line_id",)) ->
     return with_parsed_odds(first)
 
 
-def with_odds(entries: DataFrame, odds: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """Attach both odds columns of an odds table, and those in ``also``, keeping the row count."""
+def with_odds(
+    entries: DataFrame, odds: DataFrame, also: Sequence[str] = (), hot: HotKeys | None = None
+) -> DataFrame:
+    """Attach both odds columns of an odds table, and those in ``also``, keeping the row count.
+
+    ``hot`` names the starters with very many copies, if the caller has looked for them already.
+    """
     wanted = odds.select(*STARTER, *also, DECIMAL_ODDS, IMPLIED_PROB)
-    return join_matching_nulls(entries, wanted, STARTER, "left")
+    return join_unique(entries, wanted, hot or hot_values(entries, STARTER, ["entry_id"]), "left")
 
 
 def odds_coverage(entries: DataFrame, odds: DataFrame) -> DataFrame:
     """One row: how many entries have a line, and how many and what share have usable odds."""
-    priced = with_odds(entries, odds.withColumn("listed", F.lit(True)), also=["listed"])
-    return priced.agg(
-        F.count("*").alias("entries"),
-        F.count("listed").alias("matched"),
-        F.count(DECIMAL_ODDS).alias("with_odds"),
-    ).withColumn("coverage", F.try_divide("with_odds", "entries"))
+    totals = _starters(entries, odds).agg(
+        F.sum("runners").alias("entries"),
+        _sum_where(F.isnotnull("usable"), "runners").alias("matched"),
+        _sum_where(F.col("usable"), "runners").alias("with_odds"),
+    )
+    return totals.fillna(0).withColumn("coverage", F.try_divide("with_odds", "entries"))
 
 
 def odds_gaps(entries: DataFrame, odds: DataFrame) -> DataFrame:
-    """Per track, why entries lack odds, and how many listed starters never ran.
-
-    Both tables are counted together by starter, race and track in turn, which needs no join.
-    """
-    ran = entries.select(*STARTER, F.lit(True).alias("ran"))
-    listed = odds.select(*STARTER, F.col(DECIMAL_ODDS).isNotNull().alias("usable"))
-    starters = (
-        ran.unionByName(listed, allowMissingColumns=True)
-        .groupBy(*STARTER)
-        .agg(F.count("ran").alias("runners"), F.bool_or("usable").alias("usable"))
-    )
-    usable = F.col("usable")
+    """Per track, why entries lack odds, and how many listed starters never ran."""
+    starters, usable = _starters(entries, odds), F.col("usable")
     races = starters.groupBy(*RACE).agg(
         (F.count("usable") > 0).alias("has_lines"),
         F.sum("runners").alias("entries"),
@@ -75,5 +71,19 @@ def odds_gaps(entries: DataFrame, odds: DataFrame) -> DataFrame:
     )
 
 
+def _starters(entries: DataFrame, odds: DataFrame) -> DataFrame:
+    """Per starter of either table, its ``runners`` and, if listed, whether its odds are ``usable``.
+
+    Counting both tables together needs no join, and copies shrink before the shuffle.
+    """
+    ran = entries.select(*STARTER, F.lit(True).alias("ran"))
+    listed = odds.select(*STARTER, F.col(DECIMAL_ODDS).isNotNull().alias("usable"))
+    return (
+        ran.unionByName(listed, allowMissingColumns=True)
+        .groupBy(*STARTER)
+        .agg(F.count("ran").alias("runners"), F.bool_or("usable").alias("usable"))
+    )
+
+
 def _sum_where(condition: Column, column: str) -> Column:
     return F.sum(F.when(condition, F.col(column)).otherwise(0))

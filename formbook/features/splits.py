@@ -49,9 +49,9 @@ def in_split(rows: DataFrame, *splits: str) -> DataFrame:
     return rows.where(F.col("split").isin(*splits))
 
 
-def write_splits(entries: DataFrame, path: str, dates: SplitDates = SplitDates()) -> DataFrame:
-    """Store the three sets in one pass, as ``<path>/split=<name>``, and return what was stored."""
-    return write_table(with_split(entries, dates), path, partition_by=["split"])
+def write_splits(entries: DataFrame, folder: str, dates: SplitDates = SplitDates()) -> DataFrame:
+    """Store the three sets in one pass, as ``<folder>/entries/split=<name>``, and return them."""
+    return write_table(with_split(entries, dates), f"{folder}/entries", partition_by=["split"])
 
 
 def split_summary(rows: DataFrame) -> DataFrame:

@@ -6,14 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from formbook.columns import FEATURES, LABELS, OUTCOMES, RACE
+from formbook.columns import FEATURES, LABELS, OUTCOMES, RACE, STARTER
 from formbook.features.entries import (
     with_field_size,
     with_labels,
     with_race_attributes,
     with_row_order,
 )
-from formbook.features.history import history_table, hot_history_keys, join_by_entry
+from formbook.features.history import history_table, hot_entry_keys, join_by_entry
 from formbook.features.odds import with_odds
 from formbook.features.splits import SplitDates, with_split
 from formbook.operators.running import Scope
@@ -27,10 +27,10 @@ def feature_table(
     A ``field_size`` that the entries bring from their charts is kept.
     """
     entries = with_race_attributes(entries)
-    hot = hot_history_keys(entries)
+    hot = hot_entry_keys(entries)
     sized = entries if "field_size" in entries.columns else with_field_size(entries, hot[RACE])
     history = history_table(entries, scope, hot=hot)
-    return with_labels(join_by_entry(with_odds(sized, odds), history))
+    return with_labels(join_by_entry(with_odds(sized, odds, hot=hot[STARTER]), history))
 
 
 def numbered_feature_table(entries: DataFrame, odds: DataFrame, scope: Scope) -> DataFrame:

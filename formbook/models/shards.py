@@ -11,16 +11,20 @@ import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formbook.session import shuffle_partitions
+
 Block = dict[str, np.ndarray]
-Sums = Sequence[np.ndarray | float]
+# Arrays and numbers, in lists that may be nested, which add up element by element.
+Sums = Sequence[Any]
 
 BLOCK_ROWS = 65_536
 _TASKS_PER_MERGE = 64
@@ -41,7 +45,8 @@ class Shards:
     ):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table in _chunks(batches, keep_together):
-                block = {name: to_numpy(table[name].combine_chunks()) for name in table.schema.names}
+                columns = (column.combine_chunks() for column in table.columns)
+                block = dict(zip(table.column_names, map(to_numpy, columns), strict=True))
                 yield pa.record_batch({"block": [pickle.dumps(prepare(block))]})
 
         packed = rows.mapInArrow(pack, "block binary").rdd
@@ -88,6 +93,11 @@ class Shards:
             self._outdated.pop().unpersist()
 
 
+def shard_count(spark: SparkSession, wanted: float) -> int:
+    """The ``wanted`` number of shards: at least two, and at most one per shuffle partition."""
+    return min(max(2, math.ceil(wanted)), shuffle_partitions(spark))
+
+
 def to_numpy(column: pa.Array) -> np.ndarray:
     """An Arrow column as a vector, or as a matrix if it holds arrays of one length."""
     if pa.types.is_list(column.type):
@@ -109,8 +119,10 @@ def _persisted(blocks: RDD) -> RDD:
     return blocks.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _add(left: Sums, right: Sums) -> Sums:
-    return [one + other for one, other in zip(left, right, strict=True)]
+def _add(left: Any, right: Any) -> Any:
+    if isinstance(left, list | tuple):
+        return [_add(one, other) for one, other in zip(left, right, strict=True)]
+    return left + right
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], keep_together: str | None) -> Iterator[pa.Table]:
@@ -119,7 +131,8 @@ def _chunks(batches: Iterator[pa.RecordBatch], keep_together: str | None) -> Ite
         if rows >= BLOCK_ROWS:
             continuing = 0
             if keep_together:
-                continuing = pc.equal(batch[keep_together], pending[-1][keep_together][-1]).true_count
+                open_group = pending[-1][keep_together][-1]
+                continuing = pc.equal(batch[keep_together], open_group).true_count
             if continuing < len(batch):
                 yield pa.Table.from_batches([*pending, batch[:continuing]])
                 pending, rows, batch = [], 0, batch[continuing:]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.operators.running import Scope, Timeline, Total, with_running
-from formbook.operators.skew import HotKeys, hot_values
+from formbook.operators.skew import SALT, HotKeys, hot_values
 
 
 def join_matching_nulls(
@@ -23,6 +23,19 @@ def join_matching_nulls(
     return joined.drop(*renamed.values())
 
 
+def join_unique(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``table`` with one row per ``hot.key``; null matches null.
+
+    The rows of a hot key are salted, and its one partner is repeated for every salt.
+    """
+    if not hot.hashes:
+        return join_matching_nulls(rows, table, hot.key, how)
+    salt = F.pmod(F.xxhash64(*hot.row_id), hot.pieces)
+    every_salt = F.explode(F.sequence(F.lit(0), hot.pieces - 1))
+    salted, repeated = rows.withColumn(SALT, salt), table.withColumn(SALT, every_salt)
+    return join_matching_nulls(salted, repeated, [*hot.key, SALT], how).drop(SALT)
+
+
 def top_rows(
     rows: DataFrame,
     key: Sequence[str],
@@ -68,15 +81,15 @@ def with_group_totals(
     """Give every row the named aggregates of its group. Each may use the ones before it.
 
     Ordinary groups meet in one window. The rows of a hot group stay where they are and receive its
-    totals by broadcast: one row per hot key, of which there are at most two per shuffle partition.
+    totals by broadcast: one row per hot key, of which there are at most ``skew.MAX_SEGMENTS``.
     """
     hot = hot or hot_values(rows, key, [row_id])
-    ordinary = rows.where(~hot.match()) if hot.hashes else rows
+    ordinary = rows.where(~hot.match) if hot.hashes else rows
     for name, total in totals.items():
         ordinary = ordinary.withColumn(name, total.over(Window.partitionBy(*key)))
     if not hot.hashes:
         return ordinary
-    large = rows.where(hot.match())
+    large = rows.where(hot.match)
     for name, total in totals.items():
         per_hot_key = large.groupBy(*key).agg(total.alias(name))
         large = join_matching_nulls(large, F.broadcast(per_hot_key), key)

@@ -118,10 +118,10 @@ def with_running(
     rows = rows.withColumns({name: measure.value for name, measure in measures.items()})
     measures = {name: replace(measure, value=F.col(name)) for name, measure in measures.items()}
     cut_along = timeline.step if scope is Scope.EARLIER_STEPS else timeline.order
-    rows = with_segments(rows, hot, cut_along, timeline.row_id)
+    rows = with_segments(rows, hot, cut_along)
 
     padded = rows.withColumn(_KIND, F.lit(_OWN_ROW))
-    for stand_ins in _stand_ins(rows.where(hot.match()), key, measures, timeline):
+    for stand_ins in _stand_ins(rows.where(hot.match), key, measures, timeline):
         padded = padded.unionByName(stand_ins, allowMissingColumns=True)
     stand_ins_first = Timeline((_KIND, *timeline.step), timeline.tie_break)
     measured = _windows(padded, (*key, SEGMENT, SALT), measures, stand_ins_first, scope)
@@ -180,17 +180,18 @@ def _carried_totals(hot_rows: DataFrame, key: Key, measures: Measures) -> DataFr
     contexts = list(_by_context(measures))
     columns = sorted({column for within in contexts for column in within})
     segment = [*key, SEGMENT, SALT]
-    own_totals = []
-    for name, measure in measures.items():
-        rolled_up = (2**bit for bit, one in enumerate(columns[::-1]) if one not in measure.within)
-        own_totals.append(F.when(F.grouping_id() == sum(rolled_up), measure.aggregate()).alias(name))
+
+    def own_total(name: str) -> Column:
+        within = measures[name].within
+        rolled_up = sum(2**bit for bit, one in enumerate(reversed(columns)) if one not in within)
+        return F.when(F.grouping_id() == rolled_up, measures[name].aggregate()).alias(name)
 
     in_order = Window.partitionBy(*key, *columns, "_context").orderBy(SEGMENT)
     earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
     carried = (measure.aggregate().over(earlier).alias(name) for name, measure in measures.items())
     return (
         hot_rows.groupingSets([[*segment, *within] for within in contexts], *segment, *columns)
-        .agg(F.grouping_id().alias("_context"), *own_totals)
+        .agg(F.grouping_id().alias("_context"), *map(own_total, measures))
         .select(*segment, *columns, F.lit(_CARRIED_TOTALS).alias(_KIND), *carried)
     )
 

@@ -3,16 +3,17 @@
 Both steps look at a thin sample, and both only decide how work is divided: whichever keys are
 called hot and wherever the cuts fall, the operators built on them return every row exactly.
 
-A key is hot if it would fill more than half of a shuffle partition. Hence there are at most two hot
-keys, and about two cuts, per shuffle partition however large the table is. Nothing else is
-collected.
+A key is hot if it would fill more than a quarter of a shuffle partition. However large the table
+is, it thus has at most ``MAX_SEGMENTS`` hot keys and about as many cuts. Nothing else is collected.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,22 +30,34 @@ Key = tuple[str, ...]
 SEGMENT = "_segment"
 SALT = "_salt"
 
-_SEGMENTS_PER_PARTITION = 2
+MAX_SEGMENTS = 16_384
+_SEGMENTS_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_SEGMENT = 128
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``key``, given by their hashes, that hold more than ``segment_rows`` rows."""
+    """The values of ``key``, given by their hashes, that hold more than ``segment_rows`` rows.
+
+    ``row_id`` tells the rows of a key apart, and the largest key has about ``most_rows`` of them.
+    """
 
     key: Key
+    row_id: Key
     hashes: tuple[int, ...]
     segment_rows: int
+    most_rows: float
 
+    @cached_property
     def match(self) -> Column:
         """True for the rows of a hot key."""
         return _key_hash(self.key).isin(*self.hashes)
 
+    @property
+    def pieces(self) -> Column:
+        """Into how many pieces to divide a row's key so that none is too large."""
+        return F.when(self.match, math.ceil(self.most_rows / self.segment_rows)).otherwise(1)
+
 
 def find_hot_keys(
     rows: DataFrame, keys: Sequence[Key], row_id: Sequence[str]
@@ -56,7 +69,7 @@ def find_hot_keys(
     """
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    segments = _SEGMENTS_PER_PARTITION * shuffle_partitions(spark)
+    segments = min(_SEGMENTS_PER_PARTITION * shuffle_partitions(spark), MAX_SEGMENTS)
     rate = min(1.0, _SAMPLED_ROWS_PER_SEGMENT / min_rows)
     whole_table = ()
     hashes = F.array(*(_key_hash(key) for key in (*keys, whole_table)))
@@ -71,11 +84,13 @@ def find_hot_keys(
     )
     table_rows = largest[0].size if largest else 0
     segment_rows = max(min_rows, int(table_rows / segments))
-    hot = [group for group in largest if group.size > segment_rows]
-    return {
-        key: HotKeys(key, tuple(group.hash for group in hot if group.key_no == no), segment_rows)
-        for no, key in enumerate(keys)
-    }
+
+    def hot_keys(key_no: int, key: Key) -> HotKeys:
+        sizes = {g.hash: g.size for g in largest if g.key_no == key_no and g.size > segment_rows}
+        most_rows = max(sizes.values(), default=0)
+        return HotKeys(key, tuple(row_id), tuple(sizes), segment_rows, most_rows)
+
+    return {key: hot_keys(key_no, key) for key_no, key in enumerate(keys)}
 
 
 def hot_values(rows: DataFrame, key: Sequence[str], row_id: Sequence[str]) -> HotKeys:
@@ -83,17 +98,15 @@ def hot_values(rows: DataFrame, key: Sequence[str], row_id: Sequence[str]) -> Ho
     return find_hot_keys(rows, [tuple(key)], row_id)[tuple(key)]
 
 
-def with_segments(
-    rows: DataFrame, hot: HotKeys, order: Sequence[str], row_id: Sequence[str]
-) -> DataFrame:
+def with_segments(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
     """Divide the rows of each hot key into stretches of similar size along ``order``.
 
     Within a key, a higher ``SEGMENT`` means strictly later in the order. Rows that tie with a cut
     form a segment of their own, and if there are too many of them, ``SALT`` spreads them further.
     Both are 0 for all other keys.
     """
-    rows = rows.withColumn("_at", F.when(hot.match(), F.struct(_key_hash(hot.key), *order)))
-    cuts = _cut_points(rows.where(hot.match()), hot, row_id)
+    rows = rows.withColumn("_at", F.when(hot.match, F.struct(_key_hash(hot.key), *order)))
+    cuts = _cut_points(rows.where(hot.match), hot)
     # The cuts become a constant of the plan, so a task that is run again cuts the same way.
     cut_type = StructType().add("at", rows.schema["_at"].dataType).add("salts", "long")
     as_json = ",".join(f'{{"at":{at},"salts":{salts}}}' for at, salts in cuts.items())
@@ -109,18 +122,18 @@ def with_segments(
     on_cut = last_cut["at"] == at
     placement = {
         SEGMENT: 2 * F.col("_passed") - F.when(on_cut, 1).otherwise(0),
-        SALT: F.when(on_cut, F.pmod(F.xxhash64(*row_id), last_cut["salts"])).otherwise(0),
+        SALT: F.when(on_cut, F.pmod(F.xxhash64(*hot.row_id), last_cut["salts"])).otherwise(0),
     }
     searched = rows.withColumn("_passed", F.when(at.isNull(), 0).otherwise(binary_search))
     return searched.withColumns(placement).drop("_at", "_passed")
 
 
-def _cut_points(hot_rows: DataFrame, hot: HotKeys, row_id: Sequence[str]) -> Counter[str]:
+def _cut_points(hot_rows: DataFrame, hot: HotKeys) -> Counter[str]:
     """Evenly spaced values of ``_at`` as JSON, in order, each with the segments that it spans."""
     stride = min(_SAMPLED_ROWS_PER_SEGMENT, hot.segment_rows)
     place = F.row_number().over(Window.partitionBy("key_hash").orderBy("_at"))
     marks = (
-        hash_sample(hot_rows, row_id, stride / hot.segment_rows)
+        hash_sample(hot_rows, hot.row_id, stride / hot.segment_rows)
         .select(_key_hash(hot.key).alias("key_hash"), "_at")
         .withColumn("place", place)
         .where(F.col("place") % stride == 0)

@@ -53,7 +53,8 @@ class CardTable:
             first_rows(valid, CARD, [F.desc("doc_id")])
             .join(owners, list(CARD), "left")
             .where(F.isnull("source_id") | (F.col("doc_id") > F.col("source_id")))
-            .select(F.lit(DOCUMENT).alias("origin"), F.col("doc_id").alias("source_id"), *CARD, "races")
+            .select(F.col("doc_id").alias("source_id"), *CARD, "races")
+            .withColumn("origin", F.lit(DOCUMENT))
         )
         with cached(newer):
             runners = chart_entries(newer, ["origin", "source_id"])

@@ -1,4 +1,4 @@
-"""Judging logged predictions and storing the results."""
+"""Measuring logged predictions and storing the results."""
 
 from __future__ import annotations
 

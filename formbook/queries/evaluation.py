@@ -1,4 +1,4 @@
-"""Judging logged predictions, raw scores and simple betting rules against the results."""
+"""Measuring logged predictions, raw scores and simple betting rules against the results."""
 
 from __future__ import annotations
 
@@ -20,8 +20,6 @@ from formbook.queries.inputs import race_entries
 from formbook.sources.storage import new_folder
 from formbook.sources.tables import read_table
 
-LINEAR_MODEL = "linear_v1"
-
 _RUNNER = ("model_name", "entry_id", "race_key", "horse_name", "pred_prob")
 
 
@@ -104,7 +102,7 @@ def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return probability.calibration(_scored(spark, data_dir))
 
 
-def baseline_lift(spark: SparkSession, data_dir: str, linear_model: str = LINEAR_MODEL) -> DataFrame:
+def baseline_lift(spark: SparkSession, data_dir: str, linear_model: str = "linear_v1") -> DataFrame:
     """Whether each model beats the linear model and the favourite, and meets the target."""
     scored, favorites = _scored(spark, data_dir), _favorites(spark, data_dir)
     return reports.baseline_lift(scored, favorites, linear_model)

@@ -55,7 +55,9 @@ SELECT * FROM ({FAVORITE_BASELINE}) JOIN ({DESCRIBED_ENTRIES}) USING (entry_id,
 QUALIFY row_number() OVER (PARTITION BY race_key ORDER BY pred_prob DESC, entry_id) = 1
 """
 
-RACE_SOFTMAX = f"SELECT run_no, entry_id, race_key, exp(log_prob) AS pred_prob FROM ({_LOG_SOFTMAX})"
+RACE_SOFTMAX = f"""
+SELECT run_no, entry_id, race_key, exp(log_prob) AS pred_prob FROM ({_LOG_SOFTMAX})
+"""
 
 RACE_NLL_BY_RUN = f"""
 SELECT run_no, count(*) AS races, avg(loss) AS mean_nll,

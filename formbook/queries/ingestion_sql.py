@@ -1,4 +1,4 @@
-"""The track list in DuckDB SQL. SQL cannot open the archives, so the tests parse those in Python."""
+"""The track list in DuckDB SQL. SQL cannot open archives, so the tests parse those in Python."""
 
 USA_TRACK_DIMENSION = """
 SELECT upper(track_code) AS track_code, track_name, state_code

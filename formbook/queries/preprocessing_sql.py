@@ -58,7 +58,9 @@ vectors AS (
 )
 """
 
-NUMERIC_PREPROCESSING_FIT = f"{WITH_FEATURE_CELLS} SELECT * EXCLUDE (train_null_share) FROM scalings"
+NUMERIC_PREPROCESSING_FIT = f"""{WITH_FEATURE_CELLS}
+SELECT * EXCLUDE (train_null_share) FROM scalings
+"""
 
 CATEGORY_VOCABULARY = f"{WITH_FEATURE_CELLS} SELECT * FROM vocabulary"
 

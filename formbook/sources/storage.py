@@ -46,9 +46,9 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, so that later steps start from files."""
-    return write_table(rows, new_folder(rows.sparkSession, label))
+    return write_table(rows, new_folder(rows.sparkSession, label), partition_by)
 
 
 @contextmanager

@@ -20,7 +20,7 @@ _DAY = ("model_name", "race_date")
 
 
 class ModelMonitor(StreamJob):
-    """Keeps in ``weeks`` each model's measures per UTC week of logging, from a prediction stream."""
+    """Keeps in ``weeks`` the measures of streamed predictions, per model and UTC week."""
 
     output_mode = "update"
 
@@ -46,7 +46,7 @@ class ModelMonitor(StreamJob):
 
 
 class BettingLedger(StreamJob):
-    """Keeps each model's pick per race in ``bets`` and its days in ``ledger``, from a result stream.
+    """From streamed results, keeps each model's picks in ``bets`` and its days in ``ledger``.
 
     A late runner can take over as the pick, and then its day is settled again.
     """

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from formbook.models.rankers import Ranker, with_race_probability
 from formbook.sources.batch_tables import UpsertTable
+from formbook.sources.storage import cached
 from formbook.streaming.job import StreamJob
 
 
@@ -17,10 +18,12 @@ class CardScoring(StreamJob):
     """
 
     def __init__(self, inputs: DataFrame, ranker: Ranker, folder: str):
-        super().__init__(inputs.select("entry_id", "race_key", ranker.score().alias("score")), folder)
-        schema = self.changes.withColumn("pred_prob", F.col("score")).schema
+        scores = inputs.select("entry_id", "race_key", ranker.score().alias("score"))
+        super().__init__(scores, folder)
+        schema = scores.withColumn("pred_prob", F.col("score")).schema
         self.table = UpsertTable(self.spark, f"{folder}/scores", ["race_key"], schema)
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        earlier = self.table.lookup(changes.select("race_key"), before=batch).drop("pred_prob")
-        self.table.write(with_race_probability(changes.unionByName(earlier)), batch)
+        with cached(changes) as scores:
+            earlier = self.table.lookup(scores.select("race_key"), before=batch).drop("pred_prob")
+            self.table.write(with_race_probability(scores.unionByName(earlier)), batch)

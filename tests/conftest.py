@@ -9,6 +9,9 @@ from formbook.session import build_session
 from tests.support import made_up
 from tests.support.tables import rows_of, write_tables
 
+# The inputs are tiny, so optimising the generated code would cost more than it saves.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,8 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "3g",
             "spark.buffer.pageSize": "1m",
-            # The inputs are tiny, so optimising the generated code would cost more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
@@ -82,8 +84,8 @@ def finished_queries():
 def result_of(spark, request, finished_queries):
     """The rows of a query, for tests that are parametrised by ``query``.
 
-    On tiny tables Spark mostly plans, on one core. So the first case of such a test runs the queries
-    of all its selected cases side by side, and each case then takes its own result or error.
+    On tiny tables Spark mostly plans, on one core. So the first case of such a test runs the
+    queries of all its selected cases side by side, and each case takes its own result or error.
     """
     test = request.function
 

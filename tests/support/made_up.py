@@ -209,6 +209,7 @@ def odd_season():
     """All input tables, with a dominant horse, jockey and trainer, and one race full of copies."""
     draw = random.Random(7)
     entries = _odd_entries(draw)
+    sunday = datetime(2023, 11, 5, tzinfo=UTC)
     ids = [row["entry_id"] for row in entries] + [-1]
     return {
         "race_entries": entries,
@@ -218,13 +219,17 @@ def odd_season():
                 "entry_id": entry_id,
                 "model_name": model,
                 "pred_prob": draw.choice([draw.random()] * 6 + [0.25, 0.25, 0, 1, None, 1.5, -0.1]),
-                "scored_at": datetime(2023, 11, 5, tzinfo=UTC) + timedelta(hours=draw.randrange(48)),
+                "scored_at": sunday + timedelta(hours=draw.randrange(48)),
             }
             for model in ("linear_v1", "tips")
             for entry_id in draw.sample(ids, len(ids) * 9 // 10)
         ],
         "ranker_logits": [
-            {"entry_id": entry_id, "run_no": run, "logit": draw.choice([level + draw.random()] * 8 + [level, -level, None])}
+            {
+                "entry_id": entry_id,
+                "run_no": run,
+                "logit": draw.choice([level + draw.random()] * 8 + [level, -level, None]),
+            }
             for run, level in enumerate([0.0, 900.0, -900.0, 3.0])
             for entry_id in ids
         ],
@@ -264,7 +269,7 @@ def _odd_entries(draw):
 def _odd_runner(draw, place):
     return {
         "finish": draw.choice([place] * 12 + [1, 0, None]),
-        "horse_name": draw.choice(["Busy", "Busy", "busy", "", None] + [f"H{draw.randrange(40)}"] * 5),
+        "horse_name": draw.choice(["Ace", "Ace", "ace", "", None] + [f"H{draw.randrange(40)}"] * 5),
         "jockey_key": draw.choice(["1", "1", "01", None] + [f"J{draw.randrange(20)}"] * 3),
         "trainer_key": draw.choice(["0417", "0417", "417", None] + [f"T{draw.randrange(20)}"] * 2),
         "surface": draw.choice(["D", "D", "T", None]),
@@ -281,7 +286,7 @@ def _odd_lines(draw, entries):
     listed = [row for row in entries if row["track_code"] != "CC"]
     starters = draw.sample(listed, len(listed) * 3 // 4) + [
         entry(0, 2, horse_name="Scratched", race_number=2),
-        entry(0, 200, horse_name="Busy", track_code="ZZ"),
+        entry(0, 200, horse_name="Ace", track_code="ZZ"),
     ]
     return [
         {

@@ -15,6 +15,7 @@ from formbook.functions.racing import CLASS_KEYWORDS
 from tests.support.tables import read_rows
 
 STATUSES = ("parsed", "skipped_country", "failed", "ignored")
+NOT_FAILED = {None: "parsed", "name": "ignored", "no_xml": "ignored", "track": "skipped_country"}
 RACE = ("race_date", "track_code", "race_number")
 
 
@@ -35,8 +36,7 @@ class File:
 
     @property
     def status(self):
-        special = {None: "parsed", "name": "ignored", "no_xml": "ignored", "track": "skipped_country"}
-        return special.get(self.reason, "failed")
+        return NOT_FAILED.get(self.reason, "failed")
 
     @property
     def card(self):
@@ -72,8 +72,8 @@ def child(node, tag):
 
 def text(node, tag):
     found = child(node, tag)
-    parts = (part.data for part in found.childNodes if isinstance(part, minidom.Text)) if found else ()
-    return "".join(parts).strip() or None
+    parts = found.childNodes if found else []
+    return "".join(part.data for part in parts if isinstance(part, minidom.Text)).strip() or None
 
 
 def number(value):
@@ -114,8 +114,10 @@ def unzip(content):
 
 
 def first_xml(members):
-    found = ((info.filename, data) for info, data in members if info.filename.lower()[-4:] == ".xml")
-    return next(found, (None, None))
+    for info, data in members:
+        if info.filename.lower().endswith(".xml"):
+            return info.filename, data
+    return None, None
 
 
 def chart_races(content):
@@ -206,7 +208,7 @@ def status_counts(files):
 
 
 class Deliveries:
-    """The deliveries of a data folder. Each public method gives the rows of the query of its name."""
+    """The deliveries of a data folder. A public method gives the rows of the query of its name."""
 
     def __init__(self, folder):
         self._folder = folder
@@ -218,7 +220,7 @@ class Deliveries:
             for source, name in (("charts", "result_archives"), ("cards", "card_archives"))
         }
         self._files = {
-            source: [read(origin, info.filename, data) for origin, info, data in self._members(source)]
+            source: [read(at, info.filename, data) for at, info, data in self._members(source)]
             for source, read in (("charts", self._chart), ("cards", self._card))
         }
         documents = {row["doc_id"]: row for row in read_rows(folder, "chart_documents")}
@@ -262,7 +264,8 @@ class Deliveries:
                 inner_name, inner = first_xml(unzip(content) or [])
                 member = {"member_name": info.filename, "size_bytes": info.file_size}
                 digests = {"content_sha256": sha256(content), "inner_sha256": sha256(inner)}
-                rows.append({"source": source, "inner_name": inner_name} | origin | member | digests)
+                names = {"source": source, "inner_name": inner_name}
+                rows.append(names | origin | member | digests)
         return rows
 
     def chart_member_audit(self):

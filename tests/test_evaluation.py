@@ -34,7 +34,8 @@ def two_races(spark):
     unusable = [(99, "m", 0.5), (0, "other", None), (1, "other", 1.01)]
     names = ("entry_id", "model_name", "pred_prob")
     logged = [dict(zip(names, row, strict=True)) for row in usable + unusable]
-    return input_table(spark, "win_predictions", logged), input_table(spark, "race_entries", entries)
+    predictions = input_table(spark, "win_predictions", logged)
+    return predictions, input_table(spark, "race_entries", entries)
 
 
 def test_measures_worked_out_by_hand(spark, two_races, tmp_path):
@@ -76,7 +77,10 @@ def test_estimated_auc_is_close(spark, request, data):
 
 
 def test_crowded_probabilities_are_measured_exactly(spark):
-    models = "'crowded', 0.1 + id * 1e-9, id >= 80, 'spread', id / 100, id < 80, 'lost', 0.5D, false"
+    models = """
+        'crowded', 0.1 + id * 1e-9, id >= 80,
+        'spread', id / 100, id < 80,
+        'lost', 0.5D, false"""
     scored = spark.range(100).selectExpr(f"stack(3, {models}) AS (model_name, pred_prob, won)")
     estimates = approximate_auc(scored.withColumn("won", F.col("won").cast("int")))
     assert sorted(map(tuple, estimates.collect())) == [

@@ -23,7 +23,8 @@ def check(spark):
 def test_clean_text(check):
     long = "a" + " " * 200_000 + "b"
     cases = {f"\t a\nb {NO_BREAK_SPACE}\r\n": "a\nb", " \N{EM SPACE}": None, "": None, None: None}
-    check(text.clean_text(F.col("x")), {**cases, long + " " * 200_000: long, "\N{HORSE} ": "\N{HORSE}"})
+    cases |= {long + " " * 200_000: long, "\N{HORSE} ": "\N{HORSE}"}
+    check(text.clean_text(F.col("x")), cases)
 
 
 def test_parse_number(check):

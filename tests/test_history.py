@@ -1,5 +1,6 @@
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from formbook.features.splits import SplitDates
 from formbook.features.table import feature_table, model_inputs
 from formbook.operators.running import Scope
 from formbook.plans.history_refresh import HistoryTable
-from formbook.queries import history_sql, profiling, profiling_sql
+from formbook.queries import history_sql, preprocessing, preprocessing_sql, profiling, profiling_sql
 from formbook.queries.entries import morning_line_odds
 from formbook.queries.inputs import race_entries
 from formbook.sources import batch_tables
@@ -24,7 +25,13 @@ def history_columns(spark, rows, role, scope):
 
 
 def test_five_starts_of_one_horse(spark):
-    starts = [(1, "D", 4, 80), (15, "T", 2, None), (32, "T", 5, 90), (60, "D", 1, 70), (70, "D", 3, 99)]
+    starts = [
+        (1, "D", 4, 80),
+        (15, "T", 2, None),
+        (32, "T", 5, 90),
+        (60, "D", 1, 70),
+        (70, "D", 3, 100),
+    ]
     rows = [
         entry(day, day, finish, horse_name="A", surface=surface, post_speed_rating=speed)
         for day, surface, finish, speed in starts
@@ -121,3 +128,16 @@ def test_distinct_counts_are_close(spark, request, data):
     for period, row in estimated.items():
         assert row["entries"] == exact[period]["entries"]
         assert row == pytest.approx(exact[period], rel=0.03)
+
+
+def test_estimated_medians_lie_in_the_middle_of_the_training_values(spark, medium_dir):
+    training_values = f"""{preprocessing_sql.WITH_FEATURE_CELLS}
+        SELECT feature, list(value) AS known FROM numbers
+        WHERE split = 'train' AND value IS NOT NULL GROUP BY feature"""
+    rows = sql_rows(medium_dir, training_values)
+    known = {row["feature"]: np.array(row["known"]) for row in rows}
+    estimates = preprocessing.approx_training_medians(spark, medium_dir).collect()
+    assert sorted(row.feature for row in estimates) == sorted(known)
+    for feature, count, median in estimates:
+        assert count == len(known[feature])
+        assert max(sum(known[feature] < median), sum(known[feature] > median)) <= 0.501 * count

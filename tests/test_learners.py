@@ -81,6 +81,19 @@ def log_loss(won, chances):
     return -np.mean(np.log(np.where(won == 1, chances, 1 - chances)))
 
 
+def test_lost_blocks_are_rebuilt_with_their_updates(spark):
+    def total(block):
+        return [block["id"].sum()]
+
+    with shards.Shards(spark.range(0, 100, numPartitions=2)) as numbers:
+        for expected in (9900, 19800):
+            numbers.update(lambda block: {"id": 2 * block["id"]})
+            assert numbers.sum_blocks(total) == [expected]
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        assert numbers.sum_blocks(total) == [19800]
+
+
 def test_logistic_regression_reaches_the_minimum(races, small_blocks):
     train = races.train
     model = fit_logistic(train.rows)
@@ -176,11 +189,11 @@ def test_network_training_resumes_exactly_and_keeps_the_best_epoch(races, tmp_pa
     settings = RankerSettings((8,), learning_rate=0.03, batch_size=32, max_epochs=40, patience=3)
     run_epoch, started = RankerTrainer._run_epoch, []
 
-    def stop_once_at_epoch_three(trainer, progress, *rest):
-        started.append(len(progress.epochs))
+    def stop_once_at_epoch_three(trainer, active):
+        started.append(len(active[settings].epochs))
         if started == [0, 1, 2, 3]:
             raise InterruptedError
-        return run_epoch(trainer, progress, *rest)
+        return run_epoch(trainer, active)
 
     with RankerTrainer(ModelData(inputs), str(tmp_path / "unbroken")) as trainer:
         unbroken, other_seed = trainer.fit_all([settings, replace(settings, seed=1)])

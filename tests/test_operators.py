@@ -4,7 +4,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from formbook.operators.groups import with_softmax
+from formbook.operators.groups import join_unique, with_softmax
 from formbook.operators.medians import approximate_medians, summarize_columns
 from formbook.operators.running import Highest, RecentMean, Scope, Timeline, Total, with_running
 from formbook.operators.skew import SALT, SEGMENT, hot_values, with_segments
@@ -80,7 +80,7 @@ def test_running_measures_match_a_loop(spark, request, scope, split):
 def test_a_key_with_a_third_of_the_rows_is_cut_into_even_pieces(spark, step):
     rows = spark.range(900_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key", f"{step} AS step")
     hot = hot_values(rows, ["key"], ["id"])
-    pieces = with_segments(rows, hot, ["step"], ["id"]).where("key = -1").groupBy(SEGMENT, SALT)
+    pieces = with_segments(rows, hot, ["step"]).where("key = -1").groupBy(SEGMENT, SALT)
     sizes = [piece["count"] for piece in pieces.count().collect()]
     assert len(hot.hashes) == 1
     assert sum(sizes) == 300_000
@@ -89,7 +89,8 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_even_pieces(spark, step):
 
 def test_softmax_of_a_hot_group_with_extreme_scores(spark, split_hot_keys):
     scores = [(None, 900.0)] * 40 + [(None, -900.0), ("a", -900.0), ("a", -900.0), ("b", 3.0)]
-    rows = small_table(spark, ((i, *row) for i, row in enumerate(scores)), "id int, g string, s double")
+    numbered = ((number, *row) for number, row in enumerate(scores))
+    rows = small_table(spark, numbered, "id int, g string, s double")
     shares = with_softmax(rows, ["g"], "s", "id", "p").orderBy("id").collect()
     assert [row.p for row in shares] == pytest.approx([1 / 40] * 40 + [0, 0.5, 0.5, 1])
 
@@ -116,5 +117,14 @@ def test_medians(spark, split_hot_keys):
         assert variance == pytest.approx(statistics.pvariance(values))
 
     estimates = approximate_medians(rows, list(columns)).collect()
-    expected = [(name, len(values), statistics.median_low(values)) for name, values in known.items()]
+    expected = [(name, len(known[name]), statistics.median_low(known[name])) for name in known]
     assert sorted(map(tuple, estimates)) == expected
+
+
+def test_a_salted_join_gives_every_row_its_partner_once(spark, split_hot_keys):
+    rows = spark.range(300).selectExpr("id", "if(id < 200, nullif(id % 2, 0), id) AS key")
+    table = small_table(spark, [(None, "a"), (1, "b"), (250, "c"), (-1, "d")], "key long, v string")
+    hot = hot_values(rows, ["key"], ["id"])
+    counts = join_unique(rows, table, hot, "left").groupBy("v").count().collect()
+    assert len(hot.hashes) == 2
+    assert dict(counts) == {"a": 100, "b": 100, "c": 1, None: 99}

@@ -5,7 +5,10 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
+from formbook.features.odds import DECIMAL_ODDS, first_listings, with_odds
+from formbook.operators.skew import MIN_ROWS_SETTING
 from formbook.queries import entries, evaluation, history, ingestion, profiling
 
 
@@ -34,7 +37,8 @@ def test_all_windows_of_a_horse_share_one_shuffle(spark, small_dir):
 
 
 def test_scans_read_only_what_is_needed(spark, small_dir):
-    assert "ReadSchema: struct<race_date:date>" in plan_of(profiling.monthly_volume(spark, small_dir))
+    volume = plan_of(profiling.monthly_volume(spark, small_dir))
+    assert "ReadSchema: struct<race_date:date>" in volume
     assert "post_speed_rating" not in plan_of(history.horse_career_history(spark, small_dir))
     assert "EqualTo(breed,TB)" in plan_of(entries.us_thoroughbred_entries(spark, small_dir))
 
@@ -47,3 +51,28 @@ def test_repeated_listings_are_dropped_before_the_shuffle(spark, small_dir):
 def test_members_are_listed_once_and_parsed_once(spark, small_dir):
     assert operators_of(ingestion.card_starters(spark, small_dir)).count("MapInArrow") == 2
     assert operators_of(ingestion.chart_file_census(spark, small_dir)).count("MapInArrow") == 1
+
+
+def test_cut_points_are_parsed_once_when_planning(spark, odd_dir, split_hot_keys):
+    plan = plan_of(history.trainer_history(spark, odd_dir))
+    assert "_segment" in plan
+    assert "from_json" not in plan
+
+
+def test_copies_of_one_starter_are_spread_when_they_meet_the_odds(spark, set_conf):
+    set_conf(MIN_ROWS_SETTING, "500")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.enabled", "false")
+    runners = spark.range(60_000).selectExpr(
+        "id AS entry_id",
+        "DATE '2023-01-01' AS race_date",
+        "'AAA' AS track_code",
+        "1 AS race_number",
+        "string(if(id % 3 = 0, 0, id)) AS horse_name",
+        "'1' AS program_num",
+        "'2/1' AS morning_line_odds_text",
+    )
+    priced = with_odds(runners, first_listings(runners, ["entry_id"]))
+    per_task = priced.groupBy(F.spark_partition_id()).agg(F.count(DECIMAL_ODDS)).collect()
+    assert sum(rows for _, rows in per_task) == 60_000
+    assert max(rows for _, rows in per_task) < 60_000 / 5

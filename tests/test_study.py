@@ -103,7 +103,7 @@ def test_monthly_retraining_learns_from_the_eight_months_before(spark, medium_di
     assert months[0]["log_loss"] == pytest.approx(by_hand)
 
 
-def test_a_stopped_study_resumes_without_redoing_its_stages(spark, medium_dir, tmp_path, monkeypatch):
+def test_a_stopped_study_keeps_its_finished_stages(spark, medium_dir, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
