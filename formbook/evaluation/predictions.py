@@ -1,7 +1,7 @@
 """Joining predictions to what really happened.
 
 The measures in this package take such scored entries, and ``by``: the columns that tell one set of
-predictions from another (a model, a seed, a month), so that all sets are judged in one pass.
+predictions from another (a model, a seed, a month), so that all sets are measured in one pass.
 """
 
 from __future__ import annotations
@@ -30,13 +30,12 @@ def scored_entries(predictions: DataFrame, entries: DataFrame) -> DataFrame:
     return predictions.where(is_probability()).join(entries, "entry_id")
 
 
-def unusable_predictions(predictions: DataFrame, entries: DataFrame) -> DataFrame:
-    """The predictions that ``scored_entries`` leaves out, with the reason."""
-    known = entries.select("entry_id", F.lit(True).alias("_known"))
+def checked_predictions(predictions: DataFrame, entries: DataFrame) -> DataFrame:
+    """``scored_entries``, but keeping the other predictions too, with a ``reason`` against each."""
     reason = (
         F.when(F.isnull("pred_prob"), "no_probability")
         .when(~is_probability(), "out_of_range")
         .when(F.isnull("_known"), "unknown_entry")
     )
-    judged = predictions.join(known, "entry_id", "left").withColumn("reason", reason)
-    return judged.where(F.isnotnull("reason")).drop("_known")
+    joined = predictions.join(entries.withColumn("_known", F.lit(True)), "entry_id", "left")
+    return joined.withColumn("reason", reason).drop("_known")

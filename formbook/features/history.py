@@ -230,7 +230,7 @@ def history_table(
     """
     hot = hot or hot_entry_keys(entries)
     parts = (role_history(entries, role, scope, timeline, hot[(role.key,)]) for role in ROLES)
-    return reduce(join_by_entry, parts).select("entry_id", *HISTORY_COLUMNS)
+    return join_by_entry(*parts).select("entry_id", *HISTORY_COLUMNS)
 
 
 def hot_entry_keys(entries: DataFrame) -> dict[Key, HotKeys]:
@@ -238,9 +238,9 @@ def hot_entry_keys(entries: DataFrame) -> dict[Key, HotKeys]:
     return find_hot_keys(entries, [RACE, STARTER, *((role.key,) for role in ROLES)], ["entry_id"])
 
 
-def join_by_entry(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Put two tables with one row per entry side by side. Neither is small enough to broadcast."""
-    return left.join(right.hint("merge"), "entry_id")
+def join_by_entry(*tables: DataFrame) -> DataFrame:
+    """Put tables with one row per entry side by side. None is small enough to broadcast."""
+    return reduce(lambda left, right: left.join(right.hint("merge"), "entry_id"), tables)
 
 
 def with_last_speed(entries: DataFrame) -> DataFrame:

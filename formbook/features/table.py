@@ -24,13 +24,16 @@ def feature_table(
 ) -> DataFrame:
     """Every entry with its labels, race attributes, odds and thirty history columns.
 
-    A ``field_size`` that the entries bring from their charts is kept.
+    A ``field_size`` that the entries bring from their charts is kept. Every part is worked out on
+    key columns alone, so the full rows are shuffled only once, to meet the parts.
     """
     entries = with_race_attributes(entries)
     hot = hot_entry_keys(entries)
-    sized = entries if "field_size" in entries.columns else with_field_size(entries, hot[RACE])
-    history = history_table(entries, scope, hot=hot)
-    return with_labels(join_by_entry(with_odds(sized, odds, hot=hot[STARTER]), history))
+    starters = entries.select("entry_id", *STARTER)
+    if "field_size" not in entries.columns:
+        starters = with_field_size(starters, hot[RACE])
+    market = with_odds(starters, odds, hot=hot[STARTER]).drop(*STARTER)
+    return with_labels(join_by_entry(entries, market, history_table(entries, scope, hot=hot)))
 
 
 def numbered_feature_table(entries: DataFrame, odds: DataFrame, scope: Scope) -> DataFrame:

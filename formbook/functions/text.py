@@ -26,7 +26,8 @@ def clean_text(text: Column) -> Column:
 
 def finite(number: Column) -> Column:
     """``number``, or null if it is infinite or NaN."""
-    return F.when(F.abs(number) < math.inf, number)
+    # The remainder by infinity is the number itself, or NaN. A condition would compute it twice.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def parse_number(text: Column) -> Column:

@@ -6,13 +6,13 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from formbook.evaluation.predictions import BY_MODEL, scored_entries, unusable_predictions
+from formbook.evaluation.predictions import BY_MODEL, OUTCOME_COLUMNS, checked_predictions
 from formbook.evaluation.ranking import race_results
 from formbook.evaluation.reports import leaderboard
 from formbook.features.entries import with_labels, with_race_attributes
-from formbook.session import run_together
-from formbook.sources.storage import write_table
+from formbook.sources.storage import cached, write_table
 
 log = logging.getLogger(__name__)
 
@@ -21,16 +21,13 @@ def evaluate_logged(
     predictions: DataFrame, entries: DataFrame, folder: str, by: Sequence[str] = BY_MODEL
 ) -> DataFrame:
     """Write ``unusable_predictions``, ``per_race_results`` and ``metrics``; return the last."""
-
-    def set_aside() -> None:
-        unusable = unusable_predictions(predictions, entries)
-        stored = write_table(unusable, f"{folder}/unusable_predictions")
-        log.info("Set aside %d unusable predictions", stored.count())
-
-    def measure() -> DataFrame:
-        scored = scored_entries(predictions, with_labels(with_race_attributes(entries)))
+    described = with_labels(with_race_attributes(entries))
+    outcomes = described.select("entry_id", "won", *OUTCOME_COLUMNS)
+    with cached(checked_predictions(predictions, outcomes)) as checked:
+        unusable = checked.where(F.isnotnull("reason")).select(*predictions.columns, "reason")
+        set_aside = write_table(unusable, f"{folder}/unusable_predictions")
+        log.info("Set aside %d unusable predictions", set_aside.count())
+
+        scored = checked.where(F.isnull("reason"))
         results = write_table(race_results(scored, by), f"{folder}/per_race_results")
         return write_table(leaderboard(scored, by, results), f"{folder}/metrics")
-
-    _, metrics = run_together(entries.sparkSession, set_aside, measure)
-    return metrics
