@@ -26,7 +26,7 @@ Block = dict[str, np.ndarray]
 # Arrays and numbers, in lists that may be nested, which add up element by element.
 Sums = Sequence[Any]
 
-BLOCK_ROWS = 65_536
+BLOCK_BYTES = 12 * 2**20
 _TASKS_PER_MERGE = 64
 
 
@@ -126,17 +126,16 @@ def _add(left: Any, right: Any) -> Any:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], keep_together: str | None) -> Iterator[pa.Table]:
-    pending, rows = [], 0
+    pending = []
     for batch in filter(len, batches):
-        if rows >= BLOCK_ROWS:
+        if sum(earlier.nbytes for earlier in pending) >= BLOCK_BYTES:
             continuing = 0
             if keep_together:
                 open_group = pending[-1][keep_together][-1]
                 continuing = pc.equal(batch[keep_together], open_group).true_count
             if continuing < len(batch):
                 yield pa.Table.from_batches([*pending, batch[:continuing]])
-                pending, rows, batch = [], 0, batch[continuing:]
+                pending, batch = [], batch[continuing:]
         pending.append(batch)
-        rows += len(batch)
     if pending:
         yield pa.Table.from_batches(pending)

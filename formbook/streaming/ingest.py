@@ -30,7 +30,8 @@ class ChartIngest(StreamJob):
         self.quarantine = AppendTable(self.spark, f"{folder}/quarantine", failed.schema)
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        unseen = changes.join(self.documents.read(before=batch), "doc_id", "left_anti")
+        seen = self.documents.lookup(changes.select("doc_id"), batch, in_time_order="doc_id")
+        unseen = changes.join(seen, "doc_id", "left_anti")
         with cached(charts.read_chart_documents(unseen, self.tracks)) as files:
             report = charts.document_report(files)
             self.table.write(charts.chart_entries(files, ["doc_id"]), batch)

@@ -73,7 +73,8 @@ class BettingLedger(StreamJob):
     def store(self, changes: DataFrame, batch: int) -> None:
         self.bets.write(changes, batch)
         days = self.bets.read_batch(batch).select(*_DAY)
-        self.table.write(_settle(self.bets.lookup(days, before=batch + 1)), batch)
+        bets = self.bets.lookup(days, batch + 1, in_time_order="race_date")
+        self.table.write(_settle(bets), batch)
 
 
 def _settle(bets: DataFrame) -> DataFrame:

@@ -60,11 +60,15 @@ class OddsJoin(StreamJob):
 
     def store(self, changes: DataFrame, batch: int) -> None:
         lines, entries = (changes.where(F.isnotnull(key)) for key in ("line_id", "entry_id"))
-        listed = lines.select(*STARTER)
-        rivals = lines.unionByName(self.odds.lookup(listed, batch), allowMissingColumns=True)
-        self.odds.write(first_listings(rivals), batch)
-        due = entries.unionByName(self.table.lookup(listed, batch), allowMissingColumns=True)
-        self.table.write(_priced(due, self.odds.lookup(changes.select(*STARTER), batch + 1)), batch)
+        listed, touched = lines.select(*STARTER), changes.select(*STARTER)
+
+        rivals = self.odds.lookup(listed, batch, in_time_order="race_date")
+        self.odds.write(first_listings(lines.unionByName(rivals, allowMissingColumns=True)), batch)
+
+        revised = self.table.lookup(listed, batch, in_time_order="race_date")
+        odds = self.odds.lookup(touched, batch + 1, in_time_order="race_date")
+        due = entries.unionByName(revised, allowMissingColumns=True)
+        self.table.write(_priced(due, odds), batch)
 
 
 def _priced(entries: DataFrame, odds: DataFrame) -> DataFrame:

@@ -25,5 +25,6 @@ class CardScoring(StreamJob):
 
     def store(self, changes: DataFrame, batch: int) -> None:
         with cached(changes) as scores:
-            earlier = self.table.lookup(scores.select("race_key"), before=batch).drop("pred_prob")
-            self.table.write(with_race_probability(scores.unionByName(earlier)), batch)
+            earlier = self.table.lookup(scores.select("race_key"), batch, in_time_order="race_key")
+            fields = scores.unionByName(earlier.drop("pred_prob"))
+            self.table.write(with_race_probability(fields), batch)

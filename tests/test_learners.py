@@ -69,7 +69,7 @@ def informed_loss(races):
 
 @pytest.fixture
 def small_blocks(monkeypatch, set_conf):
-    monkeypatch.setattr(shards, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(shards, "BLOCK_BYTES", 2000)
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "13")
 
 
