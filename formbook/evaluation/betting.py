@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.columns import RACE
-from formbook.evaluation.predictions import BY_MODEL
+from formbook.evaluation.predictions import BY_MODEL, LOAD_ORDER
 from formbook.features.odds import DECIMAL_ODDS
 from formbook.functions.racing import race_key, won
 from formbook.operators.groups import first_rows, with_rank
@@ -24,9 +24,14 @@ def bet_return(stake: float = STAKE) -> Column:
     return F.greatest("post_win_payoff", F.lit(0.0)) - stake
 
 
-def top_picks(scored: DataFrame, by: Sequence[str] = (), score: str = "pred_prob") -> DataFrame:
-    """The runner with the highest score in each race; ties go to the one loaded first."""
-    return first_rows(scored, [*by, *RACE], [F.desc(score), "entry_id"])
+def top_picks(
+    scored: DataFrame,
+    by: Sequence[str] = (),
+    score: str = "pred_prob",
+    tie_break: Sequence[str] = LOAD_ORDER,
+) -> DataFrame:
+    """The runner with the highest score in each race."""
+    return first_rows(scored, [*by, *RACE], [F.desc(score), *tie_break])
 
 
 def backtest(picks: DataFrame, group: Column | str, stake: float = STAKE) -> DataFrame:
@@ -63,4 +68,4 @@ def undervalued(priced: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
     # Rounding keeps an exactly fair price from passing on floating-point error.
     edge = F.round(F.col("pred_prob") * F.col(DECIMAL_ODDS) - 1, 9)
     bargains = materialize(priced.withColumn("edge", edge).where(F.col("edge") > 0), "bargains")
-    return with_rank(bargains, [*by, "race_key"], "edge", "entry_id", "value_rank")
+    return with_rank(bargains, [*by, "race_key"], "edge", LOAD_ORDER, "value_rank")

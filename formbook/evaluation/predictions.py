@@ -13,6 +13,10 @@ from formbook.columns import RACE
 
 BY_MODEL = ("model_name",)
 
+# The default for runners with equal probabilities. Where a source lists runners in finishing
+# order, ("post_pos", "entry_id") is fairer.
+LOAD_ORDER = ("entry_id",)
+
 # Describe a race in the subgroup reports.
 SUBGROUPS = ("track_code", "surface", "sprint_route", "race_class")
 

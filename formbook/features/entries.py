@@ -9,7 +9,7 @@ from formbook.columns import RACE
 from formbook.functions import racing
 from formbook.operators.groups import with_group_totals
 from formbook.operators.running import Scope, Timeline, Total, with_running
-from formbook.operators.skew import HotKeys
+from formbook.operators.skew import HotKeys, as_one_hot_key
 
 # ``entry_id`` is an entry's position in load order. Any type that sorts will do.
 RACE_ORDER = Timeline(step=RACE, tie_break=("entry_id",))
@@ -41,7 +41,7 @@ def with_field_size(entries: DataFrame, hot: HotKeys | None = None) -> DataFrame
 
 def with_row_order(entries: DataFrame) -> DataFrame:
     """Add ``row_order``, which numbers all entries chronologically from 0."""
-    whole_table = ()
+    whole_table = as_one_hot_key(entries, RACE_ORDER.row_id)
     count = {"row_order": Total(F.lit(1))}
-    numbered = with_running(entries, whole_table, count, RACE_ORDER, Scope.THROUGH_ROW)
+    numbered = with_running(entries, (), count, RACE_ORDER, Scope.THROUGH_ROW, whole_table)
     return numbered.withColumn("row_order", F.col("row_order") - 1)

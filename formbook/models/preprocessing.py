@@ -62,7 +62,7 @@ class DesignColumn:
 
 
 class DesignMatrix(Transformer):
-    """Adds ``features``: the values of the design ``columns`` as an array of doubles."""
+    """Adds ``features``: an array of the design ``columns``, with their names as its metadata."""
 
     def __init__(self, columns: Sequence[DesignColumn]):
         super().__init__()
@@ -79,7 +79,8 @@ class DesignMatrix(Transformer):
         return F.array(*(column.value() for column in self.columns)).cast("array<double>")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("features", self.vector)
+        vectors = dataset.withColumn("features", self.vector)
+        return vectors.withMetadata("features", {"names": self.names})
 
 
 def fit_design_matrix(

@@ -58,14 +58,14 @@ def first_rows(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str
 
 
 def with_rank(
-    rows: DataFrame, key: Sequence[str], score: str, tie_break: str, rank_as: str
+    rows: DataFrame, key: Sequence[str], score: str, tie_break: Sequence[str], rank_as: str
 ) -> DataFrame:
     """Number all rows of each group from 1 by descending ``score``, then by ``tie_break``."""
     ranked = with_running(
         rows.withColumn("_behind", -F.col(score)),
         key,
         {rank_as: Total(F.lit(1))},
-        Timeline(("_behind",), (tie_break,)),
+        Timeline(("_behind",), tuple(tie_break)),
         Scope.THROUGH_ROW,
     )
     return ranked.withColumn(rank_as, F.col(rank_as).cast("int")).drop("_behind")

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -33,6 +33,7 @@ SALT = "_salt"
 MAX_SEGMENTS = 16_384
 _SEGMENTS_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_SEGMENT = 128
+_EMPTY_KEY_HASH = 0
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,7 @@ def find_hot_keys(
     """
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    segments = min(_SEGMENTS_PER_PARTITION * shuffle_partitions(spark), MAX_SEGMENTS)
+    segments = _segment_count(spark)
     rate = min(1.0, _SAMPLED_ROWS_PER_SEGMENT / min_rows)
     whole_table = ()
     hashes = F.array(*(_key_hash(key) for key in (*keys, whole_table)))
@@ -98,6 +99,13 @@ def hot_values(rows: DataFrame, key: Sequence[str], row_id: Sequence[str]) -> Ho
     return find_hot_keys(rows, [tuple(key)], row_id)[tuple(key)]
 
 
+def as_one_hot_key(rows: DataFrame, row_id: Sequence[str]) -> HotKeys:
+    """The empty key, which holds the whole table and so is hot without any sampling."""
+    count = rows.count()
+    segment_rows = max(_SAMPLED_ROWS_PER_SEGMENT, count // _segment_count(rows.sparkSession))
+    return HotKeys((), tuple(row_id), (_EMPTY_KEY_HASH,), segment_rows, count)
+
+
 def with_segments(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
     """Divide the rows of each hot key into stretches of similar size along ``order``.
 
@@ -143,8 +151,12 @@ def _cut_points(hot_rows: DataFrame, hot: HotKeys) -> Counter[str]:
     return Counter(at for _, _, at in sorted(marks))
 
 
+def _segment_count(spark: SparkSession) -> int:
+    return min(_SEGMENTS_PER_PARTITION * shuffle_partitions(spark), MAX_SEGMENTS)
+
+
 def _key_hash(key: Sequence[str]) -> Column:
-    return F.xxhash64(*key) if key else F.lit(0).cast("long")
+    return F.xxhash64(*key) if key else F.lit(_EMPTY_KEY_HASH).cast("long")
 
 
 def hash_sample(rows: DataFrame, row_id: Sequence[str], rate: float) -> DataFrame:

@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.buffer.pageSize": "1m",
+            "spark.python.unix.domain.socket.enabled": "true",
             "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",

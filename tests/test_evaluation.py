@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from formbook.evaluation.predictions import scored_entries
 from formbook.evaluation.probability import approximate_auc
-from formbook.evaluation.ranking import race_loss
-from formbook.features.entries import with_labels
+from formbook.evaluation.ranking import race_loss, race_results
+from formbook.features.entries import with_labels, with_race_attributes
 from formbook.plans.scorecard import evaluate_logged
 from formbook.queries import evaluation, evaluation_sql
 from tests.support.made_up import entry
@@ -60,6 +60,13 @@ def test_measures_worked_out_by_hand(spark, two_races, tmp_path):
     assert reasons == {99: "unknown_entry", 0: "no_probability", 1: "out_of_range"}
 
 
+def test_ties_can_be_broken_by_the_gate_instead_of_load_order(two_races):
+    scored = with_labels(with_race_attributes(scored_entries(*two_races)))
+    gated = scored.withColumn("post_pos", 10 - F.col("entry_id"))
+    results = race_results(gated, tie_break=["post_pos", "entry_id"]).orderBy("race_key").collect()
+    assert [(race.winner_pred_rank, race.bet_return) for race in results] == [(2, -2), (2, -2)]
+
+
 def test_race_loss_worked_out_by_hand(two_races):
     scored = with_labels(scored_entries(*two_races)).withColumn("score", F.log("pred_prob") + 900)
     (loss,) = race_loss(scored, ["model_name"], "score").collect()

@@ -24,7 +24,12 @@ def operators_of(frame):
 
 @pytest.mark.parametrize(
     "query",
-    [history.pre_race_model_inputs, evaluation.per_race_results, evaluation.favorite_backtest],
+    [
+        entries.entry_labels_and_order,
+        history.pre_race_model_inputs,
+        evaluation.per_race_results,
+        evaluation.favorite_backtest,
+    ],
 )
 def test_features_and_measures_stay_distributed_in_the_jvm(spark, small_dir, query, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")

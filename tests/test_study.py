@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from formbook.features.splits import TEST, TRAIN, VALIDATION, in_split
 from formbook.models.boosting import BoostingSettings
+from formbook.models.dataset import ModelData
 from formbook.models.forest import ForestSettings
 from formbook.models.linear import fit_logistic
 from formbook.models.ranker_training import RankerSettings
@@ -103,6 +104,23 @@ def test_monthly_retraining_learns_from_the_eight_months_before(spark, medium_di
     assert months[0]["log_loss"] == pytest.approx(by_hand)
 
 
+def test_later_periods_do_not_influence_the_training_vectors(season):
+    rows = season.data.inputs
+    later = F.col("split") != TRAIN
+    tampered = rows.withColumns(
+        {
+            "purse": F.when(later, 1e9).otherwise(F.col("purse")),
+            "sex": F.when(later, "unheard of").otherwise(F.col("sex")),
+        }
+    )
+    original, changed = (
+        data.vectors(TRAIN).select("entry_id", "features")
+        for data in (season.data, ModelData(tampered))
+    )
+    assert changed.schema["features"].metadata["names"] == season.data.design.names
+    assert_same_rows(changed, original)
+
+
 def test_a_stopped_study_keeps_its_finished_stages(spark, medium_dir, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
