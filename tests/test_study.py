@@ -21,6 +21,21 @@ from formbook.plans.study import run_study
 from formbook.queries import inputs, models
 from tests.support.tables import assert_same_rows, rows_of, sql_rows
 
+TRAINED_QUERIES = [
+    models.logistic_win_model,
+    models.forest_win_model,
+    models.boosted_win_model,
+    models.boosted_feature_importance,
+    models.softmax_ranker_fit,
+    models.ranker_training_history,
+    models.ranker_grid_search,
+    models.ranker_seed_robustness,
+    models.conditional_logit_fit,
+    models.rolling_retrain_backtest,
+    models.model_comparison,
+    models.archives_to_leaderboard,
+]
+
 
 @pytest.fixture(scope="module")
 def season(spark, medium_dir, tmp_path_factory):
@@ -150,22 +165,6 @@ def test_a_stopped_study_keeps_its_finished_stages(spark, medium_dir, tmp_path,
     assert report("feature_missingness").count() == 41
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        models.logistic_win_model,
-        models.forest_win_model,
-        models.boosted_win_model,
-        models.boosted_feature_importance,
-        models.softmax_ranker_fit,
-        models.ranker_training_history,
-        models.ranker_grid_search,
-        models.ranker_seed_robustness,
-        models.conditional_logit_fit,
-        models.rolling_retrain_backtest,
-        models.model_comparison,
-        models.archives_to_leaderboard,
-    ],
-)
+@pytest.mark.parametrize("query", TRAINED_QUERIES)
 def test_nothing_to_learn_from_gives_no_rows(empty_dir, query, result_of):
     assert result_of(query, empty_dir) == []
