@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
 
 
@@ -51,6 +52,40 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     return write_table(rows, new_folder(rows.sparkSession, label), partition_by)
 
 
+class Scratch:
+    """The intermediate tables of one job, in a new part of the shared folder.
+
+    Use it in a ``with`` block. Inside, Spark frees a step's shuffle files as soon as its table is
+    written, so the job needs disk for one step at a time. Leaving the block removes the tables.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._label = spark, label
+        self._folder = new_folder(spark, f"{label}-scratch")
+
+    def __enter__(self) -> Scratch:
+        self._cleanup_before = self._spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+        self._spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        return self
+
+    def __exit__(self, *_error) -> None:
+        self._spark.conf.set(_SHUFFLE_CLEANUP_SETTING, self._cleanup_before)
+        files, location = _locate(self._spark, self._folder)
+        files.delete(location, True)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` into a table that lasts until the end of the block."""
+        return self._write(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` into a table that outlasts the block."""
+        return self._write(rows, new_folder(self._spark, self._label))
+
+    def _write(self, rows: DataFrame, path: str) -> DataFrame:
+        rows.write.parquet(path, compression="zstd")
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are computed again."""
