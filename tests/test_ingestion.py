@@ -1,6 +1,7 @@
 from datetime import date
 from functools import cache
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
@@ -127,6 +128,31 @@ def test_small_and_large_zip_files_load_like_stored_bytes(spark, odd_dir, tmp_pa
     assert_same_rows(loaded.report, plainly(odd_dir).archive_etl_run())
 
 
+@pytest.mark.parametrize("whole_file_bytes, good_reads", [(2**20, 0), (0, 0), (0, 1), (0, 2)])
+def test_a_storage_fault_fails_the_task_at_any_file_size(monkeypatch, whole_file_bytes, good_reads):
+    content, file = made_up.zip_of(("AAA20230105tch.xml", made_up.FULL_CHART)), MagicMock()
+
+    def read_at(size, start):
+        if file.read_at.call_count > good_reads:
+            raise OSError("connection reset")
+        return content[start : start + size]
+
+    file.__enter__.return_value, file.size.return_value = file, len(content)
+    file.read_at.side_effect = read_at
+    monkeypatch.setattr(archives, "_open", lambda path: file)
+    monkeypatch.setattr(archives, "WHOLE_FILE_BYTES", whole_file_bytes)
+    with pytest.raises(archives.StorageFault, match="connection reset"):
+        list(archives._list_file("charts.zip"))
+
+
+def test_other_bytes_under_the_same_name_are_another_delivery(spark):
+    def run_id(content):
+        table = input_table(spark, "result_archives", made_up.archive_rows(content))
+        return etl.Deliveries(table, table, input_table(spark, "track_codes", [])).run_id()
+
+    assert run_id(b"first") == run_id(b"first") != run_id(b"other")
+
+
 def test_a_stopped_load_resumes_and_other_deliveries_replace_it(
     spark, odd_dir, small_dir, tmp_path, monkeypatch
 ):
