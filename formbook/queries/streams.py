@@ -1,14 +1,18 @@
-"""The streaming jobs, run until they have caught up with the tables of a data folder."""
+"""The streaming jobs, run until they have caught up with the tables of a data folder.
+
+Given the ``folder`` of an earlier call, a job goes on there with the files that it has not seen.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.models.rankers import newest_ranker
+from formbook.plans.stages import Stages
 from formbook.queries.history import pre_race_model_inputs
 from formbook.queries.ingestion import usa_track_dimension
 from formbook.queries.inputs import race_entries
-from formbook.sources.storage import new_folder, small_table, write_table
+from formbook.sources.storage import new_folder, small_table
 from formbook.sources.tables import read_table, stream_files, stream_table
 from formbook.streaming.form import HorseForm, PersonForm
 from formbook.streaming.ingest import ArchiveIngest, ChartIngest
@@ -17,66 +21,92 @@ from formbook.streaming.odds import FirstListings, OddsJoin
 from formbook.streaming.scoring import CardScoring
 
 
-def stream_chart_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_chart_ingest(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The entry table of loose charts, each loaded once as it arrives."""
     documents = stream_table(spark, data_dir, "chart_documents")
     tracks = usa_track_dimension(spark, data_dir)
-    return ChartIngest(documents, tracks, new_folder(spark, "chart-stream")).catch_up()
+    folder = folder or new_folder(spark, "chart-stream")
+    return ChartIngest(documents, tracks, folder).catch_up()
 
 
-def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_archive_ingest(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The ledger of what each result archive gave as it was delivered."""
     archives = stream_table(spark, data_dir, "result_archives")
     tracks = usa_track_dimension(spark, data_dir)
-    return ArchiveIngest(archives, tracks, new_folder(spark, "archive-stream")).catch_up()
+    folder = folder or new_folder(spark, "archive-stream")
+    return ArchiveIngest(archives, tracks, folder).catch_up()
 
 
-def stream_morning_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_morning_line_dedup(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The live odds table: each starter's first listing, and how often it was listed."""
     lines = stream_table(spark, data_dir, "morning_lines")
-    return FirstListings(lines, new_folder(spark, "line-stream")).catch_up()
+    folder = folder or new_folder(spark, "line-stream")
+    return FirstListings(lines, folder).catch_up()
 
 
-def stream_odds_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_odds_join(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Streamed results paired with streamed odds, whichever arrive first."""
     entries = stream_table(spark, data_dir, "race_entries")
     lines = stream_table(spark, data_dir, "morning_lines")
-    return OddsJoin(entries, lines, new_folder(spark, "odds-stream")).catch_up()
+    folder = folder or new_folder(spark, "odds-stream")
+    return OddsJoin(entries, lines, folder).catch_up()
 
 
-def stream_horse_form(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_horse_form(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Every horse's current form."""
     entries = stream_table(spark, data_dir, "race_entries")
-    return HorseForm(entries, new_folder(spark, "horse-stream")).catch_up()
+    folder = folder or new_folder(spark, "horse-stream")
+    return HorseForm(entries, folder).catch_up()
 
 
-def stream_jockey_trainer_form(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_jockey_trainer_form(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Every jockey's and trainer's current record and form."""
     entries = stream_table(spark, data_dir, "race_entries")
-    return PersonForm(entries, new_folder(spark, "person-stream")).catch_up()
+    folder = folder or new_folder(spark, "person-stream")
+    return PersonForm(entries, folder).catch_up()
 
 
-def stream_card_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_card_scoring(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Stored model inputs, streamed through the newest saved network."""
     ranker = newest_ranker(read_table(spark, data_dir, "saved_rankers"))
     if ranker is None:
         schema = "entry_id bigint, race_key string, score double, pred_prob double"
         return small_table(spark, [], schema)
-    folder = new_folder(spark, "scoring-stream")
-    stored = write_table(pre_race_model_inputs(spark, data_dir), f"{folder}/inputs")
-    inputs = stream_files(spark, f"{folder}/inputs", stored.schema)
-    return CardScoring(inputs, ranker, folder).catch_up()
+    stages = Stages(spark, folder or new_folder(spark, "scoring-stream"), run_id="streamed")
+    stored = stages.table("inputs", lambda: pre_race_model_inputs(spark, data_dir))
+    inputs = stream_files(spark, stages.path("inputs"), stored.schema)
+    return CardScoring(inputs, ranker, stages.folder).catch_up()
 
 
-def stream_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_monitor(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each model's calibration and loss, week by week as predictions are logged."""
     predictions = stream_table(spark, data_dir, "win_predictions")
     entries = race_entries(spark, data_dir)
-    return ModelMonitor(predictions, entries, new_folder(spark, "monitor-stream")).catch_up()
+    folder = folder or new_folder(spark, "monitor-stream")
+    return ModelMonitor(predictions, entries, folder).catch_up()
 
 
-def stream_betting_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_betting_ledger(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each model's bets, wins and profit per day, settled as results arrive."""
     entries = stream_table(spark, data_dir, "race_entries")
     predictions = read_table(spark, data_dir, "win_predictions")
-    return BettingLedger(entries, predictions, new_folder(spark, "ledger-stream")).catch_up()
+    folder = folder or new_folder(spark, "ledger-stream")
+    return BettingLedger(entries, predictions, folder).catch_up()

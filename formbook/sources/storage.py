@@ -44,7 +44,8 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """Replace the Parquet table at ``path`` and return it as it is read back."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -112,6 +113,14 @@ def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.write(content)
 
 
+def publish_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that is never seen half written. There must be none at ``path`` yet."""
+    write_file(spark, f"{path}.unfinished", content)
+    files, location = _locate(spark, path)
+    if not files.rename(location.suffix(".unfinished"), location):
+        raise OSError(f"Could not create {path}")
+
+
 def read_file(spark: SparkSession, path: str) -> bytes:
     """The content of a small file; empty if it is missing or fails the file system's checksum."""
     files, location = _locate(spark, path)

@@ -11,10 +11,12 @@ from formbook.features.entries import RACE_ORDER
 from formbook.features.history import FORM_STARTS, JOCKEY, MIN_FORM_STARTS, TRAINER
 from formbook.functions.racing import in_the_money, won
 from formbook.operators.groups import top_rows
-from formbook.sources.batch_tables import UpsertTable
-from formbook.sources.storage import small_table
+from formbook.sources.batch_tables import UpsertTable, by_hash
+from formbook.sources.storage import cached, small_table
 from formbook.streaming.job import StreamJob
 
+BUCKETS = 32
+
 _RUN_COLUMNS = (*RACE_ORDER.order, "post_official_fin", "post_speed_rating")
 _TOTALS = {
     "starts": F.sum,
@@ -30,27 +32,31 @@ class _Form(StreamJob):
 
     That is enough to take in further runs in any order, so the state of a key has a fixed size
     however often it runs. Both parts are reduced in each task before the shuffle.
+
+    A batch reads only those of the table's ``buckets`` that hold its keys. Choose their number once,
+    so that each will stay at some tens of megabytes.
     """
 
     key: tuple[str, ...]
     depth: int
     columns: tuple[str, ...]
 
-    def __init__(self, runs: DataFrame, folder: str):
+    def __init__(self, runs: DataFrame, folder: str, buckets: int = BUCKETS):
         super().__init__(runs.select(*self.key, *_RUN_COLUMNS).dropna(subset=self.key), folder)
         sample = small_table(self.spark, [], self.changes.schema)
         schema = self._merge(_as_totals(sample), sample).schema
-        self.table = UpsertTable(self.spark, f"{folder}/form", self.key, schema)
+        bucket = by_hash(self.key, buckets)
+        self.table = UpsertTable(self.spark, f"{folder}/form", self.key, schema, bucket)
 
     @abstractmethod
     def figures(self) -> dict[str, Column]:
         """The columns that follow from the totals and from ``latest``, newest run first."""
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        stored = self.table.lookup(changes.select(*self.key), before=batch)
-        totals = _as_totals(changes).unionByName(stored, allowMissingColumns=True)
-        runs = changes.unionByName(stored.select(*self.key, F.inline("latest")))
-        self.table.write(self._merge(totals, runs), batch)
+        with cached(self.table.lookup(changes.select(*self.key), before=batch)) as stored:
+            totals = _as_totals(changes).unionByName(stored, allowMissingColumns=True)
+            runs = changes.unionByName(stored.select(*self.key, F.inline("latest")))
+            self.table.write(self._merge(totals, runs), batch)
 
     def result(self) -> DataFrame:
         return self.table.read().select(*self.key, *self.columns)
@@ -100,9 +106,9 @@ class PersonForm(_Form):
     depth = FORM_STARTS
     columns = ("starts", "wins", "itm", "win_pct", "win_pct_last50", "last_race_date")
 
-    def __init__(self, entries: DataFrame, folder: str):
+    def __init__(self, entries: DataFrame, folder: str, buckets: int = BUCKETS):
         persons = [F.col(role.key).alias(role.name) for role in (JOCKEY, TRAINER)]
-        super().__init__(entries.unpivot(list(_RUN_COLUMNS), persons, *self.key), folder)
+        super().__init__(entries.unpivot(list(_RUN_COLUMNS), persons, *self.key), folder, buckets)
 
     def figures(self) -> dict[str, Column]:
         recent_wins = F.size(F.filter("latest.post_official_fin", lambda finish: finish == 1))

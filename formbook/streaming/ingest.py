@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from formbook.operators.pruning import near_ids
 from formbook.sources import charts
 from formbook.sources.archives import MEMBER_ID
 from formbook.sources.audit import archive_ledger
@@ -30,7 +31,7 @@ class ChartIngest(StreamJob):
         self.quarantine = AppendTable(self.spark, f"{folder}/quarantine", failed.schema)
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        seen = self.documents.lookup(changes.select("doc_id"), batch, in_time_order="doc_id")
+        seen = near_ids(self.documents.read(before=batch), changes, "doc_id")
         unseen = changes.join(seen, "doc_id", "left_anti")
         with cached(charts.read_chart_documents(unseen, self.tracks)) as files:
             report = charts.document_report(files)
@@ -50,6 +51,5 @@ class ArchiveIngest(StreamJob):
         self.table = AppendTable(self.spark, f"{folder}/ledger", archive_ledger(files).schema)
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        with cached(changes) as files:
-            self.entries.write(charts.chart_entries(files, MEMBER_ID), batch)
-            self.table.write(archive_ledger(files), batch)
+        self.entries.write(charts.chart_entries(changes, MEMBER_ID), batch)
+        self.table.write(archive_ledger(changes), batch)

@@ -1,6 +1,7 @@
 """What all streaming jobs share.
 
-Results arrive months late and every one must count, so no job uses a watermark. Each micro-batch is
+Results arrive months late and every one must count, so no job uses a watermark, and none keeps state
+in Spark: a micro-batch is merged with those partitions of the stored tables that it touches. It is
 stored under its own number, from its own rows and from earlier batches only. When Spark repeats a
 batch after a stop, it therefore writes the same again, and no row is lost or doubled.
 """
@@ -13,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from formbook.sources.batch_tables import AppendTable
+from formbook.sources.storage import cached
 
 
 class StreamJob(ABC):
     """Keeps ``table`` current from a stream of ``changes``. Its files all lie below ``folder``."""
 
-    output_mode = "append"
     table: AppendTable
 
     def __init__(self, changes: DataFrame, folder: str):
@@ -26,11 +27,17 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, changes: DataFrame, batch: int) -> None:
-        """Apply one micro-batch to the stored tables."""
+        """Apply one micro-batch, which is cached, to the stored tables."""
+
+    def _read_and_store(self, changes: DataFrame, batch: int) -> None:
+        with cached(changes):
+            # Filling the cache first reads the source once, and tells the planner the batch's size.
+            changes.count()
+            self.store(changes, batch)
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start, or resume, with a trigger such as ``processingTime="1 minute"``."""
-        writer = self.changes.writeStream.outputMode(self.output_mode).foreachBatch(self.store)
+        writer = self.changes.writeStream.foreachBatch(self._read_and_store)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 

@@ -11,70 +11,75 @@ from formbook.evaluation.predictions import scored_entries
 from formbook.evaluation.probability import total_log_loss, total_squared_error
 from formbook.functions.dates import utc_date, week_start
 from formbook.functions.racing import won
-from formbook.sources.batch_tables import UpsertTable
+from formbook.operators.groups import first_rows
+from formbook.operators.pruning import near_ids
+from formbook.sources.batch_tables import UpsertTable, by_week
+from formbook.sources.storage import cached, small_table
 from formbook.streaming.job import StreamJob
 
 _WEEK = ("model_name", "week_start")
 _BET = ("model_name", *RACE)
 _DAY = ("model_name", "race_date")
+_MEANS = ("mean_prob", "win_rate", "log_loss", "brier_score")
 
 
 class ModelMonitor(StreamJob):
-    """Keeps in ``weeks`` the measures of streamed predictions, per model and UTC week."""
+    """Keeps in ``weeks`` the measures of streamed predictions, per model and UTC week.
 
-    output_mode = "update"
+    A batch reads ``entries`` only around its own ids.
+    """
 
     def __init__(self, predictions: DataFrame, entries: DataFrame, folder: str):
-        outcome = (F.col("pred_prob"), won(), 1 - won())
-        weeks = (
-            scored_entries(predictions, entries.select("entry_id", "post_official_fin"))
-            .withColumn("week_start", week_start(utc_date("scored_at")))
-            .groupBy(*_WEEK)
-            .agg(
-                F.count("*").alias("entries"),
-                F.avg("pred_prob").alias("mean_prob"),
-                F.avg(won()).alias("win_rate"),
-                F.avg(total_log_loss(*outcome)).alias("log_loss"),
-                F.avg(total_squared_error(*outcome)).alias("brier_score"),
-            )
-        )
-        super().__init__(weeks, folder)
-        self.table = UpsertTable(self.spark, f"{folder}/weeks", _WEEK, weeks.schema)
+        super().__init__(predictions, folder)
+        self.outcomes = entries.select("entry_id", "post_official_fin")
+        schema = _pooled(_as_weeks(predictions, self.outcomes)).schema
+        self.table = UpsertTable(self.spark, f"{folder}/weeks", _WEEK, schema, by_week("week_start"))
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        self.table.write(changes, batch)
+        outcomes = near_ids(self.outcomes, changes, "entry_id")
+        with cached(_pooled(_as_weeks(changes, outcomes))) as weeks:
+            stored = self.table.lookup(weeks.select(*_WEEK), batch)
+            self.table.write(_pooled(weeks.unionByName(stored)), batch)
+
+
+def _as_weeks(predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each prediction as a week with one entry."""
+    outcome = (F.col("pred_prob"), won(), 1 - won())
+    values = (F.col("pred_prob"), won(), total_log_loss(*outcome), total_squared_error(*outcome))
+    return scored_entries(predictions, outcomes).select(
+        "model_name",
+        week_start(utc_date("scored_at")).alias("week_start"),
+        F.lit(1).alias("entries"),
+        *(value.alias(name) for name, value in zip(_MEANS, values, strict=True)),
+    )
+
+
+def _pooled(weeks: DataFrame) -> DataFrame:
+    entries = F.sum("entries")
+    means = ((F.sum(F.col(name) * F.col("entries")) / entries).alias(name) for name in _MEANS)
+    return weeks.groupBy(*_WEEK).agg(entries.alias("entries"), *means)
 
 
 class BettingLedger(StreamJob):
     """From streamed results, keeps each model's picks in ``bets`` and its days in ``ledger``.
 
-    A late runner can take over as the pick, and then its day is settled again.
+    A late runner can take over as the pick, and then its day is settled again. A batch reads
+    ``predictions`` only around its own ids.
     """
 
-    output_mode = "update"
-
     def __init__(self, entries: DataFrame, predictions: DataFrame, folder: str):
-        candidate = F.struct(
-            (-F.col("pred_prob")).alias("behind"),
-            "entry_id",
-            won().alias("won"),
-            bet_return().alias("bet_return"),
-        )
-        picks = (
-            scored_entries(predictions, entries)
-            .groupBy(*_BET)
-            .agg(F.min(candidate).alias("pick"))
-            .select(*_BET, "pick.entry_id", "pick.won", "pick.bet_return")
-        )
-        super().__init__(picks, folder)
-        self.bets = UpsertTable(self.spark, f"{folder}/bets", _BET, picks.schema)
-        self.table = UpsertTable(self.spark, f"{folder}/ledger", _DAY, _settle(picks).schema)
+        outcome = won().alias("won"), bet_return().alias("bet_return")
+        super().__init__(entries.select("entry_id", *RACE, *outcome), folder)
+        self.predictions = predictions.select("entry_id", "model_name", "pred_prob")
+        bets = scored_entries(self.predictions, small_table(self.spark, [], self.changes.schema))
+        self.bets = UpsertTable(self.spark, f"{folder}/bets", _BET, bets.schema, by_week())
+        self.table = UpsertTable(self.spark, f"{folder}/ledger", _DAY, _settle(bets).schema, by_week())
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        self.bets.write(changes, batch)
-        days = self.bets.read_batch(batch).select(*_DAY)
-        bets = self.bets.lookup(days, batch + 1, in_time_order="race_date")
-        self.table.write(_settle(bets), batch)
+        runners = scored_entries(near_ids(self.predictions, changes, "entry_id"), changes)
+        rivals = runners.unionByName(self.bets.lookup(changes.select(*RACE), batch))
+        self.bets.write(first_rows(rivals, _BET, [F.desc("pred_prob"), "entry_id"]), batch)
+        self.table.write(_settle(self.bets.lookup(changes.select("race_date"), batch + 1)), batch)
 
 
 def _settle(bets: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from formbook.features.odds import (
     with_odds,
     with_parsed_odds,
 )
-from formbook.sources.batch_tables import UpsertTable
+from formbook.sources.batch_tables import UpsertTable, by_week
 from formbook.sources.storage import small_table
 from formbook.streaming.job import StreamJob
 
@@ -22,21 +22,24 @@ from formbook.streaming.job import StreamJob
 class FirstListings(StreamJob):
     """Keeps in ``odds`` each starter's listing with the lowest ``line_id``, and counts them all."""
 
-    output_mode = "update"
-
     def __init__(self, lines: DataFrame, folder: str):
-        listing = F.struct("line_id", "program_num", "morning_line_odds_text")
-        starters = lines.groupBy(*STARTER).agg(
-            F.min(listing).alias("first"), F.count("*").alias("listings")
-        )
-        odds = with_parsed_odds(starters.select("*", "first.*")).select(
-            "line_id", *LISTING_COLUMNS, DECIMAL_ODDS, IMPLIED_PROB, "listings"
-        )
-        super().__init__(odds, folder)
-        self.table = UpsertTable(self.spark, f"{folder}/odds", STARTER, odds.schema)
+        super().__init__(lines.select("line_id", *LISTING_COLUMNS, F.lit(1).alias("listings")), folder)
+        schema = _counted_first_listings(self.changes).schema
+        self.table = UpsertTable(self.spark, f"{folder}/odds", STARTER, schema, by_week())
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        self.table.write(changes, batch)
+        stored = self.table.lookup(changes.select(*STARTER), batch).select(*changes.columns)
+        self.table.write(_counted_first_listings(changes.union(stored)), batch)
+
+
+def _counted_first_listings(lines: DataFrame) -> DataFrame:
+    listing = F.struct("line_id", "program_num", "morning_line_odds_text")
+    starters = lines.groupBy(*STARTER).agg(
+        F.min(listing).alias("first"), F.sum("listings").alias("listings")
+    )
+    return with_parsed_odds(starters.select("*", "first.*")).select(
+        "line_id", *LISTING_COLUMNS, DECIMAL_ODDS, IMPLIED_PROB, "listings"
+    )
 
 
 class OddsJoin(StreamJob):
@@ -53,20 +56,20 @@ class OddsJoin(StreamJob):
         super().__init__(events, folder)
         sample = small_table(self.spark, [], events.schema)
         odds = first_listings(sample)
-        self.odds = UpsertTable(self.spark, f"{folder}/odds", STARTER, odds.schema)
+        self.odds = UpsertTable(self.spark, f"{folder}/odds", STARTER, odds.schema, by_week())
         self.table = UpsertTable(
-            self.spark, f"{folder}/entries", ["entry_id"], _priced(sample, odds).schema
+            self.spark, f"{folder}/entries", ["entry_id"], _priced(sample, odds).schema, by_week()
         )
 
     def store(self, changes: DataFrame, batch: int) -> None:
         lines, entries = (changes.where(F.isnotnull(key)) for key in ("line_id", "entry_id"))
         listed, touched = lines.select(*STARTER), changes.select(*STARTER)
 
-        rivals = self.odds.lookup(listed, batch, in_time_order="race_date")
+        rivals = self.odds.lookup(listed, batch)
         self.odds.write(first_listings(lines.unionByName(rivals, allowMissingColumns=True)), batch)
 
-        revised = self.table.lookup(listed, batch, in_time_order="race_date")
-        odds = self.odds.lookup(touched, batch + 1, in_time_order="race_date")
+        revised = self.table.lookup(listed, batch)
+        odds = self.odds.lookup(touched, batch + 1)
         due = entries.unionByName(revised, allowMissingColumns=True)
         self.table.write(_priced(due, odds), batch)
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.models.rankers import Ranker, with_race_probability
-from formbook.sources.batch_tables import UpsertTable
-from formbook.sources.storage import cached
+from formbook.sources.batch_tables import UpsertTable, by_week
 from formbook.streaming.job import StreamJob
 
 
@@ -21,10 +20,10 @@ class CardScoring(StreamJob):
         scores = inputs.select("entry_id", "race_key", ranker.score().alias("score"))
         super().__init__(scores, folder)
         schema = scores.withColumn("pred_prob", F.col("score")).schema
-        self.table = UpsertTable(self.spark, f"{folder}/scores", ["race_key"], schema)
+        week = by_week(F.substring_index("race_key", "_", 1).try_cast("date"))
+        self.table = UpsertTable(self.spark, f"{folder}/scores", ["race_key"], schema, week)
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        with cached(changes) as scores:
-            earlier = self.table.lookup(scores.select("race_key"), batch, in_time_order="race_key")
-            fields = scores.unionByName(earlier.drop("pred_prob"))
-            self.table.write(with_race_probability(fields), batch)
+        earlier = self.table.lookup(changes.select("race_key"), batch)
+        fields = changes.unionByName(earlier.drop("pred_prob"))
+        self.table.write(with_race_probability(fields), batch)

@@ -4,16 +4,18 @@ import random
 from functools import partial
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from formbook.models.rankers import newest_ranker
-from formbook.queries import streams_sql
+from formbook.queries import streams, streams_sql
 from formbook.queries.history import pre_race_model_inputs
 from formbook.queries.ingestion import usa_track_dimension
 from formbook.session import run_together
+from formbook.sources.batch_tables import AppendTable
 from formbook.sources.tables import read_table, stream_files
 from formbook.streaming.form import HorseForm, PersonForm
 from formbook.streaming.ingest import ArchiveIngest, ChartIngest
@@ -21,7 +23,7 @@ from formbook.streaming.monitoring import BettingLedger, ModelMonitor
 from formbook.streaming.odds import FirstListings, OddsJoin
 from formbook.streaming.scoring import CardScoring
 from tests.support.plain_parsing import Deliveries
-from tests.support.tables import assert_same_rows, sql_rows
+from tests.support.tables import assert_same_rows, rows_of, sql_rows
 
 DELIVERIES = 3
 
@@ -112,3 +114,58 @@ def test_archives_give_the_entry_table_and_a_ledger(jobs, odd_dir):
     job, plainly = jobs[ArchiveIngest], Deliveries(odd_dir)
     assert_same_rows(job.result(), plainly.stream_archive_ingest())
     assert_same_rows(job.entries.read(), plainly.chart_entries_load())
+
+
+def test_a_small_late_delivery_is_read_once_and_touches_only_its_partitions(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    scanned, scan = [], AppendTable._scan
+
+    def recording_scan(table, folders):
+        scanned.extend(map(Path, folders))
+        return scan(table, folders)
+
+    def deliver_twice(job_type, streamed, static):
+        folder, streams, late = tmp_path / job_type.__name__, [], {}
+        for name in streamed:
+            table, source = pq.read_table(f"{small_dir}/{name}.parquet"), folder / name
+            source.mkdir(parents=True)
+            # The entries are those of the first logged prediction, so that every job has work.
+            logged = pq.read_table(f"{small_dir}/win_predictions.parquet").drop_null()[0][0]
+            is_late = pc.equal(table[0], logged if "entry_id" in table.schema.names else table[0][0])
+            pq.write_table(table.filter(pc.invert(is_late)), source / "0.parquet")
+            late[source / "1.parquet"] = table.filter(is_late)
+            streams.append(stream_files(spark, str(source), from_arrow_schema(table.schema)))
+        tables = (read_table(spark, small_dir, name) for name in static)
+        job = job_type(*streams, *tables, str(folder / "job"))
+        job.start(availableNow=True).awaitTermination()
+        first_scans = len(scanned)
+        for path, rows in late.items():
+            pq.write_table(rows, path)
+        query = job.start(availableNow=True)
+        query.awaitTermination()
+
+        assert query.lastProgress.numInputRows == sum(map(len, late.values()))
+        read = {path.name for path in scanned[first_scans:] if folder in path.parents}
+        stored, written = ({p.name for p in folder.glob(f"job/*/batch={n}/part=*")} for n in (0, 1))
+        assert written and len(read | written) <= 2 < len(stored)
+        assert_same_rows(job.result(), sql_rows(small_dir, EXPECTED[job_type]))
+
+    monkeypatch.setattr(AppendTable, "_scan", recording_scan)
+    run_together(
+        spark,
+        partial(deliver_twice, FirstListings, ["morning_lines"], []),
+        partial(deliver_twice, OddsJoin, ["race_entries", "morning_lines"], []),
+        partial(deliver_twice, HorseForm, ["race_entries"], []),
+        partial(deliver_twice, PersonForm, ["race_entries"], []),
+        partial(deliver_twice, ModelMonitor, ["win_predictions"], ["race_entries"]),
+        partial(deliver_twice, BettingLedger, ["race_entries"], ["win_predictions"]),
+    )
+
+
+@pytest.mark.parametrize("query", [streams.stream_horse_form, streams.stream_card_scoring])
+def test_a_query_called_again_with_its_folder_repeats_no_batch(spark, small_dir, tmp_path, query):
+    first = rows_of(query(spark, small_dir, str(tmp_path)))
+    files = set(tmp_path.rglob("*.parquet"))
+    assert_same_rows(query(spark, small_dir, str(tmp_path)), first)
+    assert set(tmp_path.rglob("*.parquet")) == files
