@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.features.profiling import size_and_dates
-from formbook.functions.dates import week_start
+from formbook.functions.dates import month_start, week_start
 from formbook.sources.storage import small_table, write_table
 
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
+MONTH = "month_start"
 
 
 @dataclass(frozen=True)
@@ -28,9 +29,16 @@ class SplitDates:
             raise ValueError(f"The periods must end in the order {', '.join(SPLITS)}: {self}")
 
 
-def with_split(entries: DataFrame, dates: SplitDates = SplitDates()) -> DataFrame:
+def with_month(entries: DataFrame) -> DataFrame:
+    """Add ``month_start``, by which stored features are partitioned."""
+    return entries.withColumn(MONTH, month_start("race_date"))
+
+
+def with_split(
+    entries: DataFrame, dates: SplitDates = SplitDates(), date_column: str = "race_date"
+) -> DataFrame:
     """Add ``split``, and leave out the entries after the test period."""
-    day = F.col("race_date")
+    day = F.col(date_column)
     split = (
         F.when(day <= dates.train_end, TRAIN)
         .when(day <= dates.validation_end, VALIDATION)

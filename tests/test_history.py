@@ -9,6 +9,8 @@ from formbook.features.entries import with_race_attributes
 from formbook.features.history import HISTORY_COLUMNS, HORSE, TRAINER, role_history
 from formbook.features.splits import SplitDates
 from formbook.features.table import feature_table, model_inputs
+from formbook.features.profiling import approximate_distincts
+from formbook.features.splits import with_split
 from formbook.operators.running import Scope
 from formbook.plans.history_refresh import HistoryTable
 from formbook.queries import history_sql, preprocessing, preprocessing_sql, profiling, profiling_sql
@@ -130,6 +132,28 @@ def test_distinct_counts_are_close(spark, request, data):
         assert row == pytest.approx(exact[period], rel=0.03)
 
 
+def test_any_date_column_can_decide_the_split(spark):
+    days = spark.range(3).selectExpr("add_months('2023-08-31', int(2 * id + 1)) AS day")
+    assert [row.split for row in with_split(days, date_column="day").collect()] == ["validation", "test"]
+
+
+def test_repeating_rows_changes_no_estimate(spark):
+    entries = spark.range(40_000).selectExpr(
+        "date_add('2023-01-01', int(id % 50)) AS race_date",
+        "string(id % 97) AS track_code",
+        "int(id % 11) AS race_number",
+        "string(id % 30001) AS horse_name",
+        "string(id % 3001) AS jockey_key",
+        "string(id % 301) AS trainer_key",
+    )
+    once, twice = (
+        approximate_distincts(rows).drop("entries").orderBy("period").collect()
+        for rows in (entries, entries.union(entries).repartition(5))
+    )
+    assert once == twice
+    assert once[-1].horses == pytest.approx(30_001, rel=0.03)
+
+
 def test_estimated_medians_lie_in_the_middle_of_the_training_values(spark, medium_dir):
     training_values = f"""{preprocessing_sql.WITH_FEATURE_CELLS}
         SELECT feature, list(value) AS known FROM numbers
