@@ -6,10 +6,13 @@ predictions from another (a model, a seed, a month), so that all sets are measur
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.columns import RACE
+from formbook.functions.racing import won
 
 BY_MODEL = ("model_name",)
 
@@ -24,6 +27,26 @@ SUBGROUPS = ("track_code", "surface", "sprint_route", "race_class")
 OUTCOME_COLUMNS = tuple(dict.fromkeys((*RACE, *SUBGROUPS, "post_official_fin", "post_win_payoff")))
 
 
+@dataclass(frozen=True)
+class ScoredColumns:
+    """What a table of scored entries calls the columns that are measured."""
+
+    probability: str = "pred_prob"
+    race: tuple[str, ...] = RACE
+    finish: str = "post_official_fin"
+    payoff: str = "post_win_payoff"
+    tie_break: tuple[str, ...] = LOAD_ORDER
+
+    def under_usual_names(self, scored: DataFrame) -> DataFrame:
+        """``scored`` with the probability, finish, payoff and ``won`` where the measures read them."""
+        usual = {
+            "pred_prob": F.col(self.probability),
+            "post_official_fin": F.col(self.finish),
+            "post_win_payoff": F.col(self.payoff),
+        }
+        return scored.withColumns(usual).withColumn("won", won())
+
+
 def is_probability() -> Column:
     """True where ``pred_prob`` lies from 0 to 1."""
     return F.col("pred_prob").between(0, 1)

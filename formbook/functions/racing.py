@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -81,9 +82,9 @@ def in_the_money() -> Column:
     return indicator(F.col("post_official_fin") <= 3)
 
 
-def race_key() -> Column:
+def race_key(race: Sequence[str] = RACE) -> Column:
     """A race as one readable value, such as ``2023-01-05_AAA_7``. It does not sort by time."""
-    return F.concat_ws("_", *(F.col(name).cast("string") for name in RACE))
+    return F.concat_ws("_", *(F.col(name).cast("string") for name in race))
 
 
 def field_bucket(field_size: Column) -> Column:

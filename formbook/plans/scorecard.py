@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formbook.evaluation.betting import STAKE
 from formbook.evaluation.predictions import BY_MODEL, OUTCOME_COLUMNS, checked_predictions
 from formbook.evaluation.ranking import race_results
 from formbook.evaluation.reports import leaderboard
@@ -18,9 +19,15 @@ log = logging.getLogger(__name__)
 
 
 def evaluate_logged(
-    predictions: DataFrame, entries: DataFrame, folder: str, by: Sequence[str] = BY_MODEL
+    predictions: DataFrame,
+    entries: DataFrame,
+    folder: str,
+    by: Sequence[str] = BY_MODEL,
+    stake: float = STAKE,
+    probability: str = "pred_prob",
 ) -> DataFrame:
     """Write ``unusable_predictions``, ``per_race_results`` and ``metrics``; return the last."""
+    predictions = predictions.withColumn("pred_prob", F.col(probability))
     described = with_labels(with_race_attributes(entries))
     outcomes = described.select("entry_id", "won", *OUTCOME_COLUMNS)
     with cached(checked_predictions(predictions, outcomes)) as checked:
@@ -29,5 +36,5 @@ def evaluate_logged(
         log.info("Set aside %d unusable predictions", set_aside.count())
 
         scored = checked.where(F.isnull("reason"))
-        results = write_table(race_results(scored, by), f"{folder}/per_race_results")
+        results = write_table(race_results(scored, by, stake), f"{folder}/per_race_results")
         return write_table(leaderboard(scored, by, results), f"{folder}/metrics")

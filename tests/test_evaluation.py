@@ -3,9 +3,10 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from formbook.evaluation.predictions import scored_entries
+from formbook.evaluation.predictions import ScoredColumns, scored_entries
 from formbook.evaluation.probability import approximate_auc
 from formbook.evaluation.ranking import race_loss, race_results
+from formbook.evaluation.reports import leaderboard
 from formbook.features.entries import with_labels, with_race_attributes
 from formbook.plans.scorecard import evaluate_logged
 from formbook.queries import evaluation, evaluation_sql
@@ -60,6 +61,19 @@ def test_measures_worked_out_by_hand(spark, two_races, tmp_path):
     assert reasons == {99: "unknown_entry", 0: "no_probability", 1: "out_of_range"}
 
 
+def test_the_stake_and_the_column_names_are_arguments(two_races, tmp_path):
+    predictions, entries = two_races
+    renamed = predictions.withColumnRenamed("pred_prob", "p")
+    logged = rows_of(evaluate_logged(renamed, entries, str(tmp_path), stake=1.0, probability="p"))
+    assert logged[0]["roi"] == (5 - 2 * 1) / (2 * 1)
+
+    own = renamed.where("model_name = 'm'").join(entries, "entry_id").selectExpr(
+        "model_name", "p", "entry_id n", "race_date heat", "post_official_fin f", "post_win_payoff w"
+    )
+    columns = ScoredColumns("p", ("heat",), "f", "w", tie_break=("n",))
+    assert_same_rows(leaderboard(own, stake=1.0, columns=columns), logged)
+
+
 def test_ties_can_be_broken_by_the_gate_instead_of_load_order(two_races):
     scored = with_labels(with_race_attributes(scored_entries(*two_races)))
     gated = scored.withColumn("post_pos", 10 - F.col("entry_id"))
