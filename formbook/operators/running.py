@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from formbook.operators.skew import SALT, SEGMENT, HotKeys, Key, hot_values, with_segments
+from formbook.sources.storage import materialize
 
 # Kinds of row in a segment, in the order in which its window meets them.
 _KIND = "_kind"
@@ -165,6 +166,10 @@ def _stand_ins(
 ) -> list[DataFrame]:
     recent = {name: one for name, one in measures.items() if isinstance(one, RecentMean)}
     cumulative = {name: one for name, one in measures.items() if name not in recent}
+    if recent and cumulative:
+        contexts = (column for within in _by_context(measures) for column in within)
+        needed = dict.fromkeys([*key, SEGMENT, SALT, *timeline.order, *contexts, *measures])
+        hot_rows = materialize(hot_rows.select(*needed), "hot-rows")
     tables = [_carried_totals(hot_rows, key, cumulative)] if cumulative else []
     if recent:
         depth = max(measure.rows for measure in recent.values())
