@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.ml import Transformer
@@ -21,9 +23,6 @@ from formbook.sources.storage import small_table
 
 MISSING = "missing"
 
-# Vectors are dense and a model holds a weight per column, so their width has to stay modest.
-MAX_INDICATORS = 4096
-
 SCALING_SCHEMA = """
     feature string, column_idx int, null_rows bigint, median_value double, mean_value double,
     scale_value double, train_null_share double"""
@@ -55,11 +54,6 @@ class DesignColumn:
     def name(self) -> str:
         return self.feature if self.category is None else f"{self.feature}_{self.category}"
 
-    def value(self) -> Column:
-        if self.category is None:
-            return (F.coalesce(self.feature, F.lit(self.fill_value)) - self.center) / self.spread
-        return (_category(self.feature) == self.category).cast("double")
-
 
 class DesignMatrix(Transformer):
     """Adds ``features``: an array of the design ``columns``, with their names as its metadata."""
@@ -76,13 +70,36 @@ class DesignMatrix(Transformer):
 
     @cached_property
     def vector(self) -> Column:
-        return F.array(*(column.value() for column in self.columns)).cast("array<double>")
+        return F.concat(F.array().cast("array<double>"), *map(_values, _stretches(self.columns)))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         vectors = dataset.withColumn("features", self.vector)
         return vectors.withMetadata("features", {"names": self.names})
 
 
+def _stretches(columns: Sequence[DesignColumn]) -> Iterator[list[DesignColumn]]:
+    """Consecutive numbers, or consecutive indicators of different categories of one feature."""
+    for _, neighbours in groupby(columns, lambda one: one.category is None or one.feature):
+        stretch = {}
+        for column in neighbours:
+            if column.name in stretch:
+                yield list(stretch.values())
+                stretch = {}
+            stretch[column.name] = column
+        yield list(stretch.values())
+
+
+def _values(stretch: Sequence[DesignColumn]) -> Column:
+    """A stretch of the vector. Any number of indicators takes a single lookup."""
+    if stretch[0].category is None:
+        filled = ((F.coalesce(one.feature, F.lit(one.fill_value)), one) for one in stretch)
+        return F.array(*((value - one.center) / one.spread for value, one in filled))
+    categories = F.from_json(F.lit(json.dumps([one.category for one in stretch])), "array<string>")
+    place = F.array_position(categories, _category(stretch[0].feature)).cast("int")
+    one_hot = F.array_insert(F.array_repeat(F.lit(0.0), len(stretch) - 1), place, 1.0)
+    return F.when(place > 0, one_hot).otherwise(F.array_repeat(F.lit(0.0), len(stretch)))
+
+
 def fit_design_matrix(
     train: DataFrame,
     numeric: Sequence[str] = NUMERIC_FEATURES,
@@ -92,10 +109,8 @@ def fit_design_matrix(
     scalings, categories = run_together(
         train.sparkSession,
         lambda: fit_scalings(train, numeric),
-        lambda: _category_counts(train, categorical).take(MAX_INDICATORS + 1),
+        lambda: _category_counts(train, categorical).collect(),
     )
-    if len(categories) > MAX_INDICATORS:
-        raise ValueError(f"{', '.join(categorical)} have over {MAX_INDICATORS} categories in all")
     numbers = [
         DesignColumn(one.feature, None, one.median_value, one.mean_value, one.scale_value)
         for one in scalings

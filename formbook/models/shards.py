@@ -2,12 +2,11 @@
 
 A pass sends the current weights out and brings a sum of fixed size back. It runs on a cached RDD
 because planning a DataFrame query would take longer than the pass itself. A lost block is rebuilt
-from the table that it came from.
+from the latest checkpoint, or from the table that it came from.
 """
 
 from __future__ import annotations
 
-import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -15,12 +14,12 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.session import shuffle_partitions
+from formbook.sources.storage import shared_folder
 
 Block = dict[str, np.ndarray]
 # Arrays and numbers, in lists that may be nested, which add up element by element.
@@ -28,6 +27,7 @@ Sums = Sequence[Any]
 
 BLOCK_BYTES = 12 * 2**20
 _TASKS_PER_MERGE = 64
+_UPDATES_PER_CHECKPOINT = 8
 
 
 class Shards:
@@ -52,6 +52,7 @@ class Shards:
         packed = rows.mapInArrow(pack, "block binary").rdd
         self._blocks = _persisted(packed.map(lambda row: pickle.loads(row.block)))
         self._outdated: list[RDD] = []
+        self._spark, self._updates = rows.sparkSession, 0
 
     def __enter__(self) -> Shards:
         return self
@@ -70,23 +71,23 @@ class Shards:
 
     def sum_tasks(self, summarize: Callable[[int, Iterator[Block]], Iterable[Sums]]) -> Sums:
         """The sum of all that ``summarize`` yields, given each shard's number and its blocks."""
-
-        def run(shard: int, blocks: Iterator[Block]) -> Iterable[Sums]:
-            # PySpark collects garbage after every task. Unless the loaded modules are exempted,
-            # walking them takes longer than a short pass does.
-            if not gc.get_freeze_count():
-                gc.freeze()
-            return summarize(shard, blocks)
-
         depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), _TASKS_PER_MERGE)))
-        total = self._blocks.mapPartitionsWithIndex(run).treeReduce(_add, depth)
+        total = self._blocks.mapPartitionsWithIndex(summarize).treeReduce(_add, depth)
         self._release()
         return total
 
     def update(self, change: Callable[[Block], Block]) -> None:
-        """Replace every block by ``change`` of it, as part of the next pass."""
+        """Replace every block by ``change`` of it, as part of the next pass.
+
+        Every few updates the blocks are checkpointed, so a lost one replays only those since.
+        """
         self._outdated.append(self._blocks)
         self._blocks = _persisted(self._blocks.map(change))
+        self._updates += 1
+        if self._updates % _UPDATES_PER_CHECKPOINT == 0:
+            if not self._blocks.context.getCheckpointDir():
+                self._blocks.context.setCheckpointDir(shared_folder(self._spark))
+            self._blocks.checkpoint()
 
     def _release(self) -> None:
         while self._outdated:
@@ -94,7 +95,7 @@ class Shards:
 
 
 def shard_count(spark: SparkSession, wanted: float) -> int:
-    """The ``wanted`` number of shards: at least two, and at most one per shuffle partition."""
+    """Shards for sums, which any division leaves the same: from two to one per shuffle partition."""
     return min(max(2, math.ceil(wanted)), shuffle_partitions(spark))
 
 
@@ -126,16 +127,21 @@ def _add(left: Any, right: Any) -> Any:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], keep_together: str | None) -> Iterator[pa.Table]:
-    pending = []
-    for batch in filter(len, batches):
-        if sum(earlier.nbytes for earlier in pending) >= BLOCK_BYTES:
-            continuing = 0
-            if keep_together:
-                open_group = pending[-1][keep_together][-1]
-                continuing = pc.equal(batch[keep_together], open_group).true_count
-            if continuing < len(batch):
-                yield pa.Table.from_batches([*pending, batch[:continuing]])
-                pending, batch = [], batch[continuing:]
-        pending.append(batch)
-    if pending:
-        yield pa.Table.from_batches(pending)
+    """Tables of about ``BLOCK_BYTES``, cut at the same rows however the batches are sized."""
+    pending, size = None, 0
+    for batch in map(pa.table, filter(len, batches)):
+        pending = batch if pending is None else pa.concat_tables([pending, batch])
+        size = size or max(1, BLOCK_BYTES // (8 * sum(np.size(cell[0].as_py()) for cell in batch)))
+        while (end := _group_end(pending, size, keep_together)) < len(pending):
+            yield pending[:end]
+            pending = pending[end:]
+    if pending is not None:
+        yield pending
+
+
+def _group_end(rows: pa.Table, count: int, key: str | None) -> int:
+    """The number of rows up to the end of the group that the first ``count`` of them end in."""
+    if key is None or count >= len(rows):
+        return count
+    keys = rows[key][count - 1 :].to_numpy()
+    return count + np.count_nonzero(keys[1:] == keys[0])

@@ -97,21 +97,31 @@ def with_group_totals(
 
 
 def with_log_softmax(
-    rows: DataFrame, key: Sequence[str], score: str, row_id: str, result_as: str
+    rows: DataFrame,
+    key: Sequence[str],
+    score: str,
+    row_id: str,
+    result_as: str,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add the logarithm of each row's softmax share of its group; finite for extreme scores too."""
     below_peak = F.col(score) - F.col("_peak")
     totals = {"_peak": F.max(score), "_mass": F.sum(F.exp(below_peak))}
     return (
-        with_group_totals(rows, key, totals, row_id)
+        with_group_totals(rows, key, totals, row_id, hot)
         .withColumn(result_as, below_peak - F.log("_mass"))
         .drop(*totals)
     )
 
 
 def with_softmax(
-    rows: DataFrame, key: Sequence[str], score: str, row_id: str, result_as: str
+    rows: DataFrame,
+    key: Sequence[str],
+    score: str,
+    row_id: str,
+    result_as: str,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Turn scores into probabilities that add up to 1 within each group."""
-    logged = with_log_softmax(rows, key, score, row_id, result_as)
+    logged = with_log_softmax(rows, key, score, row_id, result_as, hot)
     return logged.withColumn(result_as, F.exp(result_as))

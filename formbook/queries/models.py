@@ -1,6 +1,7 @@
 """Win probabilities from rules, stored networks and models trained here, and their comparison.
 
-A query returns no rows if the periods that it learns from lack the outcomes to learn from.
+A query returns no rows if the periods that it learns from lack the outcomes to learn from. Given
+the ``folder`` of an earlier call on the same data, it keeps the rounds, epochs and tables in it.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from formbook.models.favorite import favorite_probabilities
 from formbook.models.forest import fit_forest
 from formbook.models.linear import fit_conditional_logit, fit_logistic
 from formbook.models.ranker_training import HISTORY_SCHEMA
-from formbook.models.rankers import load_rankers, score_with_each
+from formbook.models.rankers import hot_races, score_with_saved
 from formbook.models.tuning import GRID_SCHEMA, SEED_SCHEMA, TuningSettings
+from formbook.operators.fingerprint import fingerprint
 from formbook.plans import training
 from formbook.plans.comparison import compare_models
 from formbook.plans.rolling_retrain import rolling_backtest
@@ -26,7 +28,7 @@ from formbook.plans.training import PREDICTION_COLUMNS
 from formbook.queries.entries import morning_line_odds
 from formbook.queries.history import pre_race_model_inputs
 from formbook.queries.inputs import deliveries, features, model_data, race_entries
-from formbook.sources.storage import materialize, new_folder, small_table
+from formbook.sources.storage import new_folder, small_table
 from formbook.sources.tables import read_table
 
 _PREDICTION_SCHEMA = "entry_id bigint, race_key string, won int, pred_prob double"
@@ -43,9 +45,9 @@ def favorite_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_ranker_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every entry's score and win probability under each saved network."""
-    rankers = load_rankers(read_table(spark, data_dir, "saved_rankers"))
-    scored = score_with_each(pre_race_model_inputs(spark, data_dir), rankers, "ranker_id")
-    return materialize(scored, "scored-entries")
+    saved = read_table(spark, data_dir, "saved_rankers")
+    hot = hot_races(with_labels(race_entries(spark, data_dir)))
+    return score_with_saved(pre_race_model_inputs(spark, data_dir), saved, hot)
 
 
 def logistic_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,58 +68,70 @@ def forest_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(data.vectors(TEST)).select(*PREDICTION_COLUMNS)
 
 
-def boosted_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_win_model(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Test-period probabilities of the boosted trees, with the number of trees that predict."""
     data = model_data(spark, data_dir)
     if not data.has_winners_and_losers(TRAIN, VALIDATION):
         return small_table(spark, [], f"{_PREDICTION_SCHEMA}, best_round int")
-    model = training.train_boosted_trees(data, new_folder(spark, "boosted"))
+    model = training.train_boosted_trees(data, folder or new_folder(spark, "boosted"))
     best_round = F.lit(model.best_round).alias("best_round")
     return model.transform(data.vectors(TEST)).select(*PREDICTION_COLUMNS, best_round)
 
 
-def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_feature_importance(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The 15 design columns whose splits gain the most in the boosted trees."""
     data = model_data(spark, data_dir)
     if not data.has_winners_and_losers(TRAIN, VALIDATION):
         return small_table(spark, [], IMPORTANCE_SCHEMA)
-    model = training.train_boosted_trees(data, new_folder(spark, "boosted"))
+    model = training.train_boosted_trees(data, folder or new_folder(spark, "boosted"))
     return model.importance(spark, data.design.names)
 
 
-def softmax_ranker_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def softmax_ranker_fit(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Test-period probabilities of the race network; they add up to 1 per race."""
     data = model_data(spark, data_dir)
     if not data.has_winners(TRAIN, VALIDATION):
         return small_table(spark, [], _PREDICTION_SCHEMA)
-    run = training.train_ranker(data, new_folder(spark, "network"))
+    run = training.train_ranker(data, folder or new_folder(spark, "network"))
     return run.ranker.transform(in_split(data.inputs, TEST)).select(*PREDICTION_COLUMNS)
 
 
-def ranker_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranker_training_history(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The loss curve and learning rates of the race network's training."""
     data = model_data(spark, data_dir)
     if not data.has_winners(TRAIN, VALIDATION):
         return small_table(spark, [], HISTORY_SCHEMA)
-    return training.train_ranker(data, new_folder(spark, "network")).history(spark)
+    return training.train_ranker(data, folder or new_folder(spark, "network")).history(spark)
 
 
-def ranker_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranker_grid_search(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The validation loss of four settings of the network, and of a longer refit of the best."""
     data = model_data(spark, data_dir)
     if not data.has_winners(TRAIN, VALIDATION):
         return small_table(spark, [], GRID_SCHEMA)
-    folder, one_refit = new_folder(spark, "network"), TuningSettings(seeds=(0,))
+    folder, one_refit = folder or new_folder(spark, "network"), TuningSettings(seeds=(0,))
     return training.train_tuned_ranker(data, folder, one_refit).grid_table(spark)
 
 
-def ranker_seed_robustness(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranker_seed_robustness(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Test measures of the tuned network under five seeds, with their mean and deviation."""
     data = model_data(spark, data_dir)
     if not data.has_winners_and_losers(*SPLITS):
         return small_table(spark, [], SEED_SCHEMA)
-    folder = new_folder(spark, "network")
-    return training.check_seeds(data, training.train_tuned_ranker(data, folder), folder)
+    folder = folder or new_folder(spark, "network")
+    return training.check_seeds(data, training.train_tuned_ranker(data, folder), folder).seeds
 
 
 def conditional_logit_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,12 +152,17 @@ def rolling_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_backtest(features(spark, data_dir), new_folder(spark, "retraining"))
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_comparison(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The favourite and the four learned models, measured on the test period."""
-    stages = Stages(spark, new_folder(spark, "comparison"))
-    return compare_models(model_data(spark, data_dir), stages).leaderboard.drop("is_best")
+    data = model_data(spark, data_dir)
+    stages = Stages(spark, folder or new_folder(spark, "comparison"), fingerprint([data.inputs]))
+    return compare_models(data, stages).leaderboard.drop("is_best")
 
 
-def archives_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def archives_to_leaderboard(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The whole study, from raw archives to the leaderboard and its reports."""
-    return run_study(deliveries(spark, data_dir), new_folder(spark, "study"))
+    return run_study(deliveries(spark, data_dir), folder or new_folder(spark, "study"))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from formbook.columns import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from formbook.evaluation.ranking import race_loss
 from formbook.features.splits import TRAIN, VALIDATION, in_split
-from formbook.models import network, shards
+from formbook.models import boosting, network, shards
 from formbook.models.boosting import BoostingSettings, fit_boosted_trees
 from formbook.models.dataset import ModelData
 from formbook.models.forest import ForestSettings, fit_forest
 from formbook.models.linear import fit_conditional_logit, fit_logistic
+from formbook.models.preprocessing import DesignColumn, DesignMatrix, fit_design_matrix
 from formbook.models.races import Races
 from formbook.models.ranker_training import (
     RankerSettings,
@@ -22,6 +23,7 @@ from formbook.models.ranker_training import (
     improved_epochs,
     next_learning_rate,
 )
+from formbook.models.rankers import Ranker, ranker_table, score_with_saved
 from formbook.sources.storage import materialize, small_table
 
 SCHEMA = "entry_id bigint, race_key string, split string, won int, features array<double>"
@@ -81,17 +83,25 @@ def log_loss(won, chances):
     return -np.mean(np.log(np.where(won == 1, chances, 1 - chances)))
 
 
-def test_lost_blocks_are_rebuilt_with_their_updates(spark):
+def test_lost_blocks_are_rebuilt_from_their_last_checkpoint(spark):
+    updates = spark.sparkContext.accumulator(0)
+
     def total(block):
         return [block["id"].sum()]
 
+    def double(block):
+        updates.add(1)
+        return {"id": 2 * block["id"]}
+
     with shards.Shards(spark.range(0, 100, numPartitions=2)) as numbers:
-        for expected in (9900, 19800):
-            numbers.update(lambda block: {"id": 2 * block["id"]})
-            assert numbers.sum_blocks(total) == [expected]
+        for done in range(1, 11):
+            numbers.update(double)
+            assert numbers.sum_blocks(total) == [4950 * 2**done]
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
-        assert numbers.sum_blocks(total) == [19800]
+        updates.value = 0
+        assert numbers.sum_blocks(total) == [4950 * 2**10]
+    assert updates.value == 2 * 2
 
 
 def test_logistic_regression_reaches_the_minimum(races, small_blocks):
@@ -103,6 +113,37 @@ def test_logistic_regression_reaches_the_minimum(races, small_blocks):
     assert predictions(model, train.rows) == pytest.approx(chances)
 
 
+def test_five_thousand_categories_are_encoded_and_learned(spark):
+    rows = spark.range(5400).selectExpr(
+        "id AS entry_id",
+        "double(id % 7) AS age",
+        "concat('kit ', if(id < 5000, id, id % 4)) AS equip",
+        "int(id % 7 + id % 4 > 5) AS won",
+    )
+    design = fit_design_matrix(rows, ["age"], ["equip"])
+    vectors = design.transform(rows)
+    assert len(design.names) == 5001
+    one_hot = F.lit(design.names[1:5])[F.array_position(F.slice("features", 2, 4), 1.0) - 1]
+    firsts = vectors.where(F.concat(F.lit("equip_"), "equip").isin(design.names[1:5]))
+    assert all(name == f"equip_{equip}" for equip, name in firsts.select("equip", one_hot).collect())
+
+    model = fit_logistic(vectors)
+    errors = model.transform(vectors).groupBy("equip").agg(F.sum(F.col("pred_prob") - F.col("won")))
+    slopes = np.array([error for _, error in sorted(errors.collect())]) + model.weights[1:]
+    assert slopes == pytest.approx(0, abs=1e-3)
+
+
+def test_three_hundred_saved_networks_are_all_scored(spark):
+    design = DesignMatrix([DesignColumn("age", None, 0.0, 0.0, 1.0), *[DesignColumn("sex", "F")] * 2])
+    saved = ranker_table(spark, {n: Ranker(design, [([[n, 1, 2]], [0])]) for n in range(300)})
+    schema = "entry_id bigint, race_key string, age double, sex string"
+    inputs = small_table(spark, [(0, "race", 0.01, "F"), (1, "race", None, None)], schema)
+    scored = score_with_saved(inputs, saved).where("entry_id = 0").orderBy("ranker_id").toArrow()
+    scores = np.arange(300) / 100 + 3
+    assert scored["score"].to_numpy() == pytest.approx(scores)
+    assert scored["pred_prob"].to_numpy() == pytest.approx(1 / (1 + np.exp(-scores)))
+
+
 def test_conditional_logit_reaches_the_minimum(races, small_blocks, split_hot_keys):
     train = races.train
     fields = [np.flatnonzero(train.keys == key) for key in np.unique(train.keys[train.won == 1])]
@@ -136,19 +177,57 @@ def test_boosting_stops_on_validation_loss_and_uses_the_best_trees(spark, races,
     assert sorted(row.column_name for row in ranked) == ["bent", "linear"]
 
 
-def test_boosted_leaves_are_exact_newton_steps_on_any_partitioning(races, small_blocks):
+def test_every_boosted_split_and_leaf_is_exact_on_any_partitioning(races, small_blocks):
     train = races.train
-    settings = BoostingSettings(max_rounds=3, row_sample=1.0, column_sample=1.0)
+    settings = BoostingSettings(max_rounds=6, row_sample=1.0, column_sample=1.0)
     model = fit_boosted_trees(train.rows.repartition(5), races.validation.rows, settings)
+    for edges, values in zip(model.edges, train.vectors.T, strict=True):
+        assert np.array_equal(edges, np.unique(np.sort(values)[np.arange(31) * len(values) // 31]))
     bins = np.array(list(map(np.searchsorted, model.edges, train.vectors.T)))
     margins = np.full(len(train.won), np.log(train.won.mean() / (1 - train.won.mean())))
-    assert len(model.trees) == len(model.validation_losses) == 3
-    for tree in model.trees:
+
+    def gain(chances, node, goes_left):
+        parts = node & goes_left, node & ~goes_left, node
+        slopes = np.array([np.sum((chances - train.won)[part]) for part in parts])
+        weights = np.array([np.sum((chances * (1 - chances))[part]) for part in parts])
+        return slopes**2 / (2 * (weights + 1)) @ [1, 1, -1] if weights.min() >= 1 else 0
+
+    assert len(model.trees) == len(model.rounds) == 6
+    for tree, train_loss, _ in model.rounds:
         chances, leaf = 1 / (1 + np.exp(-margins)), tree.nodes(bins)
+        for depth, level in enumerate(tree.levels):
+            for number, (column, last_left, stored) in enumerate(zip(*level, strict=True)):
+                node = leaf >> (4 - depth) == number
+                best = max(gain(chances, node, row <= cut) for row in bins for cut in range(32))
+                assert gain(chances, node, bins[column] <= last_left) == pytest.approx(stored)
+                assert stored == pytest.approx(best, abs=1e-6)
         gradient = np.bincount(leaf, chances - train.won, 16)
         hessian = np.bincount(leaf, chances * (1 - chances), 16)
         assert tree.leaves == pytest.approx(-0.05 * gradient / (hessian + 1))
         margins += tree.leaves[leaf]
+        assert train_loss == pytest.approx(log_loss(train.won, 1 / (1 + np.exp(-margins))))
+
+
+def test_stopped_boosting_goes_on_with_the_next_tree(races, tmp_path, monkeypatch):
+    def fit(folder):
+        rows, settings = (races.train.rows, races.validation.rows), BoostingSettings(max_rounds=7)
+        return fit_boosted_trees(*rows, settings, str(tmp_path / folder))
+
+    unbroken, seedling, started = fit("unbroken"), boosting._seedling, []
+
+    def stop_once_at_tree_six(number, *rest):
+        started.append(number)
+        if started == list(range(7)):
+            raise InterruptedError
+        return seedling(number, *rest)
+
+    monkeypatch.setattr(boosting, "_seedling", stop_once_at_tree_six)
+    with pytest.raises(InterruptedError):
+        fit("stopped")
+    resumed = fit("stopped")
+    assert started[7:] == [5, 6, 7]
+    assert resumed.validation_losses == unbroken.validation_losses
+    assert np.array_equal(*(predictions(m, races.validation.rows) for m in (resumed, unbroken)))
 
 
 @pytest.mark.parametrize("widths", [(3, 1), (3, 5, 4, 1)])
@@ -180,12 +259,31 @@ def test_small_gains_neither_improve_nor_hold_the_rate():
     assert next_learning_rate(8, [2.0] * 6 + [1.9] * 6) == 8
 
 
-def test_network_training_resumes_exactly_and_keeps_the_best_epoch(races, tmp_path, monkeypatch):
-    inputs = races.rows.withColumns(
+@pytest.fixture
+def inputs(races):
+    return races.rows.withColumns(
         dict.fromkeys(NUMERIC_FEATURES, F.lit(None).cast("double"))
         | dict.fromkeys(CATEGORICAL_FEATURES, F.lit("same"))
         | {"weight": F.col("features")[0], "age": F.col("features")[1]}
     )
+
+
+def test_the_loss_curve_follows_the_settings_and_not_the_session(
+    inputs, tmp_path, set_conf, small_blocks
+):
+    def curves(partitions):
+        set_conf("spark.sql.shuffle.partitions", partitions)
+        set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 11 * partitions)
+        with RankerTrainer(ModelData(inputs), str(tmp_path / str(partitions))) as trainer:
+            runs = [RankerSettings((8,), max_epochs=3, shards=count) for count in (4, 1)]
+            return np.array([run.epochs for run in trainer.fit_all(runs)])
+
+    two, eight = curves(2), curves(8)
+    assert two == pytest.approx(eight, rel=1e-6)
+    assert two[0] != pytest.approx(two[1], rel=1e-3)
+
+
+def test_network_training_resumes_exactly_and_keeps_the_best_epoch(inputs, tmp_path, monkeypatch):
     settings = RankerSettings((8,), learning_rate=0.03, batch_size=32, max_epochs=40, patience=3)
     run_epoch, started = RankerTrainer._run_epoch, []
 
