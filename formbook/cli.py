@@ -6,12 +6,16 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.features.splits import SplitDates
+from formbook.models.ranker_training import RankerSettings
+from formbook.models.tuning import GRID, TuningSettings
+from formbook.plans.comparison import ModelSettings
 from formbook.plans.etl import Deliveries, run_etl
 from formbook.plans.study import run_study
 from formbook.queries import (
@@ -74,12 +78,19 @@ def _parser() -> argparse.ArgumentParser:
     for end in fields(SplitDates):
         flag = f"--{end.name.replace('_', '-')}"
         study.add_argument(flag, type=date.fromisoformat, default=end.default, metavar="DATE")
+    study.add_argument(
+        "--network-shards",
+        type=int,
+        default=RankerSettings.shards,
+        help="how many copies of the network are trained side by side and averaged",
+    )
     study.set_defaults(run=_study)
 
     query = commands.add_parser("query", help="run a named query")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--data-dir", required=True, help="the folder of the input tables")
     query.add_argument("--output", help="a new folder to store the result in, as Parquet")
+    query.add_argument("--folder", help="where a long query keeps its progress, to resume from")
     query.set_defaults(run=_query)
 
     commands.add_parser("list", help="list the named queries")
@@ -100,12 +111,18 @@ def _etl(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     dates = SplitDates(options.train_end, options.validation_end, options.test_end)
-    deliveries = _deliveries(spark, options)
-    return run_study(deliveries, options.output, dates, resume=not options.rebuild, profile=True)
+    grid = tuple(replace(trial, shards=options.network_shards) for trial in GRID)
+    deliveries, settings = _deliveries(spark, options), ModelSettings(network=TuningSettings(grid))
+    return run_study(deliveries, options.output, dates, settings, not options.rebuild, profile=True)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    result = named_queries()[options.name](spark, options.data_dir)
+    query = named_queries()[options.name]
+    if options.folder is not None:
+        if "folder" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{options.name} keeps no progress, so it takes no --folder")
+        query = partial(query, folder=options.folder)
+    result = query(spark, options.data_dir)
     if options.output is None:
         return result
     result.write.parquet(options.output)

@@ -103,11 +103,14 @@ def archives_to_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table_refresh(
-    spark: SparkSession, data_dir: str, first_build_at: datetime = FIRST_BUILD_AT
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    first_build_at: datetime = FIRST_BUILD_AT,
 ) -> DataFrame:
     """Store the history of what was loaded before ``first_build_at``, then merge in the rest."""
     entries, is_early = race_entries(spark, data_dir), F.col("loaded_at") < first_build_at
-    table = HistoryTable(spark, new_folder(spark, "history"), Scope.EARLIER_ROWS)
-    table.merge(entries.where(is_early))
+    table = HistoryTable(spark, folder or new_folder(spark, "history"), Scope.EARLIER_ROWS)
+    table.create(entries.where(is_early))
     table.merge(entries.where(~is_early))
     return table.read()

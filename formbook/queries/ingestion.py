@@ -87,14 +87,19 @@ def morning_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.load_morning_lines(*_with_tracks(spark, data_dir, "card_archives"), stages).table
 
 
-def archive_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_etl_run(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Load both kinds of archive, and report what each gave."""
-    return etl.run_etl(deliveries(spark, data_dir), new_folder(spark, "etl")).report
+    target = folder or new_folder(spark, "etl")
+    return etl.run_etl(deliveries(spark, data_dir), target, resume=folder is not None).report
 
 
-def chart_card_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_card_upsert(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The stored entries after the loose charts have replaced or added their cards."""
-    table = CardTable(spark, new_folder(spark, "merged-entries"))
+    table = CardTable(spark, folder or new_folder(spark, "merged-entries"))
     table.create(race_entries(spark, data_dir))
     table.merge(*_with_tracks(spark, data_dir, "chart_documents"))
     return table.read().select(
