@@ -1,25 +1,38 @@
 """The models with their real settings on a season, and the jobs around them."""
 
+import re
+import shutil
 from datetime import date
+from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from formbook.columns import OUTCOMES
+from formbook.evaluation.reports import MEASURES
 from formbook.features.splits import TEST, TRAIN, VALIDATION, in_split
+from formbook.models import boosting
 from formbook.models.boosting import BoostingSettings
 from formbook.models.dataset import ModelData
 from formbook.models.forest import ForestSettings
 from formbook.models.linear import fit_logistic
-from formbook.models.ranker_training import RankerSettings
+from formbook.models.ranker_training import RankerSettings, RankerTrainer
 from formbook.models.rankers import newest_ranker
 from formbook.models.tuning import TuningSettings
-from formbook.plans import comparison, training
+from formbook.operators.fingerprint import fingerprint
+from formbook.plans import comparison, rolling_retrain, training
+from formbook.plans.etl import ROW_POSITION
 from formbook.plans.stages import Stages
 from formbook.plans.study import run_study
-from formbook.queries import inputs, models
-from tests.support.tables import assert_same_rows, rows_of, sql_rows
+from formbook.queries import evaluation_sql, inputs, models, models_sql
+from formbook.session import run_together
+from formbook.sources.storage import write_table
+from tests.support.plain_parsing import Deliveries
+from tests.support.tables import assert_same_rows, read_rows, rows_of, sql_rows, write_tables
 
 TRAINED_QUERIES = [
     models.logistic_win_model,
@@ -40,12 +53,48 @@ TRAINED_QUERIES = [
 @pytest.fixture(scope="module")
 def season(spark, medium_dir, tmp_path_factory):
     data, folder = inputs.model_data(spark, medium_dir), tmp_path_factory.mktemp("comparison")
-    compared = comparison.compare_models(data, Stages(spark, str(folder)))
+    standings = models.model_comparison(spark, medium_dir, str(folder))
+    compared = comparison.compare_models(data, Stages(spark, str(folder), fingerprint([data.inputs])))
 
     def stored(name):
         return spark.read.parquet(str(folder / name))
 
-    return SimpleNamespace(data=data, folder=folder, compared=compared, stored=stored)
+    return SimpleNamespace(
+        data=data, folder=folder, standings=standings, compared=compared, stored=stored
+    )
+
+
+@pytest.fixture(scope="module")
+def answers(spark, medium_dir, season, tmp_path_factory):
+    """The rows of the single-model queries. Those that can resume find all training done."""
+
+    def answer(query, model=None):
+        if model is None:
+            return query(spark, medium_dir).toArrow()
+        folder = tmp_path_factory.mktemp(query.__name__)
+        shutil.copytree(season.folder / "models" / model / "state", folder / "state")
+        return query(spark, medium_dir, str(folder)).toArrow()
+
+    def train_again(*_):
+        raise AssertionError("A finished round or epoch was repeated")
+
+    training.train_ranker(season.data, str(season.folder / "models/untuned"))
+    resumed_from = {
+        models.logistic_win_model: None,
+        models.forest_win_model: None,
+        models.boosted_win_model: "boosted",
+        models.boosted_feature_importance: "boosted",
+        models.softmax_ranker_fit: "untuned",
+        models.ranker_training_history: "untuned",
+        models.ranker_grid_search: "network",
+        models.ranker_seed_robustness: "network",
+        models.conditional_logit_fit: None,
+    }
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(boosting, "_seedling", train_again)
+        patch.setattr(RankerTrainer, "_run_epoch", train_again)
+        tables = run_together(spark, *(partial(answer, *case) for case in resumed_from.items()))
+    return dict(zip(resumed_from, tables, strict=True))
 
 
 def mean_log_loss(scored):
@@ -53,6 +102,123 @@ def mean_log_loss(scored):
     return scored.agg(F.avg(-F.log(chance))).first()[0]
 
 
+def noting_plan(plans, function):
+    def noted(rows, *rest):
+        explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+        plans.append(explain(rows._jdf.queryExecution(), "formatted"))
+        return function(rows, *rest)
+
+    return noted
+
+
+def assert_exact_favorite(standings, folder, entries, lines):
+    """Work out the favourite's test measures in SQL, and compare the first row with them."""
+    test = [row for row in entries if date(2023, 11, 1) <= row["race_date"] <= date(2023, 12, 31)]
+    tables = {"race_entries": test, "morning_lines": lines}
+    chances = sql_rows(write_tables(folder, **tables), models_sql.FAVORITE_BASELINE)
+    logged = [row | {"model_name": comparison.FAVORITE} for row in chances]
+    write_tables(folder, **tables, win_predictions=logged)
+    (exact,) = sql_rows(folder, evaluation_sql.MODEL_METRICS)
+    assert [row["model_name"] for row in standings] == [name for _, name, _ in comparison.CONTENDERS]
+    assert {row["n_races"] for row in standings} == {exact["n_races"]}
+    assert {name: standings[0][name] for name in exact} == pytest.approx(exact, abs=0.0002)
+
+
+def test_the_comparison_measures_the_favorite_exactly(season, medium_dir, tmp_path):
+    assert season.standings.columns == ["model_name", "list_no", *MEASURES]
+    entries, lines = (read_rows(medium_dir, name) for name in ("race_entries", "morning_lines"))
+    assert_exact_favorite(rows_of(season.standings), tmp_path, entries, lines)
+
+
+def test_the_study_of_the_archives_measures_the_favorite_exactly(spark, medium_dir, tmp_path):
+    folder, loaded = tmp_path / "study", Deliveries(medium_dir)
+    standings = rows_of(models.archives_to_leaderboard(spark, medium_dir, str(folder)))
+    assert list(standings[0]) == ["model_name", "list_no", *MEASURES, "is_best"]
+
+    def numbered(rows, name):
+        in_order = sorted(rows, key=lambda row: [row[part] for part in ROW_POSITION])
+        return [row | {name: number} for number, row in enumerate(in_order)]
+
+    entries = numbered(loaded.chart_entries_load(), "entry_id")
+    lines = numbered(loaded.morning_lines_load(), "line_id")
+    assert_exact_favorite(standings, tmp_path / "tables", entries, lines)
+    files = set(folder.rglob("*.parquet"))
+    assert rows_of(models.archives_to_leaderboard(spark, medium_dir, str(folder))) == standings
+    assert set(folder.rglob("*.parquet")) == files
+
+
+@pytest.mark.parametrize(
+    "query, model",
+    [
+        (models.logistic_win_model, "logistic"),
+        (models.forest_win_model, "forest"),
+        (models.boosted_win_model, "boosted"),
+        (models.softmax_ranker_fit, "network"),
+    ],
+)
+def test_each_model_query_scores_every_test_entry_well(season, answers, query, model):
+    scored, test = answers[query].sort_by("entry_id"), in_split(season.data.inputs, TEST)
+    assert scored.column_names[:4] == list(training.PREDICTION_COLUMNS)
+    entries = rows_of(test.select("entry_id", "race_key", "won").orderBy("entry_id"))
+    assert scored.select(range(3)).to_pylist() == entries
+    loss = mean_log_loss(test.sparkSession.createDataFrame(scored))
+    assert loss < mean_log_loss(test.withColumn("pred_prob", 1 / F.col("field_size")))
+    assert loss == pytest.approx(mean_log_loss(season.stored(f"predictions/{model}")), abs=1e-3)
+
+
+def test_the_boosting_queries_report_the_stored_fit(season, answers):
+    (kept,) = season.stored("models/boosted/loss_curve").where("kept").collect()
+    assert set(answers[models.boosted_win_model]["best_round"].to_pylist()) == {kept.round_no}
+    ranked = answers[models.boosted_feature_importance].to_pylist()
+    assert_same_rows(ranked, season.stored("models/boosted/importance"))
+    gains = [row["gain"] for row in ranked]
+    assert gains == sorted(gains, reverse=True) and gains[-1] > 0
+
+
+def test_the_network_queries_follow_their_stopping_and_choosing_rules(season, answers):
+    epochs = answers[models.ranker_training_history].to_pylist()
+    assert [row["epoch"] for row in epochs] == list(range(len(epochs)))
+    assert [row for row in epochs if row["kept"]] == [epochs[-16]]
+    assert epochs[-16]["improved"] and not any(row["improved"] for row in epochs[-15:])
+    assert epochs[0]["learning_rate"] == 0.001 >= 4 * epochs[-1]["learning_rate"]
+    for query, table in ((models.ranker_grid_search, "grid"), (models.ranker_seed_robustness, "seeds")):
+        assert_same_rows(answers[query].to_pylist(), season.stored(f"models/network/{table}"))
+
+
+def test_the_conditional_logit_names_every_column_and_trusts_the_odds(season, answers):
+    fit = answers[models.conditional_logit_fit].to_pydict()
+    assert fit["column_name"] == season.data.design.names
+    assert fit["coefficient"][fit["column_name"].index("morning_line_implied_prob")] > 0
+    decided = in_split(season.data.inputs, TRAIN).where("won = 1").dropDuplicates(["race_key"])
+    races, guessing = decided.agg(F.count("*"), F.avg(F.log("field_size"))).first()
+    assert set(fit["races"]) == {races} and max(fit["objective"]) < guessing
+
+
+def test_test_outcomes_change_no_fitted_model(spark, medium_dir, season, tmp_path):
+    entries = pq.read_table(f"{medium_dir}/race_entries.parquet")
+    in_test = pc.greater_equal(entries["race_date"], date(2023, 11, 1))
+    for name in OUTCOMES:
+        other = pc.if_else(in_test, entries[name][::-1], entries[name])
+        entries = entries.set_column(entries.column_names.index(name), name, other)
+    pq.write_table(entries, tmp_path / "race_entries.parquet")
+    shutil.copyfile(f"{medium_dir}/morning_lines.parquet", tmp_path / "morning_lines.parquet")
+
+    def fitted(data, folder):
+        grid = tuple(RankerSettings(hidden, max_epochs=2) for hidden in ((4,), (16,)))
+        tuning = training.train_tuned_ranker(data, folder, TuningSettings(grid, (0,), max_epochs=2))
+        trees = training.train_boosted_trees(data, folder, BoostingSettings(50, 2, learning_rate=0.5))
+        weights = fit_logistic(data.vectors(TRAIN)).weights, tuning.reported.ranker.layers[0][0]
+        leaves = (tree.leaves for tree in trees.trees)
+        return np.concatenate([trees.best_round, tuning.selected, *weights, *leaves], axis=None)
+
+    original, changed = run_together(
+        spark,
+        lambda: fitted(season.data, str(tmp_path / "original")),
+        lambda: fitted(inputs.model_data(spark, str(tmp_path)), str(tmp_path / "changed")),
+    )
+    assert changed == pytest.approx(original, abs=1e-6)
+
+
 def test_every_learned_model_beats_guessing_on_held_out_races(season):
     test = in_split(season.data.inputs, TEST)
     guessing = mean_log_loss(test.withColumn("pred_prob", 1 / F.col("field_size")))
@@ -90,7 +256,7 @@ def test_tuning_picks_the_best_settings_and_the_median_seed(spark, season):
     best = min(grid, key=lambda row: row.best_val_loss)
     assert [row for row in grid if row.selected or row.refit_val_loss] == [best]
 
-    table = {row.run: row for row in training.check_seeds(season.data, tuning, folder).collect()}
+    table = {row.run: row for row in season.stored("models/network/seeds").collect()}
     seeds = sorted((table[str(seed)] for seed in range(5)), key=lambda row: row.best_val_loss)
     assert [row for row in table.values() if row.reported] == [seeds[2]]
     losses = [row.log_loss for row in seeds]
@@ -99,8 +265,13 @@ def test_tuning_picks_the_best_settings_and_the_median_seed(spark, season):
     assert table["std"].best_val_loss > 0
 
 
-def test_monthly_retraining_learns_from_the_eight_months_before(spark, medium_dir, season):
+def test_monthly_retraining_reads_the_eight_months_before(spark, medium_dir, season, monkeypatch):
+    plans = []
+    monkeypatch.setattr(rolling_retrain, "fit_logistic", noting_plan(plans, fit_logistic))
+    monkeypatch.setattr(rolling_retrain, "write_table", noting_plan(plans, write_table))
     months = rows_of(models.rolling_retrain_backtest(spark, medium_dir).orderBy("month_start"))
+    assert len(plans) == 2 * len(months)
+    assert all(re.search(r"PartitionFilters: .*\(month_start#\d+ [<>]?= ", plan) for plan in plans)
     sizes = """
         SELECT month_start, entries, (
             SELECT count(*) FROM race_entries
@@ -142,9 +313,9 @@ def test_a_stopped_study_keeps_its_finished_stages(spark, medium_dir, tmp_path,
 
     one_network = TuningSettings((RankerSettings(max_epochs=2),), seeds=(0,), max_epochs=2)
     brief = comparison.ModelSettings(ForestSettings(5), BoostingSettings(max_rounds=2), one_network)
-    deliveries = inputs.deliveries(spark, medium_dir)
+    deliveries, plans = inputs.deliveries(spark, medium_dir), []
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(comparison, "fit_forest", stop)
+        patch.setattr(comparison, "fit_forest", noting_plan(plans, stop))
         run_study(deliveries, str(tmp_path), settings=brief)
     finished = set(tmp_path.rglob("*.parquet"))
 
@@ -153,7 +324,8 @@ def test_a_stopped_study_keeps_its_finished_stages(spark, medium_dir, tmp_path,
     def report(name):
         return spark.read.parquet(str(tmp_path / "reports" / name))
 
-    assert {"feature_table", "boosted"} <= {path.parent.name for path in finished}
+    assert re.search(r"PartitionFilters: .*\(split#\d+ = train\)", plans[0])
+    assert {"feature_table", "boosted", "seeds"} <= {p.name for path in finished for p in path.parents}
     assert finished < set(tmp_path.rglob("*.parquet"))
     (best,) = (row for row in standings if row.is_best)
     assert len(standings) == report("baseline_lift").dropna().count() == 5
