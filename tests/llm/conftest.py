@@ -5,6 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from formbook.llm.queries import END_ID, TOKENIZER_FILE, default_encoding
+from tests.llm.corpora import ODD_TEXTS, tangled_corpus, write_corpus
 
 
 @pytest.fixture(scope="session")
@@ -17,3 +18,22 @@ def plain_ids():
     """A text's ids straight from the tokenizer, with the end id."""
     tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)))
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, END_ID]
+
+
+@pytest.fixture(scope="session")
+def odd_corpus_dir(tmp_path_factory):
+    """Made-up tables with nulls in every column, repeated rows and ids, and very long texts."""
+    rows = list(enumerate(tangled_corpus(0, very_long=True)))
+    languages, urls = ["aa", "aa", "bb", None], ["http://a.net/", "://", "no url", None]
+    return write_corpus(
+        tmp_path_factory.mktemp("odd-corpus"),
+        documents=[{"doc_id": i, "text": text, "lang": languages[n % 4]} for n, (i, text) in rows],
+        labels=[{"doc_id": i, "quality": [0, 1, None][n % 3]} for n, (i, _) in rows],
+        pages=[{"page_id": i, "url": urls[n % 4], "html": text} for n, (i, text) in rows],
+        benchmark=[{"item_id": n % 5 or None, "text": text} for n, text in enumerate(ODD_TEXTS)],
+    )
+
+
+@pytest.fixture(scope="session")
+def empty_corpus_dir(tmp_path_factory):
+    return write_corpus(tmp_path_factory.mktemp("empty-corpus"))

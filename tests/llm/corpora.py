@@ -4,6 +4,9 @@ import random
 import re
 import string
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from formbook.sources.storage import small_table
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -20,7 +23,24 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use themselves, and some that need quoting.
-CLASHING_NAMES = ["row", "_result", "text_hash", "score", "Shard", "rank", "kept", "a.b", "c`d"]
+CLASHING_NAMES = "row _result text_hash score Shard rank kept spans removed host a.b c`d".split()
+
+_COLUMNS = {
+    "documents": {"doc_id": "int64", "text": "string", "lang": "string", "n_chars": "int64"},
+    "labels": {"doc_id": "int64", "quality": "int32"},
+    "pages": {"page_id": "int64", "url": "string", "html": "string"},
+    "benchmark": {"item_id": "int64", "text": "string"},
+}
+
+
+def write_corpus(folder, **tables):
+    """Write a data folder. Tables that are not given are empty, and all get the clashing columns."""
+    for name, columns in _COLUMNS.items():
+        table = pa.Table.from_pylist(tables.get(name, []), pa.schema(columns))
+        for extra in CLASHING_NAMES:
+            table = table.append_column(extra, pa.repeat(extra, len(table)))
+        pq.write_table(table, f"{folder}/{name}.parquet")
+    return str(folder)
 
 
 def documents(spark, rows, partitions=3):
@@ -45,7 +65,7 @@ def edited(chance, words, edits):
     return words
 
 
-def tangled_corpus(seed):
+def tangled_corpus(seed, very_long=False):
     """Copies, near copies, shared passages and odd texts, with repeated rows and ids, in no order."""
     chance = random.Random(seed)
     passages = [prose(chance, chance.choice([12, 13, 14, 60, 300])) for _ in range(10)]
@@ -57,6 +77,8 @@ def tangled_corpus(seed):
         texts.append(edited(chance, chance.choice(texts), chance.choice([0, 1, 2, 5])))
     spaced = ["".join(w + chance.choice(["  ", "\n", " ", " "]) for w in text) for text in texts]
     spaced += [spaced[30].upper(), *ODD_TEXTS, *ODD_TEXTS]
+    if very_long:
+        spaced += [" ".join(prose(chance, 100_000)), "y" * 300_000]
     rows = list(zip(chance.sample(range(-50, 10**6), len(spaced)), spaced, strict=True))
     rows += [*rows[28:33], (rows[40][0], spaced[41]), (None, spaced[50]), (None, "on its own")]
     chance.shuffle(rows)
