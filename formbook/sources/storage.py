@@ -18,7 +18,12 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SCRATCH_SWITCHES = (
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    "spark.sql.adaptive.enabled",
+    "spark.sql.adaptive.skewJoin.enabled",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin",
+)
 _TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
 
 
@@ -57,7 +62,8 @@ class Scratch:
     """The intermediate tables of one job, in a new part of the shared folder.
 
     Use it in a ``with`` block. Inside, Spark frees a step's shuffle files as soon as its table is
-    written, so the job needs disk for one step at a time. Leaving the block removes the tables.
+    written, so the job needs disk for one step at a time, and it splits the hot keys of any join
+    between stored tables. Leaving the block removes the tables.
     """
 
     def __init__(self, spark: SparkSession, label: str):
@@ -65,18 +71,25 @@ class Scratch:
         self._folder = new_folder(spark, f"{label}-scratch")
 
     def __enter__(self) -> Scratch:
-        self._cleanup_before = self._spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-        self._spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        settings = self._spark.conf
+        self._switched = [name for name in _SCRATCH_SWITCHES if settings.get(name) == "false"]
+        for name in self._switched:
+            settings.set(name, "true")
         return self
 
     def __exit__(self, *_error) -> None:
-        self._spark.conf.set(_SHUFFLE_CLEANUP_SETTING, self._cleanup_before)
+        for name in self._switched:
+            self._spark.conf.set(name, "false")
         files, location = _locate(self._spark, self._folder)
         files.delete(location, True)
 
+    def new_path(self) -> str:
+        """An unused path whose content lasts until the end of the block."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` into a table that lasts until the end of the block."""
-        return self._write(rows, f"{self._folder}/{uuid.uuid4().hex}")
+        return self._write(rows, self.new_path())
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` into a table that outlasts the block."""
