@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType
 from formbook.llm import arrays
 from formbook.llm.frames import TEXT_KEY, join_facts
 from formbook.llm.positional_index import Phrases, Segment, indexed_documents, write_index
-from formbook.sources.storage import materialize, new_folder
+from formbook.sources.storage import Scratch, materialize, new_folder
 
 BLOCK_BYTES = 2 * 2**20
 
@@ -87,9 +87,11 @@ def check_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 13, slop: int = 0, percent: int = 5
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that ``check_contamination`` finds clean."""
-    report = check_contamination(docs, benchmark, window, slop, percent)
-    contaminated = materialize(report.where("contaminated").select(*TEXT_KEY), "contaminated")
+    """The rows of ``docs``, unchanged, that ``check_contamination`` finds clean. No index is kept."""
+    with Scratch(docs.sparkSession, "contaminated") as scratch:
+        index = write_index(docs, scratch.new_path())
+        report = contamination_report(index, find_passages(index, benchmark, window, slop), percent)
+        contaminated = scratch.keep(report.where("contaminated").select(*TEXT_KEY).distinct())
     clean, _ = join_facts(docs, contaminated, "left_anti")
     return clean
 
