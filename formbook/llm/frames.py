@@ -12,10 +12,13 @@ from pyspark.sql.types import DataType
 
 from formbook.llm.arrays import slices_up_to
 from formbook.llm.words import BATCH_BYTES, byte_lengths
+from formbook.sources.storage import Scratch
 
 # The text's hash tells apart rows that share an id.
 TEXT_KEY = ("doc_id", "text_hash")
 
+_COPIES_PER_TASK = 256
+
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Only ``TEXT_KEY`` and the text."""
@@ -62,16 +65,38 @@ def text_function(
     return F.arrow_udf(in_batches, result_type).asNondeterministic()
 
 
-def split_groups(
-    rows: DataFrame, key: str, weight: Column, limit: int, row_id: Sequence[str], name: str
-) -> DataFrame:
-    """Divide the rows of each ``key`` into parts that weigh about ``limit`` or less.
+class GroupParts:
+    """A division of each ``key`` of ``rows`` into parts that weigh about ``limit`` or less.
 
-    The new column ``name`` identifies a part across all keys. ``rows`` is read twice.
+    Both methods add a column ``name`` that identifies a part across all keys.
     """
-    parts = rows.groupBy(key).agg(F.ceil(F.sum(weight) / limit).alias("parts"))
-    part = F.xxhash64(key, F.pmod(F.xxhash64(*row_id), F.col("parts")))
-    return rows.join(parts, key).withColumn(name, part).drop("parts")
+
+    def __init__(self, rows: DataFrame, key: str, weight: Column, limit: int, scratch: Scratch):
+        self._rows, self._key = rows, key
+        parts = F.ceil(F.sum(weight) / limit).alias("parts")
+        self._parts = scratch.store(rows.groupBy(key).agg(parts))
+
+    def deal(self, row_id: Sequence[str], name: str) -> DataFrame:
+        """The rows, each in one part."""
+        part = F.xxhash64(self._key, F.pmod(F.xxhash64(*row_id), F.col("parts")))
+        return self._rows.join(self._parts, self._key).withColumn(name, part).drop("parts")
+
+    def copy(self, companions: DataFrame, name: str) -> DataFrame:
+        """Other rows of the same keys, once for every part.
+
+        Copies beyond the first are made after a shuffle, so that no task has to make them all.
+        """
+        rows, last = companions.join(self._parts, self._key), F.col("parts") - 1
+        zero, start = F.lit(0).cast("long"), F.col("part")
+        further = (
+            rows.where(last > 0)
+            .withColumn("part", F.explode(F.sequence(zero + 1, last, zero + _COPIES_PER_TASK)))
+            .repartition(F.xxhash64("part", *companions.columns))
+            .withColumn("last", F.least(last, start + _COPIES_PER_TASK - 1))
+            .withColumn("part", F.explode(F.sequence(start, "last")))
+        )
+        copies = rows.withColumn("part", zero).unionByName(further.drop("last"))
+        return copies.withColumn(name, F.xxhash64(self._key, "part")).drop("part", "parts")
 
 
 def unused_name(rows: DataFrame) -> str:

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.llm.components import connected_components
-from formbook.llm.frames import TEXT_KEY, join_facts, split_groups
+from formbook.llm.frames import TEXT_KEY, GroupParts, join_facts
 from formbook.llm.ngram_sets import ngram_sets
 from formbook.llm.prefix_tree import PrefixTree
 from formbook.sources.storage import Scratch
@@ -132,7 +131,7 @@ class _Forest:
         sets = scratch.store(runs.groupBy("set_id", "size", "anchor").agg(path))
         homes = 1 + 2 * (sets.agg(F.sum(self._load)).first()[0] or 0) // runs_per_tree
         sets = sets.withColumn("home", F.pmod(F.xxhash64("anchor"), F.lit(homes)))
-        dealt = split_groups(sets, "home", self._load, runs_per_tree, ["set_id"], "tree")
+        dealt = GroupParts(sets, "home", self._load, self._limit, scratch).deal(["set_id"], "tree")
         self._sets = scratch.store(dealt.select("tree", "set_id", "size", "runs"))
 
         # The largest set that can be similar to this one if this run is the first they share.
@@ -172,7 +171,7 @@ class _Forest:
         edges = store(self._walk(sets, visits, _spanning_links, "node long, component long"))
         if edges.isEmpty():
             return components
-        return connected_components(components.union(edges), self._scratch)
+        return connected_components(store(components.union(edges)), self._scratch)
 
     def _outsiders(self, prefixes: DataFrame) -> DataFrame:
         groups = prefixes.groupBy("run", "label").agg(F.count("*").alias("holders"), *_extremes())
@@ -196,15 +195,17 @@ class _Forest:
 
     def _walk(self, sets: DataFrame, visits: DataFrame, walk: Callable, schema: str) -> DataFrame:
         """Run ``walk`` on each tree with its visitors. A crowded tree is copied to several tasks."""
-        visitors = sets.join(visits, "set_id")
-        visitors = split_groups(visitors, "host", self._load, self._limit, ["set_id"], "task")
-        visitors = self._scratch.store(visitors)
-        at_home = sets.withColumn("task", F.col("tree"))
-        copies = sets.join(visitors.select(F.col("host").alias("tree"), "task").distinct(), "tree")
-        stored = at_home.unionByName(copies).withColumn("is_stored", F.lit(True))
-        rows = stored.unionByName(visitors.drop("host").withColumn("is_stored", F.lit(False)))
-        walk = partial(walk, percent=self._percent)
-        return rows.groupBy("task").applyInArrow(lambda sets: walk(sets), schema)
+        visitors = sets.drop("tree").join(visits.toDF("set_id", "tree"), "set_id")
+        visitors = self._scratch.store(visitors.withColumn("is_stored", F.lit(False)))
+        parties = GroupParts(visitors, "tree", self._load, self._limit, self._scratch)
+        stored, percent = sets.withColumn("is_stored", F.lit(True)), self._percent
+        return (
+            stored.withColumn("task", F.col("tree"))
+            .unionByName(parties.copy(stored, "task"))
+            .unionByName(parties.deal(["set_id"], "task"))
+            .groupBy("task")
+            .applyInArrow(lambda task: walk(task, percent), schema)
+        )
 
 
 def _extremes(size: str = "size", reach: str = "reach") -> tuple[Column, Column]:
@@ -228,11 +229,11 @@ def _spanning_links(sets: pa.Table, percent: int) -> pa.Table:
 
 
 def _all_links(sets: pa.Table, percent: int) -> pa.Table:
-    """The links with visitors or, in the task without any, those within the tree."""
+    """The links with visitors or, in the tree's own task, those within it."""
     ids, sizes, is_stored = (sets[name].to_numpy() for name in ("set_id", "size", "is_stored"))
-    found = [np.empty((3, 0), np.int64)]
+    found, at_home = [np.empty((3, 0), np.int64)], sets["task"][0] == sets["tree"][0]
     for stored, partners, overlaps in PrefixTree(sets, percent).links(ids):
-        new = partners > stored if is_stored.all() else ~is_stored[partners]
+        new = partners > stored if at_home else ~is_stored[partners]
         found.append(np.stack([np.full_like(partners, stored), partners, overlaps])[:, new])
     a, b, overlaps = np.hstack(found)
     union = sizes[a] + sizes[b] - overlaps

@@ -26,9 +26,9 @@ from formbook.llm import arrays
 from formbook.llm.fingerprints import Entries, Findings, compare_fingerprints
 from formbook.llm.frames import (
     TEXT_KEY,
+    GroupParts,
     join_facts,
     keyed_texts,
-    split_groups,
     text_function,
     with_fields,
 )
@@ -70,15 +70,21 @@ def remove_repeated_passages(
         leads = scratch.store(_leads(texts, min_words))
         pieces = scratch.store(_cut_pieces(texts, _routes(leads, shard_words), min_words))
         reference, streamed = pieces.where("is_reference"), pieces.where("NOT is_reference")
-        reference_bytes = reference.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        match = _match_broadcast if reference_bytes <= broadcast_bytes else _match_by_shard
-        spans = F.collect_list(F.struct("start", "end")).alias("spans")
-        matches = scratch.keep(match(reference, streamed, min_words).groupBy(*TEXT_KEY).agg(spans))
+        if _text_bytes(reference) <= broadcast_bytes:
+            matches = _match_broadcast(reference, streamed, min_words)
+        else:
+            matches = _match_by_shard(reference, streamed, min_words, scratch)
+        spans = F.collect_set(F.struct("start", "end")).alias("spans")
+        matches = scratch.keep(matches.groupBy(*TEXT_KEY).agg(spans))
     rows, found = join_facts(docs, matches)
     cleaned = text_function(_cut_out, _CLEANED)("text", F.col(found)["spans"])
     return with_fields(rows, cleaned).drop(found)
 
 
+def _text_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def _leads(texts: DataFrame, min_words: int) -> DataFrame:
     """Pairs of a piece and an earlier source piece. Each repeated window is in some such pair."""
 
@@ -170,7 +176,9 @@ def _match_broadcast(reference: DataFrame, streamed: DataFrame, min_words: int)
     return streamed.mapInArrow(stream, _MATCHES)
 
 
-def _match_by_shard(reference: DataFrame, streamed: DataFrame, min_words: int) -> DataFrame:
+def _match_by_shard(
+    reference: DataFrame, streamed: DataFrame, min_words: int, scratch: Scratch
+) -> DataFrame:
     """Send each shard to as many tasks as it takes to stream the pieces that have to meet it."""
 
     def stream(pieces: pa.Table) -> pa.Table:
@@ -178,9 +186,9 @@ def _match_by_shard(reference: DataFrame, streamed: DataFrame, min_words: int) -
         others = pieces.filter(pc.invert(pieces["is_reference"]))
         return _maximal_matches(automaton, others, min_words)
 
-    streamed = split_groups(streamed, "shard", F.lit(1), _STREAMED_PIECES_PER_TASK, _PIECE, "task")
-    copies = reference.join(streamed.select("shard", "task").distinct(), "shard")
-    return copies.unionByName(streamed).groupBy("task").applyInArrow(stream, _MATCHES)
+    parts = GroupParts(streamed, "shard", F.lit(1), _STREAMED_PIECES_PER_TASK, scratch)
+    pieces = parts.deal([*TEXT_KEY, "piece"], "task").unionByName(parts.copy(reference, "task"))
+    return pieces.groupBy("task").applyInArrow(stream, _MATCHES)
 
 
 def _automaton(passages: pa.Table) -> SuffixAutomaton:

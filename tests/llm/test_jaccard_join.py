@@ -3,9 +3,11 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from formbook.llm import jaccard_join
 from formbook.llm.components import connected_components
+from formbook.llm.frames import GroupParts
 from formbook.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from formbook.sources.storage import Scratch, small_table
 from tests.llm.corpora import documents, edited, prose, split_words, tangled_corpus
@@ -109,3 +111,14 @@ def test_components_of_a_long_path_a_hub_and_a_random_graph(spark):
     groups = {node: {other for other in found if found[other] == found[node]} for node in found}
     assert groups == plain_components({node for edge in edges for node in edge}, edges)
     assert all(name in groups[node] for node, name in found.items())
+
+
+def test_a_heavy_group_is_divided_and_its_companions_reach_every_part(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id < 2400, 0, id) AS key")
+    with Scratch(spark, "parts") as scratch:
+        parts = GroupParts(rows, "key", F.lit(1), 4, scratch)
+        dealt = parts.deal(["id"], "task").groupBy("key", "task").count().collect()
+        copies = parts.copy(rows.select("key").distinct(), "task").collect()
+    assert max(size for _, _, size in dealt) < 16
+    assert len(copies) == len(set(copies)) == 600 + 600
+    assert {(key, task) for key, task, _ in dealt} <= set(map(tuple, copies))
