@@ -1,96 +1,124 @@
-"""Bringing equal n-gram fingerprints of a whole corpus together, in one shuffle.
+"""Bringing equal n-gram fingerprints of a whole corpus together, and adding up what that shows.
 
 A corpus has about as many n-grams as words, and a Spark row for each costs several times the text.
-So they travel in packed form: one row per batch of texts and range of fingerprints.
+So they travel in packed form, one row per batch of texts and range of fingerprints, and so do the
+findings on their way back.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from formbook.llm.arrays import runs_of, scramble
+from formbook.llm.arrays import runs_of, scramble, sums_of
 from formbook.llm.words import small_batches
 from formbook.session import shuffle_partitions
 
-# One task receives the fingerprints of about so much text.
-_TEXT_BYTES_PER_BUCKET = 8 * 2**20
+_FINGERPRINTS_PER_TASK = 1_500_000
 
-# The fingerprints, and a matrix that has a column of integers to describe the owner of each.
-Entries = tuple[np.ndarray, np.ndarray]
-Findings = dict[str, np.ndarray | pa.Array]
+_PARCEL = {"bucket": pa.int32(), "runs": pa.binary(), "fingerprints": pa.binary()}
+_PARCELS = "bucket int, runs binary, fingerprints binary"
 
 
-def compare_fingerprints(
+class Entries(NamedTuple):
+    """Fingerprints, and a matrix with a column of integers that says something about each."""
+
+    fingerprints: np.ndarray
+    facts: np.ndarray
+
+
+def count_findings(
     texts: DataFrame,
-    within_batch: Callable[[pa.RecordBatch], tuple[Entries, Findings]],
-    across_batches: Callable[[np.ndarray, np.ndarray], Findings],
-    schema: str,
+    expected_fingerprints: int,
+    within_batch: Callable[[pa.RecordBatch], tuple[Entries, Entries]],
+    across_batches: Callable[[Entries], np.ndarray],
+    owner: Sequence[str],
+    finding: Sequence[str],
 ) -> DataFrame:
-    """The findings of both functions, as rows of ``schema``, which must have a ``text_hash``.
+    """Each distinct finding, in the columns ``finding``, with the ``count`` of times it was made.
 
-    ``within_batch`` settles what the texts of a batch share among themselves and passes on each
-    fingerprint once, so that even a phrase in every document sends just one entry per batch.
-    ``across_batches`` gets all entries for a range of fingerprints. Columns left out are null.
+    ``within_batch`` returns the fingerprints that are still open with their ``owner``, and those
+    that the batch has settled with their findings. It should leave each open only once, so that
+    even a phrase in every document sends one entry per batch. ``across_batches`` gets all open
+    entries of a range of fingerprints and returns a matrix of findings.
+
+    Settled findings pass through the task of their fingerprint too. Each task's input is thus whole
+    in itself, even if a lost task has run again and batched its texts differently.
     """
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     least = shuffle_partitions(texts.sparkSession)
-    buckets = max(least, math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET))
-    found = StructType.fromDDL(schema)
-    sent = StructType.fromDDL(f"bucket int, fingerprints binary, owners binary, width int, {schema}")
-    found_arrow, sent_arrow = to_arrow_schema(found), to_arrow_schema(sent)
+    buckets = max(least, math.ceil(expected_fingerprints / _FINGERPRINTS_PER_TASK))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            entries, findings = within_batch(batch)
-            yield _batch_of(_pack(*entries, buckets), sent_arrow)
-            bucket = _bucket_of(np.asarray(findings["text_hash"]), buckets)
-            yield _batch_of({"bucket": bucket, **findings}, sent_arrow)
-
-    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fingerprints, owners, width = bytearray(), bytearray(), 0
-        for batch in batches:
-            yield batch.filter(batch["width"].is_null()).select(found_arrow.names)
-            for packed in batch.select(["fingerprints", "owners", "width"]).drop_null().to_pylist():
-                fingerprints += packed["fingerprints"]
-                owners += packed["owners"]
-                width = packed["width"]
-        if width:
-            runs = np.frombuffer(owners, np.int64).reshape(-1, width).T
-            entries = np.frombuffer(fingerprints, np.int64), np.repeat(runs[1:], runs[0], axis=1)
-            yield _batch_of(across_batches(*entries), found_arrow)
-
-    return texts.mapInArrow(send, sent).repartitionById(buckets, "bucket").mapInArrow(receive, found)
-
-
-def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    bucket = (scramble(hashes.view(np.uint64)) >> 32) * np.uint64(buckets) >> 32
-    return bucket.astype(np.min_scalar_type(buckets))
-
-
-def _pack(fingerprints: np.ndarray, owners: np.ndarray, buckets: int) -> dict[str, list]:
-    """One row per bucket. Consecutive entries of one owner name it once, after their number."""
-    bucket = _bucket_of(fingerprints, buckets)
+            still_open, settled = within_batch(batch)
+            yield _pack(still_open, buckets, with_fingerprints=True)
+            yield _pack(settled, buckets)
+
+    def compare(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fingerprints, owners, settled = bytearray(), bytearray(), bytearray()
+        for parcel in _rows(parcels):
+            if parcel["fingerprints"] is None:
+                settled += _from_planes(parcel["runs"], len(finding))
+            else:
+                fingerprints += parcel["fingerprints"]
+                owners += _from_planes(parcel["runs"], len(owner))
+        entries = Entries(np.frombuffer(fingerprints, np.int64), _unpack(owners, len(owner)))
+        for found in (across_batches(entries), _unpack(settled, len(finding))):
+            hashes = reduce(lambda so_far, row: scramble(so_far) + row, found.view(np.uint64))
+            yield _pack(Entries(hashes, found), buckets)
+
+    def add_up(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed = b"".join(_from_planes(parcel["runs"], len(finding)) for parcel in _rows(parcels))
+        runs = _runs(packed, len(finding))
+        counts, *found = runs.take(np.lexsort(runs[1:]), axis=1)
+        starts, sizes = runs_of(*found)
+        columns = [*(values[starts] for values in found), sums_of(counts, sizes)]
+        yield pa.record_batch(columns, [*finding, "count"])
+
+    return (
+        texts.mapInArrow(send, _PARCELS)
+        .repartitionById(buckets, "bucket")
+        .mapInArrow(compare, _PARCELS)
+        .repartitionById(buckets, "bucket")
+        .mapInArrow(add_up, ", ".join(f"{name} long" for name in [*finding, "count"]))
+    )
+
+
+def _pack(entries: Entries, buckets: int, with_fingerprints: bool = False) -> pa.RecordBatch:
+    """One parcel per bucket. Facts that repeat from entry to entry go once, after their number."""
+    bucket = (scramble(entries.fingerprints.view(np.uint64)) >> 32) * np.uint64(buckets) >> 32
+    bucket = bucket.astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
-    bucket, fingerprints, owners = bucket[order], fingerprints[order], owners.take(order, axis=1)
-    run_starts, run_sizes = runs_of(bucket, *owners)
-    runs = np.vstack([run_sizes, owners[:, run_starts]]).T
+    bucket, facts = bucket[order], entries.facts.take(order, axis=1)
+    run_starts, run_sizes = runs_of(bucket, *facts)
+    runs = np.ascontiguousarray(np.vstack([run_sizes, facts[:, run_starts]]).T).view(np.uint8)
     starts, _ = runs_of(bucket)
-    return {
-        "bucket": bucket[starts].tolist(),
-        "fingerprints": [part.tobytes() for part in np.split(fingerprints, starts)[1:]],
-        "owners": [part.tobytes() for part in np.split(runs, run_starts.searchsorted(starts))[1:]],
-        "width": [runs.shape[1]] * len(starts),
-    }
+    # All first bytes, then all second bytes and so on: the shuffle's codec drops the unused ones.
+    planes = [part.T.tobytes() for part in np.split(runs, run_starts.searchsorted(starts))[1:]]
+    sent = [None] * len(starts)
+    if with_fingerprints:
+        sent = [part.tobytes() for part in np.split(entries.fingerprints[order], starts)[1:]]
+    return pa.record_batch([bucket[starts].tolist(), planes, sent], pa.schema(_PARCEL))
+
+
+def _from_planes(planes: bytes, width: int) -> bytes:
+    return np.frombuffer(planes, np.uint8).reshape(8 * (1 + width), -1).T.tobytes()
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _runs(packed: bytes, width: int) -> np.ndarray:
+    return np.frombuffer(packed, np.int64).reshape(-1, 1 + width).T
 
 
-def _batch_of(columns: dict, schema: pa.Schema) -> pa.RecordBatch:
-    nulls = pa.nulls(len(next(iter(columns.values()))))
-    return pa.record_batch({name: columns.get(name, nulls) for name in schema.names}).cast(schema)
+def _unpack(packed: bytes, width: int) -> np.ndarray:
+    runs = _runs(packed, width)
+    return np.repeat(runs[1:], runs[0], axis=1)

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.llm import arrays
-from formbook.llm.fingerprints import Entries, Findings, compare_fingerprints
-from formbook.llm.frames import TEXT_KEY, keyed_texts
+from formbook.llm.fingerprints import Entries, count_findings
+from formbook.llm.frames import TEXT_KEY, keyed_texts, text_function
 from formbook.llm.words import SPACED_LOWER, Words, small_batches
 from formbook.sources.storage import Scratch
 
@@ -44,19 +44,22 @@ class NgramSets:
 def ngram_sets(docs: DataFrame, ngram: int, percent: int, scratch: Scratch) -> NgramSets:
     """The sets of ``docs``, as far as they matter for a Jaccard similarity of ``percent``."""
     texts = keyed_texts(docs)
-    counts = scratch.store(_shared_counts(texts, ngram))
+    size_of = text_function(lambda batch: pa.array(_distinct_ngrams(batch, ngram)[1]), "long")
+    sizes = scratch.store(texts.select(*TEXT_KEY, size_of("text").alias("n_shingles")))
+    total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
     hopeful = (
-        counts.groupBy("text_hash")
-        .agg(F.sum("n_shared").alias("n_shared"), F.min("n_shingles").alias("size"))
-        .where((F.col("size") > 0) & (100 * F.col("n_shared") >= percent * F.col("size")))
+        sizes.groupBy("text_hash")
+        .agg(F.min("n_shingles").alias("size"))
+        .join(_shared_counts(texts, ngram, total), "text_hash")
+        .where(100 * F.col("count") >= percent * F.col("size"))
     )
-    sets = _sets(texts.join(hopeful, "text_hash", "left_semi"), ngram)
+    sets = _sets(texts.join(scratch.store(hopeful), "text_hash", "left_semi"), ngram)
     sets = scratch.store(sets.withColumn("row_no", F.monotonically_increasing_id()))
     distinct = scratch.store(sets.groupBy("digest").agg(F.min("row_no").alias("set_id")))
     chosen = sets.withColumnRenamed("row_no", "set_id").join(distinct, "set_id", "left_semi")
     elements = chosen.select("set_id", "size", F.explode("ngrams").alias("ngram"))
     return NgramSets(
-        sizes=counts.where(F.col("n_shingles").isNotNull()).drop("n_shared"),
+        sizes=sizes,
         members=sets.join(distinct, "digest").select(*TEXT_KEY, "set_id"),
         runs=scratch.store(_runs(elements, scratch.store(_run_of_ngram(elements)), percent)),
     )
@@ -72,27 +75,22 @@ def _distinct_ngrams(texts: pa.Array, ngram: int) -> tuple[np.ndarray, np.ndarra
     return hashes[firsts], np.bincount(owners[firsts], minlength=len(texts))
 
 
-def _shared_counts(texts: DataFrame, ngram: int) -> DataFrame:
-    """A row with the size of each set, and rows that add up to its n-grams that other rows have."""
+def _shared_counts(texts: DataFrame, ngram: int, total: int) -> DataFrame:
+    """Per ``text_hash``, the ``count`` of its rows' n-grams that some other row has too."""
 
-    def within_batch(batch: pa.RecordBatch) -> tuple[Entries, Findings]:
+    def within_batch(batch: pa.RecordBatch) -> tuple[Entries, Entries]:
         hashes, sizes = _distinct_ngrams(batch["text"], ngram)
-        codes = arrays.codes_of(hashes)
+        owners, codes = np.repeat([batch["text_hash"].to_numpy()], sizes, 1), arrays.codes_of(hashes)
         shared = np.bincount(codes)[codes] > 1
-        owners = np.where(shared, _SEVERAL, np.repeat(batch["text_hash"].to_numpy(), sizes))
         firsts, _ = arrays.runs_of(np.maximum.accumulate(codes))
-        keys = {name: batch[name] for name in TEXT_KEY}
-        found = {**keys, "n_shingles": sizes, "n_shared": arrays.sums_of(shared, sizes)}
-        return (hashes[firsts], owners[np.newaxis, firsts]), found
-
-    def across_batches(hashes: np.ndarray, owners: np.ndarray) -> Findings:
-        codes = arrays.codes_of(hashes)
-        shared = (np.bincount(codes)[codes] > 1) & (owners[0] != _SEVERAL)
-        text_hashes, counts = np.unique(owners[0, shared], return_counts=True)
-        return {"text_hash": text_hashes, "n_shared": counts}
-
-    schema = "doc_id long, text_hash long, n_shingles long, n_shared long"
-    return compare_fingerprints(texts, within_batch, across_batches, schema)
+        still_open = Entries(hashes[firsts], np.where(shared, _SEVERAL, owners)[:, firsts])
+        return still_open, Entries(hashes[shared], owners[:, shared])
+
+    def across_batches(entries: Entries) -> np.ndarray:
+        codes, owners = arrays.codes_of(entries.fingerprints), entries.facts
+        return owners[:, (np.bincount(codes)[codes] > 1) & (owners[0] != _SEVERAL)]
+
+    return count_findings(texts, total, within_batch, across_batches, ["text_hash"], ["text_hash"])
 
 
 def _sets(texts: DataFrame, ngram: int) -> DataFrame:
