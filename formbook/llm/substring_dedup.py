@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.llm import arrays
-from formbook.llm.fingerprints import Entries, Findings, compare_fingerprints
+from formbook.llm.fingerprints import Entries, count_findings
 from formbook.llm.frames import (
     TEXT_KEY,
     GroupParts,
@@ -36,11 +36,15 @@ from formbook.llm.suffix_automaton import SuffixAutomaton
 from formbook.llm.words import Words, cut_bytes, small_batches
 from formbook.sources.storage import Scratch
 
+_BYTES_PER_WORD = 6
 _PIECE_WINDOWS = 256
 _NEIGHBOURS_PER_SHARD = 16
 _STREAMED_PIECES_PER_TASK = 2048
 
-_PIECE = (*TEXT_KEY, "piece")
+# Beside every fingerprint, one byte of the text's hash has to do for telling apart rows of one id.
+# Rows that agree in it are all routed alike, which can only add comparisons.
+_VARIANTS = 256
+_PIECE = ("doc_id", "variant", "piece")
 _SOURCE = tuple(f"source_{name}" for name in _PIECE)
 _PIECES = "doc_id long, text_hash long, piece long, shard long, is_reference boolean, text binary"
 _MATCHES = "doc_id long, text_hash long, start long, end long"
@@ -66,6 +70,7 @@ def remove_repeated_passages(
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
+    texts = texts.withColumn("variant", F.pmod("text_hash", F.lit(_VARIANTS)))
     with Scratch(docs.sparkSession, "repeated-passages") as scratch:
         leads = scratch.store(_leads(texts, min_words))
         pieces = scratch.store(_cut_pieces(texts, _routes(leads, shard_words), min_words))
@@ -88,39 +93,37 @@ def _text_bytes(rows: DataFrame) -> int:
 def _leads(texts: DataFrame, min_words: int) -> DataFrame:
     """Pairs of a piece and an earlier source piece. Each repeated window is in some such pair."""
 
-    def within_batch(batch: pa.RecordBatch) -> tuple[Entries, Findings]:
+    def within_batch(batch: pa.RecordBatch) -> tuple[Entries, Entries]:
         windows, counts = Words(batch["text"]).ngrams(min_words)
-        keys = [np.repeat(batch[name].to_numpy(), counts) for name in TEXT_KEY]
+        keys = [np.repeat(batch[name].to_numpy(), counts) for name in ("doc_id", "variant")]
         pieces = np.stack([*keys, arrays.ranges(0, counts) // _PIECE_WINDOWS])
-        settled, pairs = _pair_with_sources(windows, pieces)
-        return (np.delete(windows, settled), np.delete(pieces, settled, axis=1)), pairs
+        return _pair_with_sources(windows, pieces)
 
-    def across_batches(windows: np.ndarray, pieces: np.ndarray) -> Findings:
-        return _pair_with_sources(windows, pieces)[1]
+    def across_batches(entries: Entries) -> np.ndarray:
+        return _pair_with_sources(*entries)[1].facts
 
-    schema = ", ".join(f"{name} long" for name in _PIECE + _SOURCE)
-    return compare_fingerprints(texts, within_batch, across_batches, schema).distinct()
+    windows = _text_bytes(texts) // _BYTES_PER_WORD
+    return count_findings(texts, windows, within_batch, across_batches, _PIECE, _PIECE + _SOURCE)
 
 
-def _pair_with_sources(windows: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, Findings]:
-    """Pair each window's piece with the first piece that has it, if that is of an earlier document.
-
-    Also returns the entries that need no further search: those, and repeats within one piece.
+def _pair_with_sources(windows: np.ndarray, pieces: np.ndarray) -> tuple[Entries, Entries]:
+    """The windows that no earlier document here has, once per piece, and the others, each with its
+    own piece and the first that has it.
     """
     codes = arrays.codes_of(windows)
     shared = np.flatnonzero(np.bincount(codes)[codes] > 1)
     shared = shared[np.lexsort((*pieces[::-1, shared], codes[shared]))]
     starts, sizes = arrays.runs_of(codes[shared])
-    first, is_settled = np.arange(len(windows)), np.zeros(len(windows), bool)
+    first = np.arange(len(windows))
     first[shared] = np.repeat(shared[starts], sizes)
-    has_source = pieces[0] > pieces[0, first]
+    is_open = pieces[0] == pieces[0, first]
+    later = np.flatnonzero(~is_open)
     new_in_piece, _ = arrays.runs_of(codes[shared], *pieces[:, shared])
-    is_settled[np.delete(shared, new_in_piece)] = True
-
-    pairs = np.vstack([pieces[:, has_source], pieces[:, first[has_source]]])
-    changes, _ = arrays.runs_of(*pairs)
-    found = dict(zip(_PIECE + _SOURCE, pairs.take(changes, axis=1), strict=True))
-    return is_settled | has_source, found
+    is_open[np.delete(shared, new_in_piece)] = False
+    return (
+        Entries(windows[is_open], pieces.compress(is_open, axis=1)),
+        Entries(windows[later], np.vstack([pieces[:, later], pieces[:, first[later]]])),
+    )
 
 
 def _routes(leads: DataFrame, shard_words: int) -> DataFrame:
@@ -128,11 +131,11 @@ def _routes(leads: DataFrame, shard_words: int) -> DataFrame:
     reference_words = leads.select(*_SOURCE).distinct().count() * _PIECE_WINDOWS
     shards = max(1, math.ceil(reference_words / shard_words))
     stretch = F.floor(F.col("source_piece") / _NEIGHBOURS_PER_SHARD)
-    shard = F.pmod(F.xxhash64("source_doc_id", "source_text_hash", stretch), F.lit(shards))
+    shard = F.pmod(F.xxhash64("source_doc_id", "source_variant", stretch), F.lit(shards))
     streamed = leads.select(*_PIECE, shard.alias("shard"), F.lit(False).alias("is_reference"))
     both = streamed.union(leads.select(*_SOURCE, shard, F.lit(True)))
     route = F.struct("piece", "shard", "is_reference")
-    return both.groupBy(*TEXT_KEY).agg(F.collect_set(route).alias("routes"))
+    return both.groupBy("doc_id", "variant").agg(F.collect_set(route).alias("routes"))
 
 
 def _cut_pieces(texts: DataFrame, routes: DataFrame, min_words: int) -> DataFrame:
@@ -146,13 +149,15 @@ def _cut_pieces(texts: DataFrame, routes: DataFrame, min_words: int) -> DataFram
             text = arrays.owners_of(arrays.list_sizes(batch["routes"]))
             first = words.offsets[text] + wanted.field("piece").to_numpy() * _PIECE_WINDOWS
             stop = np.minimum(first + _PIECE_WINDOWS + min_words - 1, words.offsets[text + 1])
-            bounds = zip(words.starts[first], words.ends[stop - 1], strict=True)
+            exists = first < stop
+            text, wanted = text[exists], wanted.filter(exists)
+            bounds = zip(words.starts[first[exists]], words.ends[stop[exists] - 1], strict=True)
             passages = pa.array([words.data[start:end] for start, end in bounds], pa.binary())
             keys = {name: batch[name].take(text) for name in TEXT_KEY}
             route = {name: wanted.field(name) for name in wanted.type.names}
             yield pa.record_batch({**keys, **route, "text": passages})
 
-    return texts.join(routes, list(TEXT_KEY)).mapInArrow(cut, _PIECES)
+    return texts.join(routes, ["doc_id", "variant"]).mapInArrow(cut, _PIECES)
 
 
 def _match_broadcast(reference: DataFrame, streamed: DataFrame, min_words: int) -> DataFrame:

@@ -81,3 +81,10 @@ def test_a_passage_that_a_long_text_has_twice_goes_both_times(spark, set_conf):
     passage = prose(chance, 13)
     rows = [(1, " ".join(passage)), (2, " ".join(passage + prose(chance, 2000) + passage))]
     assert outcomes(remove_repeated_passages(documents(spark, rows))) == Counter(plainly(rows))
+
+
+def test_many_texts_under_one_id_are_judged_each_on_its_own(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_VARIANTS", 2)
+    rows = [(n % 3, text) for n, (_, text) in enumerate(tangled_corpus(4))]
+    cleaned = remove_repeated_passages(documents(spark, rows), shard_words=1500)
+    assert outcomes(cleaned) == Counter(plainly(rows))
