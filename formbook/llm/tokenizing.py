@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 import string
+from collections.abc import Iterator
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -11,12 +14,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from formbook.llm import arrays
 from formbook.llm.words import cut_bytes, joined_bytes
 
 _REMEMBERED_BYTES = 48 * 2**20
 _PIECES_PER_CALL = 4096
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 _OTHER, _SPACE, _ALPHANUMERIC, _PUNCTUATION = range(4)
 _ASCII_CLASSES = {
@@ -79,7 +83,7 @@ class _PieceEncoder:
         data, text_offsets = joined_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._may_cut:
-            is_cut[:-1] = _word_ends(data) & np.repeat(self._is_plain(texts), np.diff(text_offsets))
+            is_cut[:-1] = _safe_cuts(data) & np.repeat(self._is_plain(texts), np.diff(text_offsets))
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         ids = self._look_up(cut_bytes(data, cuts))
@@ -109,21 +113,38 @@ class _PieceEncoder:
         return ids
 
     def _remember(self, pieces: pa.Array) -> None:
-        encoded = [self._ids]
-        for start in range(0, len(pieces), _PIECES_PER_CALL):
-            some = pieces.slice(start, _PIECES_PER_CALL).to_pylist()
-            strings = [piece.decode(errors="replace") for piece in some]
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            encoded.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        self._pieces, self._ids = pa.concat_arrays([self._pieces, pieces]), pa.concat_arrays(encoded)
-
-
-def _word_ends(data: bytes) -> np.ndarray:
-    """True at ASCII white space after a visible character, and at punctuation after A-Z or 0-9."""
+        starts = range(0, len(pieces), _PIECES_PER_CALL)
+        encoded = (self._ask(pieces.slice(start, _PIECES_PER_CALL)) for start in starts)
+        self._ids = pa.concat_arrays([self._ids, *(pa.array(ids, self._ids.type) for ids in encoded)])
+        self._pieces = pa.concat_arrays([self._pieces, pieces])
+
+    def _ask(self, pieces: pa.Array) -> Iterator[list[int]]:
+        """Plain words need no splitting, so they go straight to the tokenizer's model."""
+        texts = [piece.decode(errors="replace") for piece in pieces.to_pylist()]
+        is_word = [self._may_cut and _LATIN_WORD.fullmatch(text) for text in texts]
+        # The byte-level alphabet spells a line feed as Ċ.
+        spelling = ByteLevel(add_prefix_space=False, use_regex=False)
+        [(spelled, _)] = spelling.pre_tokenize_str("\n".join(compress(texts, is_word)) + "\n")
+        words, tokenize = iter(spelled.split("Ċ")), self._tokenizer.model.tokenize
+        for text, plain in zip(texts, is_word, strict=True):
+            if plain:
+                yield [token.id for token in tokenize(next(words))]
+            else:
+                yield self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _safe_cuts(data: bytes) -> np.ndarray:
+    """True at ASCII white space after a visible character, at punctuation after a Latin letter or a
+    digit, and at a letter or digit after a lone line feed.
+    """
     kind = np.frombuffer((b" " + data).translate(_CLASS_OF_BYTE), np.uint8)
     before, here = kind[:-1], kind[1:]
-    # All white space outside ASCII starts with C2 if it has two bytes, or with E1 to E3 if three.
     shifted = np.frombuffer(bytes(3) + data, np.uint8)
-    two_back, three_back = shifted[1:-2], shifted[:-3]
+    one_back, two_back, three_back = shifted[2:-1], shifted[1:-2], shifted[:-3]
+    # White space outside ASCII starts with C2 if it has two bytes, or with E1 to E3 if three. All
+    # characters that start with C3 are letters, except for the signs × and ÷.
     after_space = (before == _SPACE) | (two_back == 0xC2) | ((three_back & 0xFC) == 0xE0)
-    return ((here == _SPACE) & ~after_space) | ((here == _PUNCTUATION) & (before == _ALPHANUMERIC))
+    after_word = (before == _ALPHANUMERIC) | ((two_back == 0xC3) & ((one_back & 0xDF) != 0x97))
+    cuts = ((here == _SPACE) & ~after_space) | ((here == _PUNCTUATION) & after_word)
+    cuts[1:] |= cuts[:-1] & ((one_back == ord("\n")) & (here == _ALPHANUMERIC))[1:]
+    return cuts
