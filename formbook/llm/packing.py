@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from formbook.llm import arrays
 from formbook.llm.frames import TEXT_KEY, keyed_texts
 from formbook.llm.tokenizing import Encoding
-from formbook.llm.words import small_batches
+from formbook.llm.words import cut_bytes, joined_bytes, small_batches
 from formbook.sources.storage import Scratch
 
-_SEQUENCES = "doc_id long, text_hash long, piece long, n_tokens long, input_ids array<int>"
+_SEQUENCES = "doc_id long, text_hash long, piece long, n_tokens long, packed_ids binary"
 
 
 def pack_into_batches(
@@ -62,7 +62,7 @@ def pack_into_batches(
         of_bucket(np.array(limits)).alias("padded_length"),
         (of_bucket(first_batches) + F.expr("rank div capacity")).alias("batch_id"),
         (F.col("rank") % F.col("capacity")).cast("int").alias("slot"),
-        "input_ids",
+        _unpacked(F.col("packed_ids"), encoding.id_type).alias("input_ids"),
     )
 
 
@@ -122,18 +122,29 @@ def _with_one_more_bucket(
 
 
 def _sequences(docs: DataFrame, encoding: Encoding, max_length: int) -> DataFrame:
+    """The ids are stored and shuffled as bytes, which is several times cheaper than an array."""
+
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, counts = encoding.encode(batch["text"])
         pieces = -(-counts // max_length)
         text, piece = arrays.owners_of(pieces), arrays.ranges(0, pieces)
         sizes = np.minimum(counts[text] - piece * max_length, max_length)
-        lists = pa.ListArray.from_arrays(arrays.offsets_of(sizes), ids.astype(np.int32))
+        packed = cut_bytes(ids, arrays.offsets_of(sizes) * ids.itemsize).cast(pa.binary())
         keys = {name: batch[name].take(text) for name in TEXT_KEY}
-        return pa.record_batch({**keys, "piece": piece, "n_tokens": sizes, "input_ids": lists})
+        return pa.record_batch({**keys, "piece": piece, "n_tokens": sizes, "packed_ids": packed})
 
     return keyed_texts(docs).mapInArrow(lambda rows: map(encode, small_batches(rows)), _SEQUENCES)
 
 
+def _unpacked(packed_ids: Column, id_type: type) -> Column:
+    def unpack(packed: pa.Array) -> pa.Array:
+        data, offsets = joined_bytes(packed)
+        ids = np.frombuffer(data, id_type)
+        return pa.ListArray.from_arrays(offsets // ids.itemsize, ids.astype(np.int32))
+
+    return F.arrow_udf(unpack, "array<int>")(packed_ids)
+
+
 def _with_random_rank(sequences: DataFrame, count: int, seed: int) -> DataFrame:
     """Number each bucket's rows from 0: within many random cells, plus the sizes of earlier cells."""
     draw = F.xxhash64(F.lit(seed), *TEXT_KEY, "piece")
