@@ -62,7 +62,8 @@ def apply_quality_rules(
     Words lie between ASCII white space, and a line counts if it has a word. The counts are
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_lines``, ``n_dup_lines``
     (lines equal to an earlier one) and ``n_repeat_words`` (words inside any three-word sequence that
-    the text has twice or more). A threshold may name a count or a ratio.
+    the text has twice or more). A threshold may name a count or a ratio. Stop words
+    count as they are given, capitalised, and in capitals.
 
     For a null or blank text all counts and ratios are 0, and the thresholds apply to those.
     """
@@ -102,6 +103,8 @@ def _measures(counts: Column) -> dict[str, Column]:
 
 
 def _counts(text: Column, stop_words: Collection[str]) -> Column:
+    spellings = sorted({form for w in stop_words for form in (w, w.capitalize(), w.upper())})
+
     def count(parts: Column) -> Column:
         words, lines = parts["words"], parts["lines"]
         counts = {
@@ -110,7 +113,7 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_alphabetic_words": F.regexp_count(text, F.lit(r"\p{L}\S*")),
-            "n_stop_words": _how_many(words, lambda word: F.lower(word).isin(sorted(stop_words))),
+            "n_stop_words": _how_many(words, lambda word: word.isin(spellings)),
             "n_repeat_words": F.when(F.size(words) > 3, _repeat_words(words)).otherwise(0),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
@@ -124,22 +127,38 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting the three-word sequences puts equal ones side by side, also in a very long text."""
+    """Sorting puts equal three-word sequences side by side, also in a very long text.
+
+    Hashes, which sort much faster, single out the candidates; the words themselves then decide.
+    """
+
+    def hashed(start: Column) -> Column:
+        phrase = F.hash(words[start], words[start + 1], words[start + 2])
+        return F.shiftleft(phrase.cast("long"), 32) + start
+
+    def spelled(key: Column) -> Column:
+        start = key.bitwiseAND(2**32 - 1)
+        phrase = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
+        return F.struct(phrase.alias("phrase"), start.alias("start"))
+
+    keys = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed)
+    candidates = _with_twin(keys, lambda key: F.shiftright(key, 32))
+    starts = _with_twin(F.transform(candidates, spelled), lambda one: one["phrase"])["start"]
+    covered = F.transform(starts, lambda start: F.array(start, start + 1, start + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
 
-    def covered(ordered: Column) -> Column:
-        def words_of_both(i: Column) -> Column:
-            return F.array(*(ordered[j]["start"] + shift for j in (i - 1, i) for shift in range(3)))
+def _with_twin(values: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The values that agree with some other in the part by which they sort first."""
 
-        seconds = F.sequence(F.lit(1), F.size(ordered) - 1)
-        repeats = F.filter(seconds, lambda i: ordered[i]["phrase"] == ordered[i - 1]["phrase"])
-        return F.size(F.array_distinct(F.flatten(F.transform(repeats, words_of_both))))
+    def beside_twin(ordered: Column) -> Column:
+        def has_twin(value: Column, place: Column) -> Column:
+            before, after = (leading_part(F.get(ordered, place + step)) for step in (-1, 1))
+            return leading_part(value).isin(before, after)
 
-    def sequence_at(i: Column) -> Column:
-        phrase = F.concat_ws(" ", words[i], words[i + 1], words[i + 2])
-        return F.struct(phrase.cast("binary").alias("phrase"), i.alias("start"))
+        return F.filter(ordered, has_twin)
 
-    starts = F.sequence(F.lit(0), F.size(words) - 3)
-    return _once(F.sort_array(F.transform(starts, sequence_at)), covered)
+    return _once(F.sort_array(values), beside_twin)
 
 
 def _how_many(values: Column, condition: Callable[[Column], Column]) -> Column:
