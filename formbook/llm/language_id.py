@@ -25,6 +25,8 @@ UNDETERMINED = "und"
 
 # About ten words, and 100 characters at most.
 _PHRASE = r"(?s)\S.{0,59}\S{0,40}"
+# A language offers about so many times its share of the sample, in case others fall short.
+_SPARE_SHARES = 2
 _PHRASES_PER_CHAIN = 3
 _CHAINS_PER_BATCH = 100
 _RESULT = "lang_pred string, score double, spans array<struct<start:long, end:long, lang:string>>"
@@ -118,7 +120,7 @@ def _sample_phrases(docs: DataFrame, settings: LanguageSettings) -> DataFrame:
         .where(F.col("text_draw") < F.col("text_rate"))
         .select("*", F.posexplode(F.regexp_extract_all("text", F.lit(_PHRASE), 0)))
         .withColumn("draw", uniform("text_draw", "pos") * F.col("text_rate") / F.col("rate"))
-        .where(F.col("col").rlike(r"\p{L}"))
+        .where((F.col("draw") < _SPARE_SHARES) & F.col("col").rlike(r"\p{L}"))
         .select("draw", "lang", F.col("col").alias("phrase"))
         .orderBy("draw", "lang", "phrase")
         .limit(settings.max_phrases)
