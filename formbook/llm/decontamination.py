@@ -46,7 +46,8 @@ def find_passages(
 
 def contamination_report(index: DataFrame, passages: DataFrame, percent: int = 5) -> DataFrame:
     """For every indexed row: ``n_words``, the ``n_hit`` of them that lie in ``passages``, the
-    ascending ``item_ids`` found, and ``contaminated``: some words are hit, and at least ``percent``.
+    ascending ``item_ids`` found, and ``contaminated``: some words are hit, and at least
+    ``percent``.
 
     An item with a null id hits words but is not listed.
     """
@@ -87,7 +88,7 @@ def check_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 13, slop: int = 0, percent: int = 5
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that ``check_contamination`` finds clean. No index is kept."""
+    """The rows of ``docs``, unchanged, that are not contaminated. No index is left behind."""
     with Scratch(docs.sparkSession, "contaminated") as scratch:
         index = write_index(docs, scratch.new_path())
         report = contamination_report(index, find_passages(index, benchmark, window, slop), percent)
@@ -132,7 +133,8 @@ def _spans(segment: Segment, phrases: Phrases, item_ids: pa.Array) -> pa.RecordB
     starts = ends = np.empty(0, np.int64)
     for phrase, start, end in segment.find(phrases):
         item = phrases.sources[phrase] << 32
-        starts, ends = arrays.merge_spans(np.append(starts, item | start), np.append(ends, item | end))
+        starts, ends = np.append(starts, item | start), np.append(ends, item | end)
+        starts, ends = arrays.merge_spans(starts, ends)
     item, start = np.divmod(starts, 2**32)
     text = np.searchsorted(segment.origins, start, "right") - 1
     start -= segment.origins[text]

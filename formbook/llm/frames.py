@@ -27,7 +27,7 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def join_facts(docs: DataFrame, facts: DataFrame, how: str = "left") -> tuple[DataFrame, str]:
-    """Join ``facts`` by ``TEXT_KEY`` as one struct column. Returns the rows and that column's name."""
+    """Join ``facts`` by ``TEXT_KEY`` as a struct. Returns the rows and the struct's name."""
     name = unused_name(docs)
     fact = F.col(name)
     same = F.col("doc_id").eqNullSafe(fact["doc_id"]) & (F.xxhash64("text") == fact["text_hash"])
@@ -52,7 +52,7 @@ def unpack_row(packed: DataFrame, **results: Column) -> DataFrame:
 def text_function(
     compute: Callable[..., pa.Array], returns: str, batch_bytes: int = BATCH_BYTES
 ) -> Callable[..., Column]:
-    """A column function that calls ``compute`` on bounded Arrow batches of texts and more columns."""
+    """A column function that calls ``compute`` on small Arrow batches of texts and others."""
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 

@@ -69,7 +69,8 @@ def drop_near_duplicates(
         firsts = scratch.store(members.groupBy("label").agg(F.min(rank).alias("first")))
         texts = members.groupBy(*TEXT_KEY, "label").count().join(firsts, "label")
         texts = texts.withColumn("is_first", rank == F.col("first"))
-        surplus = scratch.keep(texts.where("count > 1 OR NOT is_first").select(*TEXT_KEY, "is_first"))
+        surplus = texts.where("count > 1 OR NOT is_first")
+        surplus = scratch.keep(surplus.select(*TEXT_KEY, "is_first"))
     kept, _ = join_facts(docs, surplus, "left_anti")
     repeated_firsts = surplus.where("is_first")
     if repeated_firsts.isEmpty():
@@ -91,15 +92,17 @@ def similar_pairs(
         named = pairs.join(names.toDF("a", "a_id"), "a").join(names.toDF("b", "b_id"), "b")
         ids = F.array_sort(F.array("a_id", "b_id"))
         ends = ids[0].alias("left_id"), ids[1].alias("right_id")
-        members = _for_every_row(sets.sizes, sets.members.join(names, "set_id"), "representative_id")
-        pairs = named.select(*ends, "intersection", "union")
-        return SimilarPairs(scratch.keep(pairs), scratch.keep(members))
+        members = sets.members.join(names, "set_id")
+        return SimilarPairs(
+            scratch.keep(named.select(*ends, "intersection", "union")),
+            scratch.keep(_for_every_row(sets.sizes, members, "representative_id")),
+        )
 
 
 def _grouped_members(
     docs: DataFrame, ngram: int, percent: int, runs_per_tree: int, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
-    """The size of every row's set, and a ``label`` for the group of each that may have a partner."""
+    """The size of every row's set, and the group ``label`` of each that may have a partner."""
     sets = ngram_sets(docs, ngram, percent, scratch)
     components = _Forest(sets.runs, percent, runs_per_tree, scratch).components()
     return sets.sizes, scratch.store(_with_labels(sets.members, components))
@@ -184,7 +187,7 @@ class _Forest:
     def _visits(
         self, travellers: DataFrame, prefixes: DataFrame, allowed: Column | None = None
     ) -> DataFrame:
-        """Each traveller's ``set_id`` with every other tree, its ``host``, that may hold a partner."""
+        """Each traveller's ``set_id`` with every ``host`` tree that may hold a partner."""
         only_label = F.when(F.min("label") == F.max("label"), F.min("label")).alias("only_label")
         hosts = prefixes.groupBy("run", F.col("tree").alias("host")).agg(only_label, *_extremes())
         allowed = F.col("tree") != F.col("host") if allowed is None else allowed
@@ -194,7 +197,7 @@ class _Forest:
         return self._scratch.store(visits)
 
     def _walk(self, sets: DataFrame, visits: DataFrame, walk: Callable, schema: str) -> DataFrame:
-        """Run ``walk`` on each tree with its visitors. A crowded tree is copied to several tasks."""
+        """Run ``walk`` on each tree with its visitors. A crowded tree goes to several tasks."""
         visitors = sets.drop("tree").join(visits.toDF("set_id", "tree"), "set_id")
         visitors = self._scratch.store(visitors.withColumn("is_stored", F.lit(False)))
         parties = GroupParts(visitors, "tree", self._load, self._limit, self._scratch)

@@ -34,7 +34,7 @@ _RESULT = "lang_pred string, score double, spans array<struct<start:long, end:lo
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """``max_phrases`` bounds the labelled sample, which is collected and shared evenly by languages.
+    """``max_phrases`` bounds the labelled sample, which is collected; languages share it evenly.
 
     ``switch_rate`` is the chance that a training chain draws a new language after a phrase.
     """

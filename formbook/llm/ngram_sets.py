@@ -80,7 +80,8 @@ def _shared_counts(texts: DataFrame, ngram: int, total: int) -> DataFrame:
 
     def within_batch(batch: pa.RecordBatch) -> tuple[Entries, Entries]:
         hashes, sizes = _distinct_ngrams(batch["text"], ngram)
-        owners, codes = np.repeat([batch["text_hash"].to_numpy()], sizes, 1), arrays.codes_of(hashes)
+        owners = np.repeat([batch["text_hash"].to_numpy()], sizes, axis=1)
+        codes = arrays.codes_of(hashes)
         shared = np.bincount(codes)[codes] > 1
         firsts, _ = arrays.runs_of(np.maximum.accumulate(codes))
         still_open = Entries(hashes[firsts], np.where(shared, _SEVERAL, owners)[:, firsts])

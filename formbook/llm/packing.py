@@ -30,9 +30,9 @@ def pack_into_batches(
     """Encode ``docs`` and give every sequence its place in a batch of similar lengths.
 
     A document of more than ``max_length`` ids is cut into pieces, so no id is lost. A row has
-    ``doc_id``, ``piece``, ``n_tokens``, ``bucket``, its ``padded_length``, ``batch_id`` and ``slot``
-    (both gapless from 0), and the unpadded ``input_ids``. Each batch but a bucket's last holds as
-    many sequences as fit into ``token_budget`` with their padding.
+    ``doc_id``, ``piece``, ``n_tokens``, ``bucket``, its ``padded_length``, ``batch_id`` and
+    ``slot`` (both gapless from 0), and the unpadded ``input_ids``. Each batch but a bucket's last
+    holds as many sequences as fit into ``token_budget`` with their padding.
 
     Within a bucket the order is random and depends on ``seed`` and the rows alone. A null or empty
     text is the end id alone, and repeated rows and rows with a null id are packed like any other.
@@ -146,10 +146,11 @@ def _unpacked(packed_ids: Column, id_type: type) -> Column:
 
 
 def _with_random_rank(sequences: DataFrame, count: int, seed: int) -> DataFrame:
-    """Number each bucket's rows from 0: within many random cells, plus the sizes of earlier cells."""
+    """Number each bucket's rows from 0: within random cells, plus the sizes of earlier cells."""
     draw = F.xxhash64(F.lit(seed), *TEXT_KEY, "piece")
     dealt = sequences.withColumn("cell", F.pmod(draw, F.lit(math.isqrt(count) + 1)))
     through_cell = F.sum("count").over(Window.partitionBy("bucket").orderBy("cell"))
-    cells = dealt.groupBy("bucket", "cell").count().withColumn("before", through_cell - F.col("count"))
+    cells = dealt.groupBy("bucket", "cell").count()
+    cells = cells.withColumn("before", through_cell - F.col("count"))
     in_cell = F.row_number().over(Window.partitionBy("bucket", "cell").orderBy(draw, *TEXT_KEY))
     return dealt.join(cells, ["bucket", "cell"]).withColumn("rank", F.col("before") + in_cell - 1)

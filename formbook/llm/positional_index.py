@@ -58,7 +58,8 @@ def write_index(docs: DataFrame, path: str) -> DataFrame:
         postings = np.diff(positions, prepend=0).astype("<i4").tobytes()
         return pa.record_batch({**row, "postings": [postings]})
 
-    segments = keyed_texts(docs).mapInArrow(lambda rows: map(invert, small_batches(rows)), _SEGMENTS)
+    texts = keyed_texts(docs)
+    segments = texts.mapInArrow(lambda rows: map(invert, small_batches(rows)), _SEGMENTS)
     segments.write.options(**_FILE_OPTIONS).parquet(path)
     return read_index(docs.sparkSession, path)
 
@@ -113,7 +114,7 @@ class Segment:
         self._keys = np.append((arrays.owners_of(self._counts) << 32) + positions, 2**62)
 
     def find(self, phrases: Phrases) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """All occurrences, some at a time: the phrase, the first position and the one after the last.
+        """All occurrences, some at a time: their phrases and half-open ranges of positions.
 
         A phrase occurs where its words follow in order, each as early as possible, with at most
         ``slop`` other words between them in all. The list of its rarest term gives the candidates,
@@ -144,14 +145,15 @@ class Segment:
         start = postings - offsets[phrase, 0]
         for rank in range(1, terms.shape[1]):
             expected = start + offsets[phrase, rank]
-            near = self._next(by_rarity[phrase, rank], expected - self._slop) <= expected + self._slop
+            found = self._next(by_rarity[phrase, rank], expected - self._slop)
+            near = found <= expected + self._slop
             phrase, start = phrase[near], start[near]
         return phrase, start
 
     def _in_order(
         self, terms: np.ndarray, phrase: np.ndarray, start: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Follow the words from each place near a candidate start. Without slop, all are matches."""
+        """Follow the words from each place near a candidate start. Without slop, all match."""
         size = terms.shape[1]
         if not self._slop:
             return phrase, start, start + size

@@ -108,7 +108,7 @@ class PrefixTree:
         return 100 * overlaps >= self._percent * (self._sizes[sets] + other_size - overlaps)
 
     def _prefix_sharers(self, below: np.ndarray) -> _Probes:
-        """The sets that enter a branch: the first run that similar sets share is in both prefixes."""
+        """The sets to enter a branch: similar sets share a run of their prefixes."""
         places = arrays.ranges(self._offsets[below], self._lengths[below])
         ranks = np.unique(self._ranks[places[self._in_prefix[places]]])
         first, stop = np.searchsorted(self._prefix_holders, [ranks << 32, (ranks + 1) << 32])
@@ -119,14 +119,15 @@ class PrefixTree:
         self, probes: _Probes, below: np.ndarray, depth: int, labels: np.ndarray
     ) -> np.ndarray:
         longest_rest = self._rest(below, self._offsets[below] + depth).max()
-        at_best = probes.overlaps + np.minimum(self._rest(probes.sets, probes.cursors), longest_rest)
+        own_rest = self._rest(probes.sets, probes.cursors)
+        at_best = probes.overlaps + np.minimum(own_rest, longest_rest)
         hopeful = self._suffices(at_best, probes.sets, self._sizes[below].min())
         if (labels[below] == labels[below[0]]).all():
             hopeful &= labels[probes.sets] != labels[below[0]]
         return hopeful
 
     def _follow(self, probes: _Probes, edge: np.ndarray) -> _Probes:
-        """Move each set past the last run of ``edge``, adding the weight of those that it shares."""
+        """Move each set past the last run of ``edge``, adding the weight of those it shares."""
         ranks = self._ranks[edge]
         cursors = np.searchsorted(self._keys, probes.sets << 32 | ranks[-1], "right")
         steps = cursors - probes.cursors

@@ -99,7 +99,7 @@ def fit_quality_classifier(
 
 
 def _epoch(examples: DataFrame, state: np.ndarray, settings: ClassifierSettings) -> np.ndarray:
-    """One pass of every shard from ``state``, and the mean of their states by number of examples."""
+    """One pass of every shard from ``state``, and their mean state, weighted by examples."""
     start = examples.sparkSession.sparkContext.broadcast(state.astype(np.float32))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +130,8 @@ def _follow_the_leader(
         weights = _weights(pull, square, settings)
         gradient = (_sigmoid(np.sum(weights * x)) - label) * x
         squares[used] = grown = square + gradient**2
-        pulls[used] = pull + gradient - (np.sqrt(grown) - np.sqrt(square)) / settings.alpha * weights
+        stiffening = (np.sqrt(grown) - np.sqrt(square)) / settings.alpha
+        pulls[used] = pull + gradient - stiffening * weights
 
 
 def _weights(pulls: np.ndarray, squares: np.ndarray, settings: ClassifierSettings) -> np.ndarray:

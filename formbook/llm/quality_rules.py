@@ -61,9 +61,9 @@ def apply_quality_rules(
 
     Words lie between ASCII white space, and a line counts if it has a word. The counts are
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_lines``, ``n_dup_lines``
-    (lines equal to an earlier one) and ``n_repeat_words`` (words inside any three-word sequence that
-    the text has twice or more). A threshold may name a count or a ratio. Stop words
-    count as they are given, capitalised, and in capitals.
+    (lines equal to an earlier one) and ``n_repeat_words`` (words inside any three-word sequence
+    that the text has twice or more). A threshold may name a count or a ratio. Stop words count as
+    they are given, capitalised, and in capitals.
 
     For a null or blank text all counts and ratios are 0, and the thresholds apply to those.
     """

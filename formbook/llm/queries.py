@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a whole table. All take a session and the folder of the tables."""
+"""Each corpus operator applied to a whole table. All take a session and a data folder."""
 
 from __future__ import annotations
 
@@ -43,7 +43,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def default_encoding(spark: SparkSession, tokenizer_dir: str | None = None) -> Encoding:
     """The byte-level vocabulary in ``tokenizer_dir``, by default the folder in TOKENIZER_DIR."""
-    return Encoding(spark, Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return Encoding(spark, Path(folder, TOKENIZER_FILE), END_ID)
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = apply_quality_rules(read_table(spark, data_dir, "documents"))
     basic = F.arrays_overlap("failed", F.lit(["n_words", "repeat_word_ratio"])).alias("base_failed")
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return judged.select("doc_id", *counts, basic, "kept", F.concat_ws(",", "failed").alias("failed"))
+    failed = F.concat_ws(",", "failed").alias("failed")
+    return judged.select("doc_id", *counts, basic, "kept", failed)
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,11 @@ _ALPHANUMERIC_WORDS = (
 
 
 def _numbered_words(table: str, key: str, size: int) -> str:
-    """Each word of the lists ``w`` with its place and the phrase of up to ``size`` that it opens."""
+    """Each word of the lists ``w`` with its place and the phrase of ``size`` that it opens."""
     return f"""
     SELECT *, string_agg(word, ' ') OVER (
-        PARTITION BY {key} ORDER BY place ROWS BETWEEN CURRENT ROW AND {size - 1} FOLLOWING) AS phrase
+        PARTITION BY {key} ORDER BY place ROWS BETWEEN CURRENT ROW AND {size - 1} FOLLOWING
+    ) AS phrase
     FROM (SELECT {key}, len(w) AS n, unnest(w) AS word, unnest(range(len(w))) AS place FROM {table})
     """
 
@@ -66,7 +67,8 @@ parts AS (
     FROM pages),
 ruled AS (
     SELECT parts.*, domain || prefix AS rule, verdict AS ruling
-    FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+    FROM parts LEFT JOIN rules
+        ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
     QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1),
 aliased AS (
     SELECT *, CASE WHEN rule IS NULL THEN min(url) FILTER (ruling = 'block')
@@ -78,7 +80,8 @@ FROM aliased
 """
 
 NEAR_DUPLICATE_GROUPS = f"""
-WITH RECURSIVE docs AS (SELECT doc_id, {_SPACED_WORDS.format(text=_LOWER_TEXT)} AS w FROM documents),
+WITH RECURSIVE
+docs AS (SELECT doc_id, {_SPACED_WORDS.format(text=_LOWER_TEXT)} AS w FROM documents),
 shingles AS (
     SELECT doc_id, phrase, count(*) OVER (PARTITION BY doc_id) AS size
     FROM ({_numbered_words("docs", "doc_id", 5)}) WHERE place + 5 <= n OR place = 0
@@ -98,7 +101,8 @@ FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM shingles) USING (doc_i
 BENCHMARK_OVERLAP = f"""
 WITH docs AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS w FROM documents),
 items AS (SELECT item_id, {_ALPHANUMERIC_WORDS} AS w FROM benchmark),
-windows AS (SELECT * FROM ({_numbered_words("items", "item_id", 13)}) WHERE place + 13 <= n OR place = 0),
+windows AS (
+    SELECT * FROM ({_numbered_words("items", "item_id", 13)}) WHERE place + 13 <= n OR place = 0),
 words AS MATERIALIZED ({_numbered_words("docs", "doc_id", 13)}),
 occurrences AS (
     SELECT doc_id, item_id, words.place, 13 AS size

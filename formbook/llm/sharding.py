@@ -42,6 +42,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     shard_sizes = total // shards + (np.arange(shards) < total % shards)
     cell_rows = math.ceil(shard_sizes[0] / cells_per_shard)
     left_over = shard_sizes[:, np.newaxis] - cell_rows * np.arange(cells_per_shard)
+    cell_sizes = left_over.clip(0, cell_rows).ravel()
 
     packed = rows.select(F.struct("*").alias("row"))
     content = _hashable_fields(rows.schema)
@@ -49,7 +50,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     block_sizes = np.zeros(blocks, np.int64)
     for block, size in dealt.groupBy("block").count().collect():
         block_sizes[block] = size
-    matrix = CommunicationMatrix(offsets_of(block_sizes), left_over.clip(0, cell_rows).ravel(), seed)
+    matrix = CommunicationMatrix(offsets_of(block_sizes), cell_sizes, seed)
 
     in_block = Window.partitionBy("block").orderBy(F.xxhash64(F.lit(seed), "block", *content))
     in_cell = Window.partitionBy("cell").orderBy(F.xxhash64(F.lit(seed), "block", "rank"), "block")
@@ -132,5 +133,6 @@ def _hashable_fields(schema: StructType) -> list[Column]:
     values = []
     for field in schema:
         value, kind = F.col("row")[field.name], field.dataType.simpleString()
-        values += [value.isNull(), F.to_json(value) if "map<" in kind or "variant" in kind else value]
+        is_refused = "map<" in kind or "variant" in kind
+        values += [value.isNull(), F.to_json(value) if is_refused else value]
     return values

@@ -3,7 +3,7 @@
 Documents follow each other in ascending ``doc_id`` order, and that stream of ids is cut into rows:
 
 - ``input_ids`` and ``attention_mask``: fixed-size lists. Only a file's last row is padded.
-- ``documents``: the ``doc_id`` and the ``offset`` within the row of each document that begins there.
+- ``documents``: the ``doc_id`` and ``offset`` of each document that begins in the row.
 
 A document never spans two files. The Parquet table ``manifest`` lists the files in order. It is
 written last, so files that a lost or repeated task leaves behind are never read.
@@ -76,8 +76,9 @@ def write_token_files(
 def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
     """The documents in the files: ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32`` and ``ids``.
 
-    ``start`` is the place in the whole stream, and the checksum is that of the ids, end id included,
-    as little-endian 32-bit integers. Without ``with_ids``, the files are only checked that way.
+    ``start`` is the place in the whole stream, and the checksum is that of the ids, end id
+    included, as little-endian 32-bit integers. Without ``with_ids``, the files are only checked
+    that way.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,9 +143,10 @@ def _rows(ids: np.ndarray, doc_ids: pa.Array, starts: np.ndarray, length: int) -
     padded = np.pad(ids, (0, -len(ids) % length))
     begun = np.bincount(starts // length, minlength=len(padded) // length)
     offsets = (starts % length).astype(np.int32)
+    mask = np.arange(len(padded)) < len(ids)
     columns = {
         "input_ids": pa.FixedSizeListArray.from_arrays(padded, length),
-        "attention_mask": pa.FixedSizeListArray.from_arrays(np.arange(len(padded)) < len(ids), length),
+        "attention_mask": pa.FixedSizeListArray.from_arrays(mask, length),
         "documents": arrays.struct_lists(begun, doc_id=doc_ids, offset=offsets),
     }
     return pa.record_batch(columns)

@@ -115,7 +115,8 @@ class _PieceEncoder:
     def _remember(self, pieces: pa.Array) -> None:
         starts = range(0, len(pieces), _PIECES_PER_CALL)
         encoded = (self._ask(pieces.slice(start, _PIECES_PER_CALL)) for start in starts)
-        self._ids = pa.concat_arrays([self._ids, *(pa.array(ids, self._ids.type) for ids in encoded)])
+        lists = [pa.array(ids, self._ids.type) for ids in encoded]
+        self._ids = pa.concat_arrays([self._ids, *lists])
         self._pieces = pa.concat_arrays([self._pieces, pieces])
 
     def _ask(self, pieces: pa.Array) -> Iterator[list[int]]:

@@ -33,8 +33,10 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
     return spark.range(1, numPartitions=1).select(F.inline(typed))
 
 
-def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict`` and ``alias_of`` to pages with ``url``, ``html``.
+def filter_urls(
+    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
+) -> DataFrame:
+    """Add ``host``, ``path``, ``rule``, ``verdict`` and ``alias_of``, from ``url`` and ``html``.
 
     ``rules``, of any size, has ``verdict``, ``host`` and ``path``. A rule fits its host and all
     subdomains if the url's path starts with its own. The longest wins; among equally long ones,
@@ -56,7 +58,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
         ruled = _with_rule(urls.where(F.col("url").contains("://")).distinct(), rules)
         edges = links.select(_address(F.col("url")), _address(F.col("target")))
         components = connected_components(edges, scratch).toDF("address", "component")
-        known = ruled.withColumn("address", _address(F.col("url"))).join(components, "address", "left")
+        known = ruled.withColumn("address", _address(F.col("url")))
+        known = known.join(components, "address", "left")
         known = scratch.store(known.withColumn("component", F.coalesce("component", "address")))
         blocked = known.where(F.col("verdict") == BLOCK)
         causes = scratch.store(blocked.groupBy("component").agg(F.min("url").alias("alias_of")))
@@ -147,7 +150,9 @@ def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     )
     host = host_of(F.col("url"))
     depths = F.sequence(F.lit(1), F.size(F.split(host, r"\.")))
-    domains = F.transform(depths, lambda n: F.call_function("substring_index", host, F.lit("."), -n))
+    domains = F.transform(
+        depths, lambda n: F.call_function("substring_index", host, F.lit("."), -n)
+    )
     name = F.concat("domain", "prefix")
     precedence = F.length(name), F.col("verdict") == ALLOW, F.length("domain")
     rule = F.when(name.isNotNull(), F.struct(*precedence, name.alias("rule"), "verdict"))

@@ -34,7 +34,7 @@ _COLUMNS = {
 
 
 def write_corpus(folder, **tables):
-    """Write a data folder. Tables that are not given are empty, and all get the clashing columns."""
+    """Write a data folder. Tables that are not given are empty; all get clashing columns."""
     for name, columns in _COLUMNS.items():
         table = pa.Table.from_pylist(tables.get(name, []), pa.schema(columns))
         for extra in CLASHING_NAMES:
@@ -66,7 +66,7 @@ def edited(chance, words, edits):
 
 
 def tangled_corpus(seed, very_long=False):
-    """Copies, near copies, shared passages and odd texts, with repeated rows and ids, in no order."""
+    """Copies, near copies, shared passages and odd texts, with repeated rows and ids."""
     chance = random.Random(seed)
     passages = [prose(chance, chance.choice([12, 13, 14, 60, 300])) for _ in range(10)]
     texts = [prose(chance, 3000), *(prose(chance, 40, vocabulary=2) for _ in range(25))]

@@ -15,7 +15,9 @@ from tests.llm.corpora import documents, edited, prose, split_words, tangled_cor
 
 def shingles(text, size=5):
     words = split_words(text, lower=True)
-    return frozenset(tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, bool(words))))
+    return frozenset(
+        tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, bool(words)))
+    )
 
 
 def plain_links(sets, percent=80):
@@ -87,7 +89,9 @@ def test_pairs_hold_every_link_between_distinct_sets(spark):
     rows = list(enumerate(text for _, text in tangled_corpus(3)))
     name = {shingles(text): doc_id for doc_id, text in reversed(rows)}
     result = similar_pairs(documents(spark, rows), percent=50, runs_per_tree=500)
-    links = [(*sorted([name[a], name[b]]), len(a & b), len(a | b)) for a, b in plain_links(name, 50)]
+    links = [
+        (*sorted([name[a], name[b]]), len(a & b), len(a | b)) for a, b in plain_links(name, 50)
+    ]
     assert sorted(map(tuple, result.pairs.collect())) == sorted(links)
     members = {row.doc_id: row.representative_id for row in result.members.collect()}
     assert members == {n: name[shingles(text)] if shingles(text) else n for n, text in rows}

@@ -45,7 +45,9 @@ def test_batches_are_full_and_within_the_budget(packed):
     batches = [list(batch) for _, batch in groupby(rows, lambda row: row.batch_id)]
     last_of_bucket = {row.bucket: row.batch_id for row in rows}.values()
     for number, batch in enumerate(batches):
-        assert [(row.batch_id, row.slot) for row in batch] == [(number, n) for n in range(len(batch))]
+        assert [
+            (row.batch_id, row.slot) for row in batch
+        ] == [(number, n) for n in range(len(batch))]
         (bucket,) = {bisect_left(limits, row.n_tokens) for row in batch}
         assert {(row.bucket, row.padded_length) for row in batch} == {(bucket, limits[bucket])}
         room = 450 // limits[bucket] - len(batch)

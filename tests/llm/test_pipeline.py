@@ -32,7 +32,9 @@ def stage_results(spark, data_dir, monkeypatch):
     return {name: rows_of(rows) for name, rows in stored.items()}
 
 
-def test_each_stage_catches_its_planted_case_and_nothing_else(spark, tmp_path, monkeypatch, plain_ids):
+def test_each_stage_catches_its_planted_case_and_nothing_else(
+    spark, tmp_path, monkeypatch, plain_ids
+):
     # The two languages are made up, from different letters.
     chance = random.Random(0)
 
@@ -53,7 +55,9 @@ def test_each_stage_catches_its_planted_case_and_nothing_else(spark, tmp_path, m
         {"doc_id": n, "text": text, "lang": "uv" if "u" in text else "ab", "n_chars": len(text)}
         for n, text in texts.items()
     ]
-    folder = write_corpus(tmp_path, documents=documents, benchmark=[{"item_id": 1, "text": question}])
+    folder = write_corpus(
+        tmp_path, documents=documents, benchmark=[{"item_id": 1, "text": question}]
+    )
     *filtered, packed = stage_results(spark, folder, monkeypatch).values()
 
     gone = [set(texts) - {row["doc_id"] for row in rows} for rows in filtered]
@@ -80,18 +84,24 @@ def test_an_empty_corpus_stays_empty(spark, empty_corpus_dir, monkeypatch):
 
 def test_without_any_label_only_texts_without_a_letter_go(spark, tmp_path):
     folder = write_corpus(tmp_path, documents=[{"text": text} for text in ("word", "12", None)])
-    kept = corpus_pipeline.keep_known_languages(spark, read_table(spark, folder, "documents"), folder)
+    kept = corpus_pipeline.keep_known_languages(
+        spark, read_table(spark, folder, "documents"), folder
+    )
     assert [row.text for row in kept.collect()] == ["word"]
 
 
 def test_a_result_replaces_only_the_column_of_its_own_name(spark, odd_corpus_dir):
-    docs, labels, pages = (read_table(spark, odd_corpus_dir, t) for t in ("documents", "labels", "pages"))
+    docs, labels, pages = (
+        read_table(spark, odd_corpus_dir, t) for t in ("documents", "labels", "pages")
+    )
     brief = ClassifierSettings(hash_bits=10, epochs=1)
     operators = {
         "kept": lambda: apply_quality_rules(docs),
         "Shard": lambda: shuffle_into_shards(docs, 3),
         "score": lambda: fit_quality_classifier(docs, labels, settings=brief).score(docs),
-        "score spans": lambda: fit_language_identifier(docs, LanguageSettings(steps=1)).identify(docs),
+        "score spans": lambda: fit_language_identifier(
+            docs, LanguageSettings(steps=1)
+        ).identify(docs),
         "removed": lambda: remove_repeated_passages(docs),
         "host": lambda: filter_urls(pages, rule_table(spark, URL_RULES)),
     }

@@ -4,7 +4,6 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from formbook.llm.quality_classifier import (
     ClassifierSettings,
@@ -30,7 +29,9 @@ def word_order_corpus(count):
 
 
 def test_the_update_is_the_published_one():
-    settings, texts = replace(SMALL, l1=0.2, l2=0.3), pa.array([t for _, t in word_order_corpus(30)])
+    settings, texts = replace(SMALL, l1=0.2, l2=0.3), pa.array(
+        [t for _, t in word_order_corpus(30)]
+    )
     z, n = np.zeros((2, 2**14))
     rows, columns, values = _features(texts, settings)
     for row in range(30):
@@ -44,7 +45,9 @@ def test_the_update_is_the_published_one():
             z[i] += g - (math.sqrt(n[i] + g * g) - math.sqrt(n[i])) / settings.alpha * w[i]
             n[i] += g * g
     state = np.zeros((2, 2**14))
-    _follow_the_leader(*state, pa.record_batch({"text": texts, "label": np.arange(30) % 2}), settings)
+    _follow_the_leader(
+        *state, pa.record_batch({"text": texts, "label": np.arange(30) % 2}), settings
+    )
     assert np.allclose(state, [z, n])
 
 

@@ -24,7 +24,9 @@ def plainly(rows, size=13):
         for start in range(len(words) - size + 1):
             if doc_id is not None and first[tuple(words[start : start + size])] < doc_id:
                 gone[start : start + size] = [True] * size
-        stretches = [list(group) for cut, group in groupby(range(len(words)), gone.__getitem__) if cut]
+        stretches = [
+            list(group) for cut, group in groupby(range(len(words)), gone.__getitem__) if cut
+        ]
         kept = tuple(word for word, cut in zip(words, gone, strict=True) if not cut)
         yield doc_id, len(words), sum(gone), kept, tuple((s[0], s[-1] + 1) for s in stretches)
 

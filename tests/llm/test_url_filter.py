@@ -36,7 +36,9 @@ def test_the_longest_fitting_rule_wins(spark):
         ("", "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    judged = filter_urls(pages(spark, [(row[0], None) for row in expected]), rule_table(spark, rules))
+    judged = filter_urls(
+        pages(spark, [(row[0], None) for row in expected]), rule_table(spark, rules)
+    )
     found = judged.select("url", "host", "path", "rule", "verdict").collect()
     assert Counter(map(tuple, found)) == Counter(expected)
 
@@ -67,7 +69,9 @@ def test_blocks_spread_to_all_aliases_but_those_that_a_rule_allows(spark):
 
 
 def test_references_are_resolved_against_the_page(spark):
-    references = ["g", "./g/", "/g?x#y", "//h.test/g", "?y", "..", "../g", "../../../g", "g/./h/../i"]
+    references = [
+        "g", "./g/", "/g?x#y", "//h.test/g", "?y", "..", "../g", "../../../g", "g/./h/../i"
+    ]
     bases = ["https://a.test/b/c/d?q", "http://a.test"]
     rows = [(base, canonical(reference)) for base in bases for reference in references]
     expected = [(base, urljoin(base, reference)) for base in bases for reference in references]
