@@ -38,7 +38,7 @@ class ScoredColumns:
     tie_break: tuple[str, ...] = LOAD_ORDER
 
     def under_usual_names(self, scored: DataFrame) -> DataFrame:
-        """``scored`` with the probability, finish, payoff and ``won`` where the measures read them."""
+        """``scored`` with these columns, and ``won``, where the measures read them."""
         usual = {
             "pred_prob": F.col(self.probability),
             "post_official_fin": F.col(self.finish),

@@ -95,7 +95,7 @@ class Shards:
 
 
 def shard_count(spark: SparkSession, wanted: float) -> int:
-    """Shards for sums, which any division leaves the same: from two to one per shuffle partition."""
+    """Shards for sums, which no division changes: from two up to one per shuffle partition."""
     return min(max(2, math.ceil(wanted)), shuffle_partitions(spark))
 
 

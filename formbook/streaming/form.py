@@ -33,8 +33,8 @@ class _Form(StreamJob):
     That is enough to take in further runs in any order, so the state of a key has a fixed size
     however often it runs. Both parts are reduced in each task before the shuffle.
 
-    A batch reads only those of the table's ``buckets`` that hold its keys. Choose their number once,
-    so that each will stay at some tens of megabytes.
+    A batch reads only those of the table's ``buckets`` that hold its keys. Choose their number
+    once, so that each will stay at some tens of megabytes.
     """
 
     key: tuple[str, ...]

@@ -1,9 +1,9 @@
 """What all streaming jobs share.
 
-Results arrive months late and every one must count, so no job uses a watermark, and none keeps state
-in Spark: a micro-batch is merged with those partitions of the stored tables that it touches. It is
-stored under its own number, from its own rows and from earlier batches only. When Spark repeats a
-batch after a stop, it therefore writes the same again, and no row is lost or doubled.
+Results arrive months late and every one must count, so no job uses a watermark, and none keeps
+state in Spark: a micro-batch is merged with those partitions of the stored tables that it touches.
+It is stored under its own number, from its own rows and from earlier batches only. When Spark
+repeats a batch after a stop, it therefore writes the same again, and no row is lost or doubled.
 """
 
 from __future__ import annotations

@@ -33,7 +33,9 @@ class ModelMonitor(StreamJob):
         super().__init__(predictions, folder)
         self.outcomes = entries.select("entry_id", "post_official_fin")
         schema = _pooled(_as_weeks(predictions, self.outcomes)).schema
-        self.table = UpsertTable(self.spark, f"{folder}/weeks", _WEEK, schema, by_week("week_start"))
+        self.table = UpsertTable(
+            self.spark, f"{folder}/weeks", _WEEK, schema, by_week("week_start")
+        )
 
     def store(self, changes: DataFrame, batch: int) -> None:
         outcomes = near_ids(self.outcomes, changes, "entry_id")
@@ -73,7 +75,9 @@ class BettingLedger(StreamJob):
         self.predictions = predictions.select("entry_id", "model_name", "pred_prob")
         bets = scored_entries(self.predictions, small_table(self.spark, [], self.changes.schema))
         self.bets = UpsertTable(self.spark, f"{folder}/bets", _BET, bets.schema, by_week())
-        self.table = UpsertTable(self.spark, f"{folder}/ledger", _DAY, _settle(bets).schema, by_week())
+        self.table = UpsertTable(
+            self.spark, f"{folder}/ledger", _DAY, _settle(bets).schema, by_week()
+        )
 
     def store(self, changes: DataFrame, batch: int) -> None:
         runners = scored_entries(near_ids(self.predictions, changes, "entry_id"), changes)

@@ -23,8 +23,9 @@ class FirstListings(StreamJob):
     """Keeps in ``odds`` each starter's listing with the lowest ``line_id``, and counts them all."""
 
     def __init__(self, lines: DataFrame, folder: str):
-        super().__init__(lines.select("line_id", *LISTING_COLUMNS, F.lit(1).alias("listings")), folder)
-        schema = _counted_first_listings(self.changes).schema
+        counted = lines.select("line_id", *LISTING_COLUMNS, F.lit(1).alias("listings"))
+        super().__init__(counted, folder)
+        schema = _counted_first_listings(counted).schema
         self.table = UpsertTable(self.spark, f"{folder}/odds", STARTER, schema, by_week())
 
     def store(self, changes: DataFrame, batch: int) -> None:

@@ -67,8 +67,9 @@ def test_the_stake_and_the_column_names_are_arguments(two_races, tmp_path):
     logged = rows_of(evaluate_logged(renamed, entries, str(tmp_path), stake=1.0, probability="p"))
     assert logged[0]["roi"] == (5 - 2 * 1) / (2 * 1)
 
+    outcomes = "post_official_fin f", "post_win_payoff w"
     own = renamed.where("model_name = 'm'").join(entries, "entry_id").selectExpr(
-        "model_name", "p", "entry_id n", "race_date heat", "post_official_fin f", "post_win_payoff w"
+        "model_name", "p", "entry_id n", "race_date heat", *outcomes
     )
     columns = ScoredColumns("p", ("heat",), "f", "w", tie_break=("n",))
     assert_same_rows(leaderboard(own, stake=1.0, columns=columns), logged)

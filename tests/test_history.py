@@ -134,7 +134,9 @@ def test_distinct_counts_are_close(spark, request, data):
 
 def test_any_date_column_can_decide_the_split(spark):
     days = spark.range(3).selectExpr("add_months('2023-08-31', int(2 * id + 1)) AS day")
-    assert [row.split for row in with_split(days, date_column="day").collect()] == ["validation", "test"]
+    assert [
+        row.split for row in with_split(days, date_column="day").collect()
+    ] == ["validation", "test"]
 
 
 def test_repeating_rows_changes_no_estimate(spark):

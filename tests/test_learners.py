@@ -125,7 +125,9 @@ def test_five_thousand_categories_are_encoded_and_learned(spark):
     assert len(design.names) == 5001
     one_hot = F.lit(design.names[1:5])[F.array_position(F.slice("features", 2, 4), 1.0) - 1]
     firsts = vectors.where(F.concat(F.lit("equip_"), "equip").isin(design.names[1:5]))
-    assert all(name == f"equip_{equip}" for equip, name in firsts.select("equip", one_hot).collect())
+    assert all(
+        name == f"equip_{equip}" for equip, name in firsts.select("equip", one_hot).collect()
+    )
 
     model = fit_logistic(vectors)
     errors = model.transform(vectors).groupBy("equip").agg(F.sum(F.col("pred_prob") - F.col("won")))
@@ -134,7 +136,9 @@ def test_five_thousand_categories_are_encoded_and_learned(spark):
 
 
 def test_three_hundred_saved_networks_are_all_scored(spark):
-    design = DesignMatrix([DesignColumn("age", None, 0.0, 0.0, 1.0), *[DesignColumn("sex", "F")] * 2])
+    design = DesignMatrix(
+        [DesignColumn("age", None, 0.0, 0.0, 1.0), *[DesignColumn("sex", "F")] * 2]
+    )
     saved = ranker_table(spark, {n: Ranker(design, [([[n, 1, 2]], [0])]) for n in range(300)})
     schema = "entry_id bigint, race_key string, age double, sex string"
     inputs = small_table(spark, [(0, "race", 0.01, "F"), (1, "race", None, None)], schema)

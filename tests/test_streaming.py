@@ -132,7 +132,9 @@ def test_a_small_late_delivery_is_read_once_and_touches_only_its_partitions(
             source.mkdir(parents=True)
             # The entries are those of the first logged prediction, so that every job has work.
             logged = pq.read_table(f"{small_dir}/win_predictions.parquet").drop_null()[0][0]
-            is_late = pc.equal(table[0], logged if "entry_id" in table.schema.names else table[0][0])
+            is_late = pc.equal(
+                table[0], logged if "entry_id" in table.schema.names else table[0][0]
+            )
             pq.write_table(table.filter(pc.invert(is_late)), source / "0.parquet")
             late[source / "1.parquet"] = table.filter(is_late)
             streams.append(stream_files(spark, str(source), from_arrow_schema(table.schema)))
