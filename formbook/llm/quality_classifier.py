@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from formbook.llm import arrays
 from formbook.llm.frames import text_function
 from formbook.llm.words import PUNCTUATION_APART, Words, small_batches
+from formbook.operators.skew import hash_sample
 from formbook.sources.storage import cached
 
 _REPETITION_LEVELS = 10
 _BIAS = 0
+_STATE_SLICES = 64
 
 
 @dataclass(frozen=True)
@@ -75,47 +77,56 @@ def fit_quality_classifier(
     Null labels and ids are ignored, and several labels of one id are averaged. Without any example
     every score is 0.5. The model depends on the rows and the settings, not on the cluster.
     """
-    draw = F.xxhash64(F.lit(settings.seed), "doc_id")
-    chosen = (
-        labels.groupBy("doc_id")
-        .agg(F.avg(F.col(label).cast("double")).alias("label"))
-        .dropna()
-        .orderBy(draw, "doc_id")
-        .limit(settings.max_examples)
-    )
+    draw = F.xxhash64(F.lit(settings.seed), "doc_id", "text")
     examples = (
         docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .withColumn("draw", F.xxhash64(draw, "text"))
-        .repartitionById(settings.shards, F.pmod("draw", F.lit(settings.shards)).cast("int"))
-        .sortWithinPartitions("draw")
-        .select("text", "label")
+        .join(F.broadcast(_chosen_labels(labels, label, settings)), "doc_id")
+        .withColumn("shard", F.pmod(draw, F.lit(settings.shards)).cast("int"))
+        .repartitionById(settings.shards, "shard")
+        .sortWithinPartitions(draw)
     )
-    state = np.zeros((2, 2**settings.hash_bits))
+    state = np.zeros((2, 2**settings.hash_bits), np.float32)
     with cached(examples):
         for _ in range(settings.epochs):
             state = _epoch(examples, state, settings)
     return QualityClassifier(_weights(*state, settings), settings)
 
 
+def _chosen_labels(labels: DataFrame, label: str, settings: ClassifierSettings) -> DataFrame:
+    """The ``max_examples`` labels of the smallest hashes. Only about twice as many are ranked."""
+    known = labels.groupBy("doc_id").agg(F.avg(F.col(label).cast("double")).alias("label")).dropna()
+    known, key = known.withColumn("seed", F.lit(settings.seed)), ["seed", "doc_id"]
+    likely = hash_sample(known, key, 2 * settings.max_examples / max(known.count(), 1))
+    return likely.orderBy(F.xxhash64(*key)).limit(settings.max_examples).drop("seed")
+
+
 def _epoch(examples: DataFrame, state: np.ndarray, settings: ClassifierSettings) -> np.ndarray:
-    """One pass of every shard from ``state``, and their mean state, weighted by examples."""
-    start = examples.sparkSession.sparkContext.broadcast(state.astype(np.float32))
+    """One pass of every shard from ``state``, and their mean state, weighted by examples.
+
+    The executors average the states slice by slice, so only one is collected.
+    """
+    start = examples.sparkSession.sparkContext.broadcast(state)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, seen = start.value.astype(float), 0
         for batch in small_batches(batches):
             _follow_the_leader(*own, batch, settings)
-            seen += len(batch)
-        if seen:
-            yield pa.record_batch({"seen": [seen], "state": [own.astype(np.float32).tobytes()]})
-
-    shards = examples.mapInArrow(learn, "seen long, state binary").collect()
+            shard, seen = batch["shard"][0].as_py(), seen + len(batch)
+        for place, values in enumerate(np.array_split(own.ravel(), _STATE_SLICES) if seen else []):
+            row = {"place": place, "shard": shard, "seen": seen, "values": values.tobytes()}
+            yield pa.RecordBatch.from_pylist([row])
+
+    def average(slices: pa.Table) -> pa.Table:
+        slices = slices.sort_by("shard")
+        values = [np.frombuffer(one.as_buffer()) for one in slices["values"]]
+        mean = np.average(values, axis=0, weights=slices["seen"]).astype(np.float32)
+        return pa.table({"place": slices["place"][:1], "values": [mean.tobytes()]})
+
+    learned = examples.mapInArrow(learn, "place long, shard long, seen long, values binary")
+    means = learned.groupBy("place").applyInArrow(average, "place long, values binary").collect()
     start.destroy()
-    mean, total = np.zeros_like(state), sum(shard.seen for shard in shards)
-    for seen, learned in shards:
-        mean += seen / total * np.frombuffer(learned, np.float32).reshape(state.shape)
-    return mean
+    joined = b"".join(values for _, values in sorted(means))
+    return np.frombuffer(joined, np.float32).reshape(state.shape) if means else state
 
 
 def _follow_the_leader(
