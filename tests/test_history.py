@@ -104,7 +104,7 @@ def test_stopped_and_repeated_refreshes_equal_a_rebuild(spark, odd_dir, tmp_path
     table = HistoryTable(spark, str(tmp_path), Scope.EARLIER_ROWS)
     table.merge(entries.where("entry_id >= 30"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(batch_tables, "write_file", stop)
+        patch.setattr(batch_tables, "publish_file", stop)
         table.merge(entries)
     assert table.read().count() == entries.count() - 10
 
