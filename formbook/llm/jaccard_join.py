@@ -28,6 +28,9 @@ from formbook.sources.storage import Scratch
 RUNS_PER_TREE = 2**16
 _RUNS_PER_SET = 64
 
+_LINKS = "node long, component long"
+_PAIRS = "a long, b long, intersection long, union long"
+
 
 @dataclass(frozen=True)
 class SimilarPairs:
@@ -87,7 +90,7 @@ def similar_pairs(
     """
     with Scratch(docs.sparkSession, "similar-pairs") as scratch:
         sets = ngram_sets(docs, ngram, percent, scratch)
-        pairs = _Forest(sets.runs, percent, runs_per_tree, scratch).pairs()
+        pairs = _Forest(sets.distinct, percent, runs_per_tree, scratch).pairs()
         names = scratch.store(_smallest_ids(sets.members, "set_id"))
         named = pairs.join(names.toDF("a", "a_id"), "a").join(names.toDF("b", "b_id"), "b")
         ids = F.array_sort(F.array("a_id", "b_id"))
@@ -104,8 +107,9 @@ def _grouped_members(
 ) -> tuple[DataFrame, DataFrame]:
     """The size of every row's set, and the group ``label`` of each that may have a partner."""
     sets = ngram_sets(docs, ngram, percent, scratch)
-    components = _Forest(sets.runs, percent, runs_per_tree, scratch).components()
-    return sets.sizes, scratch.store(_with_labels(sets.members, components))
+    components = _Forest(sets.distinct, percent, runs_per_tree, scratch).components()
+    members = sets.members.withColumnRenamed("set_id", "label")
+    return sets.sizes, scratch.store(_relabelled(members, components))
 
 
 def _smallest_ids(members: DataFrame, group: str) -> DataFrame:
@@ -119,62 +123,60 @@ def _for_every_row(sizes: DataFrame, named: DataFrame, name: str) -> DataFrame:
     return sizes.join(named, same, "left").select(*TEXT_KEY, "n_shingles", group)
 
 
-def _with_labels(rows: DataFrame, components: DataFrame) -> DataFrame:
-    labelled = rows.join(components.toDF("set_id", "label"), "set_id", "left")
-    return labelled.withColumn("label", F.coalesce("label", "set_id"))
+def _relabelled(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    changed = rows.join(changes.toDF("label", "new_label"), "label", "left")
+    return changed.withColumn("label", F.coalesce("new_label", "label")).drop("new_label")
 
 
 class _Forest:
-    """The sets, dealt into trees, and the runs of their prefixes, by which visits are planned."""
+    """The sets, dealt into trees. Each has a ``label`` for its group, at first its own id."""
 
-    def __init__(self, runs: DataFrame, percent: int, runs_per_tree: int, scratch: Scratch):
+    def __init__(self, sets: DataFrame, percent: int, runs_per_tree: int, scratch: Scratch):
         self._percent, self._limit, self._scratch = percent, runs_per_tree, scratch
         self._load = F.size("runs") + _RUNS_PER_SET
-        path = F.sort_array(F.collect_list(F.struct("run", "weight"))).alias("runs")
-        sets = scratch.store(runs.groupBy("set_id", "size", "anchor").agg(path))
         homes = 1 + 2 * (sets.agg(F.sum(self._load)).first()[0] or 0) // runs_per_tree
         sets = sets.withColumn("home", F.pmod(F.xxhash64("anchor"), F.lit(homes)))
         dealt = GroupParts(sets, "home", self._load, self._limit, scratch).deal(["set_id"], "tree")
-        self._sets = scratch.store(dealt.select("tree", "set_id", "size", "runs"))
-
-        # The largest set that can be similar to this one if this run is the first they share.
-        reach = F.expr(f"({100 + percent} * rest) div {percent} - size").alias("reach")
-        prefixes = runs.where(100 * F.col("rest") >= percent * F.col("size"))
-        prefixes = prefixes.join(self._sets.select("set_id", "tree"), "set_id")
-        self._prefixes = scratch.store(prefixes.select("run", "tree", "set_id", "size", reach))
+        label = F.col("set_id").alias("label")
+        self._sets = scratch.store(dealt.select("tree", "set_id", "size", "runs", label))
 
     def pairs(self) -> DataFrame:
         """All similar sets ``a`` and ``b``, each pair once."""
-        prefixes = self._prefixes.withColumn("label", F.col("set_id"))
+        prefixes = self._prefixes(self._sets)
         visits = self._visits(prefixes, prefixes, F.col("tree") < F.col("host"))
-        sets = self._sets.withColumn("label", F.col("set_id"))
-        return self._walk(sets, visits, _all_links, "a long, b long, intersection long, union long")
+        return self._walk(self._sets, visits, _all_links, _PAIRS)
 
     def components(self) -> DataFrame:
-        """The connected sets, found in two walks.
+        """Each ``set_id`` with the label of its connected group, found in two walks.
 
         In the first, only the most promising holder of each run visits other trees, which is
         enough to connect the bulk of a large group. Any link that is still missing then has an end
         outside the largest group among the holders of its first run; those ends make the second.
         """
-        store = self._scratch.store
-        prefixes = self._prefixes.withColumn("label", F.col("set_id"))
+        sets = self._sets
+        for is_first, choose in ((True, self._envoys), (False, self._outsiders)):
+            prefixes = self._prefixes(sets)
+            visits = self._visits(choose(prefixes), prefixes)
+            links = self._scratch.store(self._walk(sets, visits, _spanning_links, _LINKS, is_first))
+            if not links.isEmpty():
+                sets = _relabelled(sets, connected_components(links, self._scratch))
+                sets = self._scratch.store(sets if is_first else sets.select("set_id", "label"))
+        return sets.select("set_id", "label")
+
+    def _prefixes(self, sets: DataFrame) -> DataFrame:
+        """The runs that can be the first that a set shares with a partner, each with its ``reach``:
+        the size of the largest set that could then be similar enough.
+        """
+        percent = self._percent
+        prefix = F.filter("runs", lambda run: 100 * run["rest"] >= percent * F.col("size"))
+        reach = F.expr(f"({100 + percent} * rest) div {percent} - size").alias("reach")
+        runs = sets.select("*", F.inline(prefix))
+        return runs.select("run", "tree", "set_id", "label", "size", reach)
+
+    def _envoys(self, prefixes: DataFrame) -> DataFrame:
         promise = F.struct(F.col("reach") / F.col("size"), "set_id")
         envoys = prefixes.groupBy("run").agg(F.max_by(F.struct("*"), promise).alias("envoy"))
-        sets = self._sets.withColumn("label", F.col("set_id"))
-        visits = self._visits(envoys.select("envoy.*"), prefixes)
-        edges = store(self._walk(sets, visits, _spanning_links, "node long, component long"))
-        components = connected_components(edges, self._scratch)
-
-        prefixes = store(_with_labels(self._prefixes, components))
-        visits = self._visits(self._outsiders(prefixes), prefixes)
-        if visits.isEmpty():
-            return components
-        sets = store(_with_labels(self._sets, components))
-        edges = store(self._walk(sets, visits, _spanning_links, "node long, component long"))
-        if edges.isEmpty():
-            return components
-        return connected_components(store(components.union(edges)), self._scratch)
+        return envoys.select("envoy.*")
 
     def _outsiders(self, prefixes: DataFrame) -> DataFrame:
         groups = prefixes.groupBy("run", "label").agg(F.count("*").alias("holders"), *_extremes())
@@ -193,22 +195,20 @@ class _Forest:
         allowed = F.col("tree") != F.col("host") if allowed is None else allowed
         strangers = ~F.col("label").eqNullSafe(F.col("only_label"))
         met = travellers.join(self._scratch.store(hosts), "run")
-        visits = met.where(allowed & strangers & _sizes_fit()).select("set_id", "host").distinct()
-        return self._scratch.store(visits)
+        return met.where(allowed & strangers & _sizes_fit()).select("set_id", "host").distinct()
 
-    def _walk(self, sets: DataFrame, visits: DataFrame, walk: Callable, schema: str) -> DataFrame:
-        """Run ``walk`` on each tree with its visitors. A crowded tree goes to several tasks."""
+    def _walk(
+        self, sets: DataFrame, visits: DataFrame, walk: Callable, schema: str, at_home: bool = True
+    ) -> DataFrame:
+        """Run ``walk`` on a copy of each tree per party of visitors, and on each tree by itself."""
         visitors = sets.drop("tree").join(visits.toDF("set_id", "tree"), "set_id")
         visitors = self._scratch.store(visitors.withColumn("is_stored", F.lit(False)))
         parties = GroupParts(visitors, "tree", self._load, self._limit, self._scratch)
         stored, percent = sets.withColumn("is_stored", F.lit(True)), self._percent
-        return (
-            stored.withColumn("task", F.col("tree"))
-            .unionByName(parties.copy(stored, "task"))
-            .unionByName(parties.deal(["set_id"], "task"))
-            .groupBy("task")
-            .applyInArrow(lambda task: walk(task, percent), schema)
-        )
+        tasks = parties.copy(stored, "task").unionByName(parties.deal(["set_id"], "task"))
+        if at_home:
+            tasks = tasks.unionByName(stored.withColumn("task", F.col("tree")))
+        return tasks.groupBy("task").applyInArrow(lambda task: walk(task, percent), schema)
 
 
 def _extremes(size: str = "size", reach: str = "reach") -> tuple[Column, Column]:

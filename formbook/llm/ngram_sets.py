@@ -31,18 +31,22 @@ _SEVERAL = 0
 @dataclass(frozen=True)
 class NgramSets:
     """``sizes`` has ``n_shingles`` for every input row, and ``members`` the ``set_id`` of each text
-    that may have a partner. ``runs`` has a row per run of each set that may be similar to another:
-    ``set_id``, ``size``, ``run``, ``weight``, the ``rest`` of the weight from that run on, and the
-    set's smallest shared hash as ``anchor``, which similar sets are likely to agree on.
+    that may have a partner.
+
+    ``distinct`` has the sets that may be similar to another: ``set_id``, ``size``, the smallest
+    shared hash as ``anchor``, which similar sets are likely to agree on, and the ascending
+    ``runs``, each with its ``weight`` and the ``rest`` of the weight from there on.
     """
 
     sizes: DataFrame
     members: DataFrame
-    runs: DataFrame
+    distinct: DataFrame
 
 
 def ngram_sets(docs: DataFrame, ngram: int, percent: int, scratch: Scratch) -> NgramSets:
     """The sets of ``docs``, as far as they matter for a Jaccard similarity of ``percent``."""
+    if ngram < 1 or not 1 <= percent <= 100:
+        raise ValueError("ngram must be at least 1, and percent from 1 to 100")
     texts = keyed_texts(docs)
     size_of = text_function(lambda batch: pa.array(_distinct_ngrams(batch, ngram)[1]), "long")
     sizes = scratch.store(texts.select(*TEXT_KEY, size_of("text").alias("n_shingles")))
@@ -55,13 +59,13 @@ def ngram_sets(docs: DataFrame, ngram: int, percent: int, scratch: Scratch) -> N
     )
     sets = _sets(texts.join(scratch.store(hopeful), "text_hash", "left_semi"), ngram)
     sets = scratch.store(sets.withColumn("row_no", F.monotonically_increasing_id()))
-    distinct = scratch.store(sets.groupBy("digest").agg(F.min("row_no").alias("set_id")))
-    chosen = sets.withColumnRenamed("row_no", "set_id").join(distinct, "set_id", "left_semi")
+    ids = scratch.store(sets.groupBy("digest").agg(F.min("row_no").alias("set_id")))
+    chosen = sets.withColumnRenamed("row_no", "set_id").join(ids, "set_id", "left_semi")
     elements = chosen.select("set_id", "size", F.explode("ngrams").alias("ngram"))
     return NgramSets(
         sizes=sizes,
-        members=sets.join(distinct, "digest").select(*TEXT_KEY, "set_id"),
-        runs=scratch.store(_runs(elements, scratch.store(_run_of_ngram(elements)), percent)),
+        members=sets.join(ids, "digest").select(*TEXT_KEY, "set_id"),
+        distinct=scratch.store(_as_runs(elements, scratch.store(_run_of_ngram(elements)), percent)),
     )
 
 
@@ -120,16 +124,15 @@ def _run_of_ngram(elements: DataFrame) -> DataFrame:
     )
 
 
-def _runs(elements: DataFrame, run_of_ngram: DataFrame, percent: int) -> DataFrame:
-    whole_set = Window.partitionBy("set_id")
-    from_here_on = whole_set.orderBy(F.desc("run"))
+def _as_runs(elements: DataFrame, run_of_ngram: DataFrame, percent: int) -> DataFrame:
+    from_here_on = Window.partitionBy("set_id").orderBy(F.desc("run"))
+    runs = F.sort_array(F.collect_list(F.struct("run", "weight", "rest")))
     return (
         elements.join(run_of_ngram, "ngram")
         .groupBy("set_id", "size", "run")
         .agg(F.count("*").alias("weight"), F.min("ngram").alias("anchor"))
         .withColumn("rest", F.sum("weight").over(from_here_on))
-        .withColumn("anchor", F.min("anchor").over(whole_set))
-        .withColumn("n_shared", F.sum("weight").over(whole_set))
-        .where(100 * F.col("n_shared") >= percent * F.col("size"))
-        .drop("n_shared")
+        .groupBy("set_id", "size")
+        .agg(F.min("anchor").alias("anchor"), runs.alias("runs"))
+        .where(100 * F.col("runs")[0]["rest"] >= percent * F.col("size"))
     )
