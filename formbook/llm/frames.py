@@ -17,6 +17,7 @@ from formbook.sources.storage import Scratch
 # The text's hash tells apart rows that share an id.
 TEXT_KEY = ("doc_id", "text_hash")
 
+_BROADCAST_KEYS = 500_000
 _COPIES_PER_TASK = 256
 
 
@@ -34,6 +35,11 @@ def join_facts(docs: DataFrame, facts: DataFrame, how: str = "left") -> tuple[Da
     return docs.join(facts.select(F.struct("*").alias(name)), same, how), name
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Spare the other side of a join its shuffle, if this stored table of numbers is short."""
+    return F.broadcast(keys) if keys.count() <= _BROADCAST_KEYS else keys
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Compute the struct ``result`` once and add its fields as columns."""
     name = unused_name(rows)

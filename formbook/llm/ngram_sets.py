@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from formbook.llm import arrays
 from formbook.llm.fingerprints import Entries, count_findings
-from formbook.llm.frames import TEXT_KEY, keyed_texts, text_function
+from formbook.llm.frames import TEXT_KEY, broadcast_if_few, keyed_texts, text_function
 from formbook.llm.words import SPACED_LOWER, Words, small_batches
 from formbook.sources.storage import Scratch
 
@@ -57,10 +57,12 @@ def ngram_sets(docs: DataFrame, ngram: int, percent: int, scratch: Scratch) -> N
         .join(_shared_counts(texts, ngram, total), "text_hash")
         .where(100 * F.col("count") >= percent * F.col("size"))
     )
-    sets = _sets(texts.join(scratch.store(hopeful), "text_hash", "left_semi"), ngram)
+    hopeful = broadcast_if_few(scratch.store(hopeful.select("text_hash")))
+    sets = _sets(texts.join(hopeful, "text_hash", "left_semi"), ngram)
     sets = scratch.store(sets.withColumn("row_no", F.monotonically_increasing_id()))
     ids = scratch.store(sets.groupBy("digest").agg(F.min("row_no").alias("set_id")))
-    chosen = sets.withColumnRenamed("row_no", "set_id").join(ids, "set_id", "left_semi")
+    firsts = broadcast_if_few(ids.select("set_id"))
+    chosen = sets.withColumnRenamed("row_no", "set_id").join(firsts, "set_id", "left_semi")
     elements = chosen.select("set_id", "size", F.explode("ngrams").alias("ngram"))
     return NgramSets(
         sizes=sizes,
