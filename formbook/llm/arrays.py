@@ -42,9 +42,11 @@ def runs_of(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(changes))
 
 
-def codes_of(values: np.ndarray) -> np.ndarray:
-    """Number the distinct values from 0, in the order in which they first appear."""
-    return pc.dictionary_encode(pa.array(values)).indices.to_numpy()
+def find_repeated(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all values that occur more than once, and for each a number for its value."""
+    ordered = np.sort(values)
+    codes = pc.index_in(values, pa.array(ordered[1:][ordered[1:] == ordered[:-1]]))
+    return np.flatnonzero(codes.is_valid()), codes.drop_null().to_numpy()
 
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -87,15 +87,15 @@ def _shared_counts(texts: DataFrame, ngram: int, total: int) -> DataFrame:
     def within_batch(batch: pa.RecordBatch) -> tuple[Entries, Entries]:
         hashes, sizes = _distinct_ngrams(batch["text"], ngram)
         owners = np.repeat([batch["text_hash"].to_numpy()], sizes, axis=1)
-        codes = arrays.codes_of(hashes)
-        shared = np.bincount(codes)[codes] > 1
-        firsts, _ = arrays.runs_of(np.maximum.accumulate(codes))
-        still_open = Entries(hashes[firsts], np.where(shared, _SEVERAL, owners)[:, firsts])
-        return still_open, Entries(hashes[shared], owners[:, shared])
+        shared, codes = arrays.find_repeated(hashes)
+        settled = Entries(hashes[shared], owners[:, shared])
+        owners[:, shared] = _SEVERAL
+        again = np.delete(shared, np.unique(codes, return_index=True)[1])
+        return Entries(np.delete(hashes, again), np.delete(owners, again, axis=1)), settled
 
     def across_batches(entries: Entries) -> np.ndarray:
-        codes, owners = arrays.codes_of(entries.fingerprints), entries.facts
-        return owners[:, (np.bincount(codes)[codes] > 1) & (owners[0] != _SEVERAL)]
+        owners = entries.facts[:, arrays.find_repeated(entries.fingerprints)[0]]
+        return owners[:, owners[0] != _SEVERAL]
 
     return count_findings(texts, total, within_batch, across_batches, ["text_hash"], ["text_hash"])
 

@@ -110,19 +110,22 @@ def _pair_with_sources(windows: np.ndarray, pieces: np.ndarray) -> tuple[Entries
     """The windows that no earlier document here has, once per piece, and the others, each with its
     own piece and the first that has it.
     """
-    codes = arrays.codes_of(windows)
-    shared = np.flatnonzero(np.bincount(codes)[codes] > 1)
-    shared = shared[np.lexsort((*pieces[::-1, shared], codes[shared]))]
-    starts, sizes = arrays.runs_of(codes[shared])
-    first = np.arange(len(windows))
-    first[shared] = np.repeat(shared[starts], sizes)
-    is_open = pieces[0] == pieces[0, first]
-    later = np.flatnonzero(~is_open)
-    new_in_piece, _ = arrays.runs_of(codes[shared], *pieces[:, shared])
-    is_open[np.delete(shared, new_in_piece)] = False
+    shared, codes = arrays.find_repeated(windows)
+    order = np.lexsort((*pieces[::-1, shared], codes))
+    shared, codes = shared[order], codes[order]
+    starts, sizes = arrays.runs_of(codes)
+    first = np.repeat(shared[starts], sizes)
+    has_source = pieces[0, shared] > pieces[0, first]
+    new_in_piece, _ = arrays.runs_of(codes, *pieces[:, shared])
+    is_open = np.ones(len(windows), bool)
+    is_open[shared[has_source]] = is_open[np.delete(shared, new_in_piece)] = False
+
+    # Back in text order, the windows of one passage make one run of equal findings.
+    in_text_order = np.flatnonzero(has_source)[np.argsort(shared[has_source])]
+    later, source = shared[in_text_order], first[in_text_order]
     return (
         Entries(windows[is_open], pieces.compress(is_open, axis=1)),
-        Entries(windows[later], np.vstack([pieces[:, later], pieces[:, first[later]]])),
+        Entries(windows[later], np.vstack([pieces[:, later], pieces[:, source]])),
     )
 
 
