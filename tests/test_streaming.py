@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from formbook.models.rankers import newest_ranker
+from formbook.operators.pruning import near_ids
 from formbook.queries import streams, streams_sql
 from formbook.queries.history import pre_race_model_inputs
 from formbook.queries.ingestion import usa_track_dimension
@@ -24,6 +25,7 @@ from formbook.streaming.odds import FirstListings, OddsJoin
 from formbook.streaming.scoring import CardScoring
 from tests.support.plain_parsing import Deliveries
 from tests.support.tables import assert_same_rows, rows_of, sql_rows
+from tests.test_query_plans import plan_of
 
 DELIVERIES = 3
 
@@ -165,6 +167,12 @@ def test_a_small_late_delivery_is_read_once_and_touches_only_its_partitions(
     )
 
 
+def test_the_ids_of_a_batch_reach_the_scan_of_the_static_table(spark, small_dir):
+    entries = read_table(spark, small_dir, "race_entries")
+    plan = plan_of(near_ids(entries, spark.sql("SELECT 500L AS entry_id"), "entry_id"))
+    assert "GreaterThanOrEqual(entry_id,500), LessThanOrEqual(entry_id,500)" in plan
+
+
 @pytest.mark.parametrize("query", [streams.stream_horse_form, streams.stream_card_scoring])
 def test_a_query_called_again_with_its_folder_repeats_no_batch(spark, small_dir, tmp_path, query):
     first = rows_of(query(spark, small_dir, str(tmp_path)))

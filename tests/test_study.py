@@ -191,6 +191,22 @@ def test_the_network_queries_follow_their_stopping_and_choosing_rules(season, an
         assert_same_rows(answers[query].to_pylist(), season.stored(f"models/network/{table}"))
 
 
+def test_a_stopped_query_repeats_no_finished_epoch(spark, small_dir, tmp_path, monkeypatch):
+    run_epoch, started = RankerTrainer._run_epoch, []
+
+    def stop_at_epochs_two_and_four(trainer, active):
+        started.extend(len(progress.epochs) for progress in active.values())
+        if len(started) % 3 == 0:
+            raise InterruptedError
+        return run_epoch(trainer, active)
+
+    monkeypatch.setattr(RankerTrainer, "_run_epoch", stop_at_epochs_two_and_four)
+    for _ in range(2):
+        with pytest.raises(InterruptedError):
+            models.ranker_training_history(spark, small_dir, str(tmp_path))
+    assert started == [0, 1, 2, 2, 3, 4]
+
+
 def test_the_conditional_logit_names_every_column_and_trusts_the_odds(season, answers):
     fit = answers[models.conditional_logit_fit].to_pydict()
     assert fit["column_name"] == season.data.design.names
