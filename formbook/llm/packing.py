@@ -31,8 +31,9 @@ def pack_into_batches(
 
     A document of more than ``max_length`` ids is cut into pieces, so no id is lost. A row has
     ``doc_id``, ``piece``, ``n_tokens``, ``bucket``, its ``padded_length``, ``batch_id`` and
-    ``slot`` (both gapless from 0), and the unpadded ``input_ids``. Each batch but a bucket's last
-    holds as many sequences as fit into ``token_budget`` with their padding.
+    ``slot`` (both gapless from 0), and ``packed_ids``: the ids as little-endian integers of the
+    encoding's ``id_type``. Each batch but a bucket's last holds as many sequences as fit into
+    ``token_budget`` with their padding.
 
     Within a bucket the order is random and depends on ``seed`` and the rows alone. A null or empty
     text is the end id alone, and repeated rows and rows with a null id are packed like any other.
@@ -62,10 +63,22 @@ def pack_into_batches(
         of_bucket(np.array(limits)).alias("padded_length"),
         (of_bucket(first_batches) + F.expr("rank div capacity")).alias("batch_id"),
         (F.col("rank") % F.col("capacity")).cast("int").alias("slot"),
-        _unpacked(F.col("packed_ids"), encoding.id_type).alias("input_ids"),
+        "packed_ids",
     )
 
 
+def with_input_ids(packed: DataFrame) -> DataFrame:
+    """Replace the bytes ``packed_ids`` by the array ``input_ids``."""
+
+    def unpack(sequences: pa.Array, counts: pa.Array) -> pa.Array:
+        data, offsets = joined_bytes(sequences)[0], arrays.offsets_of(counts.to_numpy())
+        ids = np.frombuffer(data, f"<u{len(data) // offsets[-1]}")
+        return pa.ListArray.from_arrays(offsets, ids.astype(np.int32))
+
+    ids = F.arrow_udf(unpack, "array<int>")("packed_ids", "n_tokens")
+    return packed.withColumn("input_ids", ids).drop("packed_ids")
+
+
 def padded_batches(packed: DataFrame, pad_id: int = 0) -> DataFrame:
     """One row per batch, with ``doc_ids``, ``lengths`` and the rectangle ``input_ids`` by slot."""
 
@@ -75,7 +88,8 @@ def padded_batches(packed: DataFrame, pad_id: int = 0) -> DataFrame:
 
     rows = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "n_tokens", "input_ids")))
     return (
-        packed.groupBy("batch_id", "bucket", "padded_length")
+        with_input_ids(packed)
+        .groupBy("batch_id", "bucket", "padded_length")
         .agg(rows.alias("rows"))
         .withColumns({"doc_ids": F.col("rows.doc_id"), "lengths": F.col("rows.n_tokens")})
         .withColumn("input_ids", F.transform("rows", padded))
@@ -136,15 +150,6 @@ def _sequences(docs: DataFrame, encoding: Encoding, max_length: int) -> DataFram
     return keyed_texts(docs).mapInArrow(lambda rows: map(encode, small_batches(rows)), _SEQUENCES)
 
 
-def _unpacked(packed_ids: Column, id_type: type) -> Column:
-    def unpack(packed: pa.Array) -> pa.Array:
-        data, offsets = joined_bytes(packed)
-        ids = np.frombuffer(data, id_type)
-        return pa.ListArray.from_arrays(offsets // ids.itemsize, ids.astype(np.int32))
-
-    return F.arrow_udf(unpack, "array<int>")(packed_ids)
-
-
 def _with_random_rank(sequences: DataFrame, count: int, seed: int) -> DataFrame:
     """Number each bucket's rows from 0: within random cells, plus the sizes of earlier cells."""
     draw = F.xxhash64(F.lit(seed), *TEXT_KEY, "piece")

@@ -5,7 +5,12 @@ from itertools import combinations, groupby
 
 import pytest
 
-from formbook.llm.packing import optimal_bucket_limits, pack_into_batches, padded_batches
+from formbook.llm.packing import (
+    optimal_bucket_limits,
+    pack_into_batches,
+    padded_batches,
+    with_input_ids,
+)
 from tests.llm.corpora import documents, tangled_corpus
 
 OPTIONS = {"max_length": 100, "buckets": 4, "token_budget": 450}
@@ -35,7 +40,8 @@ def test_no_other_limits_need_less_padding(seed):
 def test_every_token_is_in_one_sequence(packed, plain_ids):
     encoded = [(doc_id, plain_ids(text)) for doc_id, text in tangled_corpus(0)]
     pieces = ((d, n, ids[n : n + 100]) for d, ids in encoded for n in range(0, len(ids), 100))
-    found = Counter((r.doc_id, r.piece, r.n_tokens, *r.input_ids) for r in packed.collect())
+    rows = with_input_ids(packed).collect()
+    found = Counter((r.doc_id, r.piece, r.n_tokens, *r.input_ids) for r in rows)
     assert found == Counter((doc_id, n // 100, len(ids), *ids) for doc_id, n, ids in pieces)
 
 
@@ -62,7 +68,7 @@ def test_partitioning_changes_nothing(spark, set_conf, encoding, packed):
 
 
 def test_padded_batches_are_rectangles(packed):
-    sequences = {(row.batch_id, row.slot): row for row in packed.collect()}
+    sequences = {(row.batch_id, row.slot): row for row in with_input_ids(packed).collect()}
     for batch in padded_batches(packed, pad_id=-1).collect():
         for slot, ids in enumerate(batch.input_ids):
             row = sequences.pop((batch.batch_id, slot))

@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -65,7 +66,7 @@ def test_each_stage_catches_its_planted_case_and_nothing_else(
     left = {n: texts[n] for n in range(20)} | {23: f"{start} {end}"}
     assert {row["doc_id"]: row["text"] for row in filtered[-1]} == left
     assert all(row["n_chars"] == len(row["text"]) for row in filtered[-1])
-    assert {row["doc_id"]: row["input_ids"] for row in packed} == {
+    assert {row["doc_id"]: np.frombuffer(row["packed_ids"], "<u2").tolist() for row in packed} == {
         n: plain_ids(text) for n, text in left.items()
     }
 
