@@ -112,13 +112,14 @@ def _epoch(examples: DataFrame, state: np.ndarray, settings: ClassifierSettings)
         for batch in small_batches(batches):
             _follow_the_leader(*own, batch, settings)
             shard, seen = batch["shard"][0].as_py(), seen + len(batch)
-        for place, values in enumerate(np.array_split(own.ravel(), _STATE_SLICES) if seen else []):
+        slices = np.array_split(own.astype(np.float32).ravel(), _STATE_SLICES)
+        for place, values in enumerate(slices if seen else []):
             row = {"place": place, "shard": shard, "seen": seen, "values": values.tobytes()}
             yield pa.RecordBatch.from_pylist([row])
 
     def average(slices: pa.Table) -> pa.Table:
         slices = slices.sort_by("shard")
-        values = [np.frombuffer(one.as_buffer()) for one in slices["values"]]
+        values = [np.frombuffer(one.as_buffer(), np.float32) for one in slices["values"]]
         mean = np.average(values, axis=0, weights=slices["seen"]).astype(np.float32)
         return pa.table({"place": slices["place"][:1], "values": [mean.tobytes()]})
 
