@@ -12,6 +12,7 @@ from formbook.features.entries import (
     with_race_attributes,
     with_row_order,
 )
+from formbook.plans.result_validation import validate_results
 from formbook.queries.inputs import race_entries
 from formbook.sources.storage import new_folder
 from formbook.sources.tables import read_table
@@ -25,6 +26,14 @@ def us_thoroughbred_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("entry_id", *STARTER, "track_name", "state_code")
 
 
+def race_result_validation(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Store the clean entries, quarantine repeats and unfit races, and account for each race."""
+    entries = race_entries(spark, data_dir)
+    return validate_results(entries, folder or new_folder(spark, "validation")).report
+
+
 def entry_race_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry's distance in furlongs, distance bucket, race class and field size."""
     rows = with_field_size(with_race_attributes(race_entries(spark, data_dir)))

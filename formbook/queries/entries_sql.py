@@ -119,3 +119,28 @@ FROM (VALUES ('train'), ('validation'), ('test')) splits(split)
 LEFT JOIN ({DESCRIBED_ENTRIES}) USING (split)
 GROUP BY split
 """
+
+RACE_VALIDATION_REPORT = """
+SELECT race_key, count(*) AS entries, count(*) FILTER (NOT runs) AS repeated_rows,
+    count(*) FILTER (runs AND post_official_fin = 1) AS winners,
+    CASE
+        WHEN count(horse_name) FILTER (runs) > count(DISTINCT horse_name) THEN 'horse_twice'
+        WHEN count(*) FILTER (runs) = 1 THEN 'lone_runner'
+        WHEN winners = 0 THEN 'no_winner'
+        WHEN count(*) FILTER (runs AND post_official_fin = 1 AND post_win_payoff > 0) < winners
+            THEN 'unpaid_winner'
+    END AS reason,
+    if(reason IS NULL, entries - repeated_rows, 0) AS clean_rows,
+    entries - clean_rows AS quarantined_rows
+FROM (
+    SELECT *, concat_ws('_', race_date, track_code, race_number) AS race_key,
+        entry_id IN (
+            SELECT first_id FROM (
+                SELECT min(entry_id) AS first_id, * EXCLUDE (entry_id, loaded_at)
+                FROM race_entries GROUP BY ALL
+            )
+        ) AS runs
+    FROM race_entries
+)
+GROUP BY race_key
+"""
