@@ -1,4 +1,4 @@
-"""Backtests of a flat win bet on one runner per race."""
+"""Backtests of flat win bets: on one runner per race, or on all that seem undervalued."""
 
 from __future__ import annotations
 
@@ -12,18 +12,28 @@ from formbook.evaluation.predictions import BY_MODEL, LOAD_ORDER
 from formbook.features.odds import DECIMAL_ODDS
 from formbook.functions.racing import race_key, won
 from formbook.operators.groups import first_rows, with_rank
-from formbook.operators.running import Scope, Timeline, Total, with_running
+from formbook.operators.running import Highest, Scope, Timeline, Total, with_running
 from formbook.sources.storage import materialize
 
 # Charts quote payoffs for a stake of 2. Another stake needs payoffs quoted for that stake.
 STAKE = 2.0
 
+MIN_EDGES = (0.0, 0.25, 0.5, 1.0)
+
+# Rounding an edge keeps an exactly fair price from passing on floating-point error.
+_EDGE_DIGITS = 9
+
 
 def bet_return(stake: float = STAKE) -> Column:
     """The profit of backing a runner: its recorded payoff, whatever its place, less the stake."""
     return F.greatest("post_win_payoff", F.lit(0.0)) - stake
 
 
+def edge() -> Column:
+    """The expected profit per unit staked at the morning line, if ``pred_prob`` is right."""
+    return F.col("pred_prob") * F.col(DECIMAL_ODDS) - 1
+
+
 def top_picks(
     scored: DataFrame,
     by: Sequence[str] = (),
@@ -65,7 +75,45 @@ def undervalued(priced: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
 
     ``value_rank`` orders them within their race.
     """
-    # Rounding keeps an exactly fair price from passing on floating-point error.
-    edge = F.round(F.col("pred_prob") * F.col(DECIMAL_ODDS) - 1, 9)
-    bargains = materialize(priced.withColumn("edge", edge).where(F.col("edge") > 0), "bargains")
+    valued = priced.withColumn("edge", F.round(edge(), _EDGE_DIGITS))
+    bargains = materialize(valued.where(F.col("edge") > 0), "bargains")
     return with_rank(bargains, [*by, "race_key"], "edge", LOAD_ORDER, "value_rank")
+
+
+def value_backtest(
+    priced: DataFrame,
+    by: Sequence[str] = BY_MODEL,
+    min_edges: Sequence[float] = MIN_EDGES,
+    stake: float = STAKE,
+) -> DataFrame:
+    """Per ``min_edge``, the result of backing every runner whose edge is above it.
+
+    ``max_drawdown`` is the largest fall of the balance, which starts at 0 and is taken after each
+    race. Amounts are rounded to cents. Without bets ``roi`` is null and all else is 0.
+    """
+    strategy, in_order = [*by, "min_edge"], Timeline(RACE)
+    each_edge = F.array(*(_value_bets(float(least), stake) for least in set(min_edges)))
+    per_race = priced.groupBy(*by, *RACE).agg(each_edge.alias("settled"))
+    races = per_race.select(*by, *RACE, F.inline("settled"))
+    for so_far in ({"balance": Total(F.col("profit"))}, {"peak": Highest(F.col("balance"))}):
+        stored = materialize(races, "value-bets")
+        races = with_running(stored, strategy, so_far, in_order, Scope.THROUGH_ROW)
+    profit, fall = F.round(F.sum("profit"), 2), F.greatest("peak", F.lit(0.0)) - F.col("balance")
+    return races.groupBy(*strategy).agg(
+        F.sum("bets").alias("bets"),
+        F.count_if(F.col("bets") > 0).alias("races"),
+        F.sum("wins").alias("wins"),
+        profit.alias("profit"),
+        F.try_divide(profit, F.sum("bets") * stake).alias("roi"),
+        F.round(F.max(fall), 2).alias("max_drawdown"),
+    )
+
+
+def _value_bets(min_edge: float, stake: float) -> Column:
+    is_backed = F.round(edge(), _EDGE_DIGITS) > min_edge
+    return F.struct(
+        F.lit(min_edge).alias("min_edge"),
+        F.count_if(is_backed).alias("bets"),
+        F.count_if(is_backed & (won() == 1)).alias("wins"),
+        F.sum(F.when(is_backed, bet_return(stake)).otherwise(0.0)).alias("profit"),
+    )

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.columns import RACE
-from formbook.evaluation import betting, probability, ranking, reports
-from formbook.evaluation.predictions import scored_entries
+from formbook.evaluation import betting, intervals, probability, ranking, reports
+from formbook.evaluation.predictions import BY_MODEL, scored_entries
 from formbook.features.entries import with_labels, with_race_attributes
 from formbook.features.history import with_last_speed
 from formbook.features.odds import DECIMAL_ODDS, with_odds
@@ -130,6 +130,18 @@ def undervalued_runners(spark: SparkSession, data_dir: str) -> DataFrame:
     return betting.undervalued(priced.select(*_RUNNER, DECIMAL_ODDS))
 
 
+def value_bet_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's profit and worst drawdown from backing undervalued runners, by least edge."""
+    priced = with_odds(_scored(spark, data_dir), morning_line_odds(spark, data_dir))
+    return betting.value_backtest(priced)
+
+
+def lift_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95 percent intervals for each model's betting return and its gains on the favourite."""
+    picks = betting.top_picks(_scored(spark, data_dir), BY_MODEL)
+    return intervals.lift_intervals(picks, _favorites(spark, data_dir))
+
+
 def favorite_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the morning-line favourite wins, and what backing it returns, by surface."""
     return betting.backtest(_favorites(spark, data_dir).where(F.isnotnull("surface")), "surface")

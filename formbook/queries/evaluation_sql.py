@@ -182,6 +182,42 @@ FROM ({RANKED_PREDICTIONS}) JOIN ({ENTRY_ODDS_JOIN}) USING (entry_id)
 WHERE edge > 0
 """
 
+VALUE_BET_BACKTEST = f"""
+WITH strategies AS (
+    SELECT model_name, unnest([0, 0.25, 0.5, 1]::DOUBLE[]) AS min_edge
+    FROM (SELECT DISTINCT model_name FROM ({RANKED_PREDICTIONS}))
+),
+settled AS (
+    SELECT model_name, min_edge, {RACE}, count(*) AS placed, sum(won) AS hits,
+        sum({_BET_RETURN}) AS gain,
+        sum(gain) OVER (PARTITION BY model_name, min_edge ORDER BY {RACE}) AS balance
+    FROM strategies JOIN ({UNDERVALUED_RUNNERS}) USING (model_name)
+    JOIN ({DESCRIBED_ENTRIES}) USING (entry_id)
+    WHERE edge > min_edge
+    GROUP BY model_name, min_edge, {RACE}
+)
+SELECT model_name, min_edge, coalesce(sum(placed), 0)::BIGINT AS bets, count(placed) AS races,
+    coalesce(sum(hits), 0)::BIGINT AS wins, round(coalesce(sum(gain), 0), 2) AS profit,
+    profit / nullif(2 * bets, 0) AS roi,
+    round(coalesce(max(greatest(peak, 0) - balance), 0), 2) AS max_drawdown
+FROM strategies LEFT JOIN (
+    SELECT *, max(balance) OVER (PARTITION BY model_name, min_edge ORDER BY {RACE}) AS peak
+    FROM settled
+) USING (model_name, min_edge)
+GROUP BY model_name, min_edge
+"""
+
+LIFT_MEANS_AND_ERRORS = f"""
+SELECT model_name, measure, count(*) AS n_races, avg(value) AS estimate,
+    stddev_pop(value) / sqrt(count(*)) AS std_error
+FROM (
+    SELECT model_name, unnest(['roi', 'roi_gain', 'win_rate_gain']) AS measure,
+        unnest([bet_return / 2, (bet_return - ({_BET_RETURN})) / 2, top1_correct - won]) AS value
+    FROM ({PER_RACE_RESULTS}) JOIN ({_FAVORITES}) USING (race_key)
+)
+GROUP BY model_name, measure
+"""
+
 FAVORITE_BACKTEST = f"""
 SELECT surface, count(*) AS n_races, avg(won) AS top_rank_win_rate,
     sum({_BET_RETURN}) / (2 * count(*)) AS roi

@@ -49,7 +49,7 @@ def sql_rows(folder, sql):
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """Compare DataFrames or lists of dictionaries, in any order and up to rounding error."""
     actual, expected = (
-        sorted(rows if isinstance(rows, list) else rows_of(rows), key=_exact_values)
+        sorted(rows if isinstance(rows, list) else rows_of(rows), key=_sort_key)
         for rows in (actual, expected)
     )
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
@@ -63,8 +63,11 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
         assert not wrong, f"(actual, expected) {wrong} in {row}"
 
 
-def _exact_values(row):
-    return repr(sorted(item for item in row.items() if not isinstance(item[1], float | list)))
+def _sort_key(row):
+    """Exact values first; rounded numbers only tell apart the rows that agree in all of those."""
+    items = sorted(row.items())
+    exact = [item for item in items if not isinstance(item[1], float | list)]
+    return repr(exact), [round(value, 6) for _, value in items if isinstance(value, float)]
 
 
 def _is_close(value, wanted, tolerance):

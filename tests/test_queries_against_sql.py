@@ -26,6 +26,7 @@ from tests.support.tables import assert_same_rows, sql_rows
 BATCH_SQL = {
     ingestion.usa_track_dimension: ingestion_sql.USA_TRACK_DIMENSION,
     entries.us_thoroughbred_entries: entries_sql.US_THOROUGHBRED_ENTRIES,
+    entries.race_result_validation: entries_sql.RACE_VALIDATION_REPORT,
     entries.entry_race_attributes: entries_sql.ENTRY_RACE_ATTRIBUTES,
     entries.entry_labels_and_order: entries_sql.ENTRY_LABELS_AND_ORDER,
     entries.morning_line_odds: entries_sql.MORNING_LINE_ODDS,
@@ -72,6 +73,7 @@ BATCH_SQL = {
     evaluation.best_model_field_buckets: evaluation_sql.BEST_MODEL_FIELD_BUCKETS,
     evaluation.cumulative_return: evaluation_sql.CUMULATIVE_RETURN,
     evaluation.undervalued_runners: evaluation_sql.UNDERVALUED_RUNNERS,
+    evaluation.value_bet_backtest: evaluation_sql.VALUE_BET_BACKTEST,
     evaluation.favorite_backtest: evaluation_sql.FAVORITE_BACKTEST,
     evaluation.last_speed_rule_backtest: evaluation_sql.LAST_SPEED_RULE_BACKTEST,
 }
