@@ -1,4 +1,4 @@
-"""Run the load, the whole study, or a named query from the command line."""
+"""Run the load, the whole study, a stored model or a named query from the command line."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ from formbook.models.ranker_training import RankerSettings
 from formbook.models.tuning import GRID, TuningSettings
 from formbook.plans.comparison import ModelSettings
 from formbook.plans.etl import Deliveries, run_etl
+from formbook.plans.race_day import predict_races
 from formbook.plans.study import run_study
 from formbook.queries import (
     entries,
@@ -28,6 +29,7 @@ from formbook.queries import (
     profiling,
     streams,
 )
+from formbook.queries.inputs import race_entries
 from formbook.session import build_session
 from formbook.sources.archives import archive_files
 from formbook.sources.tracks import read_track_sheet
@@ -86,6 +88,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     study.set_defaults(run=_study)
 
+    predict = commands.add_parser("predict", help="rank upcoming races with stored boosted trees")
+    predict.add_argument("--model", required=True, help="the folder of the stored model")
+    predict.add_argument("--data-dir", required=True, help="the folder of the input tables")
+    predict.add_argument("--after", required=True, type=date.fromisoformat, metavar="DATE")
+    predict.add_argument("--output", help="a new folder to store the result in, as Parquet")
+    predict.set_defaults(run=_predict)
+
     query = commands.add_parser("query", help="run a named query")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--data-dir", required=True, help="the folder of the input tables")
@@ -116,14 +125,23 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return run_study(deliveries, options.output, dates, settings, not options.rebuild, profile=True)
 
 
+def _predict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    runners = race_entries(spark, options.data_dir)
+    odds = entries.morning_line_odds(spark, options.data_dir)
+    return _stored(predict_races(runners, odds, options.model, options.after), options.output)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     query = named_queries()[options.name]
     if options.folder is not None:
         if "folder" not in inspect.signature(query).parameters:
             raise SystemExit(f"{options.name} keeps no progress, so it takes no --folder")
         query = partial(query, folder=options.folder)
-    result = query(spark, options.data_dir)
-    if options.output is None:
+    return _stored(query(spark, options.data_dir), options.output)
+
+
+def _stored(result: DataFrame, path: str | None) -> DataFrame:
+    if path is None:
         return result
-    result.write.parquet(options.output)
-    return spark.read.parquet(options.output)
+    result.write.parquet(path)
+    return result.sparkSession.read.parquet(path)

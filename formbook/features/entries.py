@@ -13,6 +13,8 @@ from formbook.operators.skew import HotKeys, as_one_hot_key
 
 # ``entry_id`` is an entry's position in load order. Any type that sorts will do.
 RACE_ORDER = Timeline(step=RACE, tie_break=("entry_id",))
+# The same order in steps of a whole day, for what is known before a day's first race.
+DAY_ORDER = Timeline(step=("race_date",), tie_break=("track_code", "race_number", "entry_id"))
 
 
 def with_labels(entries: DataFrame) -> DataFrame:

@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from formbook.columns import FEATURES, LABELS, OUTCOMES, RACE, STARTER
 from formbook.features.entries import (
+    DAY_ORDER,
     with_field_size,
     with_labels,
     with_race_attributes,
     with_row_order,
 )
-from formbook.features.history import history_table, hot_entry_keys, join_by_entry
+from formbook.features.history import (
+    ROLES,
+    history_table,
+    hot_entry_keys,
+    join_by_entry,
+    role_history,
+)
 from formbook.features.odds import with_odds
 from formbook.features.splits import SplitDates, with_split
 from formbook.operators.running import Scope
+from formbook.operators.skew import HotKeys, Key
 
 
 def feature_table(
@@ -29,11 +39,31 @@ def feature_table(
     """
     entries = with_race_attributes(entries)
     hot = hot_entry_keys(entries)
+    history = history_table(entries, scope, hot=hot)
+    return with_labels(join_by_entry(entries, _market(entries, odds, hot), history))
+
+
+def morning_feature_table(entries: DataFrame, odds: DataFrame, after: date) -> DataFrame:
+    """``feature_table`` for the races later than ``after``, with history of earlier days only.
+
+    Older entries serve as history, but are dropped before the parts are joined.
+    """
+    entries = with_race_attributes(entries)
+    hot, is_wanted = hot_entry_keys(entries), F.col("race_date") > after
+    records = (
+        role_history(entries, role, Scope.EARLIER_STEPS, DAY_ORDER, hot[(role.key,)], ["race_date"])
+        for role in ROLES
+    )
+    history = (record.where(is_wanted).drop("race_date") for record in records)
+    wanted = entries.where(is_wanted)
+    return with_labels(join_by_entry(wanted, _market(wanted, odds, hot), *history))
+
+
+def _market(entries: DataFrame, odds: DataFrame, hot: Mapping[Key, HotKeys]) -> DataFrame:
     starters = entries.select("entry_id", *STARTER)
     if "field_size" not in entries.columns:
         starters = with_field_size(starters, hot[RACE])
-    market = with_odds(starters, odds, hot=hot[STARTER]).drop(*STARTER)
-    return with_labels(join_by_entry(entries, market, history_table(entries, scope, hot=hot)))
+    return with_odds(starters, odds, hot=hot[STARTER]).drop(*STARTER)
 
 
 def numbered_feature_table(entries: DataFrame, odds: DataFrame, scope: Scope) -> DataFrame:
