@@ -54,6 +54,13 @@ class DesignColumn:
     def name(self) -> str:
         return self.feature if self.category is None else f"{self.feature}_{self.category}"
 
+    @property
+    def value_if_null(self) -> float:
+        """The element for an entry that lacks the feature."""
+        if self.category is None:
+            return (self.fill_value - self.center) / self.spread
+        return float(self.category == MISSING)
+
 
 class DesignMatrix(Transformer):
     """Adds ``features``: an array of the design ``columns``, with their names as its metadata."""

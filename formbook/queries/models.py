@@ -9,18 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formbook.columns import RACE
 from formbook.features.entries import with_labels
-from formbook.features.splits import SPLITS, TEST, TRAIN, VALIDATION, in_split
-from formbook.models.boosting import IMPORTANCE_SCHEMA
+from formbook.features.splits import SPLITS, TEST, TRAIN, VALIDATION, SplitDates, in_split
+from formbook.features.table import model_inputs
+from formbook.models.boosting import CURVE_SCHEMA, IMPORTANCE_SCHEMA
 from formbook.models.favorite import favorite_probabilities
 from formbook.models.forest import fit_forest
 from formbook.models.linear import fit_conditional_logit, fit_logistic
 from formbook.models.ranker_training import HISTORY_SCHEMA
 from formbook.models.rankers import hot_races, score_with_saved
+from formbook.models.reliance import feature_reliance
 from formbook.models.tuning import GRID_SCHEMA, SEED_SCHEMA, TuningSettings
 from formbook.operators.fingerprint import fingerprint
 from formbook.plans import training
 from formbook.plans.comparison import compare_models
+from formbook.plans.race_day import publish_and_predict
 from formbook.plans.rolling_retrain import rolling_backtest
 from formbook.plans.stages import Stages
 from formbook.plans.study import run_study
@@ -28,10 +32,14 @@ from formbook.plans.training import PREDICTION_COLUMNS
 from formbook.queries.entries import morning_line_odds
 from formbook.queries.history import pre_race_model_inputs
 from formbook.queries.inputs import deliveries, features, model_data, race_entries
-from formbook.sources.storage import new_folder, small_table
+from formbook.sources.storage import materialize, new_folder, small_table
 from formbook.sources.tables import read_table
 
 _PREDICTION_SCHEMA = "entry_id bigint, race_key string, won int, pred_prob double"
+_UPCOMING_SCHEMA = """
+    entry_id bigint, race_key string, horse_name string, morning_line_decimal_odds double,
+    horse_prior_starts bigint, horse_avg_speed_last3 double, jockey_win_pct_last50 double,
+    trainer_win_pct double, pred_prob double, pred_rank int, edge double"""
 _COEFFICIENT_SCHEMA = """
     column_idx int, column_name string, coefficient double, objective double, races bigint"""
 
@@ -50,6 +58,13 @@ def saved_ranker_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_with_saved(pre_race_model_inputs(spark, data_dir), saved, hot)
 
 
+def ranker_feature_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much worse each saved network predicts validation races without each of its features."""
+    validation = in_split(model_inputs(features(spark, data_dir), also=RACE), VALIDATION)
+    saved = read_table(spark, data_dir, "saved_rankers")
+    return feature_reliance(materialize(validation, "model-inputs"), saved)
+
+
 def logistic_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-period probabilities of the logistic regression."""
     data = model_data(spark, data_dir)
@@ -91,6 +106,29 @@ def boosted_feature_importance(
     return model.importance(spark, data.design.names)
 
 
+def boosted_training_history(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """The training and validation loss after every round of the boosted trees."""
+    data = model_data(spark, data_dir)
+    if not data.has_winners_and_losers(TRAIN, VALIDATION):
+        return small_table(spark, [], CURVE_SCHEMA)
+    model = training.train_boosted_trees(data, folder or new_folder(spark, "boosted"))
+    return model.loss_curve(spark)
+
+
+def upcoming_race_predictions(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Store the boosted trees, and rank the races after the test period as on their morning."""
+    data = model_data(spark, data_dir)
+    if not data.has_winners_and_losers(TRAIN, VALIDATION):
+        return small_table(spark, [], _UPCOMING_SCHEMA)
+    entries, odds = race_entries(spark, data_dir), morning_line_odds(spark, data_dir)
+    folder = folder or new_folder(spark, "boosted")
+    return publish_and_predict(data, entries, odds, SplitDates().test_end, folder)
+
+
 def softmax_ranker_fit(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:

@@ -39,6 +39,8 @@ TRAINED_QUERIES = [
     models.forest_win_model,
     models.boosted_win_model,
     models.boosted_feature_importance,
+    models.boosted_training_history,
+    models.upcoming_race_predictions,
     models.softmax_ranker_fit,
     models.ranker_training_history,
     models.ranker_grid_search,
@@ -86,6 +88,8 @@ def answers(spark, medium_dir, season, tmp_path_factory):
         models.forest_win_model: None,
         models.boosted_win_model: "boosted",
         models.boosted_feature_importance: "boosted",
+        models.boosted_training_history: "boosted",
+        models.upcoming_race_predictions: "boosted",
         models.softmax_ranker_fit: "untuned",
         models.ranker_training_history: "untuned",
         models.ranker_grid_search: "network",
@@ -179,6 +183,25 @@ def test_the_boosting_queries_report_the_stored_fit(season, answers):
     assert gains == sorted(gains, reverse=True) and gains[-1] > 0
 
 
+def test_the_boosting_history_ends_thirty_rounds_after_the_kept_one(answers):
+    rounds = answers[models.boosted_training_history].sort_by("round_no").to_pylist()
+    first, kept = rounds[0], rounds[-31]
+    assert [row["round_no"] for row in rounds] == list(range(1, len(rounds) + 1))
+    assert [row for row in rounds if row["kept"]] == [kept]
+    assert kept["improved"] and not any(row["improved"] for row in rounds[-30:])
+    assert kept["train_loss"] < first["train_loss"] and kept["val_loss"] < first["val_loss"]
+
+
+def test_upcoming_winners_are_rated_above_losers(medium_dir, answers):
+    ranked = answers[models.upcoming_race_predictions].sort_by("entry_id")
+    upcoming = "SELECT * FROM race_entries WHERE race_date > '2023-12-31' ORDER BY entry_id"
+    entries = sql_rows(medium_dir, upcoming)
+    assert ranked["entry_id"].to_pylist() == [row["entry_id"] for row in entries]
+    won = np.array([row["post_official_fin"] == 1 for row in entries])
+    chances = ranked["pred_prob"].to_numpy()
+    assert np.greater.outer(chances[won], chances[~won]).mean() > 0.6
+
+
 def test_the_network_queries_follow_their_stopping_and_choosing_rules(season, answers):
     epochs = answers[models.ranker_training_history].to_pylist()
     assert [row["epoch"] for row in epochs] == list(range(len(epochs)))
