@@ -92,7 +92,8 @@ def drop_contaminated(
     with Scratch(docs.sparkSession, "contaminated") as scratch:
         index = write_index(docs, scratch.new_path())
         report = contamination_report(index, find_passages(index, benchmark, window, slop), percent)
-        contaminated = scratch.keep(report.where("contaminated").select(*TEXT_KEY).distinct())
+        flagged = report.where(F.col("contaminated"))
+        contaminated = scratch.keep(flagged.select(*TEXT_KEY).distinct())
     clean, _ = join_facts(docs, contaminated, "left_anti")
     return clean
 

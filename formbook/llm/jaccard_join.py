@@ -72,10 +72,10 @@ def drop_near_duplicates(
         firsts = scratch.store(members.groupBy("label").agg(F.min(rank).alias("first")))
         texts = members.groupBy(*TEXT_KEY, "label").count().join(firsts, "label")
         texts = texts.withColumn("is_first", rank == F.col("first"))
-        surplus = texts.where("count > 1 OR NOT is_first")
+        surplus = texts.where((F.col("count") > 1) | ~F.col("is_first"))
         surplus = scratch.keep(surplus.select(*TEXT_KEY, "is_first"))
     kept, _ = join_facts(docs, surplus, "left_anti")
-    repeated_firsts = surplus.where("is_first")
+    repeated_firsts = surplus.where(F.col("is_first"))
     if repeated_firsts.isEmpty():
         return kept
     repeated, _ = join_facts(docs, repeated_firsts, "left_semi")
@@ -169,7 +169,8 @@ class _Forest:
         """
         percent = self._percent
         prefix = F.filter("runs", lambda run: 100 * run["rest"] >= percent * F.col("size"))
-        reach = F.expr(f"({100 + percent} * rest) div {percent} - size").alias("reach")
+        both_sizes = F.call_function("div", (100 + percent) * F.col("rest"), F.lit(percent))
+        reach = (both_sizes - F.col("size")).alias("reach")
         runs = sets.select("*", F.inline(prefix))
         return runs.select("run", "tree", "set_id", "label", "size", reach)
 

@@ -55,13 +55,14 @@ def pack_into_batches(
 
     bucket = F.size(F.filter(F.lit(limits), lambda limit: limit < F.col("n_tokens")))
     ranked = _with_random_rank(sequences.withColumn("bucket", bucket), int(sizes.sum()), seed)
+    batch_in_bucket = F.call_function("div", F.col("rank"), F.col("capacity"))
     return ranked.withColumn("capacity", of_bucket(capacities)).select(
         "doc_id",
         "piece",
         "n_tokens",
         "bucket",
         of_bucket(np.array(limits)).alias("padded_length"),
-        (of_bucket(first_batches) + F.expr("rank div capacity")).alias("batch_id"),
+        (of_bucket(first_batches) + batch_in_bucket).alias("batch_id"),
         (F.col("rank") % F.col("capacity")).cast("int").alias("slot"),
         "packed_ids",
     )

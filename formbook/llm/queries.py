@@ -36,11 +36,6 @@ URL_RULES = (
 )
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``pages`` and ``benchmark``, with all its columns."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def default_encoding(spark: SparkSession, tokenizer_dir: str | None = None) -> Encoding:
     """The byte-level vocabulary in ``tokenizer_dir``, by default the folder in TOKENIZER_DIR."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
@@ -49,14 +44,16 @@ def default_encoding(spark: SparkSession, tokenizer_dir: str | None = None) -> E
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of those it keeps."""
-    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    cleaned = remove_repeated_passages(docs)
     digest = F.sha2(F.concat_ws(" ", spaced_words(F.col("text"))), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, whether it is too short or repetitive, and whether all rules pass."""
-    judged = apply_quality_rules(read_table(spark, data_dir, "documents"))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    judged = apply_quality_rules(docs)
     basic = F.arrays_overlap("failed", F.lit(["n_words", "repeat_word_ratio"])).alias("base_failed")
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     failed = F.concat_ws(",", "failed").alias("failed")
@@ -66,21 +63,25 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and read each document's place and checksum back."""
     folder = new_folder(spark, "token-files")
-    write_token_files(read_table(spark, data_dir, "documents"), folder, default_encoding(spark))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    write_token_files(docs, folder, default_encoding(spark))
     return read_token_files(spark, folder, with_ids=False)
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, learned without the labels of a held-out quarter."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _fold(4) == 2
-    model = fit_quality_classifier(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    held_out = _fold(4) == 2
+    model = fit_quality_classifier(docs, labels.where(~held_out))
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned without a held-out third."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _fold(3) == 1
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    held_out = _fold(3) == 1
     identified = fit_language_identifier(docs.where(~held_out)).identify(docs)
     spans = F.size("spans").alias("n_spans")
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", spans)
@@ -88,24 +89,27 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each page: that of its rule, or else that of its aliases."""
-    judged = filter_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    judged = filter_urls(pages, rule_table(spark, URL_RULES))
     return judged.select("page_id", "host", "path", "rule", "verdict", "alias_of")
 
 
 def packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token sequence with its length bucket, batch and slot."""
-    return pack_into_batches(read_table(spark, data_dir, "documents"), default_encoding(spark))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return pack_into_batches(docs, default_encoding(spark))
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    groups = near_duplicate_groups(docs)
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, with the size and checksum of the text that arrived there."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     content = F.coalesce("text", F.lit("")).cast("binary")
     return shuffle_into_shards(docs, SHARDS).select(
         "doc_id",
@@ -120,7 +124,8 @@ def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and a digest of the items found in it."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     items = F.concat_ws(",", F.sort_array(F.col("item_ids").cast("array<string>")))
     return check_contamination(docs, benchmark).select(
         "doc_id",

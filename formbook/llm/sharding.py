@@ -57,7 +57,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     sent = dealt.withColumn("rank", F.row_number().over(in_block) - 1)
     sent = sent.withColumn("cell", _target_of(matrix, F.col("block"), F.col("rank")))
     slot = F.col("cell") % cells_per_shard * cell_rows + F.row_number().over(in_cell) - 1
-    return unpack_row(sent, shard=F.expr(f"int(cell div {cells_per_shard})"), slot=slot)
+    shard = F.call_function("div", F.col("cell"), F.lit(cells_per_shard)).cast("int")
+    return unpack_row(sent, shard=shard, slot=slot)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

@@ -74,7 +74,8 @@ def remove_repeated_passages(
     with Scratch(docs.sparkSession, "repeated-passages") as scratch:
         leads = scratch.store(_leads(texts, min_words))
         pieces = scratch.store(_cut_pieces(texts, _routes(leads, shard_words), min_words))
-        reference, streamed = pieces.where("is_reference"), pieces.where("NOT is_reference")
+        reference = pieces.where(F.col("is_reference"))
+        streamed = pieces.where(~F.col("is_reference"))
         if _text_bytes(reference) <= broadcast_bytes:
             matches = _match_broadcast(reference, streamed, min_words)
         else:

@@ -8,27 +8,24 @@ import corpus_pipeline
 from formbook.llm.language_id import LanguageSettings, fit_language_identifier
 from formbook.llm.quality_classifier import ClassifierSettings, fit_quality_classifier
 from formbook.llm.quality_rules import apply_quality_rules
-from formbook.llm.queries import URL_RULES, read_table
+from formbook.llm.queries import URL_RULES
 from formbook.llm.sharding import shuffle_into_shards
 from formbook.llm.substring_dedup import remove_repeated_passages
 from formbook.llm.url_filter import filter_urls, rule_table
 from formbook.session import run_together
-from formbook.sources.storage import materialize
+from formbook.sources.storage import new_folder
 from tests.llm.corpora import CLASHING_NAMES, write_corpus
 from tests.support.tables import rows_of
 
 
 def stage_results(spark, data_dir, monkeypatch):
     """Run the pipeline and return the rows that each stage stored."""
-    stored = {}
-
-    def noting(rows, name):
-        stored[name] = materialize(rows, name)
-        return stored[name]
-
-    monkeypatch.setattr(corpus_pipeline, "materialize", noting)
-    assert corpus_pipeline.run(spark, data_dir) is stored["packing"]
-    columns = read_table(spark, data_dir, "documents").dtypes
+    folder = new_folder(spark, "stages")
+    monkeypatch.setattr(corpus_pipeline, "new_folder", lambda *_: folder)
+    result = corpus_pipeline.run(spark, data_dir)
+    stored = {name: spark.read.parquet(f"{folder}/{name}") for name, _ in corpus_pipeline.STAGES}
+    assert sorted(result.inputFiles()) == sorted(stored["packing"].inputFiles())
+    columns = spark.read.parquet(f"{data_dir}/documents.parquet").dtypes
     assert [rows.dtypes for rows in stored.values()][:-1] == [columns] * 4
     return {name: rows_of(rows) for name, rows in stored.items()}
 
@@ -86,14 +83,15 @@ def test_an_empty_corpus_stays_empty(spark, empty_corpus_dir, monkeypatch):
 def test_without_any_label_only_texts_without_a_letter_go(spark, tmp_path):
     folder = write_corpus(tmp_path, documents=[{"text": text} for text in ("word", "12", None)])
     kept = corpus_pipeline.keep_known_languages(
-        spark, read_table(spark, folder, "documents"), folder
+        spark, spark.read.parquet(f"{folder}/documents.parquet"), folder
     )
     assert [row.text for row in kept.collect()] == ["word"]
 
 
 def test_a_result_replaces_only_the_column_of_its_own_name(spark, odd_corpus_dir):
     docs, labels, pages = (
-        read_table(spark, odd_corpus_dir, t) for t in ("documents", "labels", "pages")
+        spark.read.parquet(f"{odd_corpus_dir}/{name}.parquet")
+        for name in ("documents", "labels", "pages")
     )
     brief = ClassifierSettings(hash_bits=10, epochs=1)
     operators = {
