@@ -29,9 +29,9 @@ from formbook.queries import (
     profiling,
     streams,
 )
-from formbook.queries.inputs import race_entries
 from formbook.session import build_session
 from formbook.sources.archives import archive_files
+from formbook.sources.tables import RACE_ENTRIES
 from formbook.sources.tracks import read_track_sheet
 
 _MODULES = (ingestion, entries, history, profiling, preprocessing, models, evaluation, streams)
@@ -126,7 +126,7 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    runners = race_entries(spark, options.data_dir)
+    runners = spark.read.schema(RACE_ENTRIES).parquet(f"{options.data_dir}/race_entries.parquet")
     odds = entries.morning_line_odds(spark, options.data_dir)
     return _stored(predict_races(runners, odds, options.model, options.after), options.output)
 

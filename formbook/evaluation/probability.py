@@ -73,7 +73,7 @@ def approximate_auc(
         "auc-estimates",
     )
     close = estimates.where(~F.col("too_coarse")).drop("too_coarse")
-    coarse = estimates.where("too_coarse").select(*by)
+    coarse = estimates.where(F.col("too_coarse")).select(*by)
     if coarse.isEmpty():
         return close
     exact = probability_metrics(join_matching_nulls(scored, coarse, by, "left_semi"), by)

@@ -170,7 +170,7 @@ def _category_counts(train: DataFrame, categorical: Sequence[str]) -> DataFrame:
 
 
 def _category(feature: str) -> Column:
-    return F.expr(f"coalesce(cast(`{feature}` AS string), '{MISSING}')")
+    return F.coalesce(F.col(f"`{feature}`").cast("string"), F.lit(MISSING))
 
 
 def feature_shift(rows: DataFrame, scalings: Sequence[Scaling]) -> DataFrame:

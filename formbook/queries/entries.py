@@ -13,16 +13,17 @@ from formbook.features.entries import (
     with_row_order,
 )
 from formbook.plans.result_validation import validate_results
-from formbook.queries.inputs import race_entries
 from formbook.sources.storage import new_folder
-from formbook.sources.tables import read_table
+from formbook.sources.tables import MORNING_LINES, RACE_ENTRIES, TRACK_CODES
 from formbook.sources.tracks import us_thoroughbreds, usa_tracks
 
 
 def us_thoroughbred_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of Thoroughbred races at US tracks, with the track's name and state."""
-    tracks = usa_tracks(read_table(spark, data_dir, "track_codes"))
-    kept = us_thoroughbreds(race_entries(spark, data_dir), tracks)
+    sheet = spark.read.schema(TRACK_CODES).parquet(f"{data_dir}/track_codes.parquet")
+    tracks = usa_tracks(sheet)
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    kept = us_thoroughbreds(entries, tracks)
     return kept.select("entry_id", *STARTER, "track_name", "state_code")
 
 
@@ -30,45 +31,52 @@ def race_result_validation(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Store the clean entries, quarantine repeats and unfit races, and account for each race."""
-    entries = race_entries(spark, data_dir)
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
     return validate_results(entries, folder or new_folder(spark, "validation")).report
 
 
 def entry_race_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry's distance in furlongs, distance bucket, race class and field size."""
-    rows = with_field_size(with_race_attributes(race_entries(spark, data_dir)))
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    rows = with_field_size(with_race_attributes(entries))
     return rows.select("entry_id", "distance_furlongs", "sprint_route", "race_class", "field_size")
 
 
 def entry_labels_and_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry's labels, race key and chronological number."""
-    rows = with_labels(with_row_order(race_entries(spark, data_dir)))
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    rows = with_labels(with_row_order(entries))
     return rows.select("entry_id", "won", "in_the_money", "race_key", "row_order")
 
 
 def morning_line_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first listing of each starter, with decimal odds and implied probability."""
-    return odds.first_listings(read_table(spark, data_dir, "morning_lines"))
+    lines = spark.read.schema(MORNING_LINES).parquet(f"{data_dir}/morning_lines.parquet")
+    return odds.first_listings(lines)
 
 
 def entry_odds_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry with the line and odds of its starter, if it has any."""
     lines = morning_line_odds(spark, data_dir)
-    priced = odds.with_odds(race_entries(spark, data_dir), lines, also=["line_id"])
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    priced = odds.with_odds(entries, lines, also=["line_id"])
     return priced.select("entry_id", "line_id", odds.DECIMAL_ODDS, odds.IMPLIED_PROB)
 
 
 def odds_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of entries that have usable odds."""
-    return odds.odds_coverage(race_entries(spark, data_dir), morning_line_odds(spark, data_dir))
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    return odds.odds_coverage(entries, morning_line_odds(spark, data_dir))
 
 
 def odds_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per track, why entries lack odds, and how many listed starters never ran."""
-    return odds.odds_gaps(race_entries(spark, data_dir), morning_line_odds(spark, data_dir))
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    return odds.odds_gaps(entries, morning_line_odds(spark, data_dir))
 
 
 def time_split_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the training, validation and test entries, and summarise each set."""
-    stored = splits.write_splits(race_entries(spark, data_dir), new_folder(spark, "splits"))
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    stored = splits.write_splits(entries, new_folder(spark, "splits"))
     return splits.split_summary(stored)

@@ -16,30 +16,36 @@ from formbook.models.favorite import favorite_probabilities
 from formbook.operators.groups import with_softmax
 from formbook.plans.scorecard import evaluate_logged
 from formbook.queries.entries import morning_line_odds
-from formbook.queries.inputs import race_entries
 from formbook.sources.storage import new_folder
-from formbook.sources.tables import read_table
+from formbook.sources.tables import RACE_ENTRIES, RANKER_LOGITS, WIN_PREDICTIONS
 
 _RUNNER = ("model_name", "entry_id", "race_key", "horse_name", "pred_prob")
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    entries = with_labels(race_entries(spark, data_dir))
-    return scored_entries(read_table(spark, data_dir, "win_predictions"), entries)
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    entries = with_labels(entries)
+    predictions = spark.read.schema(WIN_PREDICTIONS).parquet(f"{data_dir}/win_predictions.parquet")
+    return scored_entries(predictions, entries)
 
 
 def _scored_with_subgroups(spark: SparkSession, data_dir: str) -> DataFrame:
-    entries = with_labels(with_race_attributes(race_entries(spark, data_dir)))
-    return scored_entries(read_table(spark, data_dir, "win_predictions"), entries)
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    entries = with_labels(with_race_attributes(entries))
+    predictions = spark.read.schema(WIN_PREDICTIONS).parquet(f"{data_dir}/win_predictions.parquet")
+    return scored_entries(predictions, entries)
 
 
 def _logits(spark: SparkSession, data_dir: str) -> DataFrame:
-    logits = read_table(spark, data_dir, "ranker_logits").where(F.isnotnull("logit"))
-    return with_labels(logits.join(race_entries(spark, data_dir), "entry_id"))
+    logits = spark.read.schema(RANKER_LOGITS).parquet(f"{data_dir}/ranker_logits.parquet")
+    logits = logits.where(F.isnotnull("logit"))
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    return with_labels(logits.join(entries, "entry_id"))
 
 
 def _favorites(spark: SparkSession, data_dir: str) -> DataFrame:
-    entries, odds = race_entries(spark, data_dir), morning_line_odds(spark, data_dir)
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    odds = morning_line_odds(spark, data_dir)
     return betting.top_picks(favorite_probabilities(entries, odds))
 
 
@@ -83,8 +89,9 @@ def per_race_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every logged model's probability, ranking and betting measures."""
-    predictions = read_table(spark, data_dir, "win_predictions")
-    return evaluate_logged(predictions, race_entries(spark, data_dir), new_folder(spark, "scores"))
+    predictions = spark.read.schema(WIN_PREDICTIONS).parquet(f"{data_dir}/win_predictions.parquet")
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    return evaluate_logged(predictions, entries, new_folder(spark, "scores"))
 
 
 def probability_metrics_by_track(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,6 +156,7 @@ def favorite_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_speed_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, the result of backing the horse that ran fastest last time."""
-    rated = with_last_speed(race_entries(spark, data_dir)).where(F.isnotnull("last_speed"))
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    rated = with_last_speed(entries).where(F.isnotnull("last_speed"))
     picks = betting.top_picks(rated, score="last_speed")
     return betting.backtest(picks, month_start("race_date").alias("month_start"))

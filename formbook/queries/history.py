@@ -19,15 +19,16 @@ from formbook.operators.running import Scope
 from formbook.plans.etl import run_etl
 from formbook.plans.history_refresh import HistoryTable
 from formbook.queries.entries import morning_line_odds
-from formbook.queries.inputs import deliveries, features, race_entries
+from formbook.queries.inputs import deliveries, features
 from formbook.sources.storage import materialize, new_folder, write_table
-from formbook.sources.tables import read_table
+from formbook.sources.tables import MORNING_LINES, RACE_ENTRIES
 
 FIRST_BUILD_AT = datetime(2023, 11, 1, tzinfo=timezone.utc)
 
 
 def _row_history(spark: SparkSession, data_dir: str, role: history.Role) -> DataFrame:
-    entries = with_race_attributes(race_entries(spark, data_dir))
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    entries = with_race_attributes(entries)
     return history.role_history(entries, role, Scope.EARLIER_ROWS)
 
 
@@ -65,20 +66,22 @@ def trainer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def race_prior_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All thirty history columns from earlier races only."""
-    entries = with_race_attributes(race_entries(spark, data_dir))
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    entries = with_race_attributes(entries)
     return history.history_table(entries, Scope.EARLIER_STEPS)
 
 
 def same_race_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The horses, jockeys and trainers whose row-by-row history reveals a same-race result."""
-    return history.same_race_exposure(race_entries(spark, data_dir))
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    return history.same_race_exposure(entries)
 
 
 def starter_form_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed starter with its horse's form before race day, whether or not it then ran."""
-    lines = read_table(spark, data_dir, "morning_lines")
+    lines = spark.read.schema(MORNING_LINES).parquet(f"{data_dir}/morning_lines.parquet")
     starters = lines.groupBy(*STARTER).agg(F.min("line_id").alias("line_id"))
-    entries = race_entries(spark, data_dir)
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
     return history.form_before_race_day(starters.select("line_id", *STARTER), entries, "line_id")
 
 
@@ -89,7 +92,8 @@ def pre_race_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every entry with its labels, odds, chronological number and history."""
-    entries, odds = race_entries(spark, data_dir), morning_line_odds(spark, data_dir)
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    odds = morning_line_odds(spark, data_dir)
     table = numbered_feature_table(entries, odds, Scope.EARLIER_ROWS)
     return materialize(table.drop("distance", "dist_unit", "loaded_at"), "feature-table")
 
@@ -109,7 +113,8 @@ def feature_table_refresh(
     first_build_at: datetime = FIRST_BUILD_AT,
 ) -> DataFrame:
     """Store the history of what was loaded before ``first_build_at``, then merge in the rest."""
-    entries, is_early = race_entries(spark, data_dir), F.col("loaded_at") < first_build_at
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    is_early = F.col("loaded_at") < first_build_at
     table = HistoryTable(spark, folder or new_folder(spark, "history"), Scope.EARLIER_ROWS)
     table.create(entries.where(is_early))
     table.merge(entries.where(~is_early))

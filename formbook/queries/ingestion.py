@@ -9,82 +9,97 @@ from formbook.columns import STARTER
 from formbook.plans import etl
 from formbook.plans.card_merge import CardTable
 from formbook.plans.stages import Stages
-from formbook.queries.inputs import deliveries, race_entries
+from formbook.queries.inputs import deliveries
 from formbook.sources import archives, audit, cards, charts
 from formbook.sources.storage import new_folder
-from formbook.sources.tables import read_table
+from formbook.sources.tables import ARCHIVES, CHART_DOCUMENTS, RACE_ENTRIES, TRACK_CODES
 from formbook.sources.tracks import usa_tracks
 
 
-def _with_tracks(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, name), usa_track_dimension(spark, data_dir)
-
-
 def usa_track_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The US tracks that every load filters by."""
-    return usa_tracks(read_table(spark, data_dir, "track_codes"))
+    sheet = spark.read.schema(TRACK_CODES).parquet(f"{data_dir}/track_codes.parquet")
+    return usa_tracks(sheet)
 
 
 def archive_member_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member of every archive, with its size and the digests of its content."""
-    of_charts, of_cards = (
-        read_table(spark, data_dir, name).withColumn("source", F.lit(source))
-        for source, name in (("charts", "result_archives"), ("cards", "card_archives"))
+    of_charts = spark.read.schema(ARCHIVES).parquet(f"{data_dir}/result_archives.parquet")
+    of_cards = spark.read.schema(ARCHIVES).parquet(f"{data_dir}/card_archives.parquet")
+    both = of_charts.withColumn("source", F.lit("charts")).unionByName(
+        of_cards.withColumn("source", F.lit("cards"))
     )
-    return archives.member_manifest(of_charts.unionByName(of_cards), also=("source",))
+    return archives.member_manifest(both, also=("source",))
 
 
 def chart_member_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each member of the result archives loads, and how many runners it gives."""
-    files = charts.read_chart_archives(*_with_tracks(spark, data_dir, "result_archives"))
+    zips = spark.read.schema(ARCHIVES).parquet(f"{data_dir}/result_archives.parquet")
+    tracks = usa_track_dimension(spark, data_dir)
+    files = charts.read_chart_archives(zips, tracks)
     return audit.member_audit(files, "entry_rows")
 
 
 def card_member_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each inner ZIP of the pre-race archives loads, and how many starters it gives."""
-    files = cards.read_card_archives(*_with_tracks(spark, data_dir, "card_archives"))
+    zips = spark.read.schema(ARCHIVES).parquet(f"{data_dir}/card_archives.parquet")
+    tracks = usa_track_dimension(spark, data_dir)
+    files = cards.read_card_archives(zips, tracks)
     return audit.member_audit(files, "starter_rows")
 
 
 def chart_file_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart files per track by name alone, and how many the US filter keeps and drops."""
-    return charts.file_census(*_with_tracks(spark, data_dir, "result_archives"))
+    zips = spark.read.schema(ARCHIVES).parquet(f"{data_dir}/result_archives.parquet")
+    tracks = usa_track_dimension(spark, data_dir)
+    return charts.file_census(zips, tracks)
 
 
 def chart_document_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every loose chart; the failed ones go to a quarantine table."""
-    documents, tracks = _with_tracks(spark, data_dir, "chart_documents")
+    documents = spark.read.schema(CHART_DOCUMENTS).parquet(f"{data_dir}/chart_documents.parquet")
+    tracks = usa_track_dimension(spark, data_dir)
     return etl.validate_documents(documents, tracks, new_folder(spark, "validation"))
 
 
 def chart_race_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conditions of every Thoroughbred race in the valid loose charts."""
-    files = charts.read_chart_documents(*_with_tracks(spark, data_dir, "chart_documents"))
+    documents = spark.read.schema(CHART_DOCUMENTS).parquet(f"{data_dir}/chart_documents.parquet")
+    tracks = usa_track_dimension(spark, data_dir)
+    files = charts.read_chart_documents(documents, tracks)
     return charts.chart_races(files, ["doc_id"])
 
 
 def chart_runner_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Thoroughbred runner in the valid loose charts, with its connections and outcome."""
-    files = charts.read_chart_documents(*_with_tracks(spark, data_dir, "chart_documents"))
+    documents = spark.read.schema(CHART_DOCUMENTS).parquet(f"{data_dir}/chart_documents.parquet")
+    tracks = usa_track_dimension(spark, data_dir)
+    files = charts.read_chart_documents(documents, tracks)
     return charts.chart_runners(files, ["doc_id"])
 
 
 def card_starters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every starter listed on the valid pre-race cards, with its odds text."""
-    files = cards.read_card_archives(*_with_tracks(spark, data_dir, "card_archives"))
+    zips = spark.read.schema(ARCHIVES).parquet(f"{data_dir}/card_archives.parquet")
+    tracks = usa_track_dimension(spark, data_dir)
+    files = cards.read_card_archives(zips, tracks)
     return cards.listed_starters(files)
 
 
 def chart_entries_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the result archives into the stored table of US Thoroughbred runners."""
     stages = Stages(spark, new_folder(spark, "chart-load"))
-    return etl.load_chart_entries(*_with_tracks(spark, data_dir, "result_archives"), stages).table
+    zips = spark.read.schema(ARCHIVES).parquet(f"{data_dir}/result_archives.parquet")
+    tracks = usa_track_dimension(spark, data_dir)
+    return etl.load_chart_entries(zips, tracks, stages).table
 
 
 def morning_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the pre-race archives into the stored odds table, one row per starter."""
     stages = Stages(spark, new_folder(spark, "card-load"))
-    return etl.load_morning_lines(*_with_tracks(spark, data_dir, "card_archives"), stages).table
+    zips = spark.read.schema(ARCHIVES).parquet(f"{data_dir}/card_archives.parquet")
+    tracks = usa_track_dimension(spark, data_dir)
+    return etl.load_morning_lines(zips, tracks, stages).table
 
 
 def archive_etl_run(
@@ -100,8 +115,11 @@ def chart_card_upsert(
 ) -> DataFrame:
     """The stored entries after the loose charts have replaced or added their cards."""
     table = CardTable(spark, folder or new_folder(spark, "merged-entries"))
-    table.create(race_entries(spark, data_dir))
-    table.merge(*_with_tracks(spark, data_dir, "chart_documents"))
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    table.create(entries)
+    documents = spark.read.schema(CHART_DOCUMENTS).parquet(f"{data_dir}/chart_documents.parquet")
+    tracks = usa_track_dimension(spark, data_dir)
+    table.merge(documents, tracks)
     return table.read().select(
         "origin",
         "source_id",

@@ -9,24 +9,23 @@ from formbook.features.table import feature_table
 from formbook.models.dataset import ModelData
 from formbook.operators.running import Scope
 from formbook.plans.etl import Deliveries
-from formbook.sources.tables import read_table
+from formbook.sources.tables import ARCHIVES, MORNING_LINES, RACE_ENTRIES, TRACK_CODES
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
     """Both kinds of archive and the track sheet."""
-    names = ("result_archives", "card_archives", "track_codes")
-    return Deliveries(*(read_table(spark, data_dir, name) for name in names))
-
-
-def race_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored entries."""
-    return read_table(spark, data_dir, "race_entries")
+    charts = spark.read.schema(ARCHIVES).parquet(f"{data_dir}/result_archives.parquet")
+    cards = spark.read.schema(ARCHIVES).parquet(f"{data_dir}/card_archives.parquet")
+    sheet = spark.read.schema(TRACK_CODES).parquet(f"{data_dir}/track_codes.parquet")
+    return Deliveries(charts, cards, sheet)
 
 
 def features(spark: SparkSession, data_dir: str, scope: Scope = Scope.EARLIER_STEPS) -> DataFrame:
     """The feature table of the stored entries and lines."""
-    odds = first_listings(read_table(spark, data_dir, "morning_lines"))
-    return feature_table(race_entries(spark, data_dir), odds, scope)
+    lines = spark.read.schema(MORNING_LINES).parquet(f"{data_dir}/morning_lines.parquet")
+    odds = first_listings(lines)
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    return feature_table(entries, odds, scope)
 
 
 def model_data(spark: SparkSession, data_dir: str) -> ModelData:

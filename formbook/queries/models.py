@@ -31,9 +31,9 @@ from formbook.plans.study import run_study
 from formbook.plans.training import PREDICTION_COLUMNS
 from formbook.queries.entries import morning_line_odds
 from formbook.queries.history import pre_race_model_inputs
-from formbook.queries.inputs import deliveries, features, model_data, race_entries
+from formbook.queries.inputs import deliveries, features, model_data
 from formbook.sources.storage import materialize, new_folder, small_table
-from formbook.sources.tables import read_table
+from formbook.sources.tables import RACE_ENTRIES, SAVED_RANKERS
 
 _PREDICTION_SCHEMA = "entry_id bigint, race_key string, won int, pred_prob double"
 _UPCOMING_SCHEMA = """
@@ -46,22 +46,24 @@ _COEFFICIENT_SCHEMA = """
 
 def favorite_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win probabilities from the morning line alone, normalised per race."""
-    entries, odds = race_entries(spark, data_dir), morning_line_odds(spark, data_dir)
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    odds = morning_line_odds(spark, data_dir)
     scored = with_labels(favorite_probabilities(entries, odds))
     return scored.select("entry_id", "race_key", "pred_prob")
 
 
 def saved_ranker_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every entry's score and win probability under each saved network."""
-    saved = read_table(spark, data_dir, "saved_rankers")
-    hot = hot_races(with_labels(race_entries(spark, data_dir)))
+    saved = spark.read.schema(SAVED_RANKERS).parquet(f"{data_dir}/saved_rankers.parquet")
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    hot = hot_races(with_labels(entries))
     return score_with_saved(pre_race_model_inputs(spark, data_dir), saved, hot)
 
 
 def ranker_feature_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much worse each saved network predicts validation races without each of its features."""
     validation = in_split(model_inputs(features(spark, data_dir), also=RACE), VALIDATION)
-    saved = read_table(spark, data_dir, "saved_rankers")
+    saved = spark.read.schema(SAVED_RANKERS).parquet(f"{data_dir}/saved_rankers.parquet")
     return feature_reliance(materialize(validation, "model-inputs"), saved)
 
 
@@ -124,7 +126,8 @@ def upcoming_race_predictions(
     data = model_data(spark, data_dir)
     if not data.has_winners_and_losers(TRAIN, VALIDATION):
         return small_table(spark, [], _UPCOMING_SCHEMA)
-    entries, odds = race_entries(spark, data_dir), morning_line_odds(spark, data_dir)
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    odds = morning_line_odds(spark, data_dir)
     folder = folder or new_folder(spark, "boosted")
     return publish_and_predict(data, entries, odds, SplitDates().test_end, folder)
 

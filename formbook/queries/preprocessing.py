@@ -13,13 +13,15 @@ from formbook.models.races import race_records
 from formbook.operators.medians import approximate_medians
 from formbook.queries.entries import morning_line_odds
 from formbook.queries.history import pre_race_model_inputs
-from formbook.queries.inputs import model_data, race_entries
+from formbook.queries.inputs import model_data
 from formbook.sources.storage import materialize, small_table
+from formbook.sources.tables import RACE_ENTRIES
 
 
 def _training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """History only looks back, so the later rows need not be read."""
-    entries, odds = race_entries(spark, data_dir), morning_line_odds(spark, data_dir)
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    odds = morning_line_odds(spark, data_dir)
     return feature_table(until_train_end(entries), until_train_end(odds))
 
 
@@ -37,7 +39,8 @@ def approx_training_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator columns of the categorical features in the training period."""
-    train = with_race_attributes(until_train_end(race_entries(spark, data_dir)))
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    train = with_race_attributes(until_train_end(entries))
     return preprocessing.category_vocabulary(train)
 
 

@@ -7,42 +7,50 @@ from pyspark.sql import DataFrame, SparkSession
 from formbook.features import profiling, splits
 from formbook.features.entries import with_race_attributes
 from formbook.operators.running import Scope
-from formbook.queries.inputs import features, race_entries
+from formbook.queries.inputs import features
+from formbook.sources.tables import RACE_ENTRIES
 
 
 def entry_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, races, date range and overall win rate of the entry table."""
-    return profiling.table_summary(race_entries(spark, data_dir))
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    return profiling.table_summary(entries)
 
 
 def race_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries per race class, ranked from the largest."""
-    return profiling.race_class_counts(with_race_attributes(race_entries(spark, data_dir)))
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    return profiling.race_class_counts(with_race_attributes(entries))
 
 
 def field_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of named runners per race."""
-    return profiling.field_size_stats(race_entries(spark, data_dir))
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    return profiling.field_size_stats(entries)
 
 
 def field_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Races per number of named runners."""
-    return profiling.field_size_histogram(race_entries(spark, data_dir))
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    return profiling.field_size_histogram(entries)
 
 
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries per calendar month."""
-    return profiling.monthly_volume(race_entries(spark, data_dir))
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    return profiling.monthly_volume(entries)
 
 
 def weekly_volume_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries per week within the training, validation and test periods."""
-    return splits.weekly_volume(splits.with_split(race_entries(spark, data_dir)))
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    return splits.weekly_volume(splits.with_split(entries))
 
 
 def approx_monthly_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated races, horses, jockeys and trainers per month and overall."""
-    return profiling.approximate_distincts(race_entries(spark, data_dir))
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    return profiling.approximate_distincts(entries)
 
 
 def feature_missingness(spark: SparkSession, data_dir: str) -> DataFrame:

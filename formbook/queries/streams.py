@@ -11,9 +11,14 @@ from formbook.models.rankers import newest_ranker
 from formbook.plans.stages import Stages
 from formbook.queries.history import pre_race_model_inputs
 from formbook.queries.ingestion import usa_track_dimension
-from formbook.queries.inputs import race_entries
 from formbook.sources.storage import new_folder, small_table
-from formbook.sources.tables import read_table, stream_files, stream_table
+from formbook.sources.tables import (
+    RACE_ENTRIES,
+    SAVED_RANKERS,
+    WIN_PREDICTIONS,
+    stream_files,
+    stream_table,
+)
 from formbook.streaming.form import HorseForm, PersonForm
 from formbook.streaming.ingest import ArchiveIngest, ChartIngest
 from formbook.streaming.monitoring import BettingLedger, ModelMonitor
@@ -82,7 +87,8 @@ def stream_card_scoring(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Stored model inputs, streamed through the newest saved network."""
-    ranker = newest_ranker(read_table(spark, data_dir, "saved_rankers"))
+    saved = spark.read.schema(SAVED_RANKERS).parquet(f"{data_dir}/saved_rankers.parquet")
+    ranker = newest_ranker(saved)
     if ranker is None:
         schema = "entry_id bigint, race_key string, score double, pred_prob double"
         return small_table(spark, [], schema)
@@ -97,7 +103,7 @@ def stream_model_monitor(
 ) -> DataFrame:
     """Each model's calibration and loss, week by week as predictions are logged."""
     predictions = stream_table(spark, data_dir, "win_predictions")
-    entries = race_entries(spark, data_dir)
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
     folder = folder or new_folder(spark, "monitor-stream")
     return ModelMonitor(predictions, entries, folder).catch_up()
 
@@ -107,6 +113,6 @@ def stream_betting_ledger(
 ) -> DataFrame:
     """Each model's bets, wins and profit per day, settled as results arrive."""
     entries = stream_table(spark, data_dir, "race_entries")
-    predictions = read_table(spark, data_dir, "win_predictions")
+    predictions = spark.read.schema(WIN_PREDICTIONS).parquet(f"{data_dir}/win_predictions.parquet")
     folder = folder or new_folder(spark, "ledger-stream")
     return BettingLedger(entries, predictions, folder).catch_up()

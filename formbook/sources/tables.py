@@ -1,4 +1,4 @@
-"""The input tables, read with declared schemas from ``<folder>/<name>.parquet``."""
+"""The schemas of the input tables, each a Parquet file or folder ``<folder>/<name>.parquet``."""
 
 from __future__ import annotations
 
@@ -9,42 +9,51 @@ from formbook.session import shuffle_partitions
 
 _BATCH_BYTES_PER_PARTITION = 64 * 2**20
 
-_ARCHIVES = "archive_id bigint, archive_name string, zip_bytes binary, received_at timestamp"
+ARCHIVES = "archive_id bigint, archive_name string, zip_bytes binary, received_at timestamp"
 
-SCHEMAS = {
-    "race_entries": """
-        entry_id bigint, race_date date, track_code string, race_number int, breed string,
-        race_type_text string, age_restrictions string, purse double, distance double,
-        dist_unit string, about_dist_flag string, course_id string, surface string,
-        class_rating double, track_condition string, weather string, post_time string,
-        horse_name string, program_num string, post_pos double, weight double, age double,
-        sex string, meds string, equip string, claim_price double, jockey_key string,
-        jockey_name string, trainer_key string, trainer_name string, post_official_fin double,
-        post_speed_rating double, post_finish_time double, post_final_call_pos double,
-        post_final_call_lengths double, post_dollar_odds double, post_win_payoff double,
-        loaded_at timestamp""",
-    "morning_lines": """
-        line_id bigint, race_date date, track_code string, race_number int, horse_name string,
-        program_num string, morning_line_odds_text string, posted_at timestamp""",
-    "result_archives": _ARCHIVES,
-    "card_archives": _ARCHIVES,
-    "chart_documents": "doc_id bigint, file_name string, xml_text string, received_at timestamp",
-    "win_predictions": "entry_id bigint, model_name string, pred_prob double, scored_at timestamp",
-    "ranker_logits": "entry_id bigint, run_no int, logit double",
-    "track_codes": """
-        sheet_row bigint, country string, track_code string, track_name string,
-        state_code string""",
-    "saved_rankers": """
-        ranker_id bigint,
-        inputs array<struct<
-            feature: string, category: string, fill_value: double, center: double, spread: double>>,
-        layers array<struct<weights: array<array<double>>, biases: array<double>>>""",
-}
+RACE_ENTRIES = """
+    entry_id bigint, race_date date, track_code string, race_number int, breed string,
+    race_type_text string, age_restrictions string, purse double, distance double,
+    dist_unit string, about_dist_flag string, course_id string, surface string,
+    class_rating double, track_condition string, weather string, post_time string,
+    horse_name string, program_num string, post_pos double, weight double, age double,
+    sex string, meds string, equip string, claim_price double, jockey_key string,
+    jockey_name string, trainer_key string, trainer_name string, post_official_fin double,
+    post_speed_rating double, post_finish_time double, post_final_call_pos double,
+    post_final_call_lengths double, post_dollar_odds double, post_win_payoff double,
+    loaded_at timestamp"""
+
+MORNING_LINES = """
+    line_id bigint, race_date date, track_code string, race_number int, horse_name string,
+    program_num string, morning_line_odds_text string, posted_at timestamp"""
+
+CHART_DOCUMENTS = "doc_id bigint, file_name string, xml_text string, received_at timestamp"
+
+WIN_PREDICTIONS = "entry_id bigint, model_name string, pred_prob double, scored_at timestamp"
 
+RANKER_LOGITS = "entry_id bigint, run_no int, logit double"
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table, which may be a single Parquet file or a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+TRACK_CODES = """
+    sheet_row bigint, country string, track_code string, track_name string,
+    state_code string"""
+
+SAVED_RANKERS = """
+    ranker_id bigint,
+    inputs array<struct<
+        feature: string, category: string, fill_value: double, center: double, spread: double>>,
+    layers array<struct<weights: array<array<double>>, biases: array<double>>>"""
+
+SCHEMAS = {
+    "race_entries": RACE_ENTRIES,
+    "morning_lines": MORNING_LINES,
+    "result_archives": ARCHIVES,
+    "card_archives": ARCHIVES,
+    "chart_documents": CHART_DOCUMENTS,
+    "win_predictions": WIN_PREDICTIONS,
+    "ranker_logits": RANKER_LOGITS,
+    "track_codes": TRACK_CODES,
+    "saved_rankers": SAVED_RANKERS,
+}
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

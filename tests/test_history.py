@@ -15,8 +15,8 @@ from formbook.operators.running import Scope
 from formbook.plans.history_refresh import HistoryTable
 from formbook.queries import history_sql, preprocessing, preprocessing_sql, profiling, profiling_sql
 from formbook.queries.entries import morning_line_odds
-from formbook.queries.inputs import race_entries
 from formbook.sources import batch_tables
+from formbook.sources.tables import RACE_ENTRIES
 from tests.support.made_up import entry
 from tests.support.tables import assert_same_rows, input_table, rows_of, sql_rows
 
@@ -67,7 +67,8 @@ def test_stablemates_see_each_other_only_row_by_row(spark, scope, starts, win_ra
 
 
 def test_outcomes_reach_later_races_only(spark, odd_dir):
-    entries, odds = race_entries(spark, odd_dir), morning_line_odds(spark, odd_dir)
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{odd_dir}/race_entries.parquet")
+    odds = morning_line_odds(spark, odd_dir)
     race = F.struct("race_date", "track_code", "race_number")
     changed = F.struct(F.lit(date(2023, 5, 30)), F.lit("BB"), F.lit(1))
     outcomes = {
@@ -100,7 +101,7 @@ def test_stopped_and_repeated_refreshes_equal_a_rebuild(spark, odd_dir, tmp_path
     def stop(*_):
         raise InterruptedError
 
-    entries = race_entries(spark, odd_dir)
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{odd_dir}/race_entries.parquet")
     table = HistoryTable(spark, str(tmp_path), Scope.EARLIER_ROWS)
     table.merge(entries.where("entry_id >= 30"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

@@ -4,7 +4,6 @@ from datetime import date
 from itertools import groupby
 from statistics import fmean
 
-import pytest
 from pyspark.sql import functions as F
 
 from formbook import cli
@@ -17,7 +16,8 @@ from formbook.models.stored_trees import load_trees
 from formbook.plans.race_day import predict_races, publish_model
 from formbook.plans.training import train_boosted_trees
 from formbook.queries.entries import morning_line_odds
-from formbook.queries.inputs import model_data, race_entries
+from formbook.queries.inputs import model_data
+from formbook.sources.tables import RACE_ENTRIES
 from tests.support.tables import assert_same_rows, read_rows, rows_of
 
 
@@ -46,7 +46,8 @@ def test_morning_features_know_earlier_days_only(spark, odd_dir, split_hot_keys)
     after, rows = date(2023, 6, 30), read_rows(odd_dir, "race_entries")
     rows.sort(key=lambda row: [row[name] for name in RACE_ORDER.order])
     expected = [history_on_the_morning(row, rows) for row in rows if row["race_date"] > after]
-    entries, odds = race_entries(spark, odd_dir), morning_line_odds(spark, odd_dir)
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{odd_dir}/race_entries.parquet")
+    odds = morning_line_odds(spark, odd_dir)
     assert_same_rows(morning_feature_table(entries, odds, after).select(*expected[0]), expected)
 
 
@@ -59,7 +60,8 @@ def test_a_stored_model_ranks_races_without_their_results(spark, small_dir, tmp_
     loaded = load_trees(spark, path).transform(in_split(data.inputs, TEST))
     assert_same_rows(*(one.select("entry_id", "pred_prob") for one in (loaded, fitted)), 0)
 
-    entries, odds = race_entries(spark, small_dir), morning_line_odds(spark, small_dir)
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{small_dir}/race_entries.parquet")
+    odds = morning_line_odds(spark, small_dir)
     *_, eve, _ = sorted({row["race_date"] for row in read_rows(small_dir, "race_entries")})
     output = str(tmp_path / "ranked")
     source = ["--model", path, "--data-dir", small_dir]
