@@ -34,12 +34,12 @@ def sums_of(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def runs_of(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and sizes of the stretches in which no column changes."""
-    changes = np.zeros(len(columns[0]), bool)
-    changes[:1] = True
+    changes = np.zeros(len(columns[0]) + 1, bool)
+    changes[0] = changes[-1] = True
     for column in columns:
-        changes[1:] |= column[1:] != column[:-1]
-    starts = np.flatnonzero(changes)
-    return starts, np.diff(starts, append=len(changes))
+        changes[1:-1] |= column[1:] != column[:-1]
+    (bounds,) = changes.nonzero()
+    return bounds[:-1], bounds[1:] - bounds[:-1]
 
 
 def find_repeated(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
