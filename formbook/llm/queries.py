@@ -15,7 +15,9 @@ from formbook.llm.packing import pack_into_batches
 from formbook.llm.quality_classifier import fit_quality_classifier
 from formbook.llm.quality_rules import apply_quality_rules
 from formbook.llm.sharding import shuffle_into_shards
+from formbook.llm.source_divergence import audit_sources
 from formbook.llm.substring_dedup import remove_repeated_passages
+from formbook.llm.suffix_dedup import remove_repeated_bytes
 from formbook.llm.token_files import read_token_files, write_token_files
 from formbook.llm.tokenizing import Encoding
 from formbook.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_table
@@ -137,5 +139,21 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses to earlier text, and a digest of those it keeps."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    spans = F.size("removed").cast("long").alias("n_spans")
+    digest = F.sha2("kept", 256).alias("kept_sha256")
+    return remove_repeated_bytes(docs).select("doc_id", "n_bytes", "n_removed", spans, digest)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source lies from the others of its language, and the ten terms that mark it."""
+    audit = audit_sources(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    pairs = audit.pairs.withColumn("part", F.lit("pair"))
+    terms = audit.terms.withColumn("part", F.lit("term"))
+    return pairs.unionByName(terms).select("lang", "source", "part", "item", "value", "rank")
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

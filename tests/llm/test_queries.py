@@ -25,6 +25,7 @@ QUERIES = [
     queries.language_id,
     queries.packing,
     queries.sharding,
+    queries.suffix_array_dedup,
 ]
 
 
