@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -79,11 +80,43 @@ class DesignMatrix(Transformer):
     def vector(self) -> Column:
         return F.concat(F.array().cast("array<double>"), *map(_values, _stretches(self.columns)))
 
+    @cached_property
+    def sparse(self) -> SparseDesignMatrix:
+        """The same design for learners, without the zeros."""
+        return SparseDesignMatrix(self.columns)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         vectors = dataset.withColumn("features", self.vector)
         return vectors.withMetadata("features", {"names": self.names})
 
 
+class SparseDesignMatrix(DesignMatrix):
+    """Adds ``features`` as sparse vectors, which have one value per feature.
+
+    Their numbers come first, as they do in any fitted design. ``order`` has each column's place
+    among those that were given.
+    """
+
+    def __init__(self, columns: Sequence[DesignColumn]):
+        self.order = sorted(range(len(columns)), key=lambda n: columns[n].category is not None)
+        super().__init__([columns[place] for place in self.order])
+
+    @cached_property
+    def vector(self) -> Column:
+        numbers, ones, first = F.array(), [], 0
+        for stretch in _stretches(self.columns):
+            if stretch[0].category is None:
+                numbers = _values(stretch)
+            else:
+                ones.append(_place_of_one(stretch, first))
+            first += len(stretch)
+        return F.struct(
+            numbers.cast("array<double>").alias("numbers"),
+            F.array(*ones).cast("array<int>").alias("ones"),
+            F.lit(len(self.columns)).alias("width"),
+        )
+
+
 def _stretches(columns: Sequence[DesignColumn]) -> Iterator[list[DesignColumn]]:
     """Consecutive numbers, or consecutive indicators of different categories of one feature."""
     for _, neighbours in groupby(columns, lambda one: one.category is None or one.feature):
@@ -107,6 +140,20 @@ def _values(stretch: Sequence[DesignColumn]) -> Column:
     return F.when(place > 0, one_hot).otherwise(F.array_repeat(F.lit(0.0), len(stretch)))
 
 
+def _place_of_one(stretch: Sequence[DesignColumn], first: int) -> Column:
+    """Which of the indicators from ``first`` on is set, or -1.
+
+    Spark searches a map from end to end, so the categories are hashed into many short ones.
+    """
+    buckets = [{} for _ in stretch]
+    for place, one in enumerate(stretch, first):
+        buckets[zlib.crc32(one.category.encode()) % len(buckets)][one.category] = place
+    category = _category(stretch[0].feature)
+    bucket = (F.crc32(category.cast("binary")) % len(buckets)).cast("int")
+    places = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, int>>")[bucket]
+    return F.coalesce(F.try_element_at(places, category), F.lit(-1))
+
+
 def fit_design_matrix(
     train: DataFrame,
     numeric: Sequence[str] = NUMERIC_FEATURES,

@@ -18,10 +18,12 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formbook.models.sparse import SparseRows
 from formbook.session import shuffle_partitions
 from formbook.sources.storage import shared_folder
 
-Block = dict[str, np.ndarray]
+# A vector for each column, except that sparse vectors become the ``parts`` of their ``SparseRows``.
+Block = dict[str, Any]
 # Arrays and numbers, in lists that may be nested, which add up element by element.
 Sums = Sequence[Any]
 
@@ -46,7 +48,7 @@ class Shards:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table in _chunks(batches, keep_together):
                 columns = (column.combine_chunks() for column in table.columns)
-                block = dict(zip(table.column_names, map(to_numpy, columns), strict=True))
+                block = dict(zip(table.column_names, map(_to_numpy, columns), strict=True))
                 yield pa.record_batch({"block": [pickle.dumps(prepare(block))]})
 
         packed = rows.mapInArrow(pack, "block binary").rdd
@@ -99,23 +101,22 @@ def shard_count(spark: SparkSession, wanted: float) -> int:
     return min(max(2, math.ceil(wanted)), shuffle_partitions(spark))
 
 
-def to_numpy(column: pa.Array) -> np.ndarray:
-    """An Arrow column as a vector, or as a matrix if it holds arrays of one length."""
-    if pa.types.is_list(column.type):
-        width = len(column[0]) if len(column) else 0
-        return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), width)
-    return column.to_numpy(zero_copy_only=False)
-
-
-def predict_with(predict: Callable[[np.ndarray], np.ndarray], vector: Column | str) -> Column:
-    """The doubles that ``predict`` computes from batches of ``vector``, given as matrices."""
+def predict_with(predict: Callable[[SparseRows], np.ndarray], vector: Column) -> Column:
+    """The doubles that ``predict`` computes from batches of the sparse ``vector``."""
 
     def predict_batch(vectors: pa.Array) -> pa.Array:
-        return pa.array(predict(to_numpy(vectors)) if len(vectors) else [], pa.float64())
+        results = predict(SparseRows.from_arrow(vectors)) if len(vectors) else []
+        return pa.array(results, pa.float64())
 
     return F.arrow_udf(predict_batch, "double")(vector)
 
 
+def _to_numpy(column: pa.Array) -> np.ndarray | tuple:
+    if pa.types.is_struct(column.type):
+        return SparseRows.from_arrow(column).parts
+    return column.to_numpy(zero_copy_only=False)
+
+
 def _persisted(blocks: RDD) -> RDD:
     return blocks.persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -128,10 +129,11 @@ def _add(left: Any, right: Any) -> Any:
 
 def _chunks(batches: Iterator[pa.RecordBatch], keep_together: str | None) -> Iterator[pa.Table]:
     """Tables of about ``BLOCK_BYTES``, cut at the same rows however the batches are sized."""
-    pending, size = None, 0
+    pending = None
     for batch in map(pa.table, filter(len, batches)):
         pending = batch if pending is None else pa.concat_tables([pending, batch])
-        size = size or max(1, BLOCK_BYTES // (8 * sum(np.size(cell[0].as_py()) for cell in batch)))
+        values_per_row = sum(np.size(column[0].as_py()) for column in batch.flatten())
+        size = max(1, BLOCK_BYTES // (8 * values_per_row))
         while (end := _group_end(pending, size, keep_together)) < len(pending):
             yield pending[:end]
             pending = pending[end:]

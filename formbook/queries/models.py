@@ -72,8 +72,8 @@ def logistic_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     data = model_data(spark, data_dir)
     if not data.has_winners_and_losers(TRAIN):
         return small_table(spark, [], _PREDICTION_SCHEMA)
-    model = fit_logistic(data.vectors(TRAIN))
-    return model.transform(data.vectors(TEST)).select(*PREDICTION_COLUMNS)
+    model = fit_logistic(data.sparse_vectors(TRAIN))
+    return model.transform(data.sparse_vectors(TEST)).select(*PREDICTION_COLUMNS)
 
 
 def forest_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def boosted_win_model(
         return small_table(spark, [], f"{_PREDICTION_SCHEMA}, best_round int")
     model = training.train_boosted_trees(data, folder or new_folder(spark, "boosted"))
     best_round = F.lit(model.best_round).alias("best_round")
-    return model.transform(data.vectors(TEST)).select(*PREDICTION_COLUMNS, best_round)
+    return model.transform(data.sparse_vectors(TEST)).select(*PREDICTION_COLUMNS, best_round)
 
 
 def boosted_feature_importance(
@@ -180,7 +180,7 @@ def conditional_logit_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     data = model_data(spark, data_dir)
     if not data.has_winners(TRAIN):
         return small_table(spark, [], _COEFFICIENT_SCHEMA)
-    fit = fit_conditional_logit(data.vectors(TRAIN))
+    fit = fit_conditional_logit(data.sparse_vectors(TRAIN))
     rows = (
         (index, name, float(fit.weights[index]), fit.objective, fit.races)
         for index, name in enumerate(data.design.names)
