@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields, replace
+from dataclasses import fields
 from datetime import date
 from functools import partial
 
@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formbook.features.splits import SplitDates
 from formbook.models.ranker_training import RankerSettings
-from formbook.models.tuning import GRID, TuningSettings
 from formbook.plans.comparison import ModelSettings
 from formbook.plans.etl import Deliveries, run_etl
 from formbook.plans.race_day import predict_races
@@ -73,19 +72,27 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--output", required=True, help="the folder for the tables")
     files.add_argument("--rebuild", action="store_true", help="write finished tables again")
 
+    network = argparse.ArgumentParser(add_help=False)
+    network.add_argument(
+        "--network-shards",
+        type=int,
+        default=RankerSettings.shards,
+        help="how many copies of the network are trained side by side and averaged",
+    )
+    network.add_argument(
+        "--network-averagings",
+        type=int,
+        default=RankerSettings.averagings,
+        help="how many times in an epoch the copies are averaged",
+    )
+
     etl = commands.add_parser("etl", parents=[files], help="load archives into tables")
     etl.set_defaults(run=_etl)
 
-    study = commands.add_parser("study", parents=[files], help="load, train and compare")
+    study = commands.add_parser("study", parents=[files, network], help="load, train and compare")
     for end in fields(SplitDates):
         flag = f"--{end.name.replace('_', '-')}"
         study.add_argument(flag, type=date.fromisoformat, default=end.default, metavar="DATE")
-    study.add_argument(
-        "--network-shards",
-        type=int,
-        default=RankerSettings.shards,
-        help="how many copies of the network are trained side by side and averaged",
-    )
     study.set_defaults(run=_study)
 
     predict = commands.add_parser("predict", help="rank upcoming races with stored boosted trees")
@@ -95,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     predict.add_argument("--output", help="a new folder to store the result in, as Parquet")
     predict.set_defaults(run=_predict)
 
-    query = commands.add_parser("query", help="run a named query")
+    query = commands.add_parser("query", parents=[network], help="run a named query")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--data-dir", required=True, help="the folder of the input tables")
     query.add_argument("--output", help="a new folder to store the result in, as Parquet")
@@ -120,8 +127,8 @@ def _etl(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     dates = SplitDates(options.train_end, options.validation_end, options.test_end)
-    grid = tuple(replace(trial, shards=options.network_shards) for trial in GRID)
-    deliveries, settings = _deliveries(spark, options), ModelSettings(network=TuningSettings(grid))
+    deliveries = _deliveries(spark, options)
+    settings = ModelSettings().divided(options.network_shards, options.network_averagings)
     return run_study(deliveries, options.output, dates, settings, not options.rebuild, profile=True)
 
 
@@ -133,8 +140,14 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     query = named_queries()[options.name]
+    parameters = inspect.signature(query).parameters
+    division = options.network_shards, options.network_averagings
+    if "settings" in parameters:
+        query = partial(query, settings=parameters["settings"].default.divided(*division))
+    elif division != (RankerSettings.shards, RankerSettings.averagings):
+        raise SystemExit(f"{options.name} trains no network, so it takes no --network options")
     if options.folder is not None:
-        if "folder" not in inspect.signature(query).parameters:
+        if "folder" not in parameters:
             raise SystemExit(f"{options.name} keeps no progress, so it takes no --folder")
         query = partial(query, folder=options.folder)
     return _stored(query(spark, options.data_dir), options.output)

@@ -10,6 +10,8 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -26,6 +28,8 @@ from formbook.sources.storage import shared_folder
 Block = dict[str, Any]
 # Arrays and numbers, in lists that may be nested, which add up element by element.
 Sums = Sequence[Any]
+# The numbers of a job and of a part of the shards, with the job's sum over that part.
+_Result = tuple[tuple[int, int], Sums]
 
 BLOCK_BYTES = 12 * 2**20
 _TASKS_PER_MERGE = 64
@@ -67,17 +71,39 @@ class Shards:
         self._outdated.append(self._blocks)
         self._release()
 
+    @property
+    def count(self) -> int:
+        """The number of shards, and so of tasks in a pass."""
+        return self._blocks.getNumPartitions()
+
     def sum_blocks(self, summarize: Callable[[Block], Sums]) -> Sums:
         """The element-wise sum of ``summarize`` over all blocks."""
-        return self.sum_tasks(lambda _, blocks: map(summarize, blocks))
-
-    def sum_tasks(self, summarize: Callable[[int, Iterator[Block]], Iterable[Sums]]) -> Sums:
-        """The sum of all that ``summarize`` yields, given each shard's number and its blocks."""
-        depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), _TASKS_PER_MERGE)))
-        total = self._blocks.mapPartitionsWithIndex(summarize).treeReduce(_add, depth)
+        depth = max(1, math.ceil(math.log(self.count, _TASKS_PER_MERGE)))
+        total = self._blocks.map(summarize).treeReduce(_add, depth)
         self._release()
         return total
 
+    def sum_each(self, jobs: Sequence[Callable[[int, Iterator[Block]], Sums]]) -> list[Sums]:
+        """For each job, the sum of what it makes of every shard's number and blocks.
+
+        Each job has a task of its own on each shard, all in one pass. Results are added job by job
+        and in the order of the shards, so rounding is the same wherever and whenever tasks run.
+        Those of many shards are first added on the executors.
+        """
+        shards = parts = self.count
+
+        def run(task: int, blocks: Iterator[Block]) -> Iterator[_Result]:
+            job, shard = divmod(task, shards)
+            yield (job, shard), jobs[job](shard, blocks)
+
+        results = self._blocks.context.union([self._blocks] * len(jobs)).mapPartitionsWithIndex(run)
+        while parts > _TASKS_PER_MERGE:
+            parts = math.ceil(parts / _TASKS_PER_MERGE)
+            results = results.groupBy(_merged_part, len(jobs) * parts).mapValues(_add_in_order)
+        found = sorted(results.collect(), key=itemgetter(0))
+        self._release()
+        return [_add_in_order(found[job * parts : (job + 1) * parts]) for job in range(len(jobs))]
+
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace every block by ``change`` of it, as part of the next pass.
 
@@ -127,6 +153,15 @@ def _add(left: Any, right: Any) -> Any:
     return left + right
 
 
+def _merged_part(result: _Result) -> tuple[int, int]:
+    (job, part), _ = result
+    return job, part // _TASKS_PER_MERGE
+
+
+def _add_in_order(results: Iterable[_Result]) -> Sums:
+    return reduce(_add, (sums for _, sums in sorted(results, key=itemgetter(0))))
+
+
 def _chunks(batches: Iterator[pa.RecordBatch], keep_together: str | None) -> Iterator[pa.Table]:
     """Tables of about ``BLOCK_BYTES``, cut at the same rows however the batches are sized."""
     pending = None

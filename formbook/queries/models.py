@@ -2,6 +2,7 @@
 
 A query returns no rows if the periods that it learns from lack the outcomes to learn from. Given
 the ``folder`` of an earlier call on the same data, it keeps the rounds, epochs and tables in it.
+Those that train the network take ``settings``, which say among other things how it is divided.
 """
 
 from __future__ import annotations
@@ -17,13 +18,13 @@ from formbook.models.boosting import CURVE_SCHEMA, IMPORTANCE_SCHEMA
 from formbook.models.favorite import favorite_probabilities
 from formbook.models.forest import fit_forest
 from formbook.models.linear import fit_conditional_logit, fit_logistic
-from formbook.models.ranker_training import HISTORY_SCHEMA
+from formbook.models.ranker_training import HISTORY_SCHEMA, RankerSettings
 from formbook.models.rankers import hot_races, score_with_saved
 from formbook.models.reliance import feature_reliance
 from formbook.models.tuning import GRID_SCHEMA, SEED_SCHEMA, TuningSettings
 from formbook.operators.fingerprint import fingerprint
 from formbook.plans import training
-from formbook.plans.comparison import compare_models
+from formbook.plans.comparison import ModelSettings, compare_models
 from formbook.plans.race_day import publish_and_predict
 from formbook.plans.rolling_retrain import rolling_backtest
 from formbook.plans.stages import Stages
@@ -133,46 +134,60 @@ def upcoming_race_predictions(
 
 
 def softmax_ranker_fit(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    settings: RankerSettings = RankerSettings(),
 ) -> DataFrame:
     """Test-period probabilities of the race network; they add up to 1 per race."""
     data = model_data(spark, data_dir)
     if not data.has_winners(TRAIN, VALIDATION):
         return small_table(spark, [], _PREDICTION_SCHEMA)
-    run = training.train_ranker(data, folder or new_folder(spark, "network"))
+    run = training.train_ranker(data, folder or new_folder(spark, "network"), settings)
     return run.ranker.transform(in_split(data.inputs, TEST)).select(*PREDICTION_COLUMNS)
 
 
 def ranker_training_history(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    settings: RankerSettings = RankerSettings(),
 ) -> DataFrame:
     """The loss curve and learning rates of the race network's training."""
     data = model_data(spark, data_dir)
     if not data.has_winners(TRAIN, VALIDATION):
         return small_table(spark, [], HISTORY_SCHEMA)
-    return training.train_ranker(data, folder or new_folder(spark, "network")).history(spark)
+    run = training.train_ranker(data, folder or new_folder(spark, "network"), settings)
+    return run.history(spark)
 
 
 def ranker_grid_search(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    settings: TuningSettings = TuningSettings(seeds=(0,)),
 ) -> DataFrame:
     """The validation loss of four settings of the network, and of a longer refit of the best."""
     data = model_data(spark, data_dir)
     if not data.has_winners(TRAIN, VALIDATION):
         return small_table(spark, [], GRID_SCHEMA)
-    folder, one_refit = folder or new_folder(spark, "network"), TuningSettings(seeds=(0,))
-    return training.train_tuned_ranker(data, folder, one_refit).grid_table(spark)
+    folder = folder or new_folder(spark, "network")
+    return training.train_tuned_ranker(data, folder, settings).grid_table(spark)
 
 
 def ranker_seed_robustness(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    settings: TuningSettings = TuningSettings(),
 ) -> DataFrame:
     """Test measures of the tuned network under five seeds, with their mean and deviation."""
     data = model_data(spark, data_dir)
     if not data.has_winners_and_losers(*SPLITS):
         return small_table(spark, [], SEED_SCHEMA)
     folder = folder or new_folder(spark, "network")
-    return training.check_seeds(data, training.train_tuned_ranker(data, folder), folder).seeds
+    tuning = training.train_tuned_ranker(data, folder, settings)
+    return training.check_seeds(data, tuning, folder).seeds
 
 
 def conditional_logit_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,16 +209,24 @@ def rolling_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_comparison(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """The favourite and the four learned models, measured on the test period."""
     data = model_data(spark, data_dir)
-    stages = Stages(spark, folder or new_folder(spark, "comparison"), fingerprint([data.inputs]))
-    return compare_models(data, stages).leaderboard.drop("is_best")
+    run_id = fingerprint([data.inputs], settings)
+    stages = Stages(spark, folder or new_folder(spark, "comparison"), run_id)
+    return compare_models(data, stages, settings).leaderboard.drop("is_best")
 
 
 def archives_to_leaderboard(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """The whole study, from raw archives to the leaderboard and its reports."""
-    return run_study(deliveries(spark, data_dir), folder or new_folder(spark, "study"))
+    folder = folder or new_folder(spark, "study")
+    return run_study(deliveries(spark, data_dir), folder, settings=settings)

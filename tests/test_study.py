@@ -56,9 +56,8 @@ TRAINED_QUERIES = [
 def season(spark, medium_dir, tmp_path_factory):
     data, folder = inputs.model_data(spark, medium_dir), tmp_path_factory.mktemp("comparison")
     standings = models.model_comparison(spark, medium_dir, str(folder))
-    compared = comparison.compare_models(
-        data, Stages(spark, str(folder), fingerprint([data.inputs]))
-    )
+    run_id = fingerprint([data.inputs], comparison.ModelSettings())
+    compared = comparison.compare_models(data, Stages(spark, str(folder), run_id))
 
     def stored(name):
         return spark.read.parquet(str(folder / name))
