@@ -23,8 +23,8 @@ def owners_of(sizes: np.ndarray) -> np.ndarray:
 
 def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     """``range(start, start + size)`` for each pair, laid end to end."""
-    offsets = offsets_of(sizes)
-    return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
+    shifts = (starts + (sizes - sizes.cumsum())).repeat(sizes)
+    return shifts + np.arange(len(shifts))
 
 
 def sums_of(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:

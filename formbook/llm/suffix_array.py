@@ -5,7 +5,8 @@ suffixes into groups of equal Lyndon prefix, working from the largest group down
 each group in order, working from the smallest suffix up.
 
 Every suffix is taken up once in each phase. Groups that cannot affect each other are taken up in
-one step, so that NumPy sorts a megabyte of ordinary text in a few thousand steps.
+one step, so that NumPy sorts a megabyte of ordinary text in a few thousand steps, and in far fewer
+if it consists of parts that are sorted side by side.
 """
 
 from __future__ import annotations
@@ -16,21 +17,23 @@ from formbook.llm import arrays
 
 DELIMITER = 0
 
-# How many suffixes a step of each phase looks at. A larger group is still finished in one step.
-_GROUPING_STEP = 1024
-_EMITTING_STEP = 4096
+# A step looks at so many suffixes of a part, times the root of its size.
+_GROUPING_REACH = 0.7
+_EMITTING_REACH = 1.5
 
 
-def suffix_array(text: np.ndarray) -> np.ndarray:
+def suffix_array(text: np.ndarray, sizes: np.ndarray | None = None) -> np.ndarray:
     """The starts of all suffixes of ``text``, in ascending order of the suffixes.
 
     ``text`` is any number of strings of small positive integers, with a ``DELIMITER`` before,
     between and after them. Suffixes that agree up to a delimiter stay in the order of the text.
+    Given ``sizes``, it is several such texts, and their suffix arrays follow each other likewise.
     """
-    if text[0] != DELIMITER or text[-1] != DELIMITER:
-        raise ValueError("the text must begin and end with the delimiter")
-    groups = LyndonGroups(text)
-    return _emit(groups.group, groups.following, np.flatnonzero(text == DELIMITER))
+    bounds = arrays.offsets_of([len(text)] if sizes is None else sizes)
+    if (text[bounds[:-1]] != DELIMITER).any() or (text[bounds[1:] - 1] != DELIMITER).any():
+        raise ValueError("each text must begin and end with the delimiter")
+    groups = LyndonGroups(text, bounds)
+    return _emit(groups.group, groups.following, text == DELIMITER, bounds)
 
 
 class LyndonGroups:
@@ -45,48 +48,53 @@ class LyndonGroups:
     That one's shared prefix grows by the group's, which moves it to the top of its own group.
     """
 
-    def __init__(self, text: np.ndarray):
-        counts, positions = np.bincount(text), np.arange(len(text))
-        bounds, delimiters = arrays.offsets_of(counts), counts[DELIMITER]
-        self._members = np.argsort(text, kind="stable")
-        self._slot = np.empty_like(positions)
+    def __init__(self, text: np.ndarray, bounds: np.ndarray):
+        positions, part = np.arange(len(text)), arrays.owners_of(np.diff(bounds))
+        kinds = part * (int(text.max()) + 1) + text
+        kinds, self._members = np.divmod(np.sort(kinds << 32 | positions), 2**32)
+        starts, sizes = arrays.runs_of(kinds, positions * (text[self._members] == DELIMITER))
+        self._slot, self._group_end = np.empty_like(positions), (starts + sizes).repeat(sizes)
         self._slot[self._members] = positions
-        self.group, self._group_end = bounds[text], np.repeat(bounds[1:], counts)
-        self.group[self._members[:delimiters]] = positions[:delimiters]
-        self._group_end[:delimiters] = positions[:delimiters] + 1
+        self.group = starts.repeat(sizes)[self._slot]
         self.previous, self.following = positions - 1, positions + 1
 
-        unfinished = len(text)
-        while unfinished > delimiters:
-            suffixes = self._independent_groups(delimiters, unfinished)
-            self._promote(*self._finish(suffixes))
-            unfinished -= len(suffixes)
-
-    def _independent_groups(self, low: int, high: int) -> np.ndarray:
-        """The members of the top groups, down to the first that is a neighbour of a higher one."""
-        top = self.group[self._members[high - 1]]
-        below = self.group[self._members[max(low, high - _GROUPING_STEP) - 1]]
-        suffixes = self._members[min(top, self._group_end[below]) : high]
+        low, high = bounds[:-1] + np.bincount(part[text == DELIMITER]), bounds[1:]
+        while (unfinished := low < high).any():
+            low, high = low[unfinished], high[unfinished]
+            first = self._first_independent(low, high)
+            self._promote(*self._finish(np.sort(self._members[arrays.ranges(first, high - first)])))
+            high = first
+
+    def _first_independent(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """How far down from ``high`` no group of each part is the neighbour of a higher one."""
+        reach = 1 + (_GROUPING_REACH * np.sqrt(high - low)).astype(np.int64)
+        below = self.group[self._members[np.maximum(low, high - reach) - 1]]
+        first = np.minimum(self.group[self._members[high - 1]], self._group_end[below])
+        sizes = high - first
+        suffixes = self._members[arrays.ranges(first, sizes)]
         own = self.group[suffixes]
         left, right = self.group[self.previous[suffixes]], self.group[self.following[suffixes]]
-        touched = max((left * (left < own)).max(), (right * (right < own)).max())
-        return np.sort(suffixes[own.searchsorted(touched, "right") :])
+        lower = np.maximum(left * (left < own), right * (right < own))
+        touched = np.maximum.reduceat(lower, sizes.cumsum() - sizes)
+        return np.maximum(first, self._group_end[touched])
 
     def _finish(self, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Unlink whole groups. Returns the previous smaller suffixes, and a rank for what each has
         gained: a group's prefix, as many times as it stands there in a row.
         """
-        left, right = self.previous[suffixes], self.following[suffixes]
-        first = np.flatnonzero(np.append(True, left[1:] != suffixes[:-1]))
-        last = np.append(first[1:], len(suffixes)) - 1
-        smaller, after = left[first], right[last]
+        left = self.previous[suffixes]
+        is_gap = np.ones(len(suffixes) + 1, bool)
+        is_gap[1:-1] = left[1:] != suffixes[:-1]
+        (gaps,) = is_gap.nonzero()
+        first, last = gaps[:-1], gaps[1:] - 1
+        smaller, after = left[first], self.following[suffixes[last]]
         self.following[smaller], self.previous[after] = after, smaller
         return smaller, self.group[suffixes[first]] + last - first
 
     def _promote(self, suffixes: np.ndarray, gains: np.ndarray) -> None:
         """Move suffixes to the top of their groups, where those of equal gain form a new one."""
         keys = self.group[suffixes] << 32 | gains
-        order = np.argsort(keys)
+        order = keys.argsort()
         suffixes, keys = suffixes[order], keys[order]
         old = keys >> 32
         starts, leaving = arrays.runs_of(old)
@@ -102,24 +110,32 @@ class LyndonGroups:
         self._members[slots], self._slot[suffixes] = suffixes, slots
 
         starts, sizes = arrays.runs_of(keys)
-        self.group[suffixes] = np.repeat(slots[starts], sizes)
+        self.group[suffixes] = slots[starts].repeat(sizes)
         self._group_end[slots[starts]] = slots[starts] + sizes
 
 
-def _emit(group: np.ndarray, prefix_ends: np.ndarray, delimiters: np.ndarray) -> np.ndarray:
+def _emit(
+    group: np.ndarray, prefix_ends: np.ndarray, is_delimiter: np.ndarray, bounds: np.ndarray
+) -> np.ndarray:
     """Order each group by what follows its prefix, which is smaller and so is placed earlier."""
-    others = np.flatnonzero(group >= len(delimiters))
+    others = np.flatnonzero(~is_delimiter)
     by_end = np.sort(prefix_ends[others] << 32 | others) & 0xFFFFFFFF
     offsets = arrays.offsets_of(np.bincount(prefix_ends[others], minlength=len(group)))
     ordered, free_slot = np.full(len(group), -1), np.arange(len(group))
-    ordered[: len(delimiters)] = delimiters
-
-    done = 0
-    while done < len(ordered):
-        placed = ordered[done : done + _EMITTING_STEP]
-        placed = placed[: placed.argmin()] if placed.min() < 0 else placed
-        done += len(placed)
-        ending = by_end[arrays.ranges(offsets[placed], offsets[placed + 1] - offsets[placed])]
+    ordered[group[is_delimiter]] = np.flatnonzero(is_delimiter)
+
+    done, end = bounds[:-1], bounds[1:]
+    reach = 1 + (_EMITTING_REACH * np.sqrt(end - done)).astype(np.int64)
+    while (unfinished := done < end).any():
+        done, end, reach = done[unfinished], end[unfinished], reach[unfinished]
+        stop = np.minimum(done + reach, end)
+        slots = arrays.ranges(done, stop - done)
+        empty = np.concatenate([slots[ordered[slots] < 0], end[-1:]])
+        stop = np.minimum(stop, empty[empty.searchsorted(done)])
+        placed, done = ordered[arrays.ranges(done, stop - done)], stop
+
+        first = offsets[placed]
+        ending = by_end[arrays.ranges(first, offsets[placed + 1] - first)]
         keys = np.sort(group[ending] << 32 | np.arange(len(ending)))
         starts, sizes = arrays.runs_of(keys >> 32)
         filled = keys[starts] >> 32

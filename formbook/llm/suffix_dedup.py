@@ -6,7 +6,7 @@ out. One array of a whole corpus fits no task, so the windows are divided among
 1. Equal windows have the same anchor. One whose anchor occurs nowhere else cannot be a repeat.
 2. Each other anchor gets a *home*, named after one of the stretches of text that hold it. The
    anchors of a passage thus share a home, and each copy of the passage travels there in one piece.
-3. Small homes share a shard, and each shard's suffix array decides about its windows.
+3. Each home's suffix array decides about its windows. Small homes share a shard.
 4. A home that is too large, such as that of a licence text, is dealt to several shards. The windows
    that are the earliest in theirs meet again in another round, each as its own anchor.
 
@@ -159,7 +159,7 @@ def _judge(pieces: DataFrame, window: int, shard_bytes: int, scratch: Scratch) -
         shard = shard.sort_by("part")
         starts, counts = arrays.runs_of(shard["part"].to_numpy())
         loads = arrays.sums_of(byte_lengths(shard["text"].combine_chunks()), counts)
-        groups = arrays.slices_up_to(loads, 2 * shard_bytes)
+        groups = arrays.slices_up_to(loads, shard_bytes)
         tables = (shard.slice(starts[some.start], counts[some].sum()) for some in groups)
         return pa.concat_tables(_verdicts(table, window) for table in tables)
 
@@ -174,7 +174,11 @@ def _verdicts(pieces: pa.Table, window: int) -> pa.Table:
     doc_id, origin = pieces["doc_id"], pieces["start"].to_numpy()
     order = np.column_stack([doc_id.fill_null(_LAST_ID), doc_id.is_null(), pieces["text_hash"]])
     _, document = np.unique(order, axis=0, return_inverse=True)
-    is_repeat, is_first = _compare_windows(texts, window, (document << 32 | origin)[piece] + offset)
+    place = (document << 32 | origin)[piece] + offset
+    kind = _kinds_of_windows(texts, pieces["part"].to_numpy(), window)
+    earliest = np.full(len(kind), _LAST_ID)
+    np.minimum.at(earliest, kind, place)
+    is_repeat = place > earliest[kind]
 
     def spans(chosen: np.ndarray, with_text: bool) -> pa.Table:
         starts, sizes = arrays.runs_of(piece, chosen)
@@ -186,32 +190,33 @@ def _verdicts(pieces: pa.Table, window: int) -> pa.Table:
         keys, start = {name: pieces[name].take(row) for name in TEXT_KEY}, origin[row] + first
         return pa.table({**keys, "start": start, "end": start + sizes, "text": text})
 
-    undecided = is_first & pieces["is_split"].to_numpy()[piece]
+    # Repeated rows have the same window at the same place, and one of them is enough.
+    firsts = np.flatnonzero(~is_repeat & pieces["is_split"].to_numpy()[piece])
+    undecided = np.zeros_like(is_repeat)
+    undecided[firsts[np.unique(kind[firsts], return_index=True)[1]]] = True
     return pa.concat_tables([spans(is_repeat, False), spans(undecided, True)])
 
 
-def _compare_windows(
-    texts: pa.Array, window: int, places: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """For the windows of ``texts``, in turn: whether an equal one has an earlier of the ``places``,
-    and whether it is the one that stands for all its equals.
+def _kinds_of_windows(texts: pa.Array, parts: np.ndarray, window: int) -> np.ndarray:
+    """For each window of ``texts`` in turn, a number that its equals in the part share.
+
+    Each part gets a suffix array, for which a text that it has several times is laid out once.
     """
-    data, offsets = joined_bytes(texts, b" ")
-    data, starts = np.frombuffer(b" " + data, np.uint8), offsets[:-1] + 1
+    part = arrays.owners_of(arrays.runs_of(parts)[1])
+    keys = part << 32 | texts.dictionary_encode().indices.to_numpy()
+    _, distinct, laid_as = np.unique(keys, return_index=True, return_inverse=True)
+    data, offsets = joined_bytes(texts.take(distinct), b"  ")
+    data, sizes = np.frombuffer(b" " + data[:-1], np.uint8), np.diff(offsets)
     symbols = data + np.uint16(1)
-    symbols[offsets] = DELIMITER
-    number = np.full(len(symbols), -1)
-    number[arrays.ranges(starts, np.maximum(np.diff(offsets) - window, 0))] = np.arange(len(places))
-
-    suffixes = suffix_array(symbols)
-    suffixes = suffixes[number[suffixes] >= 0]
-    opens, number = _differs_from_previous(data, suffixes, window), number[suffixes]
-    kind, places = np.cumsum(opens) - 1, places[number]
-    later = places > np.minimum.reduceat(places, np.flatnonzero(opens))[kind]
-    is_repeat, is_first = np.zeros((2, len(places)), bool)
-    is_repeat[number] = later
-    is_first[number[~later][arrays.runs_of(kind[~later])[0]]] = True
-    return is_repeat, is_first
+    symbols[offsets[:-1]] = symbols[offsets[1:] - 1] = DELIMITER
+    starts, counts = offsets[:-1] + 1, np.maximum(sizes - 1 - window, 0)
+
+    kind = np.full(len(data), -1)
+    kind[arrays.ranges(starts, counts)] = 0
+    suffixes = suffix_array(symbols, arrays.sums_of(sizes, np.bincount(part[distinct])))
+    windows = suffixes[kind[suffixes] == 0]
+    kind[windows] = np.cumsum(_differs_from_previous(data, windows, window)) - 1
+    return kind[arrays.ranges(starts[laid_as], counts[laid_as])]
 
 
 def _differs_from_previous(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:

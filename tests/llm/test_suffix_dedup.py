@@ -50,30 +50,32 @@ def fibonacci_word(length):
     return word
 
 
-def assert_sorted(symbols):
-    text = [0, *symbols, 0]
-    expected = sorted(range(len(text)), key=lambda start: text[start : text.index(0, start) + 1])
-    assert suffix_array.suffix_array(np.array(text, np.uint16)).tolist() == expected
+def assert_sorted(*parts):
+    texts, expected = [[0, *symbols, 0] for symbols in parts], []
+    for text in texts:
+        order = sorted(range(len(text)), key=lambda start: text[start : text.index(0, start) + 1])
+        expected += np.add(order, len(expected)).tolist()
+    found = suffix_array.suffix_array(np.concatenate(texts), list(map(len, texts)))
+    assert found.tolist() == expected
 
 
-@given(st.lists(st.sampled_from([0, 1, 1, 1, 2, 2, 300]), max_size=80))
-@settings(deadline=None, max_examples=300)
-def test_suffixes_are_sorted(symbols):
-    assert_sorted(symbols)
+@given(st.lists(st.lists(st.sampled_from([0, 1, 1, 1, 2, 2, 300]), max_size=80), min_size=1))
+@settings(deadline=None, max_examples=200)
+def test_suffixes_are_sorted_part_by_part(parts):
+    assert_sorted(*parts)
 
 
-@pytest.mark.parametrize("step", [1, 7, 1024])
-def test_periodic_texts_are_sorted_with_any_step(monkeypatch, step):
-    monkeypatch.setattr(suffix_array, "_GROUPING_STEP", step)
-    monkeypatch.setattr(suffix_array, "_EMITTING_STEP", step)
-    for symbols in ([1] * 300, [1] * 300 + [2], [2, 1, 1] * 99, [1, 2, 0] * 99, fibonacci_word(600)):
-        assert_sorted(symbols)
+@pytest.mark.parametrize("reach", [0, 1, 100])
+def test_periodic_texts_are_sorted_with_steps_of_any_size(monkeypatch, reach):
+    monkeypatch.setattr(suffix_array, "_GROUPING_REACH", reach)
+    monkeypatch.setattr(suffix_array, "_EMITTING_REACH", reach)
+    assert_sorted([1] * 300, [1] * 300 + [2], [2, 1, 1] * 99, [1, 2, 0] * 99, fibonacci_word(600))
 
 
 def test_groups_are_the_lyndon_prefixes_in_order():
     word = "gracefulgraceracerace"
     text = np.frombuffer(f"\0{word}\0".encode(), np.uint8)
-    groups = suffix_array.LyndonGroups(text)
+    groups = suffix_array.LyndonGroups(text, np.array([0, len(text)]))
     ends = [
         next(j for j in range(i + 1, len(word) + 1) if word[j:] < word[i:])
         for i in range(len(word))
