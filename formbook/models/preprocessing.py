@@ -103,15 +103,15 @@ class SparseDesignMatrix(DesignMatrix):
 
     @cached_property
     def vector(self) -> Column:
-        numbers, ones, first = F.array(), [], 0
+        numbers, ones, first = [F.array().cast("array<double>")], [], 0
         for stretch in _stretches(self.columns):
             if stretch[0].category is None:
-                numbers = _values(stretch)
+                numbers.append(_values(stretch))
             else:
                 ones.append(_place_of_one(stretch, first))
             first += len(stretch)
         return F.struct(
-            numbers.cast("array<double>").alias("numbers"),
+            F.concat(*numbers).alias("numbers"),
             F.array(*ones).cast("array<int>").alias("ones"),
             F.lit(len(self.columns)).alias("width"),
         )
