@@ -9,6 +9,8 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -58,28 +60,52 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     return write_table(rows, new_folder(rows.sparkSession, label), partition_by)
 
 
+class _Switches:
+    """Settings that stay on in a session for as long as any thread needs them."""
+
+    def __init__(self, names: Sequence[str]):
+        self._names, self._lock = names, Lock()
+        self._users_and_switched = WeakKeyDictionary()
+
+    def acquire(self, spark: SparkSession) -> None:
+        with self._lock:
+            users, switched = self._users_and_switched.get(spark, (0, []))
+            off = [name for name in self._names if spark.conf.get(name) == "false"]
+            self._users_and_switched[spark] = users + 1, switched + off
+            for name in off:
+                spark.conf.set(name, "true")
+
+    def release(self, spark: SparkSession) -> None:
+        with self._lock:
+            users, switched = self._users_and_switched.pop(spark)
+            if users > 1:
+                self._users_and_switched[spark] = users - 1, switched
+                return
+            for name in switched:
+                spark.conf.set(name, "false")
+
+
 class Scratch:
     """The intermediate tables of one job, in a new part of the shared folder.
 
     Use it in a ``with`` block. Inside, Spark frees a step's shuffle files as soon as its table is
     written, so the job needs disk for one step at a time, and it splits the hot keys of any join
-    between stored tables. Leaving the block removes the tables.
+    between stored tables. Leaving the block removes the tables. Blocks may overlap in any way; the
+    last one to end puts the session's settings back.
     """
 
+    _switches = _Switches(_SCRATCH_SWITCHES)
+
     def __init__(self, spark: SparkSession, label: str):
         self._spark, self._label = spark, label
         self._folder = new_folder(spark, f"{label}-scratch")
 
     def __enter__(self) -> Scratch:
-        settings = self._spark.conf
-        self._switched = [name for name in _SCRATCH_SWITCHES if settings.get(name) == "false"]
-        for name in self._switched:
-            settings.set(name, "true")
+        self._switches.acquire(self._spark)
         return self
 
     def __exit__(self, *_error) -> None:
-        for name in self._switched:
-            self._spark.conf.set(name, "false")
+        self._switches.release(self._spark)
         files, location = _locate(self._spark, self._folder)
         files.delete(location, True)
 
@@ -162,6 +188,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in files.listStatus(location)]
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below ``folder``."""
+    files, location = _locate(spark, folder)
+    return files.getContentSummary(location).getLength()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system that Spark takes it to be on, for use by other libraries."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
