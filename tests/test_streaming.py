@@ -1,6 +1,7 @@
 """Each job gets its input in three deliveries, out of order, and fails once after storing one."""
 
 import random
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from formbook.models.rankers import newest_ranker
@@ -16,7 +18,7 @@ from formbook.queries import streams, streams_sql
 from formbook.queries.history import pre_race_model_inputs
 from formbook.queries.ingestion import usa_track_dimension
 from formbook.session import run_together
-from formbook.sources.batch_tables import AppendTable
+from formbook.sources.batch_tables import PAGE_ROWS, AppendTable
 from formbook.sources.tables import RACE_ENTRIES, SCHEMAS, stream_files
 from formbook.streaming.form import HorseForm, PersonForm
 from formbook.streaming.ingest import ArchiveIngest, ChartIngest
@@ -184,3 +186,39 @@ def test_a_query_called_again_with_its_folder_repeats_no_batch(spark, small_dir,
     files = set(tmp_path.rglob("*.parquet"))
     assert_same_rows(query(spark, small_dir, str(tmp_path)), first)
     assert set(tmp_path.rglob("*.parquet")) == files
+
+
+def stored_rows_read(frame):
+    """Run ``frame``, which must not be adaptive, and count the rows that its file scans gave."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    leaves = (leaves.apply(number) for number in range(leaves.size()))
+    scans = (leaf for leaf in leaves if leaf.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_a_card_reads_no_more_of_a_tenfold_form_table_and_may_be_late(spark, tmp_path):
+    def runs(session, horses, step, day):
+        return session.range(0, horses, step).select(
+            F.col("id").alias("entry_id"),
+            F.concat(F.lit("horse "), "id").alias("horse_name"),
+            F.lit(date(2023, 1, day)).alias("race_date"),
+            F.lit("AAA").alias("track_code"),
+            F.lit(1).alias("race_number"),
+            F.lit(float(day)).alias("post_official_fin"),
+            F.lit(80.0).alias("post_speed_rating"),
+        )
+
+    def rows_read(horses):
+        session, folder = spark.newSession(), str(tmp_path / str(horses))
+        season, late_card = runs(session, horses, 1, day=9), runs(session, horses, horses // 80, 1)
+        for delivery in (season, late_card):
+            delivery.write.mode("append").parquet(f"{folder}/source")
+            job = HorseForm(stream_files(session, f"{folder}/source", season.schema), folder)
+            form = job.catch_up()
+        assert dict(form.groupBy("avg_finish_last5").count().collect()) == {9: horses - 80, 5: 80}
+        session.conf.set("spark.sql.adaptive.enabled", "false")
+        return stored_rows_read(job.table.lookup(late_card.select("horse_name"), before=1))
+
+    small, large = run_together(spark, partial(rows_read, 30_000), partial(rows_read, 300_000))
+    assert 80 <= small and large <= min(80 * PAGE_ROWS, 1.4 * small)
