@@ -21,6 +21,7 @@ from formbook.models.linear import fit_conditional_logit, fit_logistic
 from formbook.models.ranker_training import HISTORY_SCHEMA, RankerSettings
 from formbook.models.rankers import hot_races, score_with_saved
 from formbook.models.reliance import feature_reliance
+from formbook.models.strength import strength_ratings
 from formbook.models.tuning import GRID_SCHEMA, SEED_SCHEMA, TuningSettings
 from formbook.operators.fingerprint import fingerprint
 from formbook.plans import training
@@ -68,6 +69,12 @@ def ranker_feature_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_reliance(materialize(validation, "model-inputs"), saved)
 
 
+def horse_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every horse's rating from whom it beat and lost to, and the mean rating of its opponents."""
+    entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
+    return strength_ratings(entries)
+
+
 def logistic_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-period probabilities of the logistic regression."""
     data = model_data(spark, data_dir)
