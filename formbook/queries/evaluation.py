@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.columns import RACE
-from formbook.evaluation import betting, intervals, probability, ranking, reports
+from formbook.evaluation import betting, intervals, market, probability, ranking, reports
 from formbook.evaluation.predictions import BY_MODEL, scored_entries
 from formbook.features.entries import with_labels, with_race_attributes
 from formbook.features.history import with_last_speed
 from formbook.features.odds import DECIMAL_ODDS, with_odds
 from formbook.functions.dates import month_start
 from formbook.models.favorite import favorite_probabilities
+from formbook.models.recalibration import fit_curves, recalibrate
 from formbook.operators.groups import with_softmax
 from formbook.plans.scorecard import evaluate_logged
 from formbook.queries.entries import morning_line_odds
-from formbook.sources.storage import new_folder
+from formbook.sources.storage import new_folder, write_table
 from formbook.sources.tables import RACE_ENTRIES, RANKER_LOGITS, WIN_PREDICTIONS
 
+# Logged predictions up to this day are learned from, and later ones are held out.
+SETTLED_THROUGH = date(2023, 11, 30)
+
 _RUNNER = ("model_name", "entry_id", "race_key", "horse_name", "pred_prob")
 
 
@@ -149,6 +155,27 @@ def lift_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return intervals.lift_intervals(picks, _favorites(spark, data_dir))
 
 
+def market_efficiency_test(
+    spark: SparkSession, data_dir: str, fit_through: date = SETTLED_THROUGH
+) -> DataFrame:
+    """The weight that each model earns beside the final odds, and what it is worth later."""
+    return market.market_efficiency(_scored(spark, data_dir), fit_through)
+
+
+def prediction_recalibration(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    fit_through: date = SETTLED_THROUGH,
+) -> DataFrame:
+    """Store each model's calibration ``curves``, and its later ``predictions`` corrected by them."""
+    scored, is_settled = _scored(spark, data_dir), F.col("race_date") <= fit_through
+    folder = folder or new_folder(spark, "recalibration")
+    curves = write_table(fit_curves(scored.where(is_settled)), f"{folder}/curves")
+    later = scored.where(~is_settled).select(*BY_MODEL, "entry_id", "race_key", "won", "pred_prob")
+    return write_table(recalibrate(later, curves), f"{folder}/predictions")
+
+
 def favorite_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the morning-line favourite wins, and what backing it returns, by surface."""
     return betting.backtest(_favorites(spark, data_dir).where(F.isnotnull("surface")), "surface")

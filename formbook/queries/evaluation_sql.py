@@ -242,3 +242,29 @@ FROM (
 )
 GROUP BY month_start
 """
+
+# The isotonic value at a point is the greatest, over all starts up to it, of the least win rate of a
+# stretch from that start through the point.
+RECALIBRATED_PREDICTIONS = f"""
+WITH scored AS MATERIALIZED ({RANKED_PREDICTIONS}),
+points AS (
+    SELECT model_name, pred_prob AS p, count(*) AS n, sum(won) AS w,
+        sum(count(*)) OVER upwards AS n_through, sum(sum(won)) OVER upwards AS w_through
+    FROM scored WHERE race_date <= DATE '2023-11-30' GROUP BY model_name, pred_prob
+    WINDOW upwards AS (PARTITION BY model_name ORDER BY pred_prob)),
+stretches AS (
+    SELECT model_name, stop.p,
+        min((stop.w_through - start.w_through + start.w)
+            / (stop.n_through - start.n_through + start.n))
+            OVER (PARTITION BY model_name, start.p ORDER BY stop.p DESC) AS least_rate
+    FROM points start JOIN points stop USING (model_name) WHERE start.p <= stop.p),
+curve AS (SELECT model_name AS name, p, max(least_rate) AS rate FROM stretches GROUP BY ALL)
+SELECT model_name, entry_id, race_key, won, pred_prob,
+    CASE WHEN below.p < above.p
+        THEN below.rate + (pred_prob - below.p) / (above.p - below.p) * (above.rate - below.rate)
+        ELSE coalesce(below.rate, above.rate) END AS calibrated_prob
+FROM scored
+ASOF LEFT JOIN curve below ON below.name = model_name AND below.p <= pred_prob
+ASOF LEFT JOIN curve above ON above.name = model_name AND above.p >= pred_prob
+WHERE race_date > DATE '2023-11-30'
+"""

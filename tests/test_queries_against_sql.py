@@ -74,6 +74,7 @@ BATCH_SQL = {
     evaluation.cumulative_return: evaluation_sql.CUMULATIVE_RETURN,
     evaluation.undervalued_runners: evaluation_sql.UNDERVALUED_RUNNERS,
     evaluation.value_bet_backtest: evaluation_sql.VALUE_BET_BACKTEST,
+    evaluation.prediction_recalibration: evaluation_sql.RECALIBRATED_PREDICTIONS,
     evaluation.favorite_backtest: evaluation_sql.FAVORITE_BACKTEST,
     evaluation.last_speed_rule_backtest: evaluation_sql.LAST_SPEED_RULE_BACKTEST,
 }
