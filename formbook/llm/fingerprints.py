@@ -1,124 +1,132 @@
 """Bringing equal n-gram fingerprints of a whole corpus together, and adding up what that shows.
 
-A corpus has about as many n-grams as words, and a Spark row for each costs several times the text.
-So they travel in packed form, one row per batch of texts and range of fingerprints, and so do the
-findings on their way back.
+Each fingerprint is judged in one task, so a line of boilerplate would send that task something for
+every document. A thin sample therefore finds the *hot* fingerprints first, each with a *witness*:
+the first sampled text that has it. Their other occurrences are judged against the witness where
+they are read. The sample only decides where the work is done.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from typing import NamedTuple
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from formbook.llm.arrays import runs_of, scramble, sums_of
+from formbook.llm.arrays import scramble
+from formbook.llm.parcels import PARCELS, Delivery, Entries, Exchange, added_up, tally_of
 from formbook.llm.words import small_batches
 from formbook.session import shuffle_partitions
 
-_FINGERPRINTS_PER_TASK = 1_500_000
+_FINGERPRINTS_PER_BUCKET = 1_500_000
 
-_PARCEL = {"bucket": pa.int32(), "runs": pa.binary(), "fingerprints": pa.binary()}
-_PARCELS = "bucket int, runs binary, fingerprints binary"
+# A fingerprint is hot from this share of a bucket on, and then has about so many sampled holders.
+_HOT_SHARE = 1 / 32
+_SAMPLED_HOLDERS = 32
+_MAX_HOT = 2**18
 
 
-class Entries(NamedTuple):
-    """Fingerprints, and a matrix with a column of integers that says something about each."""
+class Comparison(Protocol):
+    """What equal fingerprints mean. ``owner`` and ``finding`` name the facts of each kind."""
 
-    fingerprints: np.ndarray
-    facts: np.ndarray
+    owner: Sequence[str]
+    finding: Sequence[str]
 
+    def entries(self, batch: pa.RecordBatch) -> Entries:
+        """The fingerprints of a batch of texts with their owners."""
 
-def count_findings(
-    texts: DataFrame,
-    expected_fingerprints: int,
-    within_batch: Callable[[pa.RecordBatch], tuple[Entries, Entries]],
-    across_batches: Callable[[Entries], np.ndarray],
-    owner: Sequence[str],
-    finding: Sequence[str],
-) -> DataFrame:
-    """Each distinct finding, in the columns ``finding``, with the ``count`` of times it was made.
+    def against_witnesses(
+        self, owners: np.ndarray, witnesses: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Which entries of hot fingerprints their witnesses settle, and the findings of those."""
 
-    ``within_batch`` returns the fingerprints that are still open with their ``owner``, and those
-    that the batch has settled with their findings. It should leave each open only once, so that
-    even a phrase in every document sends one entry per batch. ``across_batches`` gets all open
-    entries of a range of fingerprints and returns a matrix of findings.
+    def within_batch(self, entries: Entries) -> tuple[Entries, Entries]:
+        """The entries that stay open, and the findings for those that the batch settles itself."""
 
-    Settled findings pass through the task of their fingerprint too. Each task's input is thus whole
-    in itself, even if a lost task has run again and batched its texts differently.
-    """
-    least = shuffle_partitions(texts.sparkSession)
-    buckets = max(least, math.ceil(expected_fingerprints / _FINGERPRINTS_PER_TASK))
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            still_open, settled = within_batch(batch)
-            yield _pack(still_open, buckets, with_fingerprints=True)
-            yield _pack(settled, buckets)
-
-    def compare(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fingerprints, owners, settled = bytearray(), bytearray(), bytearray()
-        for parcel in _rows(parcels):
-            if parcel["fingerprints"] is None:
-                settled += _from_planes(parcel["runs"], len(finding))
-            else:
-                fingerprints += parcel["fingerprints"]
-                owners += _from_planes(parcel["runs"], len(owner))
-        entries = Entries(np.frombuffer(fingerprints, np.int64), _unpack(owners, len(owner)))
-        for found in (across_batches(entries), _unpack(settled, len(finding))):
-            hashes = reduce(lambda so_far, row: scramble(so_far) + row, found.view(np.uint64))
-            yield _pack(Entries(hashes, found), buckets)
-
-    def add_up(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = b"".join(_from_planes(parcel["runs"], len(finding)) for parcel in _rows(parcels))
-        runs = _runs(packed, len(finding))
-        counts, *found = runs.take(np.lexsort(runs[1:]), axis=1)
-        starts, sizes = runs_of(*found)
-        columns = [*(values[starts] for values in found), sums_of(counts, sizes)]
-        yield pa.record_batch(columns, [*finding, "count"])
-
-    return (
-        texts.mapInArrow(send, _PARCELS)
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(compare, _PARCELS)
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(add_up, ", ".join(f"{name} long" for name in [*finding, "count"]))
-    )
+    def across_batches(self, entries: Entries) -> np.ndarray:
+        """The findings, given all open entries of some fingerprints."""
 
 
-def _pack(entries: Entries, buckets: int, with_fingerprints: bool = False) -> pa.RecordBatch:
-    """One parcel per bucket. Facts that repeat from entry to entry go once, after their number."""
-    bucket = (scramble(entries.fingerprints.view(np.uint64)) >> 32) * np.uint64(buckets) >> 32
-    bucket = bucket.astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    bucket, facts = bucket[order], entries.facts.take(order, axis=1)
-    run_starts, run_sizes = runs_of(bucket, *facts)
-    runs = np.ascontiguousarray(np.vstack([run_sizes, facts[:, run_starts]]).T).view(np.uint8)
-    starts, _ = runs_of(bucket)
-    # All first bytes, then all second bytes and so on: the shuffle's codec drops the unused ones.
-    planes = [part.T.tobytes() for part in np.split(runs, run_starts.searchsorted(starts))[1:]]
-    sent = [None] * len(starts)
-    if with_fingerprints:
-        sent = [part.tobytes() for part in np.split(entries.fingerprints[order], starts)[1:]]
-    return pa.record_batch([bucket[starts].tolist(), planes, sent], pa.schema(_PARCEL))
+def count_findings(texts: DataFrame, expected: int, comparison: Comparison) -> DataFrame:
+    """Each distinct finding with the ``count`` of times it was made.
 
+    ``expected`` is the rough number of fingerprints, from which that of the buckets follows.
 
-def _from_planes(planes: bytes, width: int) -> bytes:
-    return np.frombuffer(planes, np.uint8).reshape(8 * (1 + width), -1).T.tobytes()
+    What a batch settles itself depends on the batch, so it passes through the bucket of its
+    fingerprint. Each bucket is thus whole in itself, even if a lost task has run again and batched
+    its texts differently. What a witness settles is the same in any batch and can go any way.
+    """
+    least = shuffle_partitions(texts.sparkSession)
+    buckets = max(least, math.ceil(expected / _FINGERPRINTS_PER_BUCKET))
+    exchange = Exchange(buckets)
+    hot = _hot_fingerprints(texts, comparison, _HOT_SHARE * expected / buckets)
+    hot = texts.sparkSession.sparkContext.broadcast(tuple(hot))
 
+    def by_finding(tally: np.ndarray) -> pa.RecordBatch:
+        tally = added_up(tally)
+        hashes = reduce(lambda so_far, row: scramble(so_far) + row, tally[1:].view(np.uint64))
+        return exchange.pack_tally(hashes, tally)
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            entries, witnessed = _settle_hot(comparison, comparison.entries(batch), *hot.value)
+            entries, settled = comparison.within_batch(entries)
+            yield exchange.pack_entries(entries)
+            yield exchange.pack_tally(settled.fingerprints, tally_of(settled.facts))
+            yield by_finding(tally_of(witnessed))
+
+    def compare(delivery: Delivery) -> pa.RecordBatch:
+        tallies = [] if delivery.tally is None else [delivery.tally]
+        if delivery.entries is not None:
+            tallies.append(tally_of(comparison.across_batches(delivery.entries)))
+        return by_finding(np.hstack(tallies))
+
+    def add_up(delivery: Delivery) -> pa.RecordBatch:
+        return pa.record_batch(list(added_up(delivery.tally)), ["count", *comparison.finding])
+
+    findings = exchange.deliver(texts.mapInArrow(send, PARCELS), compare, PARCELS)
+    return exchange.deliver(findings, add_up, _integers("count", *comparison.finding))
+
+
+def _hot_fingerprints(texts: DataFrame, comparison: Comparison, holders: float) -> Entries:
+    """The ``_MAX_HOT`` most common fingerprints, of those that have some ``holders`` or more."""
+    columns = "fingerprint", *comparison.owner
+
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for fingerprints, owners in map(comparison.entries, small_batches(batches)):
+            yield pa.record_batch([fingerprints, *owners], columns)
+
+    hot = (
+        texts.sample(_SAMPLED_HOLDERS / max(holders, _SAMPLED_HOLDERS), seed=0)
+        .mapInArrow(list_entries, _integers(*columns))
+        .groupBy("fingerprint")
+        .agg(F.count("*").alias("holders"), F.min(F.struct(*comparison.owner)).alias("witness"))
+        .where(F.col("holders") >= _SAMPLED_HOLDERS // 2)
+        .orderBy(F.desc("holders"))
+        .limit(_MAX_HOT)
+        .select("fingerprint", "witness.*")
+        .toArrow()
+    )
+    return Entries(hot[0].to_numpy(), np.array([one.to_numpy() for one in hot.columns[1:]]))
 
 
-def _runs(packed: bytes, width: int) -> np.ndarray:
-    return np.frombuffer(packed, np.int64).reshape(-1, 1 + width).T
+def _settle_hot(
+    comparison: Comparison, entries: Entries, hot: np.ndarray, witnesses: np.ndarray
+) -> tuple[Entries, np.ndarray]:
+    """The entries that no witness settles, and the findings of the others."""
+    if not len(hot):
+        return entries, np.empty((len(comparison.finding), 0), np.int64)
+    codes = pc.index_in(entries.fingerprints, pa.array(hot))
+    places, witnesses = np.flatnonzero(codes.is_valid()), witnesses[:, codes.drop_null()]
+    is_settled, findings = comparison.against_witnesses(entries.facts[:, places], witnesses)
+    return Entries(*(np.delete(part, places[is_settled], axis=-1) for part in entries)), findings
 
 
-def _unpack(packed: bytes, width: int) -> np.ndarray:
-    runs = _runs(packed, width)
-    return np.repeat(runs[1:], runs[0], axis=1)
+def _integers(*columns: str) -> str:
+    return ", ".join(f"{name} long" for name in columns)

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.llm import arrays
-from formbook.llm.fingerprints import Entries, count_findings
+from formbook.llm.fingerprints import count_findings
 from formbook.llm.frames import TEXT_KEY, broadcast_if_few, keyed_texts, text_function
+from formbook.llm.parcels import Entries
 from formbook.llm.words import SPACED_LOWER, Words, small_batches
 from formbook.sources.storage import Scratch
 
@@ -54,7 +55,7 @@ def ngram_sets(docs: DataFrame, ngram: int, percent: int, scratch: Scratch) -> N
     hopeful = (
         sizes.groupBy("text_hash")
         .agg(F.min("n_shingles").alias("size"))
-        .join(_shared_counts(texts, ngram, total), "text_hash")
+        .join(count_findings(texts, total, _SharedNgrams(ngram)), "text_hash")
         .where(100 * F.col("count") >= percent * F.col("size"))
     )
     hopeful = broadcast_if_few(scratch.store(hopeful.select("text_hash")))
@@ -81,24 +82,35 @@ def _distinct_ngrams(texts: pa.Array, ngram: int) -> tuple[np.ndarray, np.ndarra
     return hashes[firsts], np.bincount(owners[firsts], minlength=len(texts))
 
 
-def _shared_counts(texts: DataFrame, ngram: int, total: int) -> DataFrame:
-    """Per ``text_hash``, the ``count`` of its rows' n-grams that some other row has too."""
+@dataclass(frozen=True)
+class _SharedNgrams:
+    """The comparison that names a text once for each of its n-grams that another row has too."""
+
+    ngram: int
+    owner = finding = ("text_hash",)
+
+    def entries(self, batch: pa.RecordBatch) -> Entries:
+        hashes, sizes = _distinct_ngrams(batch["text"], self.ngram)
+        return Entries(hashes, np.repeat([batch["text_hash"].to_numpy()], sizes, axis=1))
 
-    def within_batch(batch: pa.RecordBatch) -> tuple[Entries, Entries]:
-        hashes, sizes = _distinct_ngrams(batch["text"], ngram)
-        owners = np.repeat([batch["text_hash"].to_numpy()], sizes, axis=1)
+    def against_witnesses(
+        self, owners: np.ndarray, witnesses: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        # Several sampled rows have a hot n-gram, so even the witness shares it.
+        return np.ones(owners.shape[1], bool), owners
+
+    def within_batch(self, entries: Entries) -> tuple[Entries, Entries]:
+        hashes, owners = entries
         shared, codes = arrays.find_repeated(hashes)
         settled = Entries(hashes[shared], owners[:, shared])
         owners[:, shared] = _SEVERAL
         again = np.delete(shared, np.unique(codes, return_index=True)[1])
         return Entries(np.delete(hashes, again), np.delete(owners, again, axis=1)), settled
 
-    def across_batches(entries: Entries) -> np.ndarray:
+    def across_batches(self, entries: Entries) -> np.ndarray:
         owners = entries.facts[:, arrays.find_repeated(entries.fingerprints)[0]]
         return owners[:, owners[0] != _SEVERAL]
 
-    return count_findings(texts, total, within_batch, across_batches, ["text_hash"], ["text_hash"])
-
 
 def _sets(texts: DataFrame, ngram: int) -> DataFrame:
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.llm import arrays
-from formbook.llm.fingerprints import Entries, count_findings
+from formbook.llm.fingerprints import count_findings
 from formbook.llm.frames import (
     TEXT_KEY,
     GroupParts,
@@ -32,6 +33,7 @@ from formbook.llm.frames import (
     text_function,
     with_fields,
 )
+from formbook.llm.parcels import Entries
 from formbook.llm.suffix_automaton import SuffixAutomaton
 from formbook.llm.words import Words, cut_bytes, small_batches
 from formbook.sources.storage import Scratch
@@ -93,18 +95,33 @@ def _text_bytes(rows: DataFrame) -> int:
 
 def _leads(texts: DataFrame, min_words: int) -> DataFrame:
     """Pairs of a piece and an earlier source piece. Each repeated window is in some such pair."""
+    return count_findings(texts, _text_bytes(texts) // _BYTES_PER_WORD, _EarlierSources(min_words))
 
-    def within_batch(batch: pa.RecordBatch) -> tuple[Entries, Entries]:
-        windows, counts = Words(batch["text"]).ngrams(min_words)
+
+@dataclass(frozen=True)
+class _EarlierSources:
+    """The comparison that finds, for each window of a piece, an earlier document's that has it."""
+
+    min_words: int
+    owner = _PIECE
+    finding = _PIECE + _SOURCE
+
+    def entries(self, batch: pa.RecordBatch) -> Entries:
+        windows, counts = Words(batch["text"]).ngrams(self.min_words)
         keys = [np.repeat(batch[name].to_numpy(), counts) for name in ("doc_id", "variant")]
-        pieces = np.stack([*keys, arrays.ranges(0, counts) // _PIECE_WINDOWS])
-        return _pair_with_sources(windows, pieces)
+        return Entries(windows, np.stack([*keys, arrays.ranges(0, counts) // _PIECE_WINDOWS]))
 
-    def across_batches(entries: Entries) -> np.ndarray:
-        return _pair_with_sources(*entries)[1].facts
+    def against_witnesses(
+        self, pieces: np.ndarray, witnesses: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        is_later = pieces[0] > witnesses[0]
+        return is_later, np.vstack([pieces, witnesses]).compress(is_later, axis=1)
+
+    def within_batch(self, entries: Entries) -> tuple[Entries, Entries]:
+        return _pair_with_sources(*entries)
 
-    windows = _text_bytes(texts) // _BYTES_PER_WORD
-    return count_findings(texts, windows, within_batch, across_batches, _PIECE, _PIECE + _SOURCE)
+    def across_batches(self, entries: Entries) -> np.ndarray:
+        return _pair_with_sources(*entries)[1].facts
 
 
 def _pair_with_sources(windows: np.ndarray, pieces: np.ndarray) -> tuple[Entries, Entries]:
