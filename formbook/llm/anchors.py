@@ -34,24 +34,25 @@ class Runs(NamedTuple):
 
 
 def anchor_runs(texts: pa.Array, window: int, anchor_bytes: int, seed: int = 0) -> Runs:
-    """The runs that hold every ``window`` bytes of ``texts`` once."""
+    """The runs that hold every ``window`` bytes of ``texts`` once. No text affects another's."""
     data, offsets = joined_bytes(texts)
-    data, windows = data + bytes(8), max(len(data) - window + 1, 0)
+    # Each window is compared with the one before it, so one is put before the first.
+    data, offsets, windows = bytes(1) + data + bytes(8), offsets + 1, len(data) - window + 2
     found = [(np.empty(0, np.int64),) * 3]
-    for start in range(0, windows, _WINDOWS_AT_ONCE):
+    for start in range(1, windows, _WINDOWS_AT_ONCE):
         count = min(_WINDOWS_AT_ONCE, windows - start)
-        hashes = _hashes(data, start, count + window - anchor_bytes, anchor_bytes, seed)
+        hashes = _hashes(data, start - 1, count + window - anchor_bytes + 1, anchor_bytes, seed)
         least = _widen(hashes, 1, window - anchor_bytes + 1, np.minimum)
-        opens = np.append(True, least[1:] != least[:-1])
+        opens = least[1:] != least[:-1]
         opens[offsets[slice(*offsets.searchsorted([start, start + count]))] - start] = True
-        # The anchor leaves the window here, and yet the next window has it too.
-        again = np.flatnonzero((hashes[: count - 1] == least[:-1]) & ~opens[1:])
-        found.append((start + np.flatnonzero(opens), least[opens].view(np.int64), start + again))
+        # The anchor has left the window here, and yet the window still has it.
+        again = start + np.flatnonzero((hashes[:count] == least[:-1]) & ~opens)
+        found.append((start + np.flatnonzero(opens), least[1:][opens].view(np.int64), again))
     first, anchor, again = map(np.concatenate, zip(*found, strict=True))
 
     text = offsets.searchsorted(first, "right") - 1
     stop = np.minimum(np.append(first, windows)[1:], offsets[text + 1] - window + 1)
-    recurs = again.searchsorted(first) < again.searchsorted(stop - 1)
+    recurs = again.searchsorted(first) < again.searchsorted(stop)
     runs = text, first - offsets[text], stop - offsets[text], anchor, recurs
     return Runs(*(column[first < stop] for column in runs))
 

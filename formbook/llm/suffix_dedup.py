@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 from itertools import count
 
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from formbook.llm import arrays
 from formbook.llm.anchors import anchor_runs
+from formbook.llm.fingerprints import count_findings
 from formbook.llm.frames import (
     TEXT_KEY,
     broadcast_if_few,
@@ -35,13 +37,13 @@ from formbook.llm.frames import (
     text_function,
     with_fields,
 )
+from formbook.llm.parcels import Entries
 from formbook.llm.suffix_array import DELIMITER, suffix_array
 from formbook.llm.words import byte_lengths, cut_bytes, joined_bytes, small_batches
 from formbook.sources.storage import Scratch
 
 # A piece is the part of a document's text that begins at the byte ``start``.
 _PIECES = "doc_id long, text_hash long, start long, home long, text binary"
-_RUNS = "piece_id long, first long, stop long, anchor long, recurs boolean"
 # A span without its text is a repeat; one with it is a piece for the next round.
 _VERDICTS = "doc_id long, text_hash long, start long, end long, text binary"
 _CLEANED = "kept binary, n_bytes long, n_removed long, removed array<struct<start:long, end:long>>"
@@ -88,34 +90,59 @@ def _route(
     pieces: DataFrame, window: int, shard_bytes: int, round_no: int, scratch: Scratch
 ) -> DataFrame:
     """Those windows of ``pieces`` that may have an equal, as smaller pieces with their ``home``."""
-    anchor_bytes = window if round_no else (window + 1) // 2
     # Once windows are their own anchors, a home has at most so many different ones. They fill a
     # quarter of a shard at worst, so every further round leaves less to do.
     stretch_windows = shard_bytes // (4 * window)
-
-    def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            runs = anchor_runs(batch["text"], window, anchor_bytes, round_no)._asdict()
-            yield pa.record_batch({"piece_id": batch["piece_id"].take(runs.pop("text")), **runs})
+    homes = _Homes(window, window if round_no else (window + 1) // 2, stretch_windows, round_no)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_cut_pieces(batch, window, stretch_windows) for batch in small_batches(batches))
 
     pieces = pieces.withColumn("piece_id", F.xxhash64(*TEXT_KEY, "start", F.length("text")))
-    runs = scratch.store(pieces.select("piece_id", "text").mapInArrow(find_runs, _RUNS))
-    stretch = F.xxhash64("piece_id", F.floor(F.col("first") / stretch_windows))
-    homes = scratch.store(
-        runs.groupBy("anchor")
-        .agg(F.min(stretch).alias("home"), F.sum(1 + F.col("recurs").cast("int")).alias("times"))
-        .where(F.col("times") > 1)
-        .drop("times")
-    )
-    routes = F.collect_set(F.struct("first", "stop", "home")).alias("routes")
-    routes = scratch.store(runs.join(homes, "anchor").groupBy("piece_id").agg(routes))
+    size = pieces.agg(F.sum(F.length("text"))).first()[0] or 0
+    anchors = 2 * size // (window - homes.anchor_bytes + 2)
+    runs = count_findings(pieces.select("piece_id", "text"), anchors, homes)
+    routes = F.collect_list(F.struct("first", "stop", "home")).alias("routes")
+    routes = scratch.store(runs.repartition("piece_id").groupBy("piece_id").agg(routes))
     wanted = pieces.join(broadcast_if_few(routes.select("piece_id")), "piece_id", "left_semi")
     return scratch.store(wanted.join(routes, "piece_id").mapInArrow(cut, _PIECES))
 
 
+@dataclass(frozen=True)
+class _Homes:
+    """The comparison that gives all runs of a repeated anchor the same home."""
+
+    window: int
+    anchor_bytes: int
+    stretch_windows: int
+    seed: int
+    owner = ("piece_id", "first", "stop")
+    finding = (*owner, "home")
+
+    def entries(self, batch: pa.RecordBatch) -> Entries:
+        runs = anchor_runs(batch["text"], self.window, self.anchor_bytes, self.seed)
+        owners = np.stack([batch["piece_id"].to_numpy()[runs.text], runs.first, runs.stop])
+        return Entries(runs.anchor.repeat(1 + runs.recurs), owners.repeat(1 + runs.recurs, axis=1))
+
+    def against_witnesses(
+        self, runs: np.ndarray, witnesses: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        return np.ones(runs.shape[1], bool), np.vstack([runs, self._stretches(witnesses)])
+
+    def within_batch(self, entries: Entries) -> tuple[Entries, Entries]:
+        # A home depends on all runs of its anchor, so no batch can settle one.
+        return entries, Entries(np.empty(0, np.int64), np.empty((len(self.finding), 0), np.int64))
+
+    def across_batches(self, entries: Entries) -> np.ndarray:
+        shared, codes = arrays.find_repeated(entries.fingerprints)
+        runs, homes = entries.facts[:, shared], np.full(len(shared), _LAST_ID)
+        np.minimum.at(homes, codes, self._stretches(runs))
+        return np.vstack([runs, homes[codes]])
+
+    def _stretches(self, runs: np.ndarray) -> np.ndarray:
+        return runs[0] + runs[1] // self.stretch_windows
+
+
 def _cut_pieces(batch: pa.RecordBatch, window: int, most_windows: int) -> pa.RecordBatch:
     """Join adjacent runs of one home, and cut them into pieces that hold whole windows."""
     routes, row = batch["routes"].flatten(), arrays.owners_of(arrays.list_sizes(batch["routes"]))

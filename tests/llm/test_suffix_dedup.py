@@ -93,6 +93,8 @@ def test_equal_windows_share_an_anchor_that_is_seen_to_repeat(monkeypatch, windo
         periods = ("".join(chance.choices("abc", k=chance.randrange(1, 30))) for _ in range(6))
         texts = [(period * 60)[: chance.randrange(60)] for period in periods]
         runs = anchors.anchor_runs(pa.array([*texts, None]), window, anchor_bytes)
+        alone = anchors.anchor_runs(pa.array(texts[-1:]), window, anchor_bytes)
+        assert np.array_equal(np.array(runs[1:])[:, runs.text == 5], alone[1:])
         times, anchors_of = Counter([*runs.anchor, *runs.anchor[runs.recurs]]), {}
         for text, first, stop, anchor, _ in zip(*runs, strict=True):
             for start in range(first, stop):
@@ -116,12 +118,12 @@ def test_a_passage_in_every_document_never_fills_one_suffix_array(spark, monkeyp
         def addInPlace(self, one, other):
             return max(one, other)
 
-    def measured(text):
-        largest.add(len(text))
-        return sort(text)
+    def measured(texts, *rest):
+        largest.add(texts.nbytes)
+        return compare(texts, *rest)
 
-    largest, sort = spark.sparkContext.accumulator(0, Largest()), suffix_array.suffix_array
-    monkeypatch.setattr(suffix_dedup, "suffix_array", measured)
+    largest, compare = spark.sparkContext.accumulator(0, Largest()), suffix_dedup._kinds_of_windows
+    monkeypatch.setattr(suffix_dedup, "_kinds_of_windows", measured)
     chance = random.Random(0)
     passage, line = prose(chance, 40), prose(chance, 12)
     texts = (prose(chance, 9) + passage + prose(chance, 30) + line + [str(n)] for n in range(900))
