@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from formbook.llm.arrays import slices_up_to
 from formbook.llm.words import BATCH_BYTES, byte_lengths
@@ -55,6 +55,16 @@ def unpack_row(packed: DataFrame, **results: Column) -> DataFrame:
     return packed.select(*kept, *(result.alias(name) for name, result in results.items()))
 
 
+def row_hash(schema: StructType, seed: int = 0) -> Column:
+    """A hash of the struct ``row`` that tells any rows apart. Spark's skips nulls and refuses maps."""
+    values = []
+    for field in schema:
+        value, kind = F.col("row")[field.name], field.dataType.simpleString()
+        is_refused = "map<" in kind or "variant" in kind
+        values += [value.isNull(), F.to_json(value) if is_refused else value]
+    return F.xxhash64(F.lit(seed), *values)
+
+
 def text_function(
     compute: Callable[..., pa.Array], returns: str, batch_bytes: int = BATCH_BYTES
 ) -> Callable[..., Column]:

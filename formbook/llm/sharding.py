@@ -17,21 +17,25 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from formbook.llm.arrays import offsets_of, runs_of
-from formbook.llm.frames import unpack_row
+from formbook.llm.frames import row_hash, unpack_row
+from formbook.operators.running import Scope, Timeline, Total, with_running
+from formbook.sources.storage import Scratch
 
 # NumPy draws only from populations below this size.
 _NUMPY_POPULATION = 10**9
 _DEVIATIONS = 12
+# Only copies of one row can make a block so many times as large as the mean.
+_CROWDED = 4
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add ``shard`` and, gapless from 0 within it, ``slot``. Shard sizes differ by one at most.
 
-    Any table will do; nulls and repeated rows are placed like all others. The result depends on the
-    rows and ``seed`` alone, not on their partitioning, so a task that runs again gives the same.
+    Any table will do. Nulls are values like any other, and a row that is repeated often enough to
+    crowd a block has its copies numbered and dealt to all. The result depends on the rows and
+    ``seed`` alone, not on their partitioning, so a task that runs again gives the same.
     ``rows`` is counted twice before it is shuffled and must not change meanwhile.
     """
     if shards < 1:
@@ -44,15 +48,10 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     left_over = shard_sizes[:, np.newaxis] - cell_rows * np.arange(cells_per_shard)
     cell_sizes = left_over.clip(0, cell_rows).ravel()
 
-    packed = rows.select(F.struct("*").alias("row"))
-    content = _hashable_fields(rows.schema)
-    dealt = packed.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), *content), F.lit(blocks)))
-    block_sizes = np.zeros(blocks, np.int64)
-    for block, size in dealt.groupBy("block").count().collect():
-        block_sizes[block] = size
+    dealt, block_sizes = _deal(rows, blocks, seed)
     matrix = CommunicationMatrix(offsets_of(block_sizes), cell_sizes, seed)
 
-    in_block = Window.partitionBy("block").orderBy(F.xxhash64(F.lit(seed), "block", *content))
+    in_block = Window.partitionBy("block").orderBy(F.xxhash64("block", "draw"))
     in_cell = Window.partitionBy("cell").orderBy(F.xxhash64(F.lit(seed), "block", "rank"), "block")
     sent = dealt.withColumn("rank", F.row_number().over(in_block) - 1)
     sent = sent.withColumn("cell", _target_of(matrix, F.col("block"), F.col("rank")))
@@ -61,6 +60,34 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     return unpack_row(sent, shard=shard, slot=slot)
 
 
+def _deal(rows: DataFrame, blocks: int, seed: int) -> tuple[DataFrame, np.ndarray]:
+    """Each ``row`` with a random ``draw`` and the ``block`` that it decides; the blocks' sizes."""
+    block = F.pmod("draw", F.lit(blocks))
+
+    def sizes_of(drawn: DataFrame) -> np.ndarray:
+        sizes = np.zeros(blocks, np.int64)
+        for number, size in drawn.groupBy(block).count().collect():
+            sizes[number] = size
+        return sizes
+
+    drawn = rows.select(F.struct("*").alias("row")).withColumn("draw", row_hash(rows.schema, seed))
+    sizes = sizes_of(drawn)
+    if crowded := np.flatnonzero(sizes > _CROWDED * blocks).tolist():
+        is_crowded = block.isin(crowded)
+        drawn = drawn.where(~is_crowded).union(_draw_for_each_copy(drawn.where(is_crowded)))
+        sizes = sizes_of(drawn)
+    return drawn.withColumn("block", block), sizes
+
+
+def _draw_for_each_copy(drawn: DataFrame) -> DataFrame:
+    """Copies are interchangeable, so it does not matter which of them gets which number."""
+    with Scratch(drawn.sparkSession, "numbered-copies") as scratch:
+        stored = scratch.store(drawn.withColumn("place", F.monotonically_increasing_id()))
+        number, in_order = {"copy": Total(F.lit(1))}, Timeline(("place",))
+        numbered = with_running(stored, ["draw"], number, in_order, Scope.THROUGH_ROW)
+        return scratch.keep(numbered.select("row", F.xxhash64("draw", "copy").alias("draw")))
+
+
 def write_shards(sharded: DataFrame, folder: str) -> None:
     """Store shuffled rows in a new Parquet table, with a folder per shard and each file by slot."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
@@ -127,13 +154,3 @@ def _target_of(matrix: CommunicationMatrix, block: Column, rank: Column) -> Colu
         return pa.array(np.concatenate(targets))
 
     return F.arrow_udf(deal, "long").asNondeterministic()(block, rank)
-
-
-def _hashable_fields(schema: StructType) -> list[Column]:
-    """Values that tell any two different rows apart. Spark's hash skips nulls and refuses maps."""
-    values = []
-    for field in schema:
-        value, kind = F.col("row")[field.name], field.dataType.simpleString()
-        is_refused = "map<" in kind or "variant" in kind
-        values += [value.isNull(), F.to_json(value) if is_refused else value]
-    return values
