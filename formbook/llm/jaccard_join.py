@@ -1,8 +1,10 @@
 """An exact Jaccard self-join of word n-gram sets, on prefix trees.
 
 Every set is stored in one tree of bounded size, mostly along with its near copies. It is compared
-with the sets of that tree, and visits those other trees in which some set shares a run of its
-prefix and has a fitting length. No similar pair can be missed that way.
+with the sets of that tree, and visits those other trees in which it meets a set of fitting length.
+Two sets *meet* on a path: runs that can be the first that they have in common. Paths are a single
+run, except where very many sets would meet, as on texts put together from stock passages. Those
+paths are continued by further runs, which parts the sets. No similar pair can be missed that way.
 
 Words lie between ASCII white space, with A-Z lower-cased. A text of fewer words than an n-gram has
 them all as its one n-gram; a text without words has an empty set and is similar to nothing.
@@ -12,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +22,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.llm.components import connected_components
-from formbook.llm.frames import TEXT_KEY, GroupParts, join_facts
+from formbook.llm.frames import TEXT_KEY, GroupParts, join_facts, row_hash, unpack_row
 from formbook.llm.ngram_sets import ngram_sets
 from formbook.llm.prefix_tree import PrefixTree
+from formbook.operators.groups import first_rows
 from formbook.sources.storage import Scratch
 
 # A tree, and a party of visitors, holds about so many runs. Each set counts for some more.
 RUNS_PER_TREE = 2**16
 _RUNS_PER_SET = 64
 
+# Paths are continued while that can spare each set so many visits, but for so many runs at most.
+_SPARED_VISITS = 2
+_LONGEST_PATH = 8
+# Putting a set on a path costs about as much as this many runs of a visit.
+_RUNS_PER_STEP = 2
+# The step with which a set stops at a path that may be all it has in common with a partner.
+_NO_FURTHER_RUN = 2**63 - 1
+
 _LINKS = "node long, component long"
 _PAIRS = "a long, b long, intersection long, union long"
 
@@ -64,7 +76,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each group of ``near_duplicate_groups``: that with the smallest id.
 
-    Of rows that tie, repeated ones included, a single one stays. Rows without words all stay.
+    Of rows that tie, repeated ones included, a single one stays. Hashes of their texts and then of
+    their other columns choose it, so it is the same in every run. Rows without words all stay.
     """
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
         _, members = _grouped_members(docs, ngram, percent, runs_per_tree, scratch)
@@ -79,7 +92,9 @@ def drop_near_duplicates(
     if repeated_firsts.isEmpty():
         return kept
     repeated, _ = join_facts(docs, repeated_firsts, "left_semi")
-    return kept.union(repeated.dropDuplicates(["doc_id", "text"]))
+    packed = repeated.select(F.struct("*").alias("row"))
+    firsts = first_rows(packed, ["row.doc_id", "row.text"], [row_hash(docs.schema)])
+    return kept.union(unpack_row(firsts))
 
 
 def similar_pairs(
@@ -134,16 +149,17 @@ class _Forest:
     def __init__(self, sets: DataFrame, percent: int, runs_per_tree: int, scratch: Scratch):
         self._percent, self._limit, self._scratch = percent, runs_per_tree, scratch
         self._load = F.size("runs") + _RUNS_PER_SET
-        homes = 1 + 2 * (sets.agg(F.sum(self._load)).first()[0] or 0) // runs_per_tree
-        sets = sets.withColumn("home", F.pmod(F.xxhash64("anchor"), F.lit(homes)))
+        self._count, load = sets.agg(F.count("*"), F.sum(self._load)).first()
+        self._homes = 1 + 2 * (load or 0) // runs_per_tree
+        sets = sets.withColumn("home", F.pmod(F.xxhash64("anchor"), F.lit(self._homes)))
         dealt = GroupParts(sets, "home", self._load, self._limit, scratch).deal(["set_id"], "tree")
         label = F.col("set_id").alias("label")
         self._sets = scratch.store(dealt.select("tree", "set_id", "size", "runs", label))
 
     def pairs(self) -> DataFrame:
         """All similar sets ``a`` and ``b``, each pair once."""
-        prefixes = self._prefixes(self._sets)
-        visits = self._visits(prefixes, prefixes, F.col("tree") < F.col("host"))
+        meetings = self._meetings(self._sets)
+        visits = self._visits(meetings, meetings, F.col("tree") < F.col("host"))
         return self._walk(self._sets, visits, _all_links, _PAIRS)
 
     def components(self) -> DataFrame:
@@ -151,51 +167,114 @@ class _Forest:
 
         In the first, only the most promising holder of each run visits other trees, which is
         enough to connect the bulk of a large group. Any link that is still missing then has an end
-        outside the largest group among the holders of its first run; those ends make the second.
+        outside the largest group on the path where its sets meet; those ends make the second.
         """
         sets = self._sets
-        for is_first, choose in ((True, self._envoys), (False, self._outsiders)):
-            prefixes = self._prefixes(sets)
-            visits = self._visits(choose(prefixes), prefixes)
+        for is_first in (True, False):
+            visits = self._visits_of_envoys(sets) if is_first else self._visits_of_outsiders(sets)
             links = self._scratch.store(self._walk(sets, visits, _spanning_links, _LINKS, is_first))
             if not links.isEmpty():
                 sets = _relabelled(sets, connected_components(links, self._scratch))
                 sets = self._scratch.store(sets if is_first else sets.select("set_id", "label"))
         return sets.select("set_id", "label")
 
-    def _prefixes(self, sets: DataFrame) -> DataFrame:
-        """The runs that can be the first that a set shares with a partner, each with its ``reach``:
-        the size of the largest set that could then be similar enough.
+    def _visits_of_envoys(self, sets: DataFrame) -> DataFrame:
+        paths, promise = self._first_steps(sets), F.struct(F.col("reach") / F.col("size"), "set_id")
+        envoy = F.struct("path", "tree", "set_id", "label", "size", "reach")
+        envoys = paths.groupBy("path").agg(F.max_by(envoy, promise).alias("envoy"))
+        return self._visits(envoys.select("envoy.*"), paths)
+
+    def _visits_of_outsiders(self, sets: DataFrame) -> DataFrame:
+        meetings = self._meetings(sets)
+        return self._visits(meetings.where(F.col("label") != F.col("largest")), meetings)
+
+    def _first_steps(self, sets: DataFrame) -> DataFrame:
+        start = {"path": 0, "last_run": -1, "shared": 0, "ways": 1.0}
+        return self._next_steps(sets.withColumns({name: F.lit(at) for name, at in start.items()}))
+
+    def _next_steps(self, sets: DataFrame) -> DataFrame:
+        """Continue each set's ``path`` by every run that can be the next it shares with a partner.
+
+        ``shared`` is the weight of the path, and ``reach`` the size of the largest set that could
+        then be similar enough. ``ways`` estimates how many paths of this length the set has, and
+        ``onward`` in how many ways this one goes on.
         """
-        percent = self._percent
-        prefix = F.filter("runs", lambda run: 100 * run["rest"] >= percent * F.col("size"))
-        both_sizes = F.call_function("div", (100 + percent) * F.col("rest"), F.lit(percent))
-        reach = (both_sizes - F.col("size")).alias("reach")
-        runs = sets.select("*", F.inline(prefix))
-        return runs.select("run", "tree", "set_id", "label", "size", reach)
-
-    def _envoys(self, prefixes: DataFrame) -> DataFrame:
-        promise = F.struct(F.col("reach") / F.col("size"), "set_id")
-        envoys = prefixes.groupBy("run").agg(F.max_by(F.struct("*"), promise).alias("envoy"))
-        return envoys.select("envoy.*")
-
-    def _outsiders(self, prefixes: DataFrame) -> DataFrame:
-        groups = prefixes.groupBy("run", "label").agg(F.count("*").alias("holders"), *_extremes())
-        largest = F.max_by("label", "holders").alias("largest")
-        per_run = groups.groupBy("run").agg(largest, *_extremes("least_size", "most_reach"))
-        outside = F.col("label") != F.col("largest")
-        outsiders = prefixes.join(self._scratch.store(per_run), "run").where(outside & _sizes_fit())
-        return outsiders.select(*prefixes.columns)
+        percent, shared, size = self._percent, F.col("shared"), F.col("size")
+
+        def is_possible(step: Column) -> Column:
+            leaves_enough = 100 * (shared + step["rest"]) >= percent * size
+            return (step["run"] > F.col("last_run")) & leaves_enough
+
+        stop = {"run": _NO_FURTHER_RUN, "weight": 0, "rest": 0}
+        stop = F.struct(*(F.lit(value).cast("long").alias(name) for name, value in stop.items()))
+        at_best = shared + F.col("step.rest")
+        both_sizes = F.call_function("div", (100 + percent) * at_best, F.lit(percent))
+        return (
+            sets.withColumn("steps", F.filter(F.array_append("runs", stop), is_possible))
+            .withColumn("choices", F.size("steps"))
+            .select("*", F.posexplode_outer("steps").alias("choice", "step"))
+            .where(F.isnotnull("choice"))
+            .select(
+                *("tree", "set_id", "label", "size"),
+                F.xxhash64("path", "step.run").alias("path"),
+                F.col("step.run").alias("last_run"),
+                (shared + F.col("step.weight")).alias("shared"),
+                (both_sizes - size).alias("reach"),
+                (F.col("ways") * F.col("choices")).alias("ways"),
+                (F.col("choices") - F.col("choice")).alias("onward"),
+                self._load.alias("load"),
+            )
+        )
+
+    def _meetings(self, sets: DataFrame) -> DataFrame:
+        """The sets on each path on which several groups meet, with the ``largest`` of those."""
+        paths, final = self._first_steps(sets), []
+        for length in range(1, _LONGEST_PATH + 1):
+            traffic = self._scratch.store(self._traffic(paths))
+            met = self._scratch.store(paths.join(traffic, "path").where(_sizes_fit()))
+            spared = traffic.where(F.col("is_crowded")).agg(F.sum("visits")).first()[0] or 0
+            if spared <= _SPARED_VISITS * self._count or length == _LONGEST_PATH:
+                break
+            final.append(met.where(~F.col("is_crowded")))
+            crowded = met.where(F.col("is_crowded")).join(sets.select("set_id", "runs"), "set_id")
+            paths = self._next_steps(crowded)
+        return reduce(DataFrame.union, final, met)
+
+    def _traffic(self, paths: DataFrame) -> DataFrame:
+        """The paths that several groups are on. One ``is_crowded`` if the ``visits`` that it can
+        cause cost more than continuing it. A set's paths may all lead to the same trees, so each is
+        charged its share of a visit only, and no level costs more than the visits would have.
+        """
+        groups = paths.groupBy("path", "last_run", "label").agg(
+            F.count("*").alias("holders"),
+            F.sum(F.col("load") / F.col("ways")).alias("fares"),
+            F.sum("onward").alias("steps"),
+            *_extremes(),
+        )
+        outsiders = F.sum("holders") - F.max("holders")
+        visits = outsiders.cast("double") * (F.least(F.sum("holders"), F.lit(self._homes)) - 1)
+        cost = visits * F.sum("fares") / F.sum("holders")
+        can_go_on = F.col("last_run") < _NO_FURTHER_RUN
+        is_crowded = can_go_on & (cost > _RUNS_PER_STEP * F.sum("steps"))
+        traffic = groups.groupBy("path", "last_run").agg(
+            F.max_by("label", "holders").alias("largest"),
+            outsiders.alias("outsiders"),
+            visits.alias("visits"),
+            is_crowded.alias("is_crowded"),
+            *_extremes("least_size", "most_reach"),
+        )
+        may_link = (F.col("outsiders") > 0) & (F.col("least_size") <= F.col("most_reach"))
+        return traffic.where(may_link).drop("last_run")
 
     def _visits(
-        self, travellers: DataFrame, prefixes: DataFrame, allowed: Column | None = None
+        self, travellers: DataFrame, paths: DataFrame, allowed: Column | None = None
     ) -> DataFrame:
         """Each traveller's ``set_id`` with every ``host`` tree that may hold a partner."""
         only_label = F.when(F.min("label") == F.max("label"), F.min("label")).alias("only_label")
-        hosts = prefixes.groupBy("run", F.col("tree").alias("host")).agg(only_label, *_extremes())
+        hosts = paths.groupBy("path", F.col("tree").alias("host")).agg(only_label, *_extremes())
         allowed = F.col("tree") != F.col("host") if allowed is None else allowed
         strangers = ~F.col("label").eqNullSafe(F.col("only_label"))
-        met = travellers.join(self._scratch.store(hosts), "run")
+        met = travellers.join(self._scratch.store(hosts), "path")
         return met.where(allowed & strangers & _sizes_fit()).select("set_id", "host").distinct()
 
     def _walk(

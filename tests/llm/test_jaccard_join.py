@@ -9,6 +9,7 @@ from formbook.llm import jaccard_join
 from formbook.llm.components import connected_components
 from formbook.llm.frames import GroupParts
 from formbook.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from formbook.session import run_together
 from formbook.sources.storage import Scratch, small_table
 from tests.llm.corpora import documents, edited, prose, split_words, tangled_corpus
 
@@ -70,21 +71,59 @@ def test_the_threshold_itself_links(spark):
     assert found_groups(documents(spark, rows)) == Counter(expected)
 
 
-def test_a_large_group_of_near_copies_needs_few_visits(spark, monkeypatch):
-    chance, visits, walk = random.Random(2), [], jaccard_join._Forest._walk
-    original = prose(chance, 150)
-    rows = [(n, " ".join(edited(chance, original, 2))) for n in range(1000)]
+@pytest.fixture
+def visits(monkeypatch):
+    """The number of visits in each walk."""
+    counts, walk = [], jaccard_join._Forest._walk
 
     def counting_walk(forest, sets, planned, *rest):
-        visits.append(planned.count())
+        counts.append(planned.count())
         return walk(forest, sets, planned, *rest)
 
     monkeypatch.setattr(jaccard_join._Forest, "_walk", counting_walk)
+    return counts
+
+
+def templated_rows(count, stock, chosen, words):
+    """Each text is some of a few stock passages, in any order."""
+    chance = random.Random(0)
+    passages = [" ".join(prose(chance, words)) for _ in range(stock)]
+    return [(n, " ".join(chance.sample(passages, chance.choice(chosen)))) for n in range(count)]
+
+
+def test_a_large_group_of_near_copies_needs_few_visits(spark, visits):
+    chance = random.Random(2)
+    original = prose(chance, 150)
+    rows = [(n, " ".join(edited(chance, original, 2))) for n in range(1000)]
     found = found_groups(documents(spark, rows), runs_per_tree=4000)
     assert {component for _, _, component in found} == {0}
     assert sum(visits) < len(rows)
 
 
+def test_visits_among_templated_texts_do_not_grow_with_their_pairs(spark, visits):
+    for count in (1000, 4000):
+        rows = templated_rows(count, stock=60, chosen=[8], words=40)
+        found = found_groups(documents(spark, rows), runs_per_tree=2**13)
+        assert all(doc_id == component for doc_id, _, component in found)
+    assert sum(visits[2:]) < 9 * sum(visits[:2])
+    assert visits[3] < 5 * 4000
+
+
+def test_no_link_is_lost_on_long_paths(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_SPARED_VISITS", 0)
+    monkeypatch.setattr(jaccard_join, "_RUNS_PER_STEP", 0.2)
+    monkeypatch.setattr(jaccard_join, "_LONGEST_PATH", 4)
+    rows = templated_rows(250, stock=30, chosen=[1, 2, 3, 4, 5, 6], words=6)
+    docs, options = documents(spark, rows), {"ngram": 2, "percent": 45, "runs_per_tree": 600}
+    groups, pairs = run_together(
+        spark, lambda: found_groups(docs, **options), lambda: similar_pairs(docs, **options).pairs
+    )
+    assert groups == Counter(plain_groups(rows, 2, 45))
+    name = {shingles(text, 2): doc_id for doc_id, text in reversed(rows)}
+    links = sorted(sorted([name[a], name[b]]) for a, b in plain_links(name, 45))
+    assert sorted([row.left_id, row.right_id] for row in pairs.collect()) == links
+
+
 def test_pairs_hold_every_link_between_distinct_sets(spark):
     rows = list(enumerate(text for _, text in tangled_corpus(3)))
     name = {shingles(text): doc_id for doc_id, text in reversed(rows)}
@@ -105,6 +144,16 @@ def test_one_row_of_each_group_stays(spark):
     assert Counter(map(tuple, kept.collect())) == Counter(stay)
 
 
+def test_the_same_of_several_tied_rows_stays_in_any_order(spark):
+    def kept(notes):
+        rows = [(1, "said several times", note) for note in notes]
+        docs = small_table(spark, rows, "doc_id long, text string, _place string").coalesce(1)
+        return drop_near_duplicates(docs).collect()
+
+    forwards, backwards = run_together(spark, lambda: kept("abcd"), lambda: kept("dcba"))
+    assert forwards == backwards and len(forwards) == 1
+
+
 def test_components_of_a_long_path_a_hub_and_a_random_graph(spark):
     chance = random.Random(0)
     edges = [(n, n + 1) for n in range(60)] + [(999, n) for n in range(100, 400)]
