@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 from formbook.llm import arrays
 from formbook.llm.frames import TEXT_KEY, join_facts
 from formbook.llm.positional_index import Phrases, Segment, indexed_documents, write_index
-from formbook.sources.storage import Scratch, materialize, new_folder
+from formbook.llm.window_routes import route_windows
+from formbook.llm.words import BATCH_BYTES, byte_lengths
+from formbook.sources.storage import Scratch, new_folder
 
-BLOCK_BYTES = 2 * 2**20
+BROADCAST_BYTES = 4 * 2**20
 
 
 def find_passages(
@@ -25,7 +24,7 @@ def find_passages(
     benchmark: DataFrame,
     window: int = 13,
     slop: int = 0,
-    block_bytes: int = BLOCK_BYTES,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Where any ``window`` consecutive words of a benchmark ``text`` occur in the indexed corpus.
 
@@ -34,14 +33,20 @@ def find_passages(
     overlap or touch are merged, so a row is a maximal span: ``doc_id``, ``text_hash``, ``item_id``,
     and the half-open range of word numbers ``start`` to ``end``.
 
-    The benchmark is broadcast in blocks of about ``block_bytes``, with one pass over the index for
-    each, so it may have any size.
+    A benchmark of at most ``broadcast_bytes`` is broadcast. A larger one, of any size, stays on the
+    executors, and its windows go to the segments that have their rarest terms. Either way the
+    postings are read once, and the result is the same.
     """
     if window < 1 or slop < 0:
         raise ValueError("window must be at least 1 and slop at least 0")
-    id_type = benchmark.schema["item_id"].dataType
-    blocks = _blocks(benchmark.select("item_id", "text").toLocalIterator(), block_bytes)
-    return reduce(DataFrame.union, (_search(index, b, id_type, window, slop) for b in blocks))
+    items = benchmark.select("item_id", "text")
+    content = F.concat_ws("", F.col("item_id").cast("string"), "text")
+    size = items.agg(F.sum(1 + F.octet_length(content))).first()[0] or 0
+    with Scratch(index.sparkSession, "benchmark-passages") as scratch:
+        if size <= broadcast_bytes:
+            return scratch.keep(_search_everywhere(index, items, window, slop))
+        routed = route_windows(index, items, window, scratch)
+        return scratch.keep(_search_shelves(index, routed, window, slop))
 
 
 def contamination_report(index: DataFrame, passages: DataFrame, percent: int = 5) -> DataFrame:
@@ -98,35 +103,60 @@ def drop_contaminated(
     return clean
 
 
-def _blocks(items: Iterator[Row], limit: int) -> Iterator[list[Row]]:
-    """At least one list of items. Each is closed once it has reached ``limit`` bytes."""
-    block, size = [], 0
-    for item in items:
-        if size >= limit:
-            yield block
-            block, size = [], 0
-        block.append(item)
-        size += 1 + len((item.text or "").encode())
-    yield block
+def _search_everywhere(index: DataFrame, items: DataFrame, window: int, slop: int) -> DataFrame:
+    ids, texts = (column.combine_chunks() for column in items.toArrow().columns)
+    shared = index.sparkSession.sparkContext.broadcast((ids, *Phrases.windows_of(texts, window)))
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        item_ids, *phrases = shared.value
+        for batch in batches:
+            for segment in _segments(batch, slop):
+                yield _spans(segment, Phrases(*phrases), item_ids)
+
+    return index.mapInArrow(search, _span_schema(items))
 
-def _search(
-    index: DataFrame, items: list[Row], id_type: DataType, window: int, slop: int
-) -> DataFrame:
-    windows = Phrases.windows_of(pa.array([item.text for item in items], pa.string()), window)
-    ids = pa.array([item.item_id for item in items], to_arrow_type(id_type))
-    block = index.sparkSession.sparkContext.broadcast((ids, *windows))
+
+def _search_shelves(index: DataFrame, routed: DataFrame, window: int, slop: int) -> DataFrame:
+    """Open the segments of each shelf, and stream the passages that were sent there past them."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, *phrases = block.value
+        shelf, segments = None, []
         for batch in batches:
-            for row in range(len(batch)):
-                yield _spans(Segment(batch.slice(row, 1), slop), Phrases(*phrases), item_ids)
+            shelves, is_item = np.array(batch["shelf"]), np.array(batch["passages"].is_valid())
+            for start, size in zip(*arrays.runs_of(shelves, is_item), strict=True):
+                if shelves[start] != shelf:
+                    shelf, segments = shelves[start], []
+                if not is_item[start]:
+                    segments += _segments(batch.slice(start, size), slop)
+                    continue
+                for phrases, item_ids in _windows(batch.slice(start, size), window):
+                    yield from (_spans(segment, phrases, item_ids) for segment in segments)
+
+    return (
+        index.unionByName(routed, allowMissingColumns=True)
+        .repartition("shelf")
+        .sortWithinPartitions("shelf", F.isnotnull("passages"))
+        .mapInArrow(search, _span_schema(routed))
+    )
+
+
+def _segments(rows: pa.RecordBatch, slop: int) -> Iterator[Segment]:
+    return (Segment(rows.slice(row, 1), slop) for row in range(len(rows)))
+
+
+def _windows(items: pa.RecordBatch, window: int) -> Iterator[tuple[Phrases, pa.Array]]:
+    """For some items at a time: the windows of their ``passages``, and their ids."""
+    counts = arrays.list_sizes(items["passages"])
+    sizes = arrays.sums_of(byte_lengths(items["passages"].flatten()), counts)
+    for some in arrays.slices_up_to(sizes, BATCH_BYTES):
+        phrases = Phrases.windows_of(items["passages"][some].flatten(), window)
+        item = arrays.owners_of(counts[some])[phrases.sources]
+        yield phrases._replace(sources=item), items["item_id"][some]
+
 
-    schema = f"doc_id long, text_hash long, item_id {id_type.simpleString()}, start long, end long"
-    found = materialize(index.mapInArrow(search, schema), "benchmark-passages")
-    block.destroy()
-    return found
+def _span_schema(items: DataFrame) -> str:
+    id_type = items.schema["item_id"].dataType.simpleString()
+    return f"doc_id long, text_hash long, item_id {id_type}, start long, end long"
 
 
 def _spans(segment: Segment, phrases: Phrases, item_ids: pa.Array) -> pa.RecordBatch:

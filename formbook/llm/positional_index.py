@@ -1,8 +1,8 @@
 """A stored positional inverted index of a corpus, for phrase and proximity search.
 
 The index is partitioned by document, as in search engines: every few megabytes of text become a
-*segment* with its own terms and postings. Building and searching it therefore need no shuffle, and
-the most frequent word's list is spread over all tasks. A segment is one Parquet row:
+*segment* with its own terms and postings. Building it therefore needs no shuffle, and the most
+frequent word's list is spread over all tasks. A segment is one Parquet row:
 
 - ``documents``: the ``doc_id``, ``text_hash`` and ``n_words`` of its texts, laid end to end;
 - ``terms`` and ``counts``: its distinct words and how often each occurs;
@@ -14,6 +14,7 @@ A word is a run of ASCII letters, digits and non-ASCII characters, with A-Z in l
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +40,7 @@ _FILE_OPTIONS = {
     "parquet.page.size.row.check.max": 1,
 }
 _CANDIDATES_AT_ONCE = 2**18
+_SEGMENTS_PER_SHELF = 8
 
 
 def write_index(docs: DataFrame, path: str) -> DataFrame:
@@ -65,8 +67,10 @@ def write_index(docs: DataFrame, path: str) -> DataFrame:
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """The segments of a stored index."""
-    return spark.read.schema(_SEGMENTS).parquet(path)
+    """The segments of a stored index, each with its ``shelf``: a few that one task can hold."""
+    place = F.floor(F.col("_metadata.row_index") / _SEGMENTS_PER_SHELF)
+    shelf = F.xxhash64("_metadata.file_name", place)
+    return spark.read.schema(_SEGMENTS).parquet(path).withColumn("shelf", shelf)
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:
@@ -106,12 +110,19 @@ class Segment:
         self._terms = row["terms"].flatten().cast(pa.large_binary())
         self._counts = row["counts"].flatten().to_numpy()
         self._offsets = arrays.offsets_of(self._counts)
-        lengths = self.documents.field("n_words").to_numpy()
-        self.origins = slop + arrays.offsets_of(lengths + slop + 1)
-        positions = np.cumsum(np.frombuffer(row["postings"][0].as_buffer(), "<i4"))
-        positions = arrays.ranges(self.origins[:-1], lengths)[positions]
-        # All lists form one ascending array, closed by a key above any other.
-        self._keys = np.append((arrays.owners_of(self._counts) << 32) + positions, 2**62)
+        self._lengths = self.documents.field("n_words").to_numpy()
+        self.origins = slop + arrays.offsets_of(self._lengths + slop + 1)
+        self._postings = row["postings"][0].as_buffer()
+
+    @cached_property
+    def _keys(self) -> np.ndarray:
+        """All lists as one ascending array, closed by a key above any other.
+
+        They are decoded only once some phrase has all its terms in the segment.
+        """
+        positions = np.cumsum(np.frombuffer(self._postings, "<i4"))
+        positions = arrays.ranges(self.origins[:-1], self._lengths)[positions]
+        return np.append((arrays.owners_of(self._counts) << 32) + positions, 2**62)
 
     def find(self, phrases: Phrases) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """All occurrences, some at a time: their phrases and half-open ranges of positions.
