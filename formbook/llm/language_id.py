@@ -7,6 +7,7 @@ languages change from chains that are spliced together from phrases of labelled
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.llm import arrays
+from formbook.llm.familiarity import KnownNgrams, learn_ngrams
 from formbook.llm.frames import text_function, unpack_row, with_fields
 from formbook.llm.word_crf import Chains, WordCrf, train, untrained_crf
 from formbook.llm.words import BATCH_BYTES
@@ -29,29 +31,33 @@ _PHRASE = r"(?s)\S.{0,59}\S{0,40}"
 _SPARE_SHARES = 2
 _PHRASES_PER_CHAIN = 3
 _CHAINS_PER_BATCH = 100
-_RESULT = "lang_pred string, score double, spans array<struct<start:long, end:long, lang:string>>"
+_RESULT = """
+    lang_pred string, score double, familiarity double,
+    spans array<struct<start: long, end: long, lang: string>>"""
 
 
 @dataclass(frozen=True)
 class LanguageSettings:
     """``max_phrases`` bounds the labelled sample, which is collected; languages share it evenly.
 
+    Training makes whole passes over the sample, as many as it takes to reach ``min_steps`` updates.
     ``switch_rate`` is the chance that a training chain draws a new language after a phrase.
     """
 
     max_phrases: int = 30_000
     switch_rate: float = 0.3
-    steps: int = 100
+    min_steps: int = 100
     learning_rate: float = 0.05
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The learned languages, and the field whose labels are their places in that list."""
+    """The learned languages. The labels of the field and of the n-grams are places in that list."""
 
     languages: tuple[str, ...]
     crf: WordCrf
+    ngrams: KnownNgrams
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, its mean probability over the words as ``score``, and ``spans``.
@@ -59,27 +65,37 @@ class LanguageIdentifier:
         The spans are the stretches of one language, as half-open ranges of the numbers of the words
         between white space. Ties go to the language that sorts first. A text that is null or has no
         letter is ``und`` with score 0 and no spans; so is every text if no language was learned.
+
+        Any other text gets a learned language, even if it is in none of them. That shows in the
+        column ``familiarity``, which is about 1 for learned languages and near 0 for foreign ones.
         """
         return with_fields(docs, self._result(docs))
 
     def keep(
-        self, docs: DataFrame, languages: Collection[str] | None = None, min_score: float = 0.4
+        self,
+        docs: DataFrame,
+        languages: Collection[str] | None = None,
+        min_score: float = 0.4,
+        min_familiarity: float = 0.5,
     ) -> DataFrame:
         """The rows, unchanged, that are identified as one of ``languages``, by default any learned.
 
         The default score lets bilingual texts pass and rejects those without a leading language.
+        The default familiarity rejects texts that are mostly in an unknown language, or in none.
         """
         wanted = self.languages if languages is None else languages
         judged = docs.select(F.struct("*").alias("row"), self._result(docs).alias("result"))
         accepted = F.col("result.lang_pred").isin(*wanted) & (F.col("result.score") >= min_score)
-        return unpack_row(judged.where(accepted))
+        is_familiar = F.col("result.familiarity") >= min_familiarity
+        return unpack_row(judged.where(accepted & is_familiar))
 
     def _result(self, docs: DataFrame) -> Column:
-        parameters = docs.sparkSession.sparkContext.broadcast(tuple(self.crf))
+        parameters = docs.sparkSession.sparkContext.broadcast((tuple(self.crf), tuple(self.ngrams)))
         names = pa.array([*self.languages, UNDETERMINED])
 
         def label(texts: pa.Array) -> pa.Array:
-            return _identify(WordCrf(*parameters.value), names, texts)
+            crf, ngrams = parameters.value
+            return _identify(WordCrf(*crf), KnownNgrams(*ngrams), names, texts)
 
         # The lattice has a column per language, so more languages mean fewer words at a time.
         batch_bytes = 4 * BATCH_BYTES // max(4, len(self.languages))
@@ -99,7 +115,9 @@ def fit_language_identifier(
     crf = untrained_crf(phrases, labels, len(languages))
     if len(languages) > 1:
         train(crf, _spliced_chains(phrases, labels, settings), settings.learning_rate)
-    return LanguageIdentifier(tuple(languages), crf)
+    _, documents = np.unique(sample["text_draw"], return_inverse=True)
+    ngrams = learn_ngrams(phrases, labels, documents, len(languages))
+    return LanguageIdentifier(tuple(languages), crf, ngrams)
 
 
 def _sample_phrases(docs: DataFrame, settings: LanguageSettings) -> DataFrame:
@@ -121,7 +139,7 @@ def _sample_phrases(docs: DataFrame, settings: LanguageSettings) -> DataFrame:
         .select("*", F.posexplode(F.regexp_extract_all("text", F.lit(_PHRASE), 0)))
         .withColumn("draw", uniform("text_draw", "pos") * F.col("text_rate") / F.col("rate"))
         .where((F.col("draw") < _SPARE_SHARES) & F.col("col").rlike(r"\p{L}"))
-        .select("draw", "lang", F.col("col").alias("phrase"))
+        .select("draw", "text_draw", "lang", F.col("col").alias("phrase"))
         .orderBy("draw", "lang", "phrase")
         .limit(settings.max_phrases)
     )
@@ -130,22 +148,26 @@ def _sample_phrases(docs: DataFrame, settings: LanguageSettings) -> DataFrame:
 def _spliced_chains(
     phrases: pa.Array, labels: np.ndarray, settings: LanguageSettings
 ) -> Iterator[tuple[Chains, np.ndarray]]:
-    """Batches of chains of a few phrases each, with the label of every word."""
-    random, sizes = np.random.default_rng(settings.seed), np.bincount(labels)
-    by_label, firsts = np.argsort(labels, kind="stable"), arrays.offsets_of(sizes)
-    count = _CHAINS_PER_BATCH * _PHRASES_PER_CHAIN
-    for _ in range(settings.steps):
+    """Batches of chains of a few phrases each, with the label of every word.
+
+    A pass uses each phrase once: a language's phrases are cut into stretches, and those shuffled.
+    """
+    random, count = np.random.default_rng(settings.seed), len(labels)
+    batches = math.ceil(count / (_CHAINS_PER_BATCH * _PHRASES_PER_CHAIN))
+    for _ in range(max(1, math.ceil(settings.min_steps / batches))):
+        order = np.lexsort((random.random(count), labels))
         # Some chains are a single phrase, so that short texts are decided by the words themselves.
-        opens = np.append(True, random.random(count - 1) < 1 / _PHRASES_PER_CHAIN)
+        opens = random.random(count) < 1 / _PHRASES_PER_CHAIN
         redraws = opens | (random.random(count) < settings.switch_rate)
-        label = random.integers(len(sizes), size=count)[np.cumsum(redraws) - 1]
-        chains = Chains(phrases.take(by_label[firsts[label] + random.integers(sizes[label])]))
-        word_labels = np.repeat(label, chains.lengths)
-        chains.lengths = np.add.reduceat(chains.lengths, np.flatnonzero(opens))
-        yield chains, word_labels
+        stretches = random.permutation(arrays.runs_of(labels[order], np.cumsum(redraws)), axis=1)
+        for places in np.array_split(arrays.ranges(*stretches), batches):
+            chains, firsts = Chains(phrases.take(order[places])), np.flatnonzero(opens[places])
+            word_labels = np.repeat(labels[order[places]], chains.lengths)
+            chains.lengths = np.add.reduceat(chains.lengths, np.union1d(0, firsts))
+            yield chains, word_labels
 
 
-def _identify(crf: WordCrf, names: pa.Array, texts: pa.Array) -> pa.Array:
+def _identify(crf: WordCrf, ngrams: KnownNgrams, names: pa.Array, texts: pa.Array) -> pa.Array:
     undetermined = len(names) - 1
     chains = Chains(texts if undetermined else pa.nulls(len(texts), pa.string()))
     chances = crf.marginals(chains) if len(chains.codes) else np.empty((0, 1))
@@ -164,5 +186,6 @@ def _identify(crf: WordCrf, names: pa.Array, texts: pa.Array) -> pa.Array:
     return arrays.structs(
         lang_pred=names.take(np.where(chains.lengths > 0, totals.argmax(axis=0), undetermined)),
         score=np.minimum(totals.max(axis=0) / np.maximum(chains.lengths, 1), 1),
+        familiarity=ngrams.familiarity(chains, labels) * (chains.lengths > 0),
         spans=spans,
     )
