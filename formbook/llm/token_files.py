@@ -11,6 +11,7 @@ written last, so files that a lost or repeated task leaves behind are never read
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 import zlib
@@ -29,6 +30,9 @@ from formbook.llm import arrays
 from formbook.llm.tokenizing import Encoding
 from formbook.llm.words import small_batches
 from formbook.session import shuffle_partitions
+from formbook.sources.storage import qualified
+
+_TEXT_BYTES_PER_FILE = 2**28
 
 _FILES = "part int, file string, n_documents long, n_tokens long, n_sequences long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
@@ -44,7 +48,8 @@ def write_token_files(
     """Encode ``docs`` into at most ``files`` files in ``folder``, and return the manifest.
 
     ``folder`` must be reachable from every executor, by Spark and by ``pyarrow.fs``, and must not
-    hold a manifest yet. There is one file per shuffle partition unless ``files`` says otherwise. In
+    hold a manifest yet. Without a scheme, it is on the cluster's default file system. Unless
+    ``files`` is given, there is one per 256 MiB of text, and at least one per shuffle partition. In
     the manifest, ``start`` is the number of ids, without padding, in all earlier files.
 
     A null or empty text becomes the end id alone. Rows of one ``doc_id`` are all written, ordered
@@ -53,10 +58,11 @@ def write_token_files(
     if sequence_length < 1:
         raise ValueError("sequence_length must be at least 1")
     spark = docs.sparkSession
+    folder = qualified(spark, folder)
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
     ordered = (
         docs.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange(files or shuffle_partitions(spark), *order)
+        .repartitionByRange(files or _file_count(docs), *order)
         .sortWithinPartitions(*order)
         .withColumn("part", F.spark_partition_id())
     )
@@ -80,6 +86,7 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     included, as little-endian 32-bit integers. Without ``with_ids``, the files are only checked
     that way.
     """
+    folder = qualified(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -117,6 +124,11 @@ class TokenSequences:
         return rows["input_ids"][row].values, rows["attention_mask"][row].values
 
 
+def _file_count(docs: DataFrame) -> int:
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(shuffle_partitions(docs.sparkSession), math.ceil(text_bytes / _TEXT_BYTES_PER_FILE))
+
+
 def _manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(f"{_FILES}, start long").parquet(f"{folder}/manifest")
 
@@ -201,7 +213,7 @@ def _open(uri: str) -> pa.RecordBatchStreamReader:
 
 def _resolve(uri: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for a location as Spark writes it."""
-    path = re.sub(r"^file:(//)?", "", uri)
-    if "://" not in path:
-        return LocalFileSystem(use_mmap=True), str(Path(path).absolute())
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
+    scheme, rest = re.fullmatch(r"(?s)(?:([A-Za-z][\w+.-]+):(?://)?)?(.*)", uri).groups()
+    if scheme in (None, "file"):
+        return LocalFileSystem(use_mmap=True), str(Path(rest).absolute())
+    return FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{rest}")
