@@ -1,7 +1,9 @@
 import random
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -13,16 +15,15 @@ from formbook.llm.sharding import shuffle_into_shards
 from formbook.llm.substring_dedup import remove_repeated_passages
 from formbook.llm.url_filter import filter_urls, rule_table
 from formbook.session import run_together
-from formbook.sources.storage import new_folder
+from formbook.sources.storage import exists, new_folder
 from tests.llm.corpora import CLASHING_NAMES, write_corpus
 from tests.support.tables import rows_of
 
 
-def stage_results(spark, data_dir, monkeypatch):
+def stage_results(spark, data_dir):
     """Run the pipeline and return the rows that each stage stored."""
     folder = new_folder(spark, "stages")
-    monkeypatch.setattr(corpus_pipeline, "new_folder", lambda *_: folder)
-    result = corpus_pipeline.run(spark, data_dir)
+    result = corpus_pipeline.run(spark, data_dir, folder)
     stored = {name: spark.read.parquet(f"{folder}/{name}") for name, _ in corpus_pipeline.STAGES}
     assert sorted(result.inputFiles()) == sorted(stored["packing"].inputFiles())
     columns = spark.read.parquet(f"{data_dir}/documents.parquet").dtypes
@@ -30,9 +31,7 @@ def stage_results(spark, data_dir, monkeypatch):
     return {name: rows_of(rows) for name, rows in stored.items()}
 
 
-def test_each_stage_catches_its_planted_case_and_nothing_else(
-    spark, tmp_path, monkeypatch, plain_ids
-):
+def test_each_stage_catches_its_planted_case_and_nothing_else(spark, tmp_path, plain_ids):
     # The two languages are made up, from different letters.
     chance = random.Random(0)
 
@@ -48,6 +47,7 @@ def test_each_stage_catches_its_planted_case_and_nothing_else(
         23: f"{start} {texts[4][:359]} {end}",
         24: texts[6][:359],
         25: f"{say(100)} {question.upper()}",
+        26: say(200, "klmnop"),
     }
     documents = [
         {"doc_id": n, "text": text, "lang": "uv" if "u" in text else "ab", "n_chars": len(text)}
@@ -56,10 +56,10 @@ def test_each_stage_catches_its_planted_case_and_nothing_else(
     folder = write_corpus(
         tmp_path, documents=documents, benchmark=[{"item_id": 1, "text": question}]
     )
-    *filtered, packed = stage_results(spark, folder, monkeypatch).values()
+    *filtered, packed = stage_results(spark, folder).values()
 
     gone = [set(texts) - {row["doc_id"] for row in rows} for rows in filtered]
-    assert gone == [{20}, {20, 21, 22}, {20, 21, 22, 24}, {20, 21, 22, 24, 25}]
+    assert gone == list(accumulate([{20, 26}, {21, 22}, {24}, {25}], set.union))
     left = {n: texts[n] for n in range(20)} | {23: f"{start} {end}"}
     assert {row["doc_id"]: row["text"] for row in filtered[-1]} == left
     assert all(row["n_chars"] == len(row["text"]) for row in filtered[-1])
@@ -68,16 +68,51 @@ def test_each_stage_catches_its_planted_case_and_nothing_else(
     }
 
 
-def test_odd_rows_and_extra_columns_pass_through_all_stages(spark, odd_corpus_dir, monkeypatch):
-    *filtered, packed = stage_results(spark, odd_corpus_dir, monkeypatch).values()
+def test_odd_rows_and_extra_columns_pass_through_all_stages(spark, odd_corpus_dir):
+    *filtered, packed = stage_results(spark, odd_corpus_dir).values()
     assert all(row[name] == name for rows in filtered for row in rows for name in CLASHING_NAMES)
     assert max(Counter(row["text"] for row in filtered[1]).values()) == 1
     firsts = Counter(row["doc_id"] for row in packed if row["piece"] == 0)
     assert firsts == Counter(row["doc_id"] for row in filtered[-1]) and len(firsts) > 20
 
 
-def test_an_empty_corpus_stays_empty(spark, empty_corpus_dir, monkeypatch):
-    assert list(stage_results(spark, empty_corpus_dir, monkeypatch).values()) == [[]] * 5
+def test_an_empty_corpus_stays_empty(spark, empty_corpus_dir):
+    assert list(stage_results(spark, empty_corpus_dir).values()) == [[]] * 5
+
+
+def test_a_stopped_pipeline_repeats_no_finished_stage(spark, tmp_path, monkeypatch):
+    def stage(name):
+        def apply(spark, docs, sf_dir):
+            started.append(name)
+            if started == list("abc"):
+                raise InterruptedError
+            return docs.withColumn("text", F.concat("text", F.lit(name)))
+
+        return name, apply
+
+    def run(text):
+        data_dir = write_corpus(tmp_path, documents=[{"text": text}])
+        return corpus_pipeline.run(spark, data_dir, str(tmp_path / "stages")).first().text
+
+    started = []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, "abcd")))
+    with pytest.raises(InterruptedError):
+        run("first ")
+    assert (run("first "), started) == ("first abcd", list("abccd"))
+    assert run("changed ") == "changed abcd"
+
+
+def test_without_a_folder_a_table_goes_once_the_next_is_written(spark, tmp_path, monkeypatch):
+    def note_input(spark, docs, sf_dir):
+        inputs.append(docs.inputFiles()[0])
+        left.append(sum(exists(spark, path) for path in inputs[1:]))
+        return docs
+
+    inputs, left = [], []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, note_input) for name in "abcd"])
+    result = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=[{"text": "kept"}]))
+    assert (result.first().text, left) == ("kept", [0, 1, 1, 1])
+    assert [exists(spark, path) for path in inputs] == [True, False, False, False]
 
 
 def test_without_any_label_only_texts_without_a_letter_go(spark, tmp_path):
@@ -99,7 +134,7 @@ def test_a_result_replaces_only_the_column_of_its_own_name(spark, odd_corpus_dir
         "Shard": lambda: shuffle_into_shards(docs, 3),
         "score": lambda: fit_quality_classifier(docs, labels, settings=brief).score(docs),
         "score spans": lambda: fit_language_identifier(
-            docs, LanguageSettings(steps=1)
+            docs, LanguageSettings(min_steps=1)
         ).identify(docs),
         "removed": lambda: remove_repeated_passages(docs),
         "host": lambda: filter_urls(pages, rule_table(spark, URL_RULES)),

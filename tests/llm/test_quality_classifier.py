@@ -1,9 +1,14 @@
 import math
 import random
+import re
+import string
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from formbook.llm.quality_classifier import (
     ClassifierSettings,
@@ -11,6 +16,7 @@ from formbook.llm.quality_classifier import (
     _follow_the_leader,
     fit_quality_classifier,
 )
+from formbook.llm.words import Words
 from formbook.sources.storage import small_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
@@ -28,22 +34,68 @@ def word_order_corpus(count):
     return [(n, " ".join([*prose(chance, 4, 30), cues[n % 2]])) for n in range(count)]
 
 
+def plain_features(text, settings):
+    """A text's columns and values. Only the hash of a single n-gram comes from the library."""
+    marks = re.escape(string.punctuation)
+    words = re.findall(rf"[{marks}]+|[^{marks}\x20\x09-\x0D]+", text or "")
+    reserved = 1 + 10 * settings.max_ngram
+    width, flags, counts = (2**settings.hash_bits - reserved) // settings.max_ngram, [0], Counter()
+    for n in range(1, min(settings.max_ngram, len(words)) + 1):
+        ngrams = [" ".join(words[start : start + n]) for start in range(len(words) - n + 1)]
+        hashes, _ = Words(pa.array(ngrams)).ngrams(n)
+        columns = [reserved + (n - 1) * width + one % width for one in hashes.tolist()]
+        flags.append(1 + 10 * (n - 1) + 10 * (len(columns) - len(set(columns))) // len(columns))
+        counts.update(columns)
+    length = math.hypot(*counts.values())
+    return dict.fromkeys(flags, 1.0) | {column: count / length for column, count in counts.items()}
+
+
+def plain_weight(z, n, settings):
+    rate = 1 / ((settings.beta + math.sqrt(n)) / settings.alpha + settings.l2)
+    return 0 if abs(z) <= settings.l1 else -rate * (z - np.sign(z) * settings.l1)
+
+
+def plain_score(z, n, x, settings):
+    return 1 / (1 + math.exp(-sum(plain_weight(z[i], n[i], settings) * x[i] for i in x)))
+
+
+def plain_update(z, n, x, label, settings):
+    error = plain_score(z, n, x, settings) - label
+    for i in x:
+        g, weight = error * x[i], plain_weight(z[i], n[i], settings)
+        z[i] += g - (math.sqrt(n[i] + g * g) - math.sqrt(n[i])) / settings.alpha * weight
+        n[i] += g * g
+
+
+def test_scores_agree_with_training_shard_after_shard_on_the_raw_texts(spark):
+    rows = word_order_corpus(80) + list(enumerate([*ODD_TEXTS, "Buy now!!! Buy now!!!"], 80))
+    docs, known = documents(spark, rows), {n: n % 2 for n in range(20, 86)}
+    draw = F.xxhash64(F.lit(SMALL.seed), "doc_id", "text")
+    examples = docs.where(F.col("doc_id").isin(*known)).select(draw, "doc_id", "text").collect()
+
+    state = np.zeros((2, 2**SMALL.hash_bits))
+    for _ in range(SMALL.epochs):
+        states, sizes = np.tile(state, (SMALL.shards, 1, 1)), np.zeros(SMALL.shards)
+        for drawn, doc_id, text in sorted(examples):
+            shard = drawn % SMALL.shards
+            plain_update(*states[shard], plain_features(text, SMALL), known[doc_id], SMALL)
+            sizes[shard] += 1
+        state = np.average(states, axis=0, weights=sizes)
+
+    model = fit_quality_classifier(docs, labels(spark, known.items()), settings=SMALL)
+    expected = {n: plain_score(*state, plain_features(text, SMALL), SMALL) for n, text in rows}
+    found = dict(model.score(docs).select("doc_id", "score").collect())
+    assert found == pytest.approx(expected, abs=1e-5)
+
+
 def test_the_update_is_the_published_one():
-    settings, texts = replace(SMALL, l1=0.2, l2=0.3), pa.array(
-        [t for _, t in word_order_corpus(30)]
-    )
+    settings = replace(SMALL, l1=0.2, l2=0.3)
+    texts = pa.array([text for _, text in word_order_corpus(30)])
     z, n = np.zeros((2, 2**14))
     rows, columns, values = _features(texts, settings)
     for row in range(30):
-        x, w = dict(zip(columns[rows == row], values[rows == row], strict=True)), {}
-        for i in x:
-            rate = 1 / ((settings.beta + math.sqrt(n[i])) / settings.alpha + settings.l2)
-            w[i] = 0 if abs(z[i]) <= settings.l1 else -rate * (z[i] - np.sign(z[i]) * settings.l1)
-        error = 1 / (1 + math.exp(-sum(w[i] * x[i] for i in x))) - row % 2
-        for i in x:
-            g = error * x[i]
-            z[i] += g - (math.sqrt(n[i] + g * g) - math.sqrt(n[i])) / settings.alpha * w[i]
-            n[i] += g * g
+        x = dict(zip(columns[rows == row], values[rows == row], strict=True))
+        plain_update(z, n, x, row % 2, settings)
     state = np.zeros((2, 2**14))
     _follow_the_leader(
         *state, pa.record_batch({"text": texts, "label": np.arange(30) % 2}), settings

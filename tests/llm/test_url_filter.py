@@ -1,11 +1,13 @@
 """All addresses and pages here are made up."""
 
+import random
 from collections import Counter
 from urllib.parse import urljoin
 
 from formbook.llm.queries import URL_RULES
 from formbook.llm.url_filter import alias_links, filter_urls, rule_table
 from formbook.sources.storage import small_table
+from tests.llm.test_jaccard_join import plain_components
 
 
 def pages(spark, rows):
@@ -68,6 +70,26 @@ def test_blocks_spread_to_all_aliases_but_those_that_a_rule_allows(spark):
     }
 
 
+def test_verdicts_on_a_random_graph_agree_with_a_plain_search(spark):
+    chance = random.Random(0)
+    sites = {"a.test/": None, "b.net/": "block", "example.net/en/": "allow", "c.org/fr/": "allow"}
+    chosen = chance.choices(list(sites), [20, 2, 2, 1], k=600)
+    ruled = {f"http://{site}{n}": sites[site] for n, site in enumerate(chosen)}
+    urls, crawled = list(ruled), list(ruled)[:500]
+    links = {url: chance.choice(urls) for url in chance.sample(crawled, 150)}
+    redirects = [tuple(chance.choices(urls, k=2)) for _ in range(130)]
+
+    groups, expected = plain_components(urls, [*links.items(), *redirects]), {}
+    for url in crawled:
+        cause = min((other for other in groups[url] if ruled[other] == "block"), default=None)
+        expected[url] = (ruled[url], None) if ruled[url] else ("block" if cause else "allow", cause)
+    assert sum(cause is not None for _, cause in expected.values()) > 50
+
+    table = pages(spark, [(url, canonical(links[url]) if url in links else "") for url in crawled])
+    judged = filter_urls(table, rule_table(spark, URL_RULES), pages(spark, redirects))
+    assert {row.url: (row.verdict, row.alias_of) for row in judged.collect()} == expected
+
+
 def test_references_are_resolved_against_the_page(spark):
     references = [
         "g", "./g/", "/g?x#y", "//h.test/g", "?y", "..", "../g", "../../../g", "g/./h/../i"
