@@ -65,23 +65,30 @@ def frequent_terms(
 def term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """The ``count`` of each of the stored ``terms`` in each ``source`` of its ``lang``, if any."""
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            words = Words(batch["text"], _TERMS)
-            vocabulary, codes = words.vocabulary()
-            group = np.repeat(_first_equal_rows(batch, "lang", "source"), words.counts)
-            cells, counts = np.unique(group << 32 | codes, return_counts=True)
-            row, term = np.divmod(cells, 2**32)
-            found = {name: batch[name].take(row) for name in ("lang", "source")}
-            found["term"] = vocabulary.cast(pa.binary()).take(term)
-            yield pa.record_batch({**found, "count": counts})
-
-    schema = "lang string, source string, term binary, count long"
-    tallies = without_nulls(docs, "lang", "source", "text").mapInArrow(tally, schema)
-    tallies = tallies.withColumn("term", F.col("term").cast("string"))
+    def tally(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = Words(batch["text"], _TERMS)
+        vocabulary, codes = words.vocabulary()
+        langs, sources = (batch[name].dictionary_encode() for name in ("lang", "source"))
+        lang, source = (one.indices.to_numpy().repeat(words.counts) for one in (langs, sources))
+        shape = len(langs.dictionary), len(vocabulary) + 1, len(sources.dictionary)
+        cells = np.sort(np.ravel_multi_index((lang, codes, source), shape))
+        firsts, counts = arrays.runs_of(cells)
+        lang, term, source = np.unravel_index(cells[firsts], shape)
+        rows, sizes = arrays.runs_of(lang, term)
+        uses = arrays.struct_lists(sizes, source=sources.dictionary.take(source), count=counts)
+        found = langs.dictionary.take(lang[rows]), vocabulary.cast(pa.binary()).take(term[rows])
+        return pa.record_batch([*found, uses], ["lang", "term", "uses"])
+
+    # A term travels once per batch, with the counts of all its sources.
+    schema = "lang string, term binary, uses array<struct<source: string, count: long>>"
     hashes = broadcast_if_few(terms.select(F.xxhash64("lang", "term").alias("hash")))
     return (
-        tallies.join(hashes, F.xxhash64("lang", "term") == F.col("hash"), "semi")
+        without_nulls(docs, "lang", "source", "text")
+        .mapInArrow(lambda batches: map(tally, small_batches(batches)), schema)
+        .withColumn("term", F.col("term").cast("string"))
+        .join(hashes, F.xxhash64("lang", "term") == F.col("hash"), "semi")
+        .repartition("lang", "term")
+        .select("lang", "term", F.inline("uses"))
         .groupBy("lang", "source", "term")
         .agg(F.sum("count").alias("count"))
         .join(terms.select("lang", "term"), ["lang", "term"])
@@ -108,23 +115,22 @@ def _prefix_tallies(docs: DataFrame, sizes: Sequence[int]) -> DataFrame:
             vocabulary, codes = vocabulary.cast(pa.binary()).take(order), np.argsort(order)[codes]
             uses = np.sort(arrays.owners_of(words.counts) << 32 | codes)
             text, term = np.divmod(uses[arrays.runs_of(uses)[0]], 2**32)
-            lang = _first_equal_rows(batch, "lang")[text]
-            cells = pa.array(lang << 32 | term).dictionary_encode()
-            row, cell_term = np.divmod(cells.dictionary.to_numpy(), 2**32)
-            found = {"lang": batch["lang"].take(row), "term": vocabulary.take(cell_term)}
+            langs = batch["lang"].dictionary_encode()
+            cells = langs.indices.to_numpy().astype(np.int64)[text] << 32 | term
+            cells = pa.array(cells).dictionary_encode()
+            cell, (lang, word) = cells.indices.to_numpy(), np.divmod(cells.dictionary, 2**32)
+            found = {"lang": langs.dictionary.take(lang), "term": vocabulary.take(word)}
+
+            # Terms that have the prefix of the one before them in their document do not count.
+            documents, followers = np.bincount(cell), 1 + np.flatnonzero(text[1:] == text[:-1])
             for size in sizes:
-                prefix = pc.binary_slice(vocabulary, 0, size).dictionary_encode().indices.to_numpy()
-                counted = cells.indices.to_numpy()[arrays.runs_of(text, prefix[term])[0]]
-                found[f"documents_{size}"] = np.bincount(counted, None, len(row)).astype(np.int32)
+                prefixes = pc.binary_slice(vocabulary, 0, size)
+                prefix = arrays.offsets_of(np.array(pc.not_equal(prefixes[1:], prefixes[:-1])))
+                followers = followers[prefix[term[followers]] == prefix[term[followers - 1]]]
+                uncounted = np.bincount(cell[followers], minlength=len(documents))
+                found[f"documents_{size}"] = (documents - uncounted).astype(np.int32)
             yield pa.record_batch(found)
 
     counts = ", ".join(f"documents_{size} int" for size in sizes)
     texts = without_nulls(docs, "lang", "text")
     return texts.mapInArrow(tally, f"lang string, term binary, {counts}")
-
-
-def _first_equal_rows(batch: pa.RecordBatch, *columns: str) -> np.ndarray:
-    """For each row, the first of the batch that has the same values in ``columns``."""
-    codes = np.column_stack([batch[name].dictionary_encode().indices for name in columns])
-    _, firsts, kinds = np.unique(codes, axis=0, return_index=True, return_inverse=True)
-    return firsts[kinds]
