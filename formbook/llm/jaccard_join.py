@@ -238,7 +238,7 @@ class _Forest:
             final.append(met.where(~F.col("is_crowded")))
             crowded = met.where(F.col("is_crowded")).join(sets.select("set_id", "runs"), "set_id")
             paths = self._next_steps(crowded)
-        return reduce(DataFrame.union, final, met)
+        return reduce(DataFrame.union, final, met).drop("least_size", "most_reach")
 
     def _traffic(self, paths: DataFrame) -> DataFrame:
         """The paths that several groups are on. One ``is_crowded`` if the ``visits`` that it can

@@ -9,6 +9,7 @@ from formbook.llm import jaccard_join
 from formbook.llm.components import connected_components
 from formbook.llm.frames import GroupParts
 from formbook.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from formbook.llm.ngram_sets import ngram_sets
 from formbook.session import run_together
 from formbook.sources.storage import Scratch, small_table
 from tests.llm.corpora import documents, edited, prose, split_words, tangled_corpus
@@ -100,13 +101,17 @@ def test_a_large_group_of_near_copies_needs_few_visits(spark, visits):
     assert sum(visits) < len(rows)
 
 
-def test_visits_among_templated_texts_do_not_grow_with_their_pairs(spark, visits):
-    for count in (1000, 4000):
-        rows = templated_rows(count, stock=60, chosen=[8], words=40)
-        found = found_groups(documents(spark, rows), runs_per_tree=2**13)
-        assert all(doc_id == component for doc_id, _, component in found)
-    assert sum(visits[2:]) < 9 * sum(visits[:2])
-    assert visits[3] < 5 * 4000
+def test_visits_among_templated_texts_do_not_grow_with_their_pairs(spark):
+    def planned_visits(count):
+        docs = documents(spark, templated_rows(count, stock=60, chosen=[8], words=40))
+        with Scratch(spark, "visits") as scratch:
+            sets = ngram_sets(docs, 5, 80, scratch).distinct
+            forest = jaccard_join._Forest(sets, 80, 2**13, scratch)
+            walks = forest._visits_of_envoys, forest._visits_of_outsiders
+            return sum(plan(forest._sets).count() for plan in walks)
+
+    few, many = run_together(spark, lambda: planned_visits(1000), lambda: planned_visits(4000))
+    assert many < 7 * few
 
 
 def test_no_link_is_lost_on_long_paths(spark, monkeypatch):
