@@ -1,4 +1,4 @@
-"""Telling the learned languages from all others, by how many of a text's letter sequences are known.
+"""Telling the learned languages from all others, by how many of a text's n-grams are known.
 
 A classifier shares its probability among the languages that it has learned, so it can be sure about
 a text in none of them. Such a text stands out by using byte n-grams that the language does not.

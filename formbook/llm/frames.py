@@ -56,7 +56,7 @@ def unpack_row(packed: DataFrame, **results: Column) -> DataFrame:
 
 
 def row_hash(schema: StructType, seed: int = 0) -> Column:
-    """A hash of the struct ``row`` that tells any rows apart. Spark's skips nulls and refuses maps."""
+    """A hash of all of the struct ``row``. Spark's own skips nulls and refuses maps."""
     values = []
     for field in schema:
         value, kind = F.col("row")[field.name], field.dataType.simpleString()

@@ -41,8 +41,8 @@ def plainly(words, rules=VariantSettings()):
     for word, n in sorted(counts.items(), key=lambda pair: -pair[1]):
         near = sorted((-counts[other], other) for other in counts if are_near(word, other))
         form = near[0][1] if near and -near[0][0] >= rules.min_ratio * n else None
-        links = {"form": form, "root": rows[form]["root"] if form else word}
-        rows[word] = {"word": word, **links, "n": n, "n_near": len(near), "form_n": counts.get(form)}
+        links = {"word": word, "form": form, "root": rows[form]["root"] if form else word}
+        rows[word] = links | {"n": n, "n_near": len(near), "form_n": counts.get(form)}
     return list(rows.values())
 
 

@@ -135,7 +135,7 @@ def test_a_passage_in_every_document_never_fills_one_suffix_array(spark, monkeyp
 def test_repeats_within_a_text_overlaps_and_cut_characters(spark):
     rows = [(1, "aaaaaa"), (2, "abcéx"), (3, "abcèy"), (4, "a"), (5, "aaab"), (6, ""), (7, None)]
     cleaned = remove_repeated_bytes(documents(spark, rows), min_bytes=4).orderBy("doc_id").collect()
-    assert [row.text for row in cleaned] == ["a", "abcéx", "�y", "a", "aaab", "", None]
+    assert [row.text for row in cleaned] == ["a", "abcéx", "\ufffdy", "a", "aaab", "", None]
     assert bytes(cleaned[2].kept) == b"\xa8y"
 
 
