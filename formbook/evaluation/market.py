@@ -109,7 +109,8 @@ def _newton_steps(runners: DataFrame, weights: DataFrame, hot: HotKeys) -> DataF
 
 def _blended(runners: DataFrame, weights: DataFrame) -> DataFrame:
     weighted = runners.join(weights.select(_MODEL, "model_weight", "market_weight"), _MODEL)
-    return weighted.withColumn("blend", sum(F.col(f"{one}_weight") * F.col(one) for one in _SOURCES))
+    blend = sum(F.col(f"{source}_weight") * F.col(source) for source in _SOURCES)
+    return weighted.withColumn("blend", blend)
 
 
 def _losses(runners: DataFrame, weights: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def _measure(state: DataFrame, points: Sequence[int]) -> tuple[float, np.ndarray
     slopes = [F.col(f"slope_{point}") for point in points]
     pairs = combinations_with_replacement(slopes, 2)
     sums = (F.sum(one * other / F.col("curvature")) for one, other in pairs)
-    steepest, *upper = (found or 0.0 for found in state.agg(F.max(F.abs(slopes[-1])), *sums).first())
+    steepest, *upper = state.agg(F.max(F.abs(slopes[-1])), *sums).fillna(0).first()
     products, places = np.empty((len(points), len(points))), np.triu_indices(len(points))
     products[places] = products.T[places] = upper
     return steepest, products

@@ -168,7 +168,7 @@ def prediction_recalibration(
     folder: str | None = None,
     fit_through: date = SETTLED_THROUGH,
 ) -> DataFrame:
-    """Store each model's calibration ``curves``, and its later ``predictions`` corrected by them."""
+    """Store the models' calibration ``curves``, and later ``predictions`` corrected by them."""
     scored, is_settled = _scored(spark, data_dir), F.col("race_date") <= fit_through
     folder = folder or new_folder(spark, "recalibration")
     curves = write_table(fit_curves(scored.where(is_settled)), f"{folder}/curves")

@@ -243,8 +243,8 @@ FROM (
 GROUP BY month_start
 """
 
-# The isotonic value at a point is the greatest, over all starts up to it, of the least win rate of a
-# stretch from that start through the point.
+# The isotonic value at a point is the greatest, over all starts up to it, of the least win rate of
+# a stretch from that start through the point.
 RECALIBRATED_PREDICTIONS = f"""
 WITH scored AS MATERIALIZED ({RANKED_PREDICTIONS}),
 points AS (

@@ -24,8 +24,8 @@ def made_up_entries(spark, count, kinds):
     age, sex = random.normal(size=count), random.choice(["F", "G", "é", None], count)
     kit = random.permutation(count) % kinds
     strength = (age + (kit % 3 == 0) + 2 * (sex == "G") + random.gumbel(size=count)).reshape(-1, 6)
-    won = (strength == strength.max(axis=1, keepdims=True)).ravel()
-    rows = ((n, f"race {n // 6}", int(won[n]), age[n], f"kit {kit[n]}", sex[n]) for n in range(count))
+    won = (strength == strength.max(axis=1, keepdims=True)).ravel().astype(int)
+    rows = ((n, f"race {n // 6}", won[n], age[n], f"kit {kit[n]}", sex[n]) for n in range(count))
     return small_table(spark, rows, SCHEMA).repartition(2)
 
 

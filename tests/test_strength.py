@@ -72,8 +72,8 @@ def test_a_huge_field_is_cut_into_small_tiles_and_a_horse_may_win_everywhere(spa
     ]
     card = {"race_date": date(2023, 1, 1), "track_code": "AAA"}
     entries = [
-        {"entry_id": n, **card, "race_number": race, "horse_name": name, "post_official_fin": finish}
-        for n, (race, name, finish) in enumerate(runners)
+        {"entry_id": n, **card, "race_number": race, "horse_name": name, "post_official_fin": place}
+        for n, (race, name, place) in enumerate(runners)
     ]
     table = input_table(spark, "race_entries", entries)
     assert_exact_enough(rows_of(strength.strength_ratings(table)), entries)
