@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 def fingerprint(tables: Sequence[DataFrame], settings: object = None) -> str:
     """A short text that stays the same as long as the rows, in any order, and the settings do."""
+    hashed = (rows.select(F.xxhash64(F.struct("*")).alias("hash")) for rows in tables)
     checksums = (
-        rows.agg(F.lit(position), F.count("*"), F.bit_xor(F.xxhash64(*rows.columns)))
-        for position, rows in enumerate(tables)
+        rows.agg(F.lit(position), F.count("*"), F.bit_xor("hash"))
+        for position, rows in enumerate(hashed)
     )
     return digest(sorted(map(tuple, reduce(DataFrame.union, checksums).collect())), settings)
 
