@@ -79,12 +79,6 @@ def _parser() -> argparse.ArgumentParser:
         default=RankerSettings.shards,
         help="how many copies of the network are trained side by side and averaged",
     )
-    network.add_argument(
-        "--network-averagings",
-        type=int,
-        default=RankerSettings.averagings,
-        help="how many times in an epoch the copies are averaged",
-    )
 
     etl = commands.add_parser("etl", parents=[files], help="load archives into tables")
     etl.set_defaults(run=_etl)
@@ -128,7 +122,7 @@ def _etl(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     dates = SplitDates(options.train_end, options.validation_end, options.test_end)
     deliveries = _deliveries(spark, options)
-    settings = ModelSettings().divided(options.network_shards, options.network_averagings)
+    settings = ModelSettings().with_shards(options.network_shards)
     return run_study(deliveries, options.output, dates, settings, not options.rebuild, profile=True)
 
 
@@ -140,12 +134,11 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     query = named_queries()[options.name]
-    parameters = inspect.signature(query).parameters
-    division = options.network_shards, options.network_averagings
+    parameters, shards = inspect.signature(query).parameters, options.network_shards
     if "settings" in parameters:
-        query = partial(query, settings=parameters["settings"].default.divided(*division))
-    elif division != (RankerSettings.shards, RankerSettings.averagings):
-        raise SystemExit(f"{options.name} trains no network, so it takes no --network options")
+        query = partial(query, settings=parameters["settings"].default.with_shards(shards))
+    elif shards != RankerSettings.shards:
+        raise SystemExit(f"{options.name} trains no network, so it takes no --network-shards")
     if options.folder is not None:
         if "folder" not in parameters:
             raise SystemExit(f"{options.name} keeps no progress, so it takes no --folder")

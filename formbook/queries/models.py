@@ -2,7 +2,7 @@
 
 A query returns no rows if the periods that it learns from lack the outcomes to learn from. Given
 the ``folder`` of an earlier call on the same data, it keeps the rounds, epochs and tables in it.
-Those that train the network take ``settings``, which say among other things how it is divided.
+Those that train the network take ``settings``, among them its number of shards.
 """
 
 from __future__ import annotations
