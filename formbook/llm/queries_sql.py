@@ -119,3 +119,58 @@ SELECT doc_id, len(w) AS n_words, coalesce(n, 0) AS n_hit, coalesce(len(ids), 0)
     n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
 FROM docs LEFT JOIN hits USING (doc_id)
 """
+
+BYTES_LEFT_AFTER_DEDUP = """
+WITH places AS (
+    SELECT doc_id, encode(text) AS bytes, unnest(range(1, strlen(text) + 1)) AS place
+    FROM documents),
+windows AS (
+    SELECT doc_id, place, hex(bytes[place:place]) AS byte, bytes[place:place + 99] AS ahead
+    FROM places),
+opened AS (
+    SELECT doc_id, place, byte, octet_length(ahead) = 100
+        AND row_number() OVER (PARTITION BY ahead ORDER BY doc_id, place) > 1 AS repeats
+    FROM windows),
+judged AS (
+    SELECT *, bool_or(repeats) OVER (in_text ROWS 99 PRECEDING) AS gone,
+        bool_or(repeats) OVER (in_text ROWS BETWEEN 100 PRECEDING AND 1 PRECEDING) AS gone_before
+    FROM opened WINDOW in_text AS (PARTITION BY doc_id ORDER BY place))
+SELECT doc_id, count(byte) AS n_bytes, count(*) FILTER (gone) AS n_removed,
+    count(*) FILTER (gone AND gone_before IS NOT TRUE) AS n_spans,
+    sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT gone), '')))
+        AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
+SOURCE_DIVERGENCES = rf"""
+WITH docs AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents),
+uses AS (SELECT doc_id, lang, source, unnest(terms) AS term FROM docs),
+kept AS (SELECT lang, term FROM uses GROUP BY ALL HAVING count(DISTINCT doc_id) >= 10),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+own AS (
+    SELECT lang, source, term, count(doc_id) AS n,
+        1 + 1000000000 * (n + 2) // sum(n + 2) OVER (PARTITION BY lang, source) AS p
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY lang, source, term),
+usual AS (
+    SELECT lang, term,
+        1 + 1000000000 * (sum(n) + 2) // sum(sum(n) + 2) OVER (PARTITION BY lang) AS q
+    FROM own GROUP BY lang, term),
+sums AS (
+    SELECT lang, source, item, sum((p - q) * (p - q) // (p + q)) AS value
+    FROM own JOIN (SELECT lang, source AS item, term, p AS q FROM own) USING (lang, term)
+    GROUP BY ALL),
+items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+    LEFT JOIN sums USING (lang, source, item) WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q)
+    FROM own JOIN usual USING (lang, term) WHERE n > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 10
+"""

@@ -13,6 +13,7 @@ from formbook.llm.quality_rules import apply_quality_rules
 from formbook.llm.queries import URL_RULES
 from formbook.llm.sharding import shuffle_into_shards
 from formbook.llm.substring_dedup import remove_repeated_passages
+from formbook.llm.suffix_dedup import remove_repeated_bytes
 from formbook.llm.url_filter import filter_urls, rule_table
 from formbook.session import run_together
 from formbook.sources.storage import exists, new_folder
@@ -137,6 +138,7 @@ def test_a_result_replaces_only_the_column_of_its_own_name(spark, odd_corpus_dir
             docs, LanguageSettings(min_steps=1)
         ).identify(docs),
         "removed": lambda: remove_repeated_passages(docs),
+        "kept removed": lambda: remove_repeated_bytes(docs),
         "host": lambda: filter_urls(pages, rule_table(spark, URL_RULES)),
     }
     for replaced, result in zip(operators, run_together(spark, *operators.values()), strict=True):

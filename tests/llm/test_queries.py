@@ -17,15 +17,17 @@ SQL = {
     queries.url_filter: queries_sql.URL_VERDICTS,
     queries.jaccard_join: queries_sql.NEAR_DUPLICATE_GROUPS,
     queries.decontamination: queries_sql.BENCHMARK_OVERLAP,
+    queries.suffix_array_dedup: queries_sql.BYTES_LEFT_AFTER_DEDUP,
+    queries.source_divergence: queries_sql.SOURCE_DIVERGENCES,
 }
+# Those with a row for each document or page.
 QUERIES = [
-    *SQL,
+    *(query for query in SQL if query is not queries.source_divergence),
     queries.token_files,
     queries.quality_classifier,
     queries.language_id,
     queries.packing,
     queries.sharding,
-    queries.suffix_array_dedup,
 ]
 
 
