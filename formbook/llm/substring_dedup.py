@@ -28,7 +28,8 @@ from formbook.llm.fingerprints import count_findings
 from formbook.llm.frames import (
     TEXT_KEY,
     GroupParts,
-    join_facts,
+    broadcast_if_few,
+    join_rare_facts,
     keyed_texts,
     text_function,
     with_fields,
@@ -75,7 +76,8 @@ def remove_repeated_passages(
     texts = texts.withColumn("variant", F.pmod("text_hash", F.lit(_VARIANTS)))
     with Scratch(docs.sparkSession, "repeated-passages") as scratch:
         leads = scratch.store(_leads(texts, min_words))
-        pieces = scratch.store(_cut_pieces(texts, _routes(leads, shard_words), min_words))
+        routes = scratch.store(_routes(leads, shard_words))
+        pieces = scratch.store(_cut_pieces(texts, routes, min_words))
         reference = pieces.where(F.col("is_reference"))
         streamed = pieces.where(~F.col("is_reference"))
         if _text_bytes(reference) <= broadcast_bytes:
@@ -84,7 +86,7 @@ def remove_repeated_passages(
             matches = _match_by_shard(reference, streamed, min_words, scratch)
         spans = F.collect_set(F.struct("start", "end")).alias("spans")
         matches = scratch.keep(matches.groupBy(*TEXT_KEY).agg(spans))
-    rows, found = join_facts(docs, matches)
+    rows, found = join_rare_facts(docs, matches)
     cleaned = text_function(_cut_out, _CLEANED)("text", F.col(found)["spans"])
     return with_fields(rows, cleaned).drop(found)
 
@@ -178,7 +180,9 @@ def _cut_pieces(texts: DataFrame, routes: DataFrame, min_words: int) -> DataFram
             route = {name: wanted.field(name) for name in wanted.type.names}
             yield pa.record_batch({**keys, **route, "text": passages})
 
-    return texts.join(routes, ["doc_id", "variant"]).mapInArrow(cut, _PIECES)
+    key = ["doc_id", "variant"]
+    routed = texts.join(broadcast_if_few(routes.select(*key)), key, "left_semi")
+    return routed.join(routes, key).mapInArrow(cut, _PIECES)
 
 
 def _match_broadcast(reference: DataFrame, streamed: DataFrame, min_words: int) -> DataFrame:
