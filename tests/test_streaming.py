@@ -192,7 +192,7 @@ def stored_rows_read(frame):
     """Run ``frame``, which must not be adaptive, and count the rows that its file scans gave."""
     frame.collect()
     leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
-    leaves = (leaves.apply(number) for number in range(leaves.size()))
+    leaves = map(leaves.apply, range(leaves.size()))
     scans = (leaf for leaf in leaves if leaf.nodeName().startswith("Scan parquet"))
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
