@@ -33,9 +33,9 @@ class _Form(StreamJob):
     That is enough to take in further runs in any order, so the state of a key has a fixed size
     however often it runs. Both parts are reduced in each task before the shuffle.
 
-    The table's ``buckets`` are sorted by name, so a batch of a few cards reads a Parquet page per
-    key and layer, however many keys are stored. A bulk load scans the buckets that hold its keys.
-    Choose their number once, so that each will stay at some tens of megabytes.
+    The table is indexed, so a batch of a few cards reads a Parquet page per key and layer, however
+    many keys are stored. A bulk load scans those of the ``buckets`` that hold its keys. Choose
+    their number once, so that each will stay at some tens of megabytes.
     """
 
     key: tuple[str, ...]
@@ -47,7 +47,7 @@ class _Form(StreamJob):
         sample = small_table(self.spark, [], self.changes.schema)
         schema = self._merge(_as_totals(sample), sample).schema
         path, bucket = f"{folder}/form", by_hash(self.key, buckets)
-        self.table = UpsertTable(self.spark, path, self.key, schema, bucket, sorted_by=self.key[-1])
+        self.table = UpsertTable(self.spark, path, self.key, schema, bucket, indexed=True)
 
     @abstractmethod
     def figures(self) -> dict[str, Column]:
