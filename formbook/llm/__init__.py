@@ -1,7 +1,7 @@
-"""Preparing text corpora for language-model training: filters, deduplication and token output.
+"""Preparing text corpora for language-model training: filters, deduplication, audits and tokens.
 
 Operators take a DataFrame of documents with an integer ``doc_id`` and a ``text``. These rules hold
-for all of them, and each docstring adds its own:
+for all that return documents, and each docstring adds its own:
 
 - Texts are processed whole, and a null text is a text without words.
 - A repeated row gives a repeated result. Rows that share a ``doc_id`` are judged each by its text.
