@@ -127,9 +127,9 @@ def test_a_small_late_delivery_is_read_once_and_touches_only_its_partitions(
 ):
     scanned, scan = [], AppendTable._scan
 
-    def recording_scan(table, folders):
+    def recording_scan(table, folders, *rest):
         scanned.extend(map(Path, folders))
-        return scan(table, folders)
+        return scan(table, folders, *rest)
 
     def deliver_twice(job_type, streamed, static):
         folder, streams, late = tmp_path / job_type.__name__, [], {}
