@@ -92,7 +92,14 @@ class SparseRows:
 
     def dense_if_narrow(self) -> SparseRows | np.ndarray:
         """The form in which many products are cheapest."""
-        return self.dense(np.arange(self.width)) if self.width <= _NARROW else self
+        if self.width > _NARROW:
+            return self
+        # A spare last column takes the places of -1.
+        matrix = np.zeros((len(self.numbers), self.width + 1), self.numbers.dtype)
+        matrix[:, : self.numbers.shape[1]] = self.numbers
+        row_starts = np.arange(0, matrix.size, self.width + 1)
+        matrix.ravel()[row_starts.repeat(self.ones.shape[1]) + self.ones.ravel()] = 1
+        return matrix[:, :-1]
 
     def squared(self) -> SparseRows:
         """Every element times itself."""

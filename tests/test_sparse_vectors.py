@@ -66,6 +66,12 @@ def test_sparse_rows_stand_for_the_dense_matrix(entries, design):
     assert gradients[0] == pytest.approx(gradients[1])
 
 
+def test_narrow_rows_are_expanded_and_an_unseen_category_sets_nothing():
+    rows = SparseRows(np.array([[5.0], [6.0], [7.0]]), np.array([[-1, 3], [2, -1], [-1, -1]]), 4)
+    assert rows.dense_if_narrow().tolist() == [[5, 0, 0, 1], [6, 0, 1, 0], [7, 0, 0, 0]]
+    assert rows[np.arange(0)].dense_if_narrow().shape == (0, 4)
+
+
 @pytest.mark.parametrize("fit", [fit_logistic, fit_conditional_logit])
 def test_linear_models_learn_the_same_weights(entries, design, fit):
     sparse, dense = (fit(one.transform(entries), 1.0).weights for one in (design.sparse, design))
