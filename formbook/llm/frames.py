@@ -35,16 +35,6 @@ def join_facts(docs: DataFrame, facts: DataFrame, how: str = "left") -> tuple[Da
     return docs.join(facts.select(F.struct("*").alias(name)), same, how), name
 
 
-def join_rare_facts(docs: DataFrame, facts: DataFrame) -> tuple[DataFrame, str]:
-    """``join_facts`` for a stored table. If it is short, texts without a fact are not shuffled."""
-    if facts.count() > _BROADCAST_KEYS:
-        return join_facts(docs, facts)
-    keys = F.broadcast(facts.select(*TEXT_KEY))
-    (listed, _), (others, _) = (join_facts(docs, keys, how) for how in ("left_semi", "left_anti"))
-    rows, name = join_facts(listed, facts)
-    return rows.union(others.withColumn(name, F.lit(None))), name
-
-
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Spare the other side of a join its shuffle, if this stored table of numbers is short."""
     return F.broadcast(keys) if keys.count() <= _BROADCAST_KEYS else keys
