@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.columns import RACE, STARTER
 from formbook.functions.racing import race_key, won
 from formbook.operators.groups import first_rows, join_unique
-from formbook.operators.skew import hot_values
-from formbook.sources.storage import materialize, write_table
+from formbook.operators.skew import HotKeys, hot_values, in_bounded_tasks
+from formbook.sources.storage import Scratch, write_table
 
 REPEAT = "repeat"
 
@@ -31,17 +31,47 @@ def validate_results(entries: DataFrame, folder: str) -> Validation:
     A row that equals one loaded before it is set aside as a ``repeat``. The others are their race's
     runners: all clean, or all set aside with the reason from ``race_faults``.
     """
-    content = [name for name in entries.columns if name not in _LOAD_COLUMNS]
-    runners = materialize(first_rows(entries, content, ["entry_id"]), "runners")
+    hot = hot_values(entries, RACE, ["entry_id"])
+    with Scratch(entries.sparkSession, "validation") as scratch:
+        judged = _judge_in_place(entries.where(~hot.match) if hot.hashes else entries, hot)
+        if hot.hashes:
+            judged = judged.unionByName(_judge_by_joins(entries.where(hot.match), hot, scratch))
+        judged = scratch.store(judged)
+        fit, set_aside = judged.where(F.isnull("reason")), judged.where(F.isnotnull("reason"))
+        clean = write_table(fit.drop("reason"), f"{folder}/clean_entries")
+        quarantine = write_table(set_aside, f"{folder}/quarantine")
+    return Validation(clean, quarantine, _report(entries, clean, quarantine))
+
+
+def _judge_in_place(entries: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add ``reason`` to races of ordinary size. All windows share one shuffle and one sort."""
+    by_race = in_bounded_tasks(entries.repartition(*RACE), RACE, hot.table_rows)
+    copies = Window.partitionBy(*_content(entries)).orderBy("entry_id")
+    starter, race, runs = Window.partitionBy(*STARTER), Window.partitionBy(*RACE), F.col("_runs")
+    fault = _first_fault(
+        F.max("_named_rows").over(race),
+        F.count_if(runs).over(race),
+        F.bool_or(won() == 1).over(race),
+        F.bool_or(_is_unpaid_winner()).over(race),
+    )
+    return (
+        by_race.withColumn("_runs", F.row_number().over(copies) == 1)
+        .withColumn("_named_rows", F.count_if(runs & F.isnotnull("horse_name")).over(starter))
+        .select(*entries.columns, F.when(runs, fault).otherwise(REPEAT).alias("reason"))
+    )
+
+
+def _judge_by_joins(entries: DataFrame, hot: HotKeys, scratch: Scratch) -> DataFrame:
+    """Add ``reason`` to races that are too large for one task."""
+    runners = scratch.store(first_rows(entries, _content(entries), ["entry_id"]))
     repeats = entries.join(runners.select("entry_id"), "entry_id", "anti")
-    hot = hot_values(runners, RACE, ["entry_id"])
     judged = join_unique(runners, race_faults(runners), hot, "left")
+    return judged.unionByName(repeats.withColumn("reason", F.lit(REPEAT)))
 
-    fit, unfit = judged.where(F.isnull("reason")), judged.where(F.isnotnull("reason"))
-    set_aside = unfit.unionByName(repeats.withColumn("reason", F.lit(REPEAT)))
-    clean = write_table(fit.drop("reason"), f"{folder}/clean_entries")
-    quarantine = write_table(set_aside, f"{folder}/quarantine")
-    return Validation(clean, quarantine, _report(entries, clean, quarantine))
+
+def _content(entries: DataFrame) -> list[str]:
+    """The columns in which a repeat equals its original, with those of the starter first."""
+    return [*STARTER, *(name for name in entries.columns if name not in (*STARTER, *_LOAD_COLUMNS))]
 
 
 def race_faults(runners: DataFrame) -> DataFrame:
@@ -49,22 +79,33 @@ def race_faults(runners: DataFrame) -> DataFrame:
 
     Dead heats and paid losers are no faults.
     """
-    is_winner, is_unpaid = won() == 1, F.coalesce("post_win_payoff", F.lit(0.0)) <= 0
     horses = runners.groupBy(*STARTER).agg(
         F.count("*").alias("rows"),
         F.count("horse_name").alias("named_rows"),
-        F.bool_or(is_winner).alias("won"),
-        F.bool_or(is_winner & is_unpaid).alias("won_unpaid"),
+        F.bool_or(won() == 1).alias("won"),
+        F.bool_or(_is_unpaid_winner()).alias("won_unpaid"),
     )
-    reason = (
-        F.when(F.max("named_rows") > 1, "horse_twice")
-        .when(F.sum("rows") == 1, "lone_runner")
-        .when(~F.bool_or("won"), "no_winner")
-        .when(F.bool_or("won_unpaid"), "unpaid_winner")
+    reason = _first_fault(
+        F.max("named_rows"), F.sum("rows"), F.bool_or("won"), F.bool_or("won_unpaid")
     )
     return horses.groupBy(*RACE).agg(reason.alias("reason")).where(F.isnotnull("reason"))
 
 
+def _first_fault(
+    most_of_one_name: Column, runners: Column, has_winner: Column, has_unpaid_winner: Column
+) -> Column:
+    return (
+        F.when(most_of_one_name > 1, "horse_twice")
+        .when(runners == 1, "lone_runner")
+        .when(~has_winner, "no_winner")
+        .when(has_unpaid_winner, "unpaid_winner")
+    )
+
+
+def _is_unpaid_winner() -> Column:
+    return (won() == 1) & (F.coalesce("post_win_payoff", F.lit(0.0)) <= 0)
+
+
 def _report(entries: DataFrame, clean: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Per race, the rows that came in beside those that are found in the written tables."""
     written = quarantine.unionByName(clean, allowMissingColumns=True)

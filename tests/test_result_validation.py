@@ -2,8 +2,11 @@
 
 from datetime import date
 
+from pyspark.sql import DataFrameWriter
+
 from formbook.plans.result_validation import validate_results
 from tests.support.tables import assert_same_rows, input_table
+from tests.test_query_plans import operators_of
 
 # Made up for the test: race number, horse, finish, payoff, and where the row belongs.
 RUNNERS = [
@@ -42,3 +45,20 @@ def test_every_row_lands_in_one_table_with_its_reason(spark, tmp_path, split_hot
     again = validate_results(clean, str(tmp_path / "second"))
     assert again.quarantine.isEmpty()
     assert_same_rows(again.clean, clean)
+
+
+def test_ordinary_races_are_shuffled_and_sorted_once(spark, tmp_path, monkeypatch):
+    card = {"race_date": date(2023, 5, 1), "track_code": "AAA"}
+    names = ("race_number", "horse_name", "post_official_fin", "post_win_payoff", "reason")
+    rows = [dict(zip(names, one, strict=True), entry_id=n, **card) for n, one in enumerate(RUNNERS)]
+    parquet, operators = DataFrameWriter.parquet, []
+
+    def noting_operators(writer, *arguments, **options):
+        operators.extend(operators_of(writer._df))
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_operators)
+    clean, quarantine, _ = validate_results(input_table(spark, "race_entries", rows), str(tmp_path))
+    written = quarantine.unionByName(clean, allowMissingColumns=True).orderBy("entry_id")
+    assert [row.reason for row in written.collect()] == [row["reason"] for row in rows]
+    assert (operators.count("Exchange"), operators.count("Sort")) == (1, 1)
