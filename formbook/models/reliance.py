@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.columns import RACE
 from formbook.evaluation.ranking import race_loss
 from formbook.models import network
+from formbook.models.preprocessing import DesignColumn
 from formbook.models.rankers import Ranker, saved_groups
-from formbook.operators.skew import hot_values
+from formbook.models.sparse import SparseRows
+from formbook.operators.skew import HotKeys, hot_values, in_bounded_tasks
 from formbook.sources.storage import materialize
 
-_SCORES = "array<struct<ranker_id: bigint, scores: array<double>>>"
+_RUNNER = ["entry_id", *RACE, "won"]
+# Unfolded into a row per feature, a list of scores takes the room of about so many feature rows.
+_ROWS_PER_SCORE_LIST = 5
 
 
 def feature_reliance(inputs: DataFrame, saved: DataFrame) -> DataFrame:
@@ -27,10 +31,13 @@ def feature_reliance(inputs: DataFrame, saved: DataFrame) -> DataFrame:
     Nothing is retrained, and features derived from the blanked one stay as they are, so features
     that can stand in for each other all look unimportant.
     """
-    scores = reduce(DataFrame.union, (_scored(inputs, group) for group in saved_groups(saved)))
-    if not hot_values(inputs, RACE, ["entry_id"]).hashes:
+    hot = hot_values(inputs, RACE, ["entry_id"])
+    fields = _losers_together(inputs, hot)
+    scores = reduce(DataFrame.union, (_scored(fields, group) for group in saved_groups(saved)))
+    if not hot.hashes:
         # An entry's scores then cross the network as one row, and need no further shuffle.
-        scores = scores.repartition("ranker_id", *RACE)
+        key, size = ["ranker_id", *RACE], scores.count() * _ROWS_PER_SCORE_LIST
+        scores = in_bounded_tasks(scores.repartition(*key), key, size)
     variants = scores.select("*", F.posexplode("scores").alias("variant", "score")).drop("scores")
     losses = race_loss(variants, ["ranker_id", "variant"], "score")
 
@@ -47,25 +54,53 @@ def feature_reliance(inputs: DataFrame, saved: DataFrame) -> DataFrame:
     )
 
 
+def _losers_together(inputs: DataFrame, hot: HotKeys) -> DataFrame:
+    """The rows with the losers of a race side by side; those of a hot race in several runs."""
+    key = [*RACE, F.pmod(F.xxhash64("entry_id"), hot.pieces)] if hot.hashes else RACE
+    by_race = in_bounded_tasks(inputs.repartition(*key), key, hot.table_rows)
+    return by_race.sortWithinPartitions(*RACE, "won")
+
+
 def _scored(inputs: DataFrame, rankers: Mapping[int, Ranker]) -> DataFrame:
-    each = (
-        F.struct(F.lit(number).cast("long").alias("ranker_id"), _scores(ranker).alias("scores"))
-        for number, ranker in rankers.items()
-    )
-    scored = inputs.select("entry_id", *RACE, "won", F.inline(F.array(*each).cast(_SCORES)))
-    return materialize(scored, "blanked-scores")
+    """Store every network's ``scores`` of each winner, and of each run of a race's losers.
+
+    A run has the logarithm of its summed exponentials, and so weighs in the softmax as its runners
+    do together. A race thus leaves about two rows, however large its field is.
+    """
+    scorers = {
+        number: partial(_scores, one.design.columns, one.design.sparse.order, one.layers)
+        for number, one in rankers.items()
+    }
 
+    def score_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            race, won = (batch[name].to_numpy(zero_copy_only=False) for name in ("race", "won"))
+            goes_on = (race[1:] == race[:-1]) & (won[1:] != 1) & (won[:-1] != 1)
+            starts = np.flatnonzero(np.r_[True, ~goes_on])
+            runs = batch.select(_RUNNER).take(starts)
+            for number, score in scorers.items():
+                merged = np.logaddexp.reduceat(score(batch[f"vectors_{number}"]), starts)
+                offsets = np.arange(len(starts) + 1) * merged.shape[1]
+                lists = pa.ListArray.from_arrays(offsets, merged.ravel())
+                numbered = runs.append_column("ranker_id", pa.array(np.full(len(starts), number)))
+                yield numbered.append_column("scores", lists)
 
-def _scores(ranker: Ranker) -> Column:
-    """An entry's score with each feature blanked in turn, by name, and last with none blanked."""
-    columns, layers = ranker.design.columns, ranker.layers
+    vectors = (one.design.sparse.vector.alias(f"vectors_{n}") for n, one in rankers.items())
+    encoded = inputs.select(*_RUNNER, F.to_json(F.struct(*RACE)).alias("race"), *vectors)
+    schema = f"{inputs.select(_RUNNER).schema.toDDL()}, ranker_id bigint, scores array<double>"
+    return materialize(encoded.mapInArrow(score_runs, schema), "blanked-scores")
+
+
+def _scores(
+    columns: Sequence[DesignColumn],
+    order: Sequence[int],
+    layers: Sequence[network.Layer],
+    vectors: pa.StructArray,
+) -> np.ndarray:
+    """Each entry's score with each feature blanked in turn, by name, and last with none blanked."""
+    matrix = np.empty((len(vectors), len(columns)))
+    matrix[:, order] = SparseRows.from_arrow(vectors).dense(np.arange(len(columns)))
     blank = np.array([column.value_if_null for column in columns])
     features = np.array([column.feature for column in columns])
     masks = [*(features == name for name in np.unique(features)), False]
-
-    def score_variants(vectors):
-        matrix = np.stack(vectors.to_numpy())
-        variants = [network.scores(layers, np.where(mask, blank, matrix)) for mask in masks]
-        return pd.Series(list(np.column_stack(variants)))
-
-    return F.pandas_udf(score_variants, "array<double>")(ranker.design.vector)
+    return np.column_stack([network.scores(layers, np.where(m, blank, matrix)) for m in masks])
