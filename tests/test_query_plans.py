@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from formbook.features.odds import DECIMAL_ODDS, first_listings, with_odds
+from formbook.features.table import feature_table
 from formbook.operators.skew import MIN_ROWS_SETTING
 from formbook.queries import entries, evaluation, history, ingestion, profiling
+from formbook.sources.storage import materialize
 
 
 def plan_of(frame):
@@ -37,6 +39,12 @@ def test_features_and_measures_stay_distributed_in_the_jvm(spark, small_dir, que
     assert not re.search("Python|Arrow|SinglePartition|Broadcast|Cartesian", plan)
 
 
+def test_stored_odds_are_not_broadcast_to_the_feature_table(spark, small_dir):
+    odds = materialize(entries.morning_line_odds(spark, small_dir), "odds")
+    table = feature_table(spark.read.parquet(f"{small_dir}/race_entries.parquet"), odds)
+    assert "Broadcast" not in plan_of(table)
+
+
 def test_all_windows_of_a_horse_share_one_shuffle(spark, small_dir):
     assert operators_of(history.horse_context_history(spark, small_dir)).count("Exchange") == 1
 
