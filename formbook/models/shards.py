@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from formbook.models.sparse import SparseRows
 from formbook.session import shuffle_partitions
-from formbook.sources.storage import shared_folder
+from formbook.sources.storage import checkpoint
 
 # A vector for each column, except that sparse vectors become the ``parts`` of their ``SparseRows``.
 Block = dict[str, Any]
@@ -127,9 +127,7 @@ class Shards:
         self._blocks = _persisted(self._blocks.map(change))
         self._updates += 1
         if self._updates % _UPDATES_PER_CHECKPOINT == 0:
-            if not self._blocks.context.getCheckpointDir():
-                self._blocks.context.setCheckpointDir(shared_folder(self._spark))
-            self._blocks.checkpoint()
+            checkpoint(self._spark, self._blocks)
 
     def _release(self) -> None:
         while self._outdated:

@@ -7,17 +7,20 @@ never listed: they are summed within *tiles*, each of which pairs two small grou
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark import RDD
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.columns import RACE
-from formbook.operators.minimize import minimize
+from formbook.models.duels import Duels, Runners
+from formbook.operators.minimize import as_arrays, minimize
+from formbook.session import whole_waves
 from formbook.sources.storage import Scratch
 
 # An ordinary race is one group, and so one tile.
 _GROUP_RUNNERS = 64
+_SEATS_PER_TASK = 1_000_000
 
 
 def strength_ratings(entries: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -31,35 +34,54 @@ def strength_ratings(entries: DataFrame, tolerance: float = 0.005) -> DataFrame:
     Rows without a name or a finish of at least 1 do not count. Of a horse's other rows in one race,
     the first loaded does.
     """
-    with Scratch(entries.sparkSession, "strength-ratings") as scratch:
-        seats = scratch.store(_seats(entries, scratch))
-        record = _sum_duels(seats, duels=lambda *_: F.lit(1), duel_wins=_result)
-        races = seats.where(F.col("low") == F.col("high")).groupBy("horse_name").count()
-        horses = scratch.store(record.join(races.toDF("horse_name", "races"), "horse_name"))
-
-        def gradient(ratings: DataFrame) -> DataFrame:
-            # Each duel carries its part of the penalty, which saves joining the ratings again.
-            def slope(own: Column, other: Column) -> Column:
-                expected = 0.5 + 0.5 * F.tanh((own["value"] - other["value"]) / 2)
-                return expected - _result(own, other) + own["value"] / own["duels"]
-
-            return _sum_duels(counted.join(ratings, "horse_name"), slope=slope)
-
-        counted = scratch.store(seats.join(horses.select("horse_name", "duels"), "horse_name"))
-        bounded = horses.withColumn("curvature", 1 + F.col("duels") / 2)
-        ratings = minimize(bounded, "horse_name", gradient, tolerance, scratch)
-        faced = _sum_duels(seats.join(ratings, "horse_name"), faced=lambda _, other: other["value"])
-        rated = horses.join(ratings, "horse_name").join(faced, "horse_name")
-        return scratch.keep(
-            rated.select(
-                "horse_name",
-                "races",
-                F.col("duels").cast("long"),
-                "duel_wins",
-                F.col("value").alias("rating"),
-                (F.col("faced") / F.col("duels")).alias("opponent_rating"),
+    spark = entries.sparkSession
+
+    def table(sums: RDD, name: str) -> DataFrame:
+        schema = f"stable int, {name} array<double>"
+        return spark.createDataFrame(sums.mapValues(np.ndarray.tolist), schema, verifySchema=False)
+
+    with Scratch(spark, "strength-ratings") as scratch:
+        full_tasks = entries.count() / _SEATS_PER_TASK
+        tasks = whole_waves(spark, full_tasks) if full_tasks > 1 else 2
+        seats = scratch.store(_with_stalls(_seats(entries, scratch), tasks))
+        with Duels(seats, tasks) as duels:
+            counts = scratch.store(table(duels.sum(lambda *_: 1.0), "duels"))
+
+            def gradient(point: DataFrame) -> DataFrame:
+                values = as_arrays(point, "stable", "value").partitionBy(tasks)
+                with_penalty = duels.sum(_surprise, values).join(values, tasks)
+                return table(with_penalty.mapValues(sum), "slope")
+
+            bounded = counts.withColumn("curvature", F.transform("duels", lambda n: 1 + n / 2))
+            ratings = minimize(bounded, "stable", gradient, tolerance, scratch)
+            faced = duels.sum(lambda _, other: other.value, as_arrays(ratings, "stable", "value"))
+            wins, faced = table(duels.sum(_result), "duel_wins"), table(faced, "faced")
+            rated = counts
+            for figures in (wins, ratings, faced):
+                rated = rated.join(figures.hint("merge"), "stable")
+            by_stall = F.posexplode(F.arrays_zip("duels", "duel_wins", "value", "faced"))
+            rated = rated.select("stable", by_stall.alias("stall", "horse"))
+            horses = seats.groupBy("stable", "stall", "horse_name").agg(
+                F.count_if(F.col("low") == F.col("high")).alias("races")
             )
-        )
+            return scratch.keep(
+                horses.join(rated.hint("merge"), ["stable", "stall"]).select(
+                    "horse_name",
+                    "races",
+                    F.col("horse.duels").cast("long").alias("duels"),
+                    "horse.duel_wins",
+                    F.col("horse.value").alias("rating"),
+                    (F.col("horse.faced") / F.col("horse.duels")).alias("opponent_rating"),
+                )
+            )
+
+
+def _with_stalls(seats: DataFrame, stables: int) -> DataFrame:
+    """Hash the horses into so many stables, and number those of each from 0."""
+    stable = F.pmod(F.xxhash64("horse_name"), F.lit(stables)).cast("int")
+    stall = F.dense_rank().over(Window.partitionBy("stable").orderBy("horse_name")) - 1
+    by_stable = seats.withColumn("stable", stable).repartitionById(stables, "stable")
+    return by_stable.withColumn("stall", stall)
 
 
 def _seats(entries: DataFrame, scratch: Scratch) -> DataFrame:
@@ -89,28 +111,10 @@ def _seats(entries: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def _sum_duels(seats: DataFrame, **terms: Callable[[Column, Column], Column]) -> DataFrame:
-    """Per horse, the sum over its duels of each named term of its own seat and its opponent's."""
-
-    def sums(own: Column) -> Column:
-        def total(term: Callable[[Column, Column], Column]) -> Column:
-            opponents = F.filter("seats", lambda other: other["side"] != own["side"])
-            return F.aggregate(opponents, F.lit(0.0), lambda so_far, one: so_far + term(own, one))
-
-        totals = (total(term).alias(name) for name, term in terms.items())
-        return F.struct(own["horse_name"].alias("horse_name"), *totals)
-
-    tile = "race", "low", "high"
-    seat = F.struct(*(name for name in seats.columns if name not in tile))
-    return (
-        seats.repartition(*tile)
-        .groupBy(*tile)
-        .agg(F.collect_list(seat).alias("seats"))
-        .select(F.inline(F.transform("seats", sums)))
-        .groupBy("horse_name")
-        .agg(*(F.sum(name).alias(name) for name in terms))
-    )
+def _surprise(own: Runners, other: Runners) -> np.ndarray:
+    """The slope of a duel's log loss: the chance of winning it, less the result."""
+    return 0.5 + 0.5 * np.tanh((own.value - other.value) / 2) - _result(own, other)
 
 
-def _result(own: Column, other: Column) -> Column:
-    return (1 + F.signum(other["finish"] - own["finish"])) / 2
+def _result(own: Runners, other: Runners) -> np.ndarray:
+    return (1 + np.sign(other.finish - own.finish)) / 2

@@ -1,24 +1,33 @@
-"""Minimising a smooth convex function that has a parameter for every row of a table.
+"""Minimising a smooth convex function that has parameters for every row of a table.
 
-The parameters never leave the executors. Each pass stores the gradient at one more point, and the
+The parameters never leave the executors. Each pass finds the gradient at one more point, and the
 next point mixes the gradient steps from the last few so that their gradients cancel as far as
-possible (Anderson acceleration). That takes only a small matrix of inner products.
+possible (Anderson acceleration). That takes only a small matrix of inner products. The earlier
+points stay in a cached RDD that keeps its partitioning, so a pass moves only the newest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from itertools import combinations_with_replacement
+import math
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.sources.storage import Scratch
+from formbook.sources.storage import Scratch, checkpoint
 
 MAX_PASSES = 1000
 
 _REMEMBERED_POINTS = 8
+_PASSES_PER_CHECKPOINT = 12
+_PARAMETERS_PER_TASK = 200_000
+
+# One key's curvature, and its value and slope at each point that is kept, by the point's number.
+_History = tuple[np.ndarray, dict[int, tuple[np.ndarray, np.ndarray]]]
 
 
 def minimize(
@@ -33,40 +42,72 @@ def minimize(
     ``gradient`` turns such a table into one of ``key`` and ``slope``. ``parameters`` gives each key
     a ``curvature``: a diagonal that bounds the Hessian everywhere, so that a plain gradient step
     always makes progress. It is taken whenever a mixed step has made none.
+
+    Where ``curvature`` is an array, a key stands for as many parameters, and its ``value`` and
+    ``slope`` are arrays too. That is far faster than a row for each.
     """
-    state, value = parameters.select(key, "curvature"), F.lit(0.0)
-    remembered: list[int] = []
-    for number in range(MAX_PASSES):
-        slopes = gradient(state.select(key, value.alias("value")))
-        earlier = (f"{name}_{one}" for one in remembered for name in ("value", "slope"))
-        latest = value.alias(f"value_{number}"), F.col("slope").alias(f"slope_{number}")
-        state = scratch.store(state.join(slopes, key).select(key, "curvature", *earlier, *latest))
-
-        steepest, products = _measure(state, [*remembered, number])
-        if steepest <= tolerance:
-            return state.select(key, F.col(f"value_{number}").alias("value"))
-        if len(remembered) > 1 and products[-1, -1] >= products[-2, -2]:
-            remembered, shares = remembered[-1:], [1.0]
-        else:
-            remembered = [*remembered, number][-_REMEMBERED_POINTS:]
-            shares = _mixture(products[-len(remembered) :, -len(remembered) :])
-        value = sum(share * _step_from(one) for share, one in zip(shares, remembered, strict=True))
+    spark, bounds = parameters.sparkSession, as_arrays(parameters, key, "curvature")
+    kind = "array<double>" if dict(parameters.dtypes)["curvature"].startswith("array") else "double"
+    schema = parameters.select(key, F.col("curvature").cast(kind).alias("value")).schema
+    tasks = max(1, math.ceil(bounds.values().map(np.size).sum() / _PARAMETERS_PER_TASK))
+    state = bounds.partitionBy(tasks).mapValues(lambda curvature: (curvature, {}))
+    shares: dict[int, float] = {}
+    with ExitStack() as cached:
+        for number in range(MAX_PASSES):
+            values = state.mapValues(partial(_mixed, shares)).mapValues(np.ndarray.tolist)
+            point = spark.createDataFrame(values, schema, verifySchema=False)
+            slopes = as_arrays(gradient(point), key, "slope").partitionBy(tasks)
+            earlier = state
+            state = state.join(slopes, tasks).mapValues(partial(_with_point, number, shares))
+            cached.callback(state.persist(StorageLevel.MEMORY_AND_DISK).unpersist)
+            if (number + 1) % _PASSES_PER_CHECKPOINT == 0:
+                checkpoint(spark, state)
+
+            steepest, products = state.values().map(_measure).fold((0.0, 0.0), _merge_measures)
+            if steepest <= tolerance:
+                return scratch.store(point)
+            earlier.unpersist()
+            if len(shares) > 1 and products[-1, -1] >= products[-2, -2]:
+                shares = {max(shares): 1.0}
+            else:
+                kept = [*shares, number][-_REMEMBERED_POINTS:]
+                mixture = _mixture(products[-len(kept) :, -len(kept) :])
+                shares = dict(zip(kept, mixture, strict=True))
     raise ArithmeticError(f"The slopes are still above {tolerance} after {MAX_PASSES} passes")
 
 
-def _step_from(point: int) -> Column:
-    return F.col(f"value_{point}") - F.col(f"slope_{point}") / F.col("curvature")
+def as_arrays(table: DataFrame, key: str, column: str) -> RDD:
+    """Pairs of each row's ``key`` and its ``column`` as a NumPy array."""
+    return table.select(key, column).rdd.map(lambda row: (row[0], np.array(row[1], float)))
+
+
+def _mixed(shares: Mapping[int, float], history: _History) -> np.ndarray:
+    """The gradient steps from the numbered points, each in its share; zero without any."""
+    curvature, points = history
+    mixed = np.zeros_like(curvature)
+    for number, share in shares.items():
+        value, slope = points[number]
+        mixed += share * (value - slope / curvature)
+    return mixed
 
 
-def _measure(state: DataFrame, points: Sequence[int]) -> tuple[float, np.ndarray]:
+def _with_point(
+    number: int, shares: Mapping[int, float], joined: tuple[_History, np.ndarray]
+) -> _History:
+    (curvature, points), slope = joined
+    kept = {one: points[one] for one in shares}
+    return curvature, {**kept, number: (_mixed(shares, (curvature, kept)), slope)}
+
+
+def _measure(history: _History) -> tuple[float, np.ndarray]:
     """The steepest slope at the last point, and the inner products of all points' gradients."""
-    slopes = [F.col(f"slope_{point}") for point in points]
-    pairs = combinations_with_replacement(slopes, 2)
-    sums = (F.sum(one * other / F.col("curvature")) for one, other in pairs)
-    steepest, *upper = state.agg(F.max(F.abs(slopes[-1])), *sums).fillna(0).first()
-    products, places = np.empty((len(points), len(points))), np.triu_indices(len(points))
-    products[places] = products.T[places] = upper
-    return steepest, products
+    curvature, points = history
+    slopes = np.array([slope.ravel() for _, slope in points.values()])
+    return np.abs(slopes[-1]).max(initial=0), slopes / curvature @ slopes.T
+
+
+def _merge_measures(one: tuple, other: tuple) -> tuple[float, np.ndarray]:
+    return np.maximum(one[0], other[0]), one[1] + other[1]
 
 
 def _mixture(products: np.ndarray) -> list[float]:

@@ -14,6 +14,7 @@ from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -60,6 +61,13 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     return write_table(rows, new_folder(rows.sparkSession, label), partition_by)
 
 
+def checkpoint(spark: SparkSession, rdd: RDD) -> None:
+    """Have ``rdd`` saved in the shared folder when it is first computed."""
+    if not rdd.context.getCheckpointDir():
+        rdd.context.setCheckpointDir(shared_folder(spark))
+    rdd.checkpoint()
+
+
 class _Switches:
     """Settings that stay on in a session for as long as any thread needs them."""
 

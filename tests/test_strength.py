@@ -82,6 +82,26 @@ def test_a_huge_field_is_cut_into_small_tiles_and_a_horse_may_win_everywhere(spa
         assert tiles.agg(F.max("count")).first()[0] < 40
 
 
+def test_further_passes_store_no_further_tables(spark, monkeypatch):
+    card = {"race_date": date(2023, 1, 1), "track_code": "AAA"}
+    entries = [
+        dict(card, entry_id=n, race_number=n // 3, horse_name=name, post_official_fin=n % 3 + 1.0)
+        for n, name in enumerate("abcbadcde")
+    ]
+    table, store, stored = input_table(spark, "race_entries", entries), Scratch.store, []
+
+    def counting(scratch, rows):
+        stored[-1] += 1
+        return store(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "store", counting)
+    for tolerance in (100, 1e-5):
+        stored.append(0)
+        rated = rows_of(strength.strength_ratings(table, tolerance))
+    assert stored[0] == stored[1]
+    assert_exact_enough(rated, entries)
+
+
 def test_plain_steps_reach_the_minimum_when_mixed_ones_mislead(spark, monkeypatch):
     def misleading(products):
         return [1.0] if len(products) == 1 else [5.0, -4.0]
