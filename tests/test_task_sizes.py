@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from formbook.models.races import race_records
 from formbook.operators.skew import MIN_ROWS_SETTING, TASK_ROWS_SETTING
 from formbook.queries import history
 from tests.support.tables import assert_same_rows, rows_of
@@ -34,3 +35,16 @@ def test_history_is_divided_by_its_size_without_further_shuffles(
     divided = query(spark, small_dir)
     assert operators_of(divided).count("Exchange") == shuffles
     assert_small_tasks_give(divided, expected)
+
+
+def test_race_records_are_gathered_in_small_tasks(spark, set_conf, one_shuffle_partition):
+    vectors = spark.range(2000).selectExpr(
+        "id AS entry_id",
+        "string(id % 1000) AS race_key",
+        "'train' AS split",
+        "int(id < 1000) AS won",
+        "array(double(id)) AS features",
+    )
+    expected = rows_of(race_records(vectors))
+    set_conf(TASK_ROWS_SETTING, TASK_ROWS)
+    assert_small_tasks_give(race_records(vectors), expected)
