@@ -2,7 +2,7 @@
 
 import pytest
 
-from formbook.models import shards
+from formbook.models import shards, trees
 from formbook.sources import storage
 
 LIMIT = "spark.sql.codegen.hugeMethodLimit"
@@ -27,3 +27,9 @@ def test_the_last_block_to_end_puts_the_limit_back(spark, set_conf):
             pass
         assert spark.conf.get(LIMIT) == "8000"
     assert spark.conf.get(LIMIT) == "60000"
+
+
+def test_split_points_are_counted_by_short_methods(spark, monkeypatch):
+    monkeypatch.setattr(trees, "materialize", stop_with_limit)
+    with pytest.raises(InterruptedError, match="^8000$"):
+        trees.bin_edges(spark.range(9).selectExpr("array(double(id)) AS features"), 9, 4)
