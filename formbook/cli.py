@@ -77,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
         "--network-shards",
         type=int,
         default=RankerSettings.shards,
-        help="how many copies of the network are trained side by side and averaged",
+        help="how many copies of the network, at least, are trained side by side and averaged",
     )
 
     etl = commands.add_parser("etl", parents=[files], help="load archives into tables")
