@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.operators.running import Scope, Timeline, Total, with_running
-from formbook.operators.skew import SALT, HotKeys, hot_values
+from formbook.operators.skew import SALT, HotKeys, hot_values, in_bounded_tasks
 
 
 def join_matching_nulls(
@@ -85,6 +85,7 @@ def with_group_totals(
     """
     hot = hot or hot_values(rows, key, [row_id])
     ordinary = rows.where(~hot.match) if hot.hashes else rows
+    ordinary = in_bounded_tasks(ordinary, key, hot.table_rows)
     for name, total in totals.items():
         ordinary = ordinary.withColumn(name, total.over(Window.partitionBy(*key)))
     if not hot.hashes:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from formbook.features.entries import with_field_size
 from formbook.models.races import race_records
 from formbook.operators.skew import MIN_ROWS_SETTING, TASK_ROWS_SETTING
 from formbook.queries import history
@@ -48,3 +49,19 @@ def test_race_records_are_gathered_in_small_tasks(spark, set_conf, one_shuffle_p
     expected = rows_of(race_records(vectors))
     set_conf(TASK_ROWS_SETTING, TASK_ROWS)
     assert_small_tasks_give(race_records(vectors), expected)
+
+
+def made_up_starters(spark):
+    return spark.range(2000).selectExpr(
+        "id AS entry_id",
+        "date_add(DATE '2023-01-01', int(id / 500)) AS race_date",
+        "string(int(id / 100)) AS track_code",
+        "int(id / 5) AS race_number",
+        "string(nullif(id % 5, 0)) AS horse_name",
+    )
+
+
+def test_fields_are_counted_in_small_tasks(spark, set_conf, one_shuffle_partition):
+    expected = rows_of(with_field_size(made_up_starters(spark)))
+    set_conf(TASK_ROWS_SETTING, TASK_ROWS)
+    assert_small_tasks_give(with_field_size(made_up_starters(spark)), expected)
