@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.operators.running import Scope, Timeline, Total, with_running
-from formbook.operators.skew import SALT, HotKeys, hot_values, in_bounded_tasks
+from formbook.operators.skew import SALT, HotKeys, hot_values, in_bounded_tasks, task_rows
 
 
 def join_matching_nulls(
@@ -23,17 +23,33 @@ def join_matching_nulls(
     return joined.drop(*renamed.values())
 
 
+def join_in_bounded_tasks(
+    left: DataFrame, right: DataFrame, key: Sequence[str], table_rows: float, how: str = "inner"
+) -> DataFrame:
+    """``join_matching_nulls`` for about ``table_rows``, in more tasks the more they are."""
+    if table_rows <= task_rows(left.sparkSession):
+        return join_matching_nulls(left, right, key, how)
+    # Spark would shuffle again for a null-safe join, but inside structs nulls are equal anyway.
+    common = left.select(*key).union(right.select(*key)).schema
+    values = F.struct(*(F.col(one.name).cast(one.dataType).alias(one.name) for one in common))
+    # The hash comes first because numbers sort faster than structs.
+    packed = {"_key_hash": F.xxhash64(values), "_key": values}
+    sides = left.withColumns(packed), right.withColumns(packed).drop(*key)
+    left, right = (in_bounded_tasks(side, list(packed), table_rows) for side in sides)
+    return left.join(right, list(packed), how).drop(*packed)
+
+
 def join_unique(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per ``hot.key``; null matches null.
 
     The rows of a hot key are salted, and its one partner is repeated for every salt.
     """
     if not hot.hashes:
-        return join_matching_nulls(rows, table, hot.key, how)
+        return join_in_bounded_tasks(rows, table, hot.key, hot.table_rows, how)
     salt = F.pmod(F.xxhash64(*hot.row_id), hot.pieces)
     every_salt = F.explode(F.sequence(F.lit(0), hot.pieces - 1))
     salted, repeated = rows.withColumn(SALT, salt), table.withColumn(SALT, every_salt)
-    return join_matching_nulls(salted, repeated, [*hot.key, SALT], how).drop(SALT)
+    return join_in_bounded_tasks(salted, repeated, [*hot.key, SALT], hot.table_rows, how).drop(SALT)
 
 
 def top_rows(

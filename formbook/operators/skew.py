@@ -119,10 +119,15 @@ def in_bounded_tasks(rows: DataFrame, key: Sequence[Column | str], table_rows: f
     compressed size. A task with a chain of windows or joins holds its rows once for every sort.
     """
     spark = rows.sparkSession
-    tasks = table_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    tasks = table_rows / task_rows(spark)
     return rows.repartition(whole_waves(spark, tasks), *key) if key and tasks > 1 else rows
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About as many rows as one task of this session is given to sort."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def with_segments(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
     """Divide the rows of each hot key into stretches of similar size along ``order``.
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formbook.features.entries import with_field_size
+from formbook.features.odds import first_listings, with_odds
 from formbook.models.races import race_records
 from formbook.operators.skew import MIN_ROWS_SETTING, TASK_ROWS_SETTING
 from formbook.queries import history
@@ -65,3 +66,19 @@ def test_fields_are_counted_in_small_tasks(spark, set_conf, one_shuffle_partitio
     expected = rows_of(with_field_size(made_up_starters(spark)))
     set_conf(TASK_ROWS_SETTING, TASK_ROWS)
     assert_small_tasks_give(with_field_size(made_up_starters(spark)), expected)
+
+
+def test_odds_are_joined_in_small_tasks_also_to_unnamed_horses(
+    spark, set_conf, one_shuffle_partition
+):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    starters = made_up_starters(spark)
+    listing = {
+        "race_number": F.col("race_number").cast("long"),
+        "program_num": F.lit("1"),
+        "morning_line_odds_text": F.concat("entry_id", F.lit("/1")),
+    }
+    odds = first_listings(starters.where("entry_id % 7 > 0").withColumns(listing), ["entry_id"])
+    expected = rows_of(with_odds(starters, odds))
+    set_conf(TASK_ROWS_SETTING, TASK_ROWS)
+    assert_small_tasks_give(with_odds(starters, odds), expected)
