@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from formbook.features.entries import with_field_size
 from formbook.features.odds import first_listings, with_odds
+from formbook.models import rankers
+from formbook.models.preprocessing import DesignColumn, DesignMatrix
 from formbook.models.races import race_records
+from formbook.models.rankers import Ranker, score_with_each
 from formbook.operators.skew import MIN_ROWS_SETTING, TASK_ROWS_SETTING
 from formbook.queries import history
 from tests.support.tables import assert_same_rows, rows_of
@@ -82,3 +85,23 @@ def test_odds_are_joined_in_small_tasks_also_to_unnamed_horses(
     expected = rows_of(with_odds(starters, odds))
     set_conf(TASK_ROWS_SETTING, TASK_ROWS)
     assert_small_tasks_give(with_odds(starters, odds), expected)
+
+
+def made_up_inputs(spark):
+    return spark.range(1000).selectExpr(
+        "id AS entry_id", "string(id % 200) AS race_key", "double(id % 7) AS age"
+    )
+
+
+def ranker_by_age(weight):
+    return Ranker(DesignMatrix([DesignColumn("age", None, 0.0, 0.0, 1.0)]), [([[weight]], [0.0])])
+
+
+def test_more_networks_are_normalised_in_more_tasks(
+    spark, set_conf, one_shuffle_partition, monkeypatch
+):
+    monkeypatch.setattr(rankers, "materialize", lambda rows, _: rows)
+    networks = {number: ranker_by_age(number) for number in range(4)}
+    expected = rows_of(score_with_each(made_up_inputs(spark), networks, "ranker_id"))
+    set_conf(TASK_ROWS_SETTING, TASK_ROWS)
+    assert_small_tasks_give(score_with_each(made_up_inputs(spark), networks, "ranker_id"), expected)
