@@ -11,6 +11,7 @@ from formbook.models.races import race_records
 from formbook.models.rankers import Ranker, score_with_each
 from formbook.operators.skew import MIN_ROWS_SETTING, TASK_ROWS_SETTING
 from formbook.queries import history
+from formbook.streaming.scoring import CardScoring
 from tests.support.tables import assert_same_rows, rows_of
 from tests.test_query_plans import operators_of
 
@@ -105,3 +106,14 @@ def test_more_networks_are_normalised_in_more_tasks(
     expected = rows_of(score_with_each(made_up_inputs(spark), networks, "ranker_id"))
     set_conf(TASK_ROWS_SETTING, TASK_ROWS)
     assert_small_tasks_give(score_with_each(made_up_inputs(spark), networks, "ranker_id"), expected)
+
+
+def test_a_large_batch_of_cards_is_normalised_in_small_tasks(
+    spark, tmp_path, set_conf, one_shuffle_partition, monkeypatch
+):
+    job, written = CardScoring(made_up_inputs(spark), ranker_by_age(1.0), str(tmp_path)), []
+    monkeypatch.setattr(job.table, "write", lambda rows, _: written.append(rows))
+    job.store(job.changes, 0)
+    set_conf(TASK_ROWS_SETTING, TASK_ROWS)
+    job.store(job.changes, 0)
+    assert_small_tasks_give(written[1], rows_of(written[0]))
