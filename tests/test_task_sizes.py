@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from formbook.features.entries import with_field_size
 from formbook.features.odds import first_listings, with_odds
-from formbook.models import rankers
+from formbook.models import races, rankers
 from formbook.models.preprocessing import DesignColumn, DesignMatrix
 from formbook.models.races import race_records
 from formbook.models.rankers import Ranker, score_with_each
@@ -117,3 +117,13 @@ def test_a_large_batch_of_cards_is_normalised_in_small_tasks(
     set_conf(TASK_ROWS_SETTING, TASK_ROWS)
     job.store(job.changes, 0)
     assert_small_tasks_give(written[1], rows_of(written[0]))
+
+
+def test_races_are_summed_in_bounded_shards(spark, one_shuffle_partition, monkeypatch):
+    monkeypatch.setattr(races, "MOST_RACES_PER_TASK", 20)
+    vectors = made_up_inputs(spark).selectExpr(
+        "*", "int(entry_id < 200) AS won", "array(age) AS features"
+    )
+    with races.RaceShards(vectors) as shards:
+        assert shards.count >= 200 / 20
+        assert shards.sum_blocks(lambda block: [block["sizes"].sum()]) == [1000]
