@@ -127,3 +127,12 @@ def test_races_are_summed_in_bounded_shards(spark, one_shuffle_partition, monkey
     with races.RaceShards(vectors) as shards:
         assert shards.count >= 200 / 20
         assert shards.sum_blocks(lambda block: [block["sizes"].sum()]) == [1000]
+
+
+def test_a_refresh_corrects_and_reads_rows_in_small_tasks(
+    spark, small_dir, set_conf, one_shuffle_partition
+):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    expected = rows_of(history.feature_table_refresh(spark, small_dir))
+    set_conf(TASK_ROWS_SETTING, TASK_ROWS)
+    assert_small_tasks_give(history.feature_table_refresh(spark, small_dir), expected)
