@@ -1,9 +1,12 @@
 """Larger tables get more tasks, not larger ones, whatever the session's shuffle partitions."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from formbook.features.entries import with_field_size
+from formbook.features.history import hot_entry_keys
 from formbook.features.odds import first_listings, with_odds
 from formbook.models import races, rankers
 from formbook.models.preprocessing import DesignColumn, DesignMatrix
@@ -136,3 +139,17 @@ def test_a_refresh_corrects_and_reads_rows_in_small_tasks(
     expected = rows_of(history.feature_table_refresh(spark, small_dir))
     set_conf(TASK_ROWS_SETTING, TASK_ROWS)
     assert_small_tasks_give(history.feature_table_refresh(spark, small_dir), expected)
+
+
+def test_numbering_the_feature_table_takes_no_further_shuffle(
+    spark, small_dir, set_conf, one_shuffle_partition, monkeypatch
+):
+    def overestimated(entries):
+        found = hot_entry_keys(entries).items()
+        return {key: replace(hot, table_rows=3 * hot.table_rows) for key, hot in found}
+
+    monkeypatch.setattr("formbook.features.table.hot_entry_keys", overestimated)
+    monkeypatch.setattr(history, "materialize", lambda rows, _: rows)
+    shuffles = operators_of(history.feature_table_build(spark, small_dir)).count("Exchange")
+    set_conf(TASK_ROWS_SETTING, TASK_ROWS)
+    assert operators_of(history.feature_table_build(spark, small_dir)).count("Exchange") == shuffles
