@@ -3,6 +3,8 @@
 import pytest
 
 from formbook.models import shards, trees
+from formbook.plans import rolling_retrain
+from formbook.queries.models import rolling_retrain_backtest
 from formbook.sources import storage
 
 LIMIT = "spark.sql.codegen.hugeMethodLimit"
@@ -33,3 +35,9 @@ def test_split_points_are_counted_by_short_methods(spark, monkeypatch):
     monkeypatch.setattr(trees, "materialize", stop_with_limit)
     with pytest.raises(InterruptedError, match="^8000$"):
         trees.bin_edges(spark.range(9).selectExpr("array(double(id)) AS features"), 9, 4)
+
+
+def test_months_are_fitted_and_scored_by_short_methods(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(rolling_retrain, "fit_design_matrix", stop_with_limit)
+    with pytest.raises(InterruptedError, match="^8000$"):
+        rolling_retrain_backtest(spark, small_dir)
