@@ -3,7 +3,10 @@
 import pytest
 
 from formbook.models import shards, trees
-from formbook.plans import rolling_retrain
+from formbook.models.dataset import ModelData
+from formbook.plans import rolling_retrain, stages
+from formbook.plans.comparison import compare_models
+from formbook.plans.training import SCORED_COLUMNS
 from formbook.queries.models import rolling_retrain_backtest
 from formbook.sources import storage
 
@@ -41,3 +44,11 @@ def test_months_are_fitted_and_scored_by_short_methods(spark, small_dir, monkeyp
     monkeypatch.setattr(rolling_retrain, "fit_design_matrix", stop_with_limit)
     with pytest.raises(InterruptedError, match="^8000$"):
         rolling_retrain_backtest(spark, small_dir)
+
+
+def test_compared_models_are_scored_by_short_methods(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stages, "write_table", stop_with_limit)
+    columns = (f"id AS {name}" for name in SCORED_COLUMNS)
+    data = ModelData(spark.range(9).selectExpr("'test' AS split", *columns))
+    with pytest.raises(InterruptedError, match="^8000$"):
+        compare_models(data, stages.Stages(spark, str(tmp_path)))
