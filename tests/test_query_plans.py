@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from formbook.features.odds import DECIMAL_ODDS, first_listings, with_odds
 from formbook.features.table import feature_table
-from formbook.operators.skew import MIN_ROWS_SETTING
+from formbook.operators.skew import MIN_ROWS_SETTING, TASK_ROWS_SETTING
 from formbook.queries import entries, evaluation, history, ingestion, profiling
 from formbook.sources.storage import materialize
 
@@ -45,6 +45,14 @@ def test_stored_odds_are_not_broadcast_to_the_feature_table(spark, small_dir):
     assert "Broadcast" not in plan_of(table)
 
 
+def test_each_part_of_the_feature_table_is_shuffled_by_entry_once(spark, small_dir, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "1000")
+    set_conf(MIN_ROWS_SETTING, "1000")
+    set_conf(TASK_ROWS_SETTING, "200")
+    plan = plan_of(history.pre_race_model_inputs(spark, small_dir))
+    assert len(re.findall(r"Arguments: hashpartitioning\(entry_id", plan)) == 5
+
+
 def test_all_windows_of_a_horse_share_one_shuffle(spark, small_dir):
     assert operators_of(history.horse_context_history(spark, small_dir)).count("Exchange") == 1
 
