@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from formbook.columns import RACE, STARTER
 from formbook.functions.racing import decimal_odds, implied_probability
-from formbook.operators.groups import first_rows, join_unique
+from formbook.operators.groups import first_rows, first_rows_in_bounded_tasks, join_unique
 from formbook.operators.skew import HotKeys, hot_values
 
 DECIMAL_ODDS = "morning_line_decimal_odds"
@@ -29,6 +29,13 @@ def first_listings(lines: DataFrame, position: Sequence[str] = ("line_id",)) ->
     return with_parsed_odds(first)
 
 
+def first_stored_listings(lines: DataFrame) -> DataFrame:
+    """``first_listings`` in bounded tasks. ``lines`` is sampled first, so it should be stored."""
+    listings = lines.select("line_id", *LISTING_COLUMNS)
+    hot = hot_values(listings, STARTER, ["line_id"])
+    return with_parsed_odds(first_rows_in_bounded_tasks(listings, hot, ["line_id"]))
+
+
 def with_odds(
     entries: DataFrame, odds: DataFrame, also: Sequence[str] = (), hot: HotKeys | None = None
 ) -> DataFrame:

@@ -82,6 +82,20 @@ def first_rows(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str
     return top_rows(rows, key, order, 1, "_place").drop("_place")
 
 
+def first_rows_in_bounded_tasks(
+    rows: DataFrame, hot: HotKeys, order: Sequence[Column | str]
+) -> DataFrame:
+    """``first_rows`` by ``hot.key``, in more tasks the larger the table is.
+
+    Limiting before the shuffle sorts whole file splits, so only the rows of hot keys take that way.
+    """
+    if not hot.hashes:
+        return first_rows(in_bounded_tasks(rows, hot.key, hot.table_rows), hot.key, order)
+    ordinary = in_bounded_tasks(rows.where(~hot.match), hot.key, hot.table_rows)
+    parts = (first_rows(part, hot.key, order) for part in (ordinary, rows.where(hot.match)))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def with_rank(
     rows: DataFrame, key: Sequence[str], score: str, tie_break: Sequence[str], rank_as: str
 ) -> DataFrame:

@@ -52,7 +52,7 @@ def entry_labels_and_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def morning_line_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first listing of each starter, with decimal odds and implied probability."""
     lines = spark.read.schema(MORNING_LINES).parquet(f"{data_dir}/morning_lines.parquet")
-    return odds.first_listings(lines)
+    return odds.first_stored_listings(lines)
 
 
 def entry_odds_join(spark: SparkSession, data_dir: str) -> DataFrame:

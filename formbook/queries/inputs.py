@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formbook.features.odds import first_listings
+from formbook.features.odds import first_stored_listings
 from formbook.features.table import feature_table
 from formbook.models.dataset import ModelData
 from formbook.operators.running import Scope
@@ -23,7 +23,7 @@ def deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
 def features(spark: SparkSession, data_dir: str, scope: Scope = Scope.EARLIER_STEPS) -> DataFrame:
     """The feature table of the stored entries and lines."""
     lines = spark.read.schema(MORNING_LINES).parquet(f"{data_dir}/morning_lines.parquet")
-    odds = first_listings(lines)
+    odds = first_stored_listings(lines)
     entries = spark.read.schema(RACE_ENTRIES).parquet(f"{data_dir}/race_entries.parquet")
     return feature_table(entries, odds, scope)
 
