@@ -6,6 +6,7 @@ import pytest
 
 from formbook.features.odds import first_listings, first_stored_listings
 from formbook.operators.skew import MIN_ROWS_SETTING, TASK_ROWS_SETTING
+from formbook.queries.models import logistic_win_model
 from formbook.queries.streams import stream_card_scoring
 from formbook.sources.storage import materialize
 from tests.support.tables import rows_of
@@ -43,12 +44,14 @@ def stop_with_plan(rows, *_, **__):
     "query",
     [
         stream_card_scoring,
+        logistic_win_model,
     ],
 )
 def test_model_inputs_sort_no_file_split_of_lines(
     spark, small_dir, query, small_tasks, monkeypatch
 ):
     monkeypatch.setattr("formbook.plans.stages.write_table", stop_with_plan)
+    monkeypatch.setattr("formbook.models.dataset.materialize", stop_with_plan)
     with pytest.raises(InterruptedError) as stopped:
         query(spark, small_dir)
     limits = re.findall(r"\[line_id#\w+ ASC NULLS FIRST\], \S+ 1, (\w+)", str(stopped.value))
