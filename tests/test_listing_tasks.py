@@ -7,6 +7,7 @@ import pytest
 from formbook.features.odds import first_listings, first_stored_listings
 from formbook.operators.skew import MIN_ROWS_SETTING, TASK_ROWS_SETTING
 from formbook.queries.models import logistic_win_model
+from formbook.queries.preprocessing import design_matrix
 from formbook.queries.streams import stream_card_scoring
 from formbook.sources.storage import materialize
 from tests.support.tables import rows_of
@@ -45,6 +46,7 @@ def stop_with_plan(rows, *_, **__):
     [
         stream_card_scoring,
         logistic_win_model,
+        design_matrix,
     ],
 )
 def test_model_inputs_sort_no_file_split_of_lines(
