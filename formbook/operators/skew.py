@@ -3,8 +3,9 @@
 Both steps look at a thin sample, and both only decide how work is divided: whichever keys are
 called hot and wherever the cuts fall, the operators built on them return every row exactly.
 
-A key is hot if it would fill more than a quarter of a shuffle partition. However large the table
-is, it thus has at most ``MAX_SEGMENTS`` hot keys and about as many cuts. Nothing else is collected.
+A key is hot if it would fill more than a quarter of a shuffle partition, or has more rows than one
+task is given. However large the table is, it has at most ``MAX_SEGMENTS`` hot keys and about as
+many cuts. Nothing else is collected.
 """
 
 from __future__ import annotations
@@ -76,7 +77,6 @@ def find_hot_keys(
     """
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    segments = _segment_count(spark)
     rate = min(1.0, _SAMPLED_ROWS_PER_SEGMENT / min_rows)
     whole_table = ()
     hashes = F.array(*(_key_hash(key) for key in (*keys, whole_table)))
@@ -87,10 +87,10 @@ def find_hot_keys(
         .agg((F.count("*") / rate).alias("size"))
         .where(F.col("size") > min_rows)
         .orderBy(F.desc("size"))
-        .take(len(keys) * segments + 1)
+        .take(len(keys) * MAX_SEGMENTS + 1)
     )
     table_rows = largest[0].size if largest else 0
-    segment_rows = max(min_rows, int(table_rows / segments))
+    segment_rows = max(min_rows, _segment_rows(spark, table_rows))
 
     def hot_keys(key_no: int, key: Key) -> HotKeys:
         sizes = {g.hash: g.size for g in largest if g.key_no == key_no and g.size > segment_rows}
@@ -108,7 +108,7 @@ def hot_values(rows: DataFrame, key: Sequence[str], row_id: Sequence[str]) -> Ho
 def as_one_hot_key(rows: DataFrame, row_id: Sequence[str]) -> HotKeys:
     """The empty key, which holds the whole table and so is hot without any sampling."""
     count = rows.count()
-    segment_rows = max(_SAMPLED_ROWS_PER_SEGMENT, count // _segment_count(rows.sparkSession))
+    segment_rows = max(_SAMPLED_ROWS_PER_SEGMENT, _segment_rows(rows.sparkSession, count))
     return HotKeys((), tuple(row_id), (_EMPTY_KEY_HASH,), segment_rows, count, count)
 
 
@@ -173,8 +173,10 @@ def _cut_points(hot_rows: DataFrame, hot: HotKeys) -> Counter[str]:
     return Counter(at for _, _, at in sorted(marks))
 
 
-def _segment_count(spark: SparkSession) -> int:
-    return min(_SEGMENTS_PER_PARTITION * shuffle_partitions(spark), MAX_SEGMENTS)
+def _segment_rows(spark: SparkSession, table_rows: float) -> int:
+    """A share of a shuffle partition that fits one task, as far as ``MAX_SEGMENTS`` allows."""
+    share = table_rows / (_SEGMENTS_PER_PARTITION * shuffle_partitions(spark))
+    return int(max(min(share, task_rows(spark)), table_rows / MAX_SEGMENTS))
 
 
 def _key_hash(key: Sequence[str]) -> Column:
